@@ -15,14 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.text import quoted
+
 MONEY = DecimalType(23, 4)
 
 # A count of this type times a MONEY value still fits Spark's 38 digits.
 _COUNT = DecimalType(14, 0)
-_TICKS_PER_UNIT = 10_000
-_TICK = Decimal("0.0001")
-# Below this size a double tells all four-decimal amounts apart.
-_LARGEST_PLAIN_AMOUNT = 1e11
+
+# An amount is plain if it has at most four decimals. Below 1e11 doubles can tell.
+_EXACT_SUM = """
+    sum(bigint({x})) + 0.0001BD * sum(
+        CASE WHEN rint({x} * 1e4) / 1e4 = {x} AND abs({x}) < 1e11
+            THEN bigint(rint({x} * 1e4)) - bigint({x}) * 10000
+            ELSE bigint((CAST({x} AS {money}) - bigint({x})) * 10000)
+        END)
+"""
 
 
 def exact_sum(name: str) -> Column:
@@ -32,14 +39,7 @@ def exact_sum(name: str) -> Column:
     ten-thousandths are added as two integers, and only an amount with more than four
     decimals pays for a decimal conversion.
     """
-    amount = F.col(name)
-    whole = amount.cast("long")
-    ticks = F.rint(amount * _TICKS_PER_UNIT)
-    is_plain = (ticks / _TICKS_PER_UNIT == amount) & (F.abs(amount) < _LARGEST_PLAIN_AMOUNT)
-    fraction = F.when(is_plain, ticks.cast("long") - whole * _TICKS_PER_UNIT).otherwise(
-        ((amount.cast(MONEY) - whole) * _TICKS_PER_UNIT).cast("long")
-    )
-    return (F.sum(whole) + F.sum(fraction) * F.lit(_TICK)).cast(MONEY)
+    return F.expr(_EXACT_SUM.format(x=quoted(name), money=MONEY.simpleString())).cast(MONEY)
 
 
 def sum_of_totals(name: str) -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,15 +29,11 @@ def fold_case_and_accents(text: Column) -> Column:
     """Text decomposed canonically, stripped of combining marks and lower-cased.
 
     Spark has no Unicode normalisation, and its accent-insensitive collations merge more than
-    accents. Only text with non-ASCII characters is handed to Python.
+    accents, so that one step runs in Arrow.
     """
 
-    @F.udf("string", useArrow=True)
-    def fold(value: str | None) -> str | None:
-        if value is None:
-            return None
-        letters = unicodedata.normalize("NFD", value)
-        return "".join(c for c in letters if not unicodedata.category(c).startswith("M")).lower()
+    @F.arrow_udf("string")
+    def decompose(values: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(values, "NFD")
 
-    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
-    return F.coalesce(fold(beyond_ascii), F.lower(text))
+    return F.lower(F.regexp_replace(decompose(text), r"\p{M}", ""))

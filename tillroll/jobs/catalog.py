@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import require_columns
@@ -14,6 +14,7 @@ from tillroll.plans.loading import parse_listings, sort_out
 from tillroll.session import run_together
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.csv_records import read_records
+from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import write_output
 
 
@@ -53,19 +54,14 @@ def clean_catalog_files(
     require_columns(files.header, rules.needed_columns)
     listings, rejected = sort_out(parse_listings(files.records, files.header), files.header)
 
-    # Counting the export as it is written spares a second search for duplicates.
-    export = Observation()
-    cleaned = plans.clean_catalog(listings, rules).observe(export, F.count("*").alias("n_rows"))
-    missing_values = plans.missing_before_after(listings, rules)
-    exported, *_ = run_together(
-        spark,
-        [
-            partial(write_csv, cleaned, output_folder, "cleaned"),
-            partial(write_output, rejected, output_folder, "rejected"),
-            partial(write_output, missing_values, output_folder, "missing_values"),
-        ],
-    )
-    copies = F.col("n_rows") - export.get.get("n_rows", 0)
+    cleaned = checkpoint(plans.clean_catalog(listings, rules))
+    copies = F.col("n_rows") - row_count(cleaned).scalar()
     counts = row_count(listings).withColumn("duplicate_rows", copies)
-    write_output(plans.shape_change(counts, listings, rules), output_folder, "duplicates")
-    return exported
+    reports = {
+        "rejected": rejected,
+        "missing_values": plans.missing_before_after(listings, rules),
+        "duplicates": plans.shape_change(counts, listings, rules),
+    }
+    export = partial(write_csv, cleaned, output_folder, "cleaned")
+    writes = [partial(write_output, rows, output_folder, name) for name, rows in reports.items()]
+    return run_together(spark, [export, *writes])[0]

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import joins
 from tillroll.operators.aggregates import latest_per_key
-from tillroll.operators.joins import KEY_BLOCK_BITS, broadcast_if_few
 from tillroll.plans.star import build_customers, build_order_lines, merge_customers
 from tillroll.schemas import (
     BIGINT,
@@ -47,7 +47,7 @@ class MergedOrderLines:
         if self._journal.next_number() == 0:
             history = build_order_lines(lines).to(VERSIONED_LINES)
             with self._journal.step() as step:
-                step.write_buckets("order_lines", history.withColumn(BUCKET, _bucket()))
+                step.write_buckets("order_lines", _gathered_by_bucket(history))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply messages in one step. Their order, and applying them again, make no difference."""
@@ -73,13 +73,19 @@ class MergedOrderLines:
         versions = build_order_lines(messages, keep=VERSION_COLUMNS).to(VERSIONED_LINES)
         changes = checkpoint(latest_per_key(versions, "row_id", VERSION_COLUMNS))
         touched = dict(changes.groupBy(_bucket()).count().collect())
-        keys = broadcast_if_few(changes.select("row_id"), sum(touched.values()))
+        n_changes = sum(touched.values())
+        keys = joins.broadcast_if_few(changes.select("row_id"), n_changes)
 
         stored = self._journal.read_buckets("order_lines", VERSIONED_LINES, only=touched)
         contenders = stored.join(keys, "row_id", "semi").unionByName(changes)
         winners = latest_per_key(contenders, "row_id", VERSION_COLUMNS)
-        merged = stored.join(keys, "row_id", "anti").unionByName(winners)
-        step.write_buckets("order_lines", merged.withColumn(BUCKET, _bucket()))
+        unchanged = stored.join(keys, "row_id", "anti")
+        if n_changes <= joins.MAX_BROADCAST_KEYS:
+            # A broadcast join leaves the stored rows together, so they need no shuffle.
+            merged = unchanged.withColumn(BUCKET, _bucket()).union(_gathered_by_bucket(winners))
+        else:
+            merged = _gathered_by_bucket(unchanged.union(winners))
+        step.write_buckets("order_lines", merged)
 
 
 class MergedCustomers:
@@ -106,4 +112,10 @@ class MergedCustomers:
 
 
 def _bucket() -> Column:
-    return F.pmod(F.shiftright("row_id", KEY_BLOCK_BITS), N_BUCKETS)
+    block = F.shiftright(F.coalesce("row_id", F.lit(0)), joins.KEY_BLOCK_BITS)
+    return F.pmod(block, N_BUCKETS)
+
+
+def _gathered_by_bucket(lines: DataFrame) -> DataFrame:
+    """Shuffle lines into well-sized files: small buckets share a task, large ones are split."""
+    return lines.withColumn(BUCKET, _bucket()).hint("rebalance", BUCKET)

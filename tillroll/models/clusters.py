@@ -43,7 +43,7 @@ def buying_profiles(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_clusters(orders: DataFrame, k: int = 4, restarts: int = 4) -> DataFrame:
+def customer_clusters(orders: DataFrame, k: int = 4, restarts: int = 3) -> DataFrame:
     """`buying_profiles` with a k-means `cluster_no` from 1, numbered by ascending mean sales.
 
     The features are long-tailed, so they are compared on a standardised log scale. K-means can
@@ -68,7 +68,8 @@ def _best_centres(
     profiles: DataFrame, point: list[Column], k: int, restarts: int
 ) -> list[list[float]]:
     points = profiles.select(array_to_vector(F.array(point)).alias("features")).persist()
-    runs = [KMeans(k=k, seed=seed, maxIter=30, tol=0.02) for seed in range(restarts)]
+    # The block solver fails when there are fewer distinct points than clusters.
+    runs = [KMeans(k=k, seed=seed, maxIter=30, tol=0.02, solver="row") for seed in range(restarts)]
     try:
         models = run_together(profiles.sparkSession, [partial(run.fit, points) for run in runs])
     finally:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import datetime
-from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -14,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of
 from tillroll.operators.aggregates import summarize
-from tillroll.session import run_together
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import write_output
 
@@ -25,7 +22,7 @@ PROBABILITY_DECIMALS = 6
 _INPUTS = ("discount_given", "discount_refunded", "discount_step", *LABELS)
 
 
-def train_loss_model(lines: DataFrame) -> PipelineModel:
+def train_loss_model(lines: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression on the lines whose profit is known.
 
     Lines with equal features are folded into one weighted example first. The fit is the same,
@@ -41,15 +38,14 @@ def train_loss_model(lines: DataFrame) -> PipelineModel:
     )
     examples = examples.unionByName(prior, allowMissingColumns=True).hint("rebalance")
 
-    hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4)
-    return PipelineModel([hasher, regression.fit(hasher.transform(checkpoint(examples)))])
+    return regression.fit(_hashed(checkpoint(examples)))
 
 
-def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
+def score_lines(model: LogisticRegressionModel, lines: DataFrame) -> DataFrame:
     """Each line's `loss_probability`, beside `is_loss` where its profit is known."""
     probability = F.round(vector_to_array(F.col("probability"))[1], PROBABILITY_DECIMALS)
-    return model.transform(_with_inputs(lines)).select(
+    return model.transform(_hashed(_with_inputs(lines))).select(
         "row_id", probability.alias("loss_probability"), (F.col("profit") < 0).alias("is_loss")
     )
 
@@ -81,19 +77,21 @@ def train_and_score(
 ) -> DataFrame:
     """Learn from the lines ordered before `cutoff`, and return the scores of the later ones.
 
-    Writes `model`, for `PipelineModel.load` and `score_lines`, with `scores` and `quality` into
-    the output folder, replacing those of an earlier run.
+    Writes `model`, `scores` and `quality` into the output folder, replacing those of an earlier
+    run. The scores come from the model as it loads back, just as later scoring will see it.
     """
     is_earlier = date_of(lines, "order_date") < F.lit(cutoff).cast("date")
-    model = train_loss_model(lines.where(is_earlier))
+    model_path = f"{output_folder}/model"
+    train_loss_model(lines.where(is_earlier)).write().overwrite().save(model_path)
+    model = LogisticRegressionModel.load(model_path)
+    scores = write_output(score_lines(model, lines.where(~is_earlier)), output_folder, "scores")
+    write_output(score_quality(scores), output_folder, "quality")
+    return scores
 
-    def score() -> DataFrame:
-        scores = write_output(score_lines(model, lines.where(~is_earlier)), output_folder, "scores")
-        write_output(score_quality(scores), output_folder, "quality")
-        return scores
 
-    save = partial(model.write().overwrite().save, f"{output_folder}/model")
-    return run_together(lines.sparkSession, [score, save])[0]
+def _hashed(inputs: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(inputs)
 
 
 def _with_inputs(lines: DataFrame) -> DataFrame:

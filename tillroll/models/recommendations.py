@@ -15,7 +15,7 @@ the shelves they never visited, the same holds for the order of the whole shop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import summarize
@@ -25,11 +25,12 @@ from tillroll.operators.sliced_window import desc
 from tillroll.plans.star import build_products
 from tillroll.sources.scratch import checkpoint
 
-PLACES_PER_ROW = 1024
+PLACES_PER_PAGE = 16
 MIN_SMOOTHING, MAX_SMOOTHING = 0.1, 1000.0
 
-# Real shelves get a prefix, so that none can be taken for the whole shop.
+# The whole shop is treated as one more shelf. Real shelves get a prefix, so none can clash.
 _WHOLE_SHOP = "shop"
+_PAIR = ["customer_id", "product_id"]
 
 
 def recommend_products(lines: DataFrame, k: int = 5, smoothing: float | None = None) -> DataFrame:
@@ -40,34 +41,20 @@ def recommend_products(lines: DataFrame, k: int = 5, smoothing: float | None = N
     """
     shelf = F.concat_ws(":", F.lit("shelf"), "sub_category").alias("shelf")
     shelves = build_products(lines, ["sub_category"]).select("product_id", shelf)
-    pairs = lines.select("customer_id", "product_id").dropna().distinct()
-    owned = checkpoint(lookup(pairs, shelves, ["product_id"]))
-
-    listed = owned.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
-    products = checkpoint(summarize(listed, ["shelf", "product_id"], buyers=F.count("*")))
-    visits = checkpoint(
-        lookup(
-            summarize(listed, ["customer_id", "shelf"], n_owned=F.count("*")),
-            summarize(products, ["shelf"], shelf_purchases=F.sum("buyers")),
-            ["shelf"],
-        )
-    )
+    owned = checkpoint(lookup(lines.select(_PAIR).dropna().distinct(), shelves, ["product_id"]))
     n_purchases = max(owned.count(), 1)
+    places, visits = _places_and_visits(owned)
     if smoothing is None:
         smoothing = _learn_smoothing(visits, n_purchases)
 
-    places = number_rows(products, [desc("buyers")], "product_id", ["shelf"], "place")
-    candidates = lookup(_places_worth_scoring(visits, k), places, ["shelf", "place"])
     is_shop = F.col("shelf") == _WHOLE_SHOP
     taste = F.when(is_shop, 0).otherwise(F.col("n_owned") / F.col("shelf_purchases"))
-    weights = summarize(
-        candidates.join(owned, ["customer_id", "product_id"], "anti"),
-        ["customer_id", "product_id"],
-        weight=F.max(F.col("buyers") * (taste + smoothing / n_purchases)),
-    )
+    weight = F.col("buyers") * (taste + smoothing / n_purchases)
+    new = _candidates(visits, places, weight, k).join(owned, _PAIR, "anti")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
     return (
-        weights.withColumn("recommendation_rank", F.row_number().over(best_first))
+        summarize(new, _PAIR, weight=F.max(weight))
+        .withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= k)
         .join(visits.where(is_shop), "customer_id")
         .withColumn("score", F.col("weight") / (F.col("n_owned") + smoothing))
@@ -75,6 +62,19 @@ def recommend_products(lines: DataFrame, k: int = 5, smoothing: float | None = N
     )
 
 
+def _places_and_visits(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each product's `place` on its shelf, and each customer's `n_owned` per shelf visited."""
+    listed = owned.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+    products = checkpoint(summarize(listed, ["shelf", "product_id"], buyers=F.count("*")))
+    places = number_rows(products, [desc("buyers")], "product_id", ["shelf"], "place")
+    visits = lookup(
+        summarize(listed, ["customer_id", "shelf"], n_owned=F.count("*")),
+        summarize(products, ["shelf"], shelf_purchases=F.sum("buyers")),
+        ["shelf"],
+    )
+    return checkpoint(places), checkpoint(visits)
+
+
 def _learn_smoothing(visits: DataFrame, n_purchases: int) -> float:
     """The concentration of a Dirichlet prior on tastes, by the method of moments.
 
@@ -95,10 +95,27 @@ def _learn_smoothing(visits: DataFrame, n_purchases: int) -> float:
     return round(min(max((1 - own) / (own - strangers), MIN_SMOOTHING), MAX_SMOOTHING), 3)
 
 
-def _places_worth_scoring(visits: DataFrame, k: int) -> DataFrame:
-    """Places 1 to n_owned + k of each visit. Long runs are cut up and spread over tasks."""
-    last = F.col("n_owned") + k
-    runs = visits.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_ROW))))
-    spread = runs.repartition("customer_id", "shelf", "first")
-    run_end = F.least(F.col("first") + PLACES_PER_ROW - 1, last)
-    return spread.withColumn("place", F.explode(F.sequence("first", run_end)))
+def _candidates(visits: DataFrame, places: DataFrame, weight: Column, k: int) -> DataFrame:
+    """The first n_owned + k products of each visit, less those that another visit rules out.
+
+    Products are fetched in pages, so that a long run is spread over many join keys.
+    """
+    last_place = F.col("n_owned") + k
+    # A visit offers k new products that weigh at least as much as the one in its last place.
+    ends = lookup(visits.withColumn("place", last_place), places, ["shelf", "place"])
+    bounds = summarize(ends, ["customer_id"], needed=F.max(weight))
+
+    pages = summarize(
+        places.withColumn("page", _page_of(F.col("place"))),
+        ["shelf", "page"],
+        products=F.collect_list(F.struct("place", "product_id", "buyers")),
+    )
+    wanted = lookup(visits, bounds, ["customer_id"], "left").withColumn(
+        "page", F.explode(F.sequence(F.lit(0), _page_of(last_place)))
+    )
+    fetched = lookup(wanted, pages, ["shelf", "page"]).select(*wanted.columns, F.inline("products"))
+    return fetched.where((F.col("place") <= last_place) & (weight >= F.zeroifnull("needed")))
+
+
+def _page_of(place: Column) -> Column:
+    return F.floor(place / PLACES_PER_PAGE)

@@ -3,6 +3,9 @@
 In each pass every node merges into its neighbour with the smallest hash. That removes a fixed
 share of the nodes whatever the shape of the graph, so a chain of length n needs about log n
 passes. Once few enough edges are left, one task finishes them.
+
+Each pass is written as a table. A checkpoint would keep Spark's size estimate, which the joins
+of every pass multiply until planning itself stalls.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import stage_as_parquet
 
 MAX_EDGES_PER_TASK = 200_000
 
@@ -28,7 +31,7 @@ def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_PER_TASK)
     remaining = _without_loops(edges.toDF("a", "b"))
     merges = []
     while remaining.count() > finish_at:
-        merged_into = checkpoint(_smallest_neighbours(remaining, seed=len(merges)))
+        merged_into = stage_as_parquet(_smallest_neighbours(remaining, len(merges)), "merges")
         merges.append(merged_into)
         for end in ("a", "b"):
             moved = lookup(remaining, merged_into.toDF(end, "target"), [end])
@@ -40,14 +43,14 @@ def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_PER_TASK)
         later = labels.toDF("component", "final")
         resolved = lookup(merged_into, later, ["component"], "left")
         label = F.coalesce("final", "component").alias("component")
-        labels = checkpoint(resolved.select("node", label))
+        labels = stage_as_parquet(resolved.select("node", label), "labels")
     return labels
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.distinct())
+    return stage_as_parquet(ordered.distinct(), "edges")
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """First looks at a table: previews, shape, types, missing values and repeats.
 
-Every profile takes one pass over the data, however many columns it covers.
+A profile of all columns takes one pass over the data, however many columns there are.
 """
 
 from __future__ import annotations
@@ -14,18 +14,21 @@ from pyspark.sql.types import LongType
 from tillroll.functions.numerals import SCIENTIFIC, parse_number
 from tillroll.functions.text import column
 from tillroll.operators.cleaning import nan_to_null
+from tillroll.operators.ranking import first_rows
+from tillroll.operators.sliced_window import asc, desc
 
 _TYPES_BY_WIDTH = ("bigint", "double", "string")
 
 
 def head(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first n rows. A distributed table has no order of its own, so one must be named."""
-    return df.orderBy([column(name) for name in order_by]).limit(n)
+    return first_rows(df, [asc(name) for name in order_by], n)
 
 
 def tail(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The last n rows, in forward order."""
-    return head(df.orderBy([column(name).desc() for name in order_by]).limit(n), order_by, n)
+    last = first_rows(df, [desc(name) for name in order_by], n)
+    return last.orderBy([column(name) for name in order_by])
 
 
 def head_and_tail(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from tillroll.functions.text import column
 from tillroll.operators.joins import lookup
 from tillroll.operators.sliced_window import SlicedWindow, SortKey, desc
 
@@ -16,6 +18,24 @@ def top_k(df: DataFrame, col: str, k: int, tiebreak: str, ascending: bool = Fals
     return df.orderBy(F.asc(col) if ascending else F.desc(col), tiebreak).limit(k)
 
 
+def first_rows(table: DataFrame, order_by: Sequence[SortKey], n: int) -> DataFrame:
+    """The first n rows of a wide stored table, without reading all of its columns.
+
+    A scan of the leading sort column finds the value in place n. As a filter, that value lets
+    Parquet statistics skip nearly all row groups when the whole rows are fetched.
+    """
+    leading = order_by[0]
+    value = column(leading.name)
+    front = table.select(value).orderBy(leading.order()).limit(n)
+    low, high, n_values = front.agg(F.min(value), F.max(value), F.count(value)).first()
+    if isinstance(table.schema[leading.name].dataType, NumericType):
+        if not leading.descending:
+            table = table.where(value.isNull() | (value <= high))
+        elif n_values == n:
+            table = table.where(value >= low)
+    return table.orderBy([key.order() for key in order_by]).limit(n)
+
+
 def rank_rows(
     df: DataFrame, col: str, unique_by: str, keys: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
@@ -37,6 +57,8 @@ def number_rows(
 ) -> DataFrame:
     """Number rows from 1 within `keys`; they come in that order."""
     window = SlicedWindow(df, order_by, [tiebreak], keys)
+    if not keys:
+        return window.with_position(name)
     return window.select(*df.columns, window.row_number().alias(name))
 
 
@@ -48,9 +70,12 @@ def top_ranked(
     The k highest values of a group settle all such ranks. Each task passes on only its own k,
     and the rows holding those values are then fetched by a join, however many of them tie.
     """
+    values = df.select(*keys, col)
+    if not keys:
+        values = values.orderBy(F.desc(col)).limit(k)
     by_value = Window.partitionBy(*keys).orderBy(F.desc(col))
     ranks = (
-        df.select(*keys, col, F.row_number().over(by_value).alias("place"))
+        values.withColumn("place", F.row_number().over(by_value))
         .where(F.col("place") <= k)
         .groupBy(*keys, col)
         .agg(F.min("place").cast("long").alias(name))

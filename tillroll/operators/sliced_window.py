@@ -8,7 +8,7 @@ same results in slices of even size:
    inside a run of ties. They decide only how even the slices are, never a result.
 2. The rows are shuffled once, slice i to task i, and an ordinary window runs in each slice.
 3. What the other slices contribute is aggregated per slice and added in. Only partitions that
-   touch a cut point need this, so that table has at most two rows per slice.
+   hold a cut point need this, so that table has at most two rows per slice.
 
 A row's slice depends on its values alone, so a retried task produces the same rows. The input
 is read more than once: checkpoint it if it is costly or not deterministic.
@@ -21,16 +21,21 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillroll.functions.text import column
+from tillroll.operators.joins import lookup
+
 ROWS_PER_SLICE = 1_000_000
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 100
 
 _SLICE = "_slice"
 _PIECE = "_piece"
+# `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
+_IDS_PER_TASK = 2**33
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -44,7 +49,7 @@ class SortKey(NamedTuple):
     descending: bool = False
 
     def order(self) -> Column:
-        return F.desc(self.name) if self.descending else F.asc(self.name)
+        return column(self.name).desc() if self.descending else column(self.name).asc()
 
 
 def asc(name: str) -> SortKey:
@@ -90,11 +95,11 @@ class SlicedWindow:
         self._ties = self._partition + tuple(key.name for key in order_by)
         row_order = [*order_by, *map(asc, tiebreak)]
         self._keys = [*map(asc, partition_by), *row_order]
-        self._cuts, self._n_cuts = _sample_cuts(df, self._keys, slices)
-        self._rows = df.withColumn(_SLICE, self._find_slice())
+        self._cuts = _CutPoints(df, self._keys, slices)
+        self._df = df
         self._carries: dict[tuple[str, ...], list[_Carry]] = defaultdict(list)
 
-        self._whole = Window.partitionBy(_SLICE, *partition_by)
+        self._whole = Window.partitionBy(*partition_by, _SLICE)
         self._by_value = self._whole.orderBy([key.order() for key in order_by])
         self._by_row = self._whole.orderBy([key.order() for key in row_order])
 
@@ -139,13 +144,27 @@ class SlicedWindow:
 
     def select(self, *columns: Column | str) -> DataFrame:
         """Evaluate columns. The rows come sorted by partition, `order_by` and `tiebreak`."""
-        rows = self._rows.repartitionById(self._n_cuts + 1, _SLICE)
+        order = [key.order() for key in self._keys]
+        order.insert(len(self._partition), F.col(_SLICE))
+        return self._sliced_rows().sortWithinPartitions(order).select(*columns)
+
+    def with_position(self, name: str) -> DataFrame:
+        """All rows in sorted order, with their place from 1 in that order.
+
+        Counting rows as they leave the sort needs no window, and is about twice as fast.
+        """
+        rows = self._carry((), F.count("*"), F.sum)
+        in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+        ordered = self._sliced_rows().sortWithinPartitions([key.order() for key in self._keys])
+        return ordered.select(*self._df.columns, (_or_zero(rows.earlier) + in_task + 1).alias(name))
+
+    def _sliced_rows(self) -> DataFrame:
+        rows = self._cuts.with_slice(self._df).repartitionById(len(self._cuts) + 1, _SLICE)
         for group, carries in self._carries.items():
             at_most_two_per_slice = F.broadcast(self._other_slices(group, carries))
             rows = rows.withColumn(_PIECE, F.struct(_SLICE, *group))
             rows = rows.join(at_most_two_per_slice, _PIECE, "left")
-        ordered = rows.sortWithinPartitions(_SLICE, *[key.order() for key in self._keys])
-        return ordered.select(*columns)
+        return rows
 
     def _carry(
         self, group: tuple[str, ...], per_slice: Column, combine: Callable[[str], Column]
@@ -155,13 +174,17 @@ class SlicedWindow:
         return carry
 
     def _other_slices(self, group: tuple[str, ...], carries: list[_Carry]) -> DataFrame:
-        """For each piece of a group that touches a cut, what its other pieces hold."""
-        rows = self._rows
+        """For each piece of a group that holds a cut point, what the group's other pieces hold."""
+        rows = self._df
         if group:
-            here = F.col(_SLICE)
-            rows = rows.where(self._matches_cut(group, here - 1) | self._matches_cut(group, here))
-        pieces = rows.groupBy(_SLICE, *group).agg(*[c.per_slice.alias(c.name) for c in carries])
-        others = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+            rows = lookup(rows, F.broadcast(self._cuts.as_frame(group)), group, "left_semi")
+        measures = [carry.per_slice.alias(carry.name) for carry in carries]
+        pieces = self._cuts.with_slice(rows).groupBy(_SLICE, *group).agg(*measures)
+
+        # A group has at most one piece per slice. The key that is always true only keeps Spark
+        # from warning about a window without partitions.
+        same_group = Window.partitionBy(list(group) or [F.col(_SLICE) >= 0])
+        others = same_group.rowsBetween(Window.unboundedPreceding, -1)
         sides = {"earlier": others.orderBy(_SLICE), "later": others.orderBy(F.desc(_SLICE))}
         return pieces.select(
             F.struct(_SLICE, *group).alias(_PIECE),
@@ -172,54 +195,63 @@ class SlicedWindow:
             ],
         )
 
-    def _matches_cut(self, group: tuple[str, ...], index: Column) -> Column:
-        return F.struct(*group) == F.struct(*[self._cut(name, index) for name in group])
-
-    def _cut(self, name: str, index: Column) -> Column:
-        return F.get(self._cuts[name], index).alias(name)
-
-    def _find_slice(self) -> Column:
-        """The number of cut points that sort before the row, by binary search."""
-
-        def advance(passed: Column, stride: Column) -> Column:
-            index = passed + stride - 1
-            # Structs compare ascending, so a descending key changes sides.
-            pairs = [(F.col(key.name), self._cut(key.name, index)) for key in self._keys]
-            sides = [pair[::-1] if key.descending else pair for key, pair in zip(self._keys, pairs)]
-            greater, lesser = (F.struct(*fields) for fields in zip(*sides))
-            is_past_cut = (index < self._n_cuts) & (greater > lesser)
-            return F.when(is_past_cut, passed + stride).otherwise(passed)
-
-        strides = [2**bit for bit in reversed(range(max(self._n_cuts.bit_length(), 1)))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def _sample_cuts(
-    df: DataFrame, keys: Sequence[SortKey], slices: int | None
-) -> tuple[dict[str, Column], int]:
-    """Fewer than MAX_SLICES cut points in order, as one constant array per key."""
-    names = [key.name for key in keys]
-    n_rows = max(df.count(), 1)
-    if slices is None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        slices = min(max(math.ceil(n_rows / ROWS_PER_SLICE), cores), MAX_SLICES)
-    n_samples = min(slices * SAMPLES_PER_SLICE, n_rows)
-    stride = math.ceil(n_samples / slices)
-    cuts = (
-        df.select(names)
-        .sample(n_samples / n_rows, seed=0)
-        .repartition(1)
-        .sortWithinPartitions([key.order() for key in keys])
-        .where(F.monotonically_increasing_id() % stride == stride - 1)
-        .select([F.to_json(F.array(name), _JSON_OPTIONS).alias(name) for name in names])
-        .take(slices - 1)
-    )
-
-    def constant(name: str) -> Column:
-        values = "[" + ",".join(cut[name][1:-1] for cut in cuts) + "]"
-        return F.from_json(F.lit(values), ArrayType(df.schema[name].dataType), _JSON_OPTIONS)
-
-    return {name: constant(name) for name in names}, len(cuts)
+
+class _CutPoints:
+    """Fewer than MAX_SLICES sampled sort keys, in order, for use as constants in a plan.
+
+    The values are held as JSON, so that a whole array of them enters the plan in one call.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[SortKey], slices: int | None):
+        self._keys = keys
+        self._df = df
+        n_rows = max(df.count(), 1)
+        if slices is None:
+            cores = df.sparkSession.sparkContext.defaultParallelism
+            slices = max(math.ceil(n_rows / ROWS_PER_SLICE), cores)
+        slices = min(slices, MAX_SLICES)
+        n_samples = min(slices * SAMPLES_PER_SLICE, n_rows)
+        stride = math.ceil(n_samples / slices)
+        self._points = (
+            df.select([key.name for key in keys])
+            .sample(n_samples / n_rows, seed=0)
+            .repartition(1)
+            .sortWithinPartitions([key.order() for key in keys])
+            .where(F.monotonically_increasing_id() % stride == stride - 1)
+            .select([F.to_json(F.array(key.name), _JSON_OPTIONS).alias(key.name) for key in keys])
+            .take(slices - 1)
+        )
+
+    def __len__(self) -> int:
+        return len(self._points)
+
+    def with_slice(self, df: DataFrame) -> DataFrame:
+        """Add the number of cut points that sort before each row.
+
+        This is a binary search, unrolled so that it is compiled: each step finds one more bit.
+        """
+        df = df.withColumn(_SLICE, F.lit(0))
+        found = F.col(_SLICE)
+        for bit in reversed(range(len(self).bit_length())):
+            probes = self._points[2**bit - 1 :: 2 ** (bit + 1)]
+            greater, lesser = [], []
+            for name, descending in self._keys:
+                own, cut = F.col(name), F.get(self._array(probes, name), found).alias(name)
+                # Structs compare ascending, so a descending key changes sides.
+                greater.append(cut if descending else own)
+                lesser.append(own if descending else cut)
+            is_past = (found < len(probes)) & (F.struct(greater) > F.struct(lesser))
+            df = df.withColumn(_SLICE, found * 2 + is_past.cast("int"))
+        return df
+
+    def as_frame(self, names: Sequence[str]) -> DataFrame:
+        """Some of the keys of every cut point."""
+        points = F.arrays_zip(*[self._array(self._points, name) for name in names])
+        return self._df.sparkSession.tvf.inline(points).toDF(*names)
+
+    def _array(self, points: Sequence[Row], name: str) -> Column:
+        values = "[" + ",".join(point[name][1:-1] for point in points) + "]"
+        return F.from_json(F.lit(values), ArrayType(self._df.schema[name].dataType), _JSON_OPTIONS)
 
 
 def _or_zero(value: Column) -> Column:

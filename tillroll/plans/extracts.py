@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of
 from tillroll.operators.profile import head
-from tillroll.operators.ranking import number_rows, top_k
+from tillroll.operators.ranking import first_rows, number_rows
 from tillroll.operators.sliced_window import SortKey, asc, desc
 
 
@@ -82,4 +82,4 @@ def lines_by_profit_asc(lines: DataFrame) -> DataFrame:
 
 def top_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k lines with the highest sales. Ties go to the line booked first."""
-    return top_k(lines, "sales", k, tiebreak="row_id")
+    return first_rows(lines, [desc("sales"), asc("row_id")], k)

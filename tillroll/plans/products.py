@@ -19,8 +19,9 @@ def top_products_by_region_category(
 ) -> DataFrame:
     """The products in the top k ranks by sales for each customer region and category."""
     lines = orders.dropna(subset=["customer_id", "product_id", "sales"])
-    located = lookup(lines, customers.select("customer_id", "region"), ["customer_id"])
-    totals = summarize(located, ["region", "product_id"], total_sales=exact_sum("sales"))
+    bought = summarize(lines, ["customer_id", "product_id"], total=exact_sum("sales"))
+    located = lookup(bought, customers.select("customer_id", "region"), ["customer_id"])
+    totals = summarize(located, ["region", "product_id"], total_sales=sum_of_totals("total"))
     described = totals.join(products, "product_id").select(
         "region", "category", "product_id", "product_name", "total_sales"
     )

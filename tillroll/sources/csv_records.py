@@ -2,31 +2,35 @@
 
 Spark's `multiLine` reader gives each file to one task, and a single unclosed quote makes it
 swallow the records that follow. Here files are read as lines of text, which Spark splits into
-blocks. Most files have one record per line and need nothing more. In the others, the lines of
-a record are put back together with windows over each block.
+blocks. A first pass sums up each block. Files in which no line leaves a field open have one
+record per line and need no shuffle. In the others, lines are gathered into short runs that
+surely begin with a record, and each run is then cut into records.
 """
 
 from __future__ import annotations
 
 import csv
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.aggregates import summarize
+from tillroll.sources.scratch import checkpoint
+
 # One field of RFC 4180: quoted with inner quotes doubled, or bare.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
-
 # A record whose quoting is sound or, failing that, a single line.
 _RECORD_OR_LINE = rf"({FIELD}(?:,{FIELD})*+|[^\n]*?)\r?(?:\n|\z)"
-# A line whose first lone quote cannot be closing a field, so it was not inside one.
-_STARTS_RECORD = rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)'
-_EVEN_QUOTES = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z'
 
-# A quote that is still open after this many lines is taken to be a stray one.
+# A field that is still open after this many lines is taken to begin with a stray quote.
 MAX_LINES_PER_FIELD = 50_000
-_MAX_LISTED_FILES = 10_000
+# If more files than this have fields that span lines, all files are treated so.
+MAX_LISTED_FILES = 10_000
+
+_BLOCK = ["file_name", "block"]
 
 
 @dataclass(frozen=True)
@@ -40,32 +44,40 @@ class CsvRecords:
 def read_records(spark: SparkSession, path: str) -> CsvRecords:
     """Read UTF-8 CSV files whose lines end in LF or CRLF. Blank lines are skipped.
 
-    Raises ValueError unless all files start with the same header.
+    Raises ValueError unless the first lines of all files name the same columns.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    layouts = _file_layouts(_with_position(lines))
-    headers = {tuple(next(csv.reader([row.first_line]), [])) for row in layouts}
-    if len(headers) != 1:
-        raise ValueError(f"Expected CSV files with one common header in {path}: {sorted(headers)}")
-
-    uneven_files = [row.uneven_file for row in layouts if row.uneven_file]
-    if len(layouts) > _MAX_LISTED_FILES or len(uneven_files) == len(layouts):
-        records = _join_lines(_with_position(lines))
-    else:
-        is_uneven = F.col("_metadata.file_path").isin(uneven_files)
-        is_header = F.col("text").isin(list({row.first_line for row in layouts}))
-        records = (
-            _with_position(lines.where(~is_uneven))
-            .where(~is_header)
-            .select("file_name", F.rtrim("text", F.lit("\r")).alias("raw_text"))
+    text = spark.read.text(path, lineSep="\n")
+    header = next(csv.reader(row.value for row in text.take(1)), None)
+    if not header:
+        raise ValueError(f"No CSV header found in {path}")
+    blocks = checkpoint(_summarize_blocks(_with_position(text), header))
+
+    lacks_header = (F.col("block") == 0) & ~F.col("begins_with_header")
+    special = (
+        summarize(
+            blocks.where(lacks_header | (F.col("n_opening") > 0)),
+            ["file_name"],
+            lacks_header=F.bool_or(lacks_header),
         )
-        if uneven_files:
-            records = records.unionByName(_join_lines(_with_position(lines.where(is_uneven))))
-    return CsvRecords(list(headers.pop()), records.where(F.col("raw_text") != ""))
+        .orderBy(F.desc("lacks_header"))
+        .take(MAX_LISTED_FILES + 1)
+    )
+    if special and special[0].lacks_header:
+        raise ValueError(f"{special[0].file_name} does not begin with the header {header}")
 
+    if len(special) > MAX_LISTED_FILES:
+        records = _join_lines(_with_position(text), blocks)
+    else:
+        spans_lines = F.col("_metadata.file_path").isin([row.file_name for row in special])
+        plain = _with_position(text.where(~spans_lines)).where(~_is_header(header))
+        records = plain.select("file_name", F.rtrim("text", F.lit("\r")).alias("raw_text"))
+        if special:
+            records = records.union(_join_lines(_with_position(text.where(spans_lines)), blocks))
+    return CsvRecords(header, records.where(F.col("raw_text") != ""))
 
-def _with_position(lines: DataFrame) -> DataFrame:
-    return lines.select(
+
+def _with_position(text: DataFrame) -> DataFrame:
+    return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
@@ -73,70 +85,85 @@ def _with_position(lines: DataFrame) -> DataFrame:
     )
 
 
-def _has_uneven_quotes() -> Column:
-    return ~F.col("text").rlike(_EVEN_QUOTES)
+def _is_header(header: list[str]) -> Column:
+    fields = ",".join('"?' + re.escape(name.replace('"', '""')) + '"?' for name in header)
+    return F.col("text").rlike(rf"\A{fields}\r?\z")
 
 
-def _file_layouts(lines: DataFrame) -> list:
-    """Each distinct first line, and the files in which some line leaves a quote open.
+def _opens_field() -> Column:
+    """Whether a line ends inside a quoted field that begins on it."""
+    return F.col("text").contains('"') & F.col("text").rlike(rf'"(?<![^,]"){_QUOTED_TEXT}\z')
 
-    The list is cut off just past `_MAX_LISTED_FILES`, after one row for every first line.
-    """
-    files = lines.groupBy("file_name", "block").agg(
-        F.min_by("text", "line").alias("first_line"),
-        F.bool_or(_has_uneven_quotes()).alias("uneven"),
-    )
-    layouts = (
-        files.groupBy("file_name")
-        .agg(F.min_by("first_line", "block").alias("first_line"), F.max("uneven").alias("uneven"))
-        .select("first_line", F.when(F.col("uneven"), F.col("file_name")).alias("uneven_file"))
-        .distinct()
+
+def _starts_record() -> Column:
+    """Whether a line's first lone quote cannot close a field, so that none was open."""
+    return F.col("text").rlike(rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)')
+
+
+def _summarize_blocks(lines: DataFrame, header: list[str]) -> DataFrame:
+    opens = F.col("opens")
+    return summarize(
+        lines.withColumn("opens", _opens_field()),
+        _BLOCK,
+        n_lines=F.count("*"),
+        n_opening=F.count_if(opens),
+        has_start=F.bool_or(opens & _starts_record()),
+        begins_with_header=F.min_by(_is_header(header), "line"),
     )
-    place = F.row_number().over(Window.partitionBy("first_line").orderBy("uneven_file"))
-    return layouts.withColumn("place", place).orderBy("place").take(_MAX_LISTED_FILES + 1)
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Group lines into short runs that begin where a record does, and cut runs into records.
+def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Records from lines. Only the runs at the two ends of a block are shuffled twice."""
+    runs = _runs_within_blocks(lines)
+    is_inner = F.coalesce(F.col("run") < F.col("last_run"), F.lit(False))
+    seam = F.when(F.col("run").isNull(), F.col("seam_before")).otherwise(F.col("seam_after"))
+    ends = runs.where(~is_inner).join(_seams(blocks), _BLOCK).withColumn("seam", seam)
+    stitched = summarize(ends, ["file_name", "seam"], text=_text_in_order("block", "run"))
+    whole_runs = runs.where(is_inner).select("file_name", "text").union(stitched.drop("seam"))
+    records = F.regexp_extract_all("text", F.lit(_RECORD_OR_LINE), 1)
+    return whole_runs.select("file_name", F.explode(records).alias("raw_text"))
+
+
+def _runs_within_blocks(lines: DataFrame) -> DataFrame:
+    """Runs of lines, named by their first line; those before a block's first start are run null.
 
-    Only the runs at the two ends of a block can reach into another block, so only they are
-    shuffled a second time.
+    A line is a sure start by its own quotes, or because no field has been opened for long.
     """
-    in_block = Window.partitionBy("file_name", "block")
+    in_block = Window.partitionBy(_BLOCK)
     so_far = in_block.orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     line = F.col("line")
 
-    block_begins = F.first(line).over(so_far)
-    last_open_quote = F.max(F.when(_has_uneven_quotes(), line)).over(before)
-    is_clear = line - F.coalesce(last_open_quote, block_begins) > MAX_LINES_PER_FIELD
-    start = F.when(F.col("text").rlike(_STARTS_RECORD) | is_clear, line)
-    runs = (
-        lines.withColumns({"start": start, "is_first": line == block_begins})
-        .where((F.col("block") > 0) | ~F.col("is_first"))
-        .withColumns({"run": F.max("start").over(so_far), "last": F.max("start").over(in_block)})
-        .groupBy("file_name", "block", "run", "last")
-        .agg(_text_in_order("line"))
-    )
+    first_line = F.first(line).over(so_far)
+    last_opening = F.coalesce(F.max(F.when(_opens_field(), line)).over(before), first_line)
+    start = F.when(_starts_record() | (line - last_opening > MAX_LINES_PER_FIELD), line)
+    is_header = (F.col("block") == 0) & (line == first_line)
+    marked = lines.withColumns({"start": start, "is_header": is_header}).where(~F.col("is_header"))
+    runs = {"run": F.max("start").over(so_far), "last_run": F.max("start").over(in_block)}
+    return summarize(marked.withColumns(runs), [*_BLOCK, *runs], text=_text_in_order("line"))
 
-    is_inner = F.coalesce(F.col("run") < F.col("last"), F.lit(False))
-    in_file = Window.partitionBy("file_name").orderBy("block", "run")
-    begun_in = F.max(F.when(F.col("run").isNotNull(), F.col("block"))).over(in_file)
-    across_blocks = (
-        runs.where(~is_inner)
-        .withColumn("begun_in", begun_in)
-        .groupBy("file_name", "begun_in")
-        .agg(_text_in_order("block"))
-    )
-    records = F.regexp_extract_all("text", F.lit(_RECORD_OR_LINE), 1)
-    return (
-        runs.where(is_inner)
-        .select("file_name", "text")
-        .unionByName(across_blocks.select("file_name", "text"))
-        .select("file_name", F.explode(records).alias("raw_text"))
+
+def _seams(blocks: DataFrame) -> DataFrame:
+    """For each block, the groups in which its first and its last run meet their neighbours.
+
+    A group is named by the block in which it begins. A block with no sure start continues the
+    group before it.
+    """
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    block, n_lines, n_opening = F.col("block"), F.col("n_lines"), F.col("n_opening")
+
+    last_opening = F.max(F.when(n_opening > 0, F.col("end"))).over(before)
+    is_fresh = F.coalesce(F.col("end") - n_lines - last_opening > MAX_LINES_PER_FIELD, F.lit(True))
+    has_long_gap = n_lines > (n_opening + 1) * (MAX_LINES_PER_FIELD + 1)
+    new_group = F.when(is_fresh | has_long_gap | F.col("has_start"), block)
+    return blocks.withColumn("end", F.sum(n_lines).over(so_far)).select(
+        *_BLOCK,
+        F.when(is_fresh, block).otherwise(F.max(new_group).over(before)).alias("seam_before"),
+        F.max(new_group).over(so_far).alias("seam_after"),
     )
 
 
-def _text_in_order(position: str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(position, "text")))
-    return F.array_join(pieces["text"], "\n").alias("text")
+def _text_in_order(*position: str) -> Column:
+    pieces = F.sort_array(F.collect_list(F.struct(*position, "text")))
+    return F.array_join(pieces["text"], "\n")

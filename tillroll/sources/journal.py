@@ -46,8 +46,7 @@ class Step:
 
     def write_buckets(self, table: str, rows: DataFrame) -> None:
         """Write the whole new content of the buckets named in the rows' `bucket` column."""
-        writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET)
-        writer.parquet(f"{self.folder}/table={table}")
+        rows.write.partitionBy(BUCKET).parquet(f"{self.folder}/table={table}")
 
 
 class Journal:

@@ -7,6 +7,7 @@ location, so a session without a persistent metastore finds the same files again
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
 
 
 def _table_location(spark: SparkSession, database: str, table: str) -> str:
-    return f"{spark.catalog.getDatabase(quoted(database)).locationUri}/{table}"
+    return f"{unquote(spark.catalog.getDatabase(quoted(database)).locationUri)}/{table}"
 
 
 def _literal(text: str) -> str:

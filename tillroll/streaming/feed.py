@@ -29,7 +29,8 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
         # The file source insists on a folder unless it is given a pattern.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, "{" + name + "}")
-    reader = spark.readStream.schema(LINE_FEED)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(LINE_FEED).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
