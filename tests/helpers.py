@@ -21,7 +21,7 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 
 def in_any_order(tuples) -> list[tuple]:
     def key(row):
-        return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+        return [(x is not None, round(x, 6) if isinstance(x, float) else x) for x in row]
 
     return sorted(map(tuple, tuples), key=key)
 
@@ -49,7 +49,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(df: DataFrame, statement: str, data_dir: str, tolerance: float = 0.0) -> None:
+def assert_matches_sql(
+    df: DataFrame, statement: str, data_dir: str, tolerance: float = 0.0
+) -> None:
     """Compare names, types and rows, and their order if the statement ends by sorting."""
     with duck(data_dir) as connection:
         result = connection.sql(statement)

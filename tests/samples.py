@@ -71,7 +71,9 @@ def line(row_id: int | None, **changes) -> dict:
     }
 
 
-def message(message_id: int, row_id: int | None, hour: int = 0, delivery: int = 1, **changes) -> dict:
+def message(
+    message_id: int, row_id: int | None, hour: int = 0, delivery: int = 1, **changes
+) -> dict:
     """A message of the feed, sent `hour` hours into the year."""
     sent_at = NEW_YEAR + timedelta(hours=hour)
     envelope = {"message_id": message_id, "delivery_no": delivery, "sent_at": sent_at}
@@ -101,7 +103,9 @@ def archive(header: str, files: dict[str, list[str]]) -> list[dict]:
     return [{"record_id": index, **row} for index, row in enumerate(numbered)]
 
 
-def frame(spark: SparkSession, rows: list[dict], schema: StructType = schemas.SALES_LINES) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[dict], schema: StructType = schemas.SALES_LINES
+) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 

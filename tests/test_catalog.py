@@ -51,7 +51,8 @@ def test_mistakes_in_cleaning_rules_are_errors(spark):
 
 def test_profiles_accept_any_column_name(spark):
     df = spark.createDataFrame([(2, NAN), (1, 1.5), (3, None)], "`a.b` int not null, `c d` double")
-    assert rows(profile.describe_schema(df)) == [(1, "a.b", "int", False), (2, "c d", "double", True)]
+    described = profile.describe_schema(df)
+    assert rows(described) == [(1, "a.b", "int", False), (2, "c d", "double", True)]
     assert rows(profile.null_counts(df)) == [("a.b", 0), ("c d", 2)]
     assert rows(profile.null_counts(df, ["c d"])) == [("c d", 2)]
     assert rows(profile.shape(df)) == [(3, 2)]

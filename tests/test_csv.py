@@ -61,8 +61,9 @@ def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
 
 def test_a_field_may_span_several_blocks(spark, tmp_path):
     texts = ["1,before", '2,"' + "a long remark, with commas\n" * 200 + '"', "3,after"]
+    folder = write_csv_files(tmp_path / "in", "a,b", texts)
     with settings(spark, TINY_BLOCKS):
-        assert raw_texts(read_records(spark, write_csv_files(tmp_path / "in", "a,b", texts))) == texts
+        assert raw_texts(read_records(spark, folder)) == texts
 
 
 @pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import contextlib
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,7 +40,7 @@ def stopping(moment: str):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(folders, "touch", stop)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="by the test"):
             yield
 
 
@@ -61,6 +63,18 @@ def test_a_step_counts_whole_or_not_at_all(spark, tmp_path):
     assert_rows(journal.read_all("others", schema), [])
 
 
+def test_only_replaced_copies_from_the_same_run_expire(spark, tmp_path):
+    for n_steps in (1, 4):
+        journal = Journal(spark, str(tmp_path))
+        for _ in range(n_steps):
+            with journal.step() as step:
+                step.write("total", spark.range(journal.next_number()))
+            journal.expire("total", keep=2)
+    kept = [(step / "table=total").exists() for step in sorted(tmp_path.iterdir())]
+    assert kept == [True, False, False, True, True]
+    assert journal.read_latest("total", spark.range(0).schema).count() == 4
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Another writer"):
         with Journal(spark, str(tmp_path)).step(), Journal(spark, str(tmp_path)).step():
@@ -166,6 +180,8 @@ def test_a_stream_survives_stops_and_any_arrival_order(spark, awkward_data, tmp_
             run()
     run()
     write_parquet(inbox / "late.parquet", late, LINE_FEED)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(inbox / "late.parquet", (a_year_ago, a_year_ago))
     assert_matches_sql(totals_as_doubles(run()), statement, awkward_data)
 
 

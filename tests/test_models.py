@@ -132,7 +132,8 @@ def test_scores_use_only_the_allowed_features_and_never_later_profit(spark, awkw
 
 @pytest.mark.parametrize("earlier", [[], [line(1), line(2)], [line(1, profit=-1.0)]])
 def test_lines_are_scored_even_after_a_one_sided_history(spark, tmp_path, earlier):
-    unseen = line(9, order_date="1/1/2017", category="New", discount=None, quantity=None, profit=None)
+    gaps = dict.fromkeys(["discount", "quantity", "region", "profit"])
+    unseen = line(9, order_date="1/1/2017", category="New", **gaps)
     (score,) = losses.train_and_score(frame(spark, [*earlier, unseen]), str(tmp_path)).collect()
     assert 0 <= score.loss_probability <= 1 and score.is_loss is None
 

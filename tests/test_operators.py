@@ -19,7 +19,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def test_lookup_matches_null_keys_and_keeps_all_rows(spark):
     lines = spark.createDataFrame([("a", 1), (None, 2), ("", 3), ("z", 4)], "key string, n int")
-    names = spark.createDataFrame([("a", "A"), (None, "none"), ("", "empty")], "key string, v string")
+    names = spark.createDataFrame([("a", "A"), (None, "none"), ("", "empty")], ["key", "name"])
     expected = [("a", 1, "A"), (None, 2, "none"), ("", 3, "empty"), ("z", 4, None)]
     assert_rows(joins.lookup(lines, names, ["key"], "left"), expected)
 
@@ -121,7 +121,8 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, finish_at):
     chain, star, ring = range(400), range(1000, 1200), range(2000, 2003)
     edges = [*itertools.pairwise(chain), *[(1100, leaf) for leaf in star]]
     edges += [*itertools.permutations(ring, 2), (3000, 3000), (3001, None)]
-    labels = components.connected_components(spark.createDataFrame(edges, "a int, b int"), finish_at)
+    graph = spark.createDataFrame(edges, "a int, b int")
+    labels = components.connected_components(graph, finish_at)
     members = defaultdict(list)
     for node, label in sorted(rows(labels)):
         members[label].append(node)

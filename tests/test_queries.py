@@ -9,8 +9,8 @@ from tillroll.queries import all_queries, sql_of
 
 SPECIFIED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-# Unrounded means of doubles depend on the order of addition; everything else must be equal.
-TOLERANCES = {"seller_scorecard": 1e-12}
+# Unrounded means and interpolations depend on the order of operations; all else must be equal.
+TOLERANCES = {"seller_scorecard": 1e-12, "shipping_lead_times": 1e-12}
 
 
 @pytest.mark.parametrize("name", SPECIFIED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def test_a_period_includes_both_ends(lines, orders):
 
 
 def test_namesakes_merge_by_name_but_not_by_id(lines, orders):
-    assert rows(sales.top_customer_names(lines)) == [("Bo", 350), ("Ann", 300), ("Di", 150), (None, 0)]
+    by_name = sales.top_customer_names(lines)
+    assert rows(by_name) == [("Bo", 350), ("Ann", 300), ("Di", 150), (None, 0)]
     once = customers.single_order_customers(orders, star.build_customers(lines))
     assert_rows(once.select("customer_name"), [("Bo",), ("Bo",), ("Di",), (None,)])
 
@@ -102,7 +104,7 @@ def test_double_entry_is_told_from_an_order_of_several_lines(lines):
 
 
 def test_a_collation_makes_reports_ignore_case_and_accents(spark, tmp_path):
-    spellings = [line(n, region=region) for n, region in enumerate(["West", "WEST", "Wést", "East"])]
+    spellings = [line(n, region=text) for n, text in enumerate(["West", "WEST", "Wést", "East"])]
     lines = store_lines(spark, write_tables(tmp_path, store_lines=spellings), "UNICODE_CI_AI")
     assert extracts.lines_in_region(lines).count() == 3
     assert values(sales.sales_by_region(lines), "total_sales") == [30, 10]
@@ -119,6 +121,13 @@ def test_the_report_job_writes_every_report_and_replaces_them(spark, lines, tmp_
     assert rows(scorecard) == [("Ann", 2, 300, 3), ("Bo", 1, 200, 1)]
 
 
+def test_written_sum_and_top_reports_list_the_highest_value_first(spark, typical_data, tmp_path):
+    write_sales_reports(store_lines(spark, typical_data), str(tmp_path))
+    for folder in [*tmp_path.glob("[spq]*_by_*"), *tmp_path.glob("top_*")]:
+        figures = pq.read_table(folder).column(1).to_pylist()
+        assert len(figures) > 1 and figures == sorted(figures, reverse=True)
+
+
 def test_the_report_job_checks_its_input_first(lines, tmp_path):
     with pytest.raises(ValueError, match="ship_mode"):
         write_sales_reports(lines.drop("ship_mode"), str(tmp_path))

@@ -77,7 +77,8 @@ def test_cut_points_keep_the_order_of_each_type(spark, kind, values, descending)
     key = SortKey("value", descending)
     window = SlicedWindow(df, [key], ["id"], slices=25)
     plain = df.withColumn("rank", F.rank().over(Window.orderBy(key.order())))
-    assert rows(window.select("id", window.rank())) == rows(plain.orderBy("rank", "id"), "id", "rank")
+    expected = rows(plain.orderBy("rank", "id"), "id", "rank")
+    assert rows(window.select("id", window.rank())) == expected
 
 
 @pytest.mark.parametrize("keys", [[], ["group"]])

@@ -167,6 +167,9 @@ def build_parser() -> argparse.ArgumentParser:
             flag = "--" + parameter.name.replace("_", "-") if is_optional else parameter.name
             command.add_argument(flag, help=_HELP[parameter.name])
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument(
+            "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -180,11 +183,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if run is query and arguments["name"] not in all_queries():
         parser.error(f"unknown query {arguments['name']!r}; see list-queries")
-    n_rows = arguments.pop("show")
-    spark = SparkSession.getActiveSession() or build_session()
+    n_rows, settings = arguments.pop("show"), dict(arguments.pop("conf") or [])
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     run(spark, **arguments).show(n_rows, truncate=40)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _read(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table) if "/" in table else spark.table(table)
 

@@ -55,7 +55,7 @@ def to_cents(total: Column | str) -> Column:
 def mean_to_cents(total: Column, count: Column) -> Column:
     """`total / count` rounded once to two decimals; null for a count of 0.
 
-    Decimal division rounds by itself, which could lift a mean just under half a cent onto it.
+    A decimal quotient is already rounded, which could lift a mean just under half a cent onto it.
     The total is first cut so that the division comes out even at three decimals.
     """
     divisor = F.when(count > 0, count.cast(_COUNT))

@@ -55,8 +55,9 @@ class DeliveredOrderLines:
     def append(self, feed: DataFrame, per_step: int = MAX_DELIVERIES_PER_STEP) -> None:
         """Judge the deliveries that are not in the ledger yet, in ascending order."""
         per_step = min(per_step, MAX_DELIVERIES_PER_STEP)
+        deliveries = feed.select("delivery_no").distinct()
         while True:
-            unjudged = feed.select("delivery_no").distinct().join(self.ledger(), "delivery_no", "anti")
+            unjudged = deliveries.join(self.ledger(), "delivery_no", "anti")
             pending = [row.delivery_no for row in unjudged.orderBy("delivery_no").take(per_step)]
             if pending:
                 self._judge(feed, pending)
@@ -143,7 +144,10 @@ def _reason(stored: int) -> Column:
 
 def _ledger_entries(judged: DataFrame, size_before: int) -> DataFrame:
     entries = summarize(
-        judged, ["delivery_no", "accepted"], n_rows=F.count("*"), n_bad_rows=F.count("reject_reason")
+        judged,
+        ["delivery_no", "accepted"],
+        n_rows=F.count("*"),
+        n_bad_rows=F.count("reject_reason"),
     )
     added = F.sum(F.col("n_rows") * F.col("accepted").cast("int"))
     n_stored = size_before + added.over(Window.orderBy("delivery_no"))

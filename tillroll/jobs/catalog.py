@@ -15,7 +15,7 @@ from tillroll.session import run_together
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.csv_records import read_records
 from tillroll.sources.scratch import checkpoint
-from tillroll.sources.tables import write_output
+from tillroll.sources.tables import write_outputs
 
 
 def convert_catalog(spark: SparkSession, csv_folder: str, output_folder: str) -> DataFrame:
@@ -25,14 +25,7 @@ def convert_catalog(spark: SparkSession, csv_folder: str, output_folder: str) ->
     """
     files = read_records(spark, csv_folder)
     listings, rejected = sort_out(parse_listings(files.records, files.header), files.header)
-    written, _ = run_together(
-        spark,
-        [
-            partial(write_output, listings, output_folder, "listings"),
-            partial(write_output, rejected, output_folder, "rejected"),
-        ],
-    )
-    return written
+    return write_outputs(output_folder, listings=listings, rejected=rejected)["listings"]
 
 
 def clean_catalog_files(
@@ -63,5 +56,5 @@ def clean_catalog_files(
         "duplicates": plans.shape_change(counts, listings, rules),
     }
     export = partial(write_csv, cleaned, output_folder, "cleaned")
-    writes = [partial(write_output, rows, output_folder, name) for name, rows in reports.items()]
-    return run_together(spark, [export, *writes])[0]
+    exported, _ = run_together(spark, [export, partial(write_outputs, output_folder, **reports)])
+    return exported

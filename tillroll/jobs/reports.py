@@ -14,62 +14,47 @@ from tillroll.operators.profile import row_count
 from tillroll.plans import quality, sales
 from tillroll.schemas import SALES_LINES
 from tillroll.session import run_together
-from tillroll.sources.tables import write_output
-
-# Reports with one label and one value per row; together they make the job's summary.
-SUMMARY_REPORTS = (
-    sales.sales_by_category,
-    sales.profit_by_category,
-    sales.quantity_by_category,
-    sales.sales_by_region,
-    sales.avg_sales_by_category,
-    sales.avg_discount_by_category,
-    sales.avg_profit_by_region,
-    sales.top_customer_names,
-    sales.top_states,
-    sales.top_categories,
-)
-FURTHER_REPORTS = (
-    sales.customer_scorecard,
-    sales.top_products,
-    sales.monthly_sales,
-    sales.categories_over_sales,
-    sales.regions_over_count,
-)
-AUDIT_FINDINGS = (quality.repeated_order_ids, quality.loss_lines, quality.invalid_sales_lines)
+from tillroll.sources.scratch import checkpoint
+from tillroll.sources.tables import write_outputs
 
 
 def write_sales_reports(lines: DataFrame, output_folder: str) -> DataFrame:
     """Write every sales report as a Parquet table of its name, replacing an earlier one.
 
-    Returns the written summary reports stacked as `report, label, report_value`.
+    Returns the ten summary reports as written, stacked as `report, label, report_value`.
     """
     require_columns(lines.columns, SALES_LINES.fieldNames())
-
-    def write(report) -> DataFrame:
-        return write_output(totals_as_doubles(report(lines)), output_folder, report.__name__)
-
-    # Twelve of the reports start from one of these three small results.
-    shared = [
-        sales.figures_by(lines, "category").persist(),
-        sales.figures_by(lines, "region").persist(),
-        sales.top_customer_names(lines).persist(),
-    ]
-    reports = FURTHER_REPORTS + SUMMARY_REPORTS
-    try:
-        tables = run_together(lines.sparkSession, [partial(write, report) for report in reports])
-    finally:
-        for frame in shared:
-            frame.unpersist()
-    return union_all(
+    categories, regions, scorecard = run_together(
+        lines.sparkSession,
         [
-            table.toDF("label", "report_value").select(
-                F.lit(report.__name__).alias("report"), "label", F.col("report_value").cast("double")
-            )
-            for report, table in zip(reports, tables)
-            if report in SUMMARY_REPORTS
-        ]
+            sales.Figures.by(lines, "category").computed,
+            sales.Figures.by(lines, "region").computed,
+            partial(checkpoint, sales.customer_scorecard(lines)),
+        ],
     )
+    summary = {
+        "sales_by_category": categories.totals("sales"),
+        "profit_by_category": categories.totals("profit"),
+        "quantity_by_category": categories.totals("quantity"),
+        "sales_by_region": regions.totals("sales"),
+        "avg_sales_by_category": categories.averages("sales"),
+        "avg_discount_by_category": categories.averages("discount"),
+        "avg_profit_by_region": regions.averages("profit"),
+        "top_customer_names": scorecard.select("customer_name", "total_sales"),
+        "top_states": sales.top_states(lines),
+        "top_categories": categories.top(sales.TOP_CATEGORIES),
+    }
+    reports = {
+        "top_products": sales.top_products(lines),
+        "monthly_sales": sales.monthly_sales(lines),
+        "customer_scorecard": scorecard,
+        "categories_over_sales": categories.over_sales(sales.LARGE_CATEGORY),
+        "regions_over_count": regions.over_count(sales.BUSY_REGION),
+        **summary,
+    }
+    final = {name: totals_as_doubles(report) for name, report in reports.items()}
+    written = write_outputs(output_folder, **final)
+    return union_all([_summary_rows(name, written[name]) for name in summary])
 
 
 def audit_sales(lines: DataFrame, output_folder: str) -> DataFrame:
@@ -77,19 +62,24 @@ def audit_sales(lines: DataFrame, output_folder: str) -> DataFrame:
 
     The counts of those three are taken from the written tables, so they agree with them.
     """
-    *findings, counts = run_together(
-        lines.sparkSession,
-        [
-            partial(write_output, check(lines), output_folder, check.__name__)
-            for check in (*AUDIT_FINDINGS, quality.flag_counts)
-        ],
-    )
-    return counts.select(
+    findings = {
+        "repeated_order_ids": quality.repeated_order_ids(lines),
+        "loss_lines": quality.loss_lines(lines),
+        "invalid_sales_lines": quality.invalid_sales_lines(lines),
+    }
+    written = write_outputs(output_folder, **findings, counts=quality.flag_counts(lines))
+    return written["counts"].select(
         "total_records",
         "missing_customer_name",
         "missing_product_name",
-        *[
-            row_count(table).scalar().alias(check.__name__)
-            for check, table in zip(AUDIT_FINDINGS, findings)
-        ],
+        *[row_count(written[name]).scalar().alias(name) for name in findings],
+    )
+
+
+def _summary_rows(name: str, report: DataFrame) -> DataFrame:
+    label, value = report.columns
+    return report.select(
+        F.lit(name).alias("report"),
+        F.col(label).alias("label"),
+        F.col(value).cast("double").alias("report_value"),
     )

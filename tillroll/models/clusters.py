@@ -54,7 +54,7 @@ def customer_clusters(orders: DataFrame, k: int = 4, restarts: int = 3) -> DataF
     scales = profiles.agg(*[F.array(F.avg(x), F.stddev_pop(x)) for x in logs]).first()
     if scales[0][0] is None:
         return profiles.withColumn("cluster_no", F.lit(1))
-    point = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, scales)]
+    point = [(x - mean) / (spread or 1.0) for x, (mean, spread) in zip(logs, scales)]
 
     centres = _best_centres(profiles, point, k, restarts)
     grouped = profiles.withColumn("centre", _nearest(point, centres))

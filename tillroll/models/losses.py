@@ -62,13 +62,14 @@ def score_quality(scores: DataFrame) -> DataFrame:
         losses=F.count_if("is_loss").cast("double"),
         others=F.count_if(~F.col("is_loss")).cast("double"),
     ).withColumn("outranked", F.sum(others).over(Window.orderBy(p)) - others / 2)
+    squared_errors = losses * (1 - p) ** 2 + others * p**2
     return summarize(
         levels,
         [],
         n_lines=F.sum(losses + others).cast("long"),
         n_losses=F.sum(losses).cast("long"),
         roc_area=F.try_divide(F.sum(losses * F.col("outranked")), F.sum(losses) * F.sum(others)),
-        brier_score=F.try_divide(F.sum(losses * (1 - p) ** 2 + others * p**2), F.sum(losses + others)),
+        brier_score=F.try_divide(F.sum(squared_errors), F.sum(losses + others)),
     )
 
 

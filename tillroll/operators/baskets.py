@@ -27,7 +27,7 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
     """
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2; otherwise every pair is an answer")
-    distinct = df.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
+    distinct = df.select(basket, item).toDF("basket", "item").dropna().distinct()
     sizes = summarize(distinct, ["basket"], size=F.count("*"))
     entries = checkpoint(lookup(distinct, sizes, ["basket"]))
     items = checkpoint(_frequent_items(entries, min_baskets))

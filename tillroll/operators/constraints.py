@@ -42,6 +42,11 @@ def reject_reason(checks: Sequence[Check]) -> Column:
     return F.nullif(F.concat_ws(", ", *labels), F.lit(""))
 
 
+def sound_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that have a key and fit the widths."""
+    return df.where(reject_reason(row_checks(spec)).isNull())
+
+
 def constraint_violations(
     df: DataFrame, spec: TableSpec, existing: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:

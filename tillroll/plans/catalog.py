@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import column
 from tillroll.operators import profile
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.cleaning import drop_columns, fill_missing, nan_to_null, require_columns
@@ -117,3 +118,22 @@ def seller_scorecard(cleaned: DataFrame, above: float = HIGH_RATING) -> DataFram
         average_discount=F.avg("discount"),
         total_amount=F.sum("total_amount"),
     )
+
+
+def listing_conflicts(cleaned: DataFrame, key: str = "listing_id") -> DataFrame:
+    """The listing ids that still repeat after cleaning, and the columns in which they differ.
+
+    Columns are compared by a 64-bit hash, so that long texts need not be shuffled again.
+    """
+    compared = [name for name in cleaned.columns if name not in (key, "total_amount")]
+    hashes = {name: F.xxhash64(column(name)) for name in compared}
+    differing = [F.when(F.min(code) != F.max(code), name) for name, code in hashes.items()]
+    return summarize(
+        cleaned.where(F.col(key).isNotNull()),
+        [key],
+        having=F.col("n_versions") > 1,
+        n_versions=F.count("*"),
+        differing_columns=F.concat_ws(", ", *differing),
+        lowest_price=F.min("initial_price"),
+        highest_price=F.max("initial_price"),
+    )

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import date_of
+from tillroll.functions.text import fold_case_and_accents
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.duplicates import later_copies
 from tillroll.operators.profile import repeated_keys, row_count
+from tillroll.schemas import DATE_COLUMNS
+
+LABEL_COLUMNS = ("ship_mode", "segment", "state", "region", "category", "sub_category")
 
 
 def line_flags() -> dict[str, Column]:
@@ -60,5 +67,57 @@ def double_entered_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def shared_order_ids(lines: DataFrame) -> DataFrame:
+    """The order ids that several customers use. Counts of orders by id merge those orders."""
+    known = lines.dropna(subset=["order_id", "customer_id"])
+    return summarize(
+        summarize(known, ["order_id", "customer_id"], n_lines=F.count("*")),
+        ["order_id"],
+        having=F.col("n_customers") > 1,
+        n_customers=F.count("*"),
+        n_lines=F.sum("n_lines"),
+    )
+
+
+def label_variants(lines: DataFrame, cols: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """The spellings that differ from a more common one only in case, accents or spaces.
+
+    Reports show each of them as a group of its own. `usual_label` is the spelling on the most
+    lines, or the smallest of those.
+    """
+    cells = lines.unpivot([], list(cols), "column_name", "label").dropna()
+    spellings = summarize(cells, cells.columns, n_lines=F.count("*"))
+    folded = fold_case_and_accents(F.trim(F.regexp_replace("label", " +", " ")))
+    # The window holds the distinct spellings of one label, not its lines.
+    commonest = Window.partitionBy("column_name", "folded").orderBy(F.desc("n_lines"), "label")
+    return (
+        spellings.withColumn("folded", folded)
+        .select(*spellings.columns, F.first("label").over(commonest).alias("usual_label"))
+        .where(F.col("label") != F.col("usual_label"))
+    )
+
+
+def shipping_lead_times(lines: DataFrame) -> DataFrame:
+    """Per ship mode, the lines whose dates make no sense, and how long the others took to ship.
+
+    Percentiles are exact. They are taken from a count of lines per number of days.
+    """
+    pairs = summarize(lines, ["ship_mode", *DATE_COLUMNS], n=F.count("*"))
+    lead_time = F.datediff(date_of(pairs, "ship_date"), date_of(pairs, "order_date"))
+    counts = summarize(pairs.withColumn("days", lead_time), ["ship_mode", "days"], n=F.sum("n"))
+    days, n = F.col("days"), F.col("n")
+    sound_days = F.when(days >= 0, days)
+    return summarize(
+        counts,
+        ["ship_mode"],
+        n_lines=F.sum(n),
+        undated_lines=F.sum(F.when(days.isNull(), n).otherwise(0)),
+        shipped_before_ordered=F.sum(F.when(days < 0, n).otherwise(0)),
+        median_days=F.percentile(sound_days, 0.5, n),
+        p95_days=F.percentile(sound_days, 0.95, n),
+        max_days=F.max(sound_days),
+    )
+
+
 def _flagged(lines: DataFrame, check: str) -> DataFrame:
     return lines.where(line_flags()[check])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,61 @@ from tillroll.operators.aggregates import collapse_copies, monthly_trend, summar
 from tillroll.operators.joins import lookup
 from tillroll.operators.profile import distinct_values, value_range
 from tillroll.operators.ranking import top_k
+from tillroll.sources.scratch import checkpoint
 
 AMOUNTS = ("sales", "profit", "discount")
 
+# Defaults: the sales of a large category, the lines of a busy region, the categories listed.
+LARGE_CATEGORY = 650_000
+BUSY_REGION = 1100
+TOP_CATEGORIES = 5
+
+
+class Figures(NamedTuple):
+    """Unrounded sums and counts per label, and the reports that are made from them.
+
+    One report alone reads and computes only the figures that it shows.
+    """
+
+    label: str
+    rows: DataFrame
+
+    @classmethod
+    def by(cls, lines: DataFrame, label: str) -> Figures:
+        measures = {"n_lines": F.count("*"), "total_quantity": F.sum("quantity")}
+        measures |= {f"total_{amount}": exact_sum(amount) for amount in AMOUNTS}
+        measures |= {f"n_{amount}": F.count(amount) for amount in AMOUNTS}
+        return cls(label, summarize(lines, [label], **measures))
+
+    def computed(self) -> Figures:
+        """The same figures, computed now, to serve several reports from one scan."""
+        return Figures(self.label, checkpoint(self.rows))
+
+    def totals(self, measure: str) -> DataFrame:
+        """`total_<measure>` per label, highest first. Ties go to the smaller label."""
+        total = f"total_{measure}"
+        rounded = self.rows.select(self.label, to_cents(total).alias(total))
+        return rounded.orderBy(F.desc(total), self.label)
+
+    def top(self, k: int) -> DataFrame:
+        """The k labels with the highest sales."""
+        return self.totals("sales").limit(k)
+
+    def averages(self, amount: str) -> DataFrame:
+        """`average_<amount>` per label: the unweighted mean of the values present."""
+        mean = mean_to_cents(F.col(f"total_{amount}"), F.col(f"n_{amount}"))
+        return self.rows.select(self.label, mean.alias(f"average_{amount}"))
+
+    def over_sales(self, above: int | Decimal) -> DataFrame:
+        """The labels whose sales, before rounding, are strictly above a threshold."""
+        large = self.rows.where(F.col("total_sales") > above)
+        return large.select(self.label, to_cents("total_sales").alias("total_sales"))
+
+    def over_count(self, above: int) -> DataFrame:
+        """The labels on more lines than a threshold. `orders_count` counts lines, not orders."""
+        busy = self.rows.where(F.col("n_lines") > above)
+        return busy.select(self.label, F.col("n_lines").alias("orders_count"))
+
 
 def distinct_regions(lines: DataFrame) -> DataFrame:
     return distinct_values(lines, "region")
@@ -48,86 +101,56 @@ def order_date_range(lines: DataFrame) -> DataFrame:
     return value_range(days, date_of(days, "order_date")).toDF("first_order", "last_order")
 
 
-def figures_by(lines: DataFrame, label: str) -> DataFrame:
-    """The unrounded sums and counts per label that the reports below are made from.
-
-    One report alone computes only the figures it shows. To serve several reports from one scan,
-    persist this frame first.
-    """
-    totals = {f"total_{amount}": exact_sum(amount) for amount in AMOUNTS}
-    counts = {f"n_{amount}": F.count(amount) for amount in AMOUNTS}
-    return summarize(
-        lines, [label], n_lines=F.count("*"), total_quantity=F.sum("quantity"), **totals, **counts
-    )
-
-
-def total_report(lines: DataFrame, label: str, measure: str = "sales") -> DataFrame:
-    """`total_<measure>` per label, highest first. Ties go to the smaller label."""
-    total = f"total_{measure}"
-    rounded = figures_by(lines, label).select(label, to_cents(total).alias(total))
-    return rounded.orderBy(F.desc(total), label)
-
-
-def average_report(lines: DataFrame, label: str, amount: str) -> DataFrame:
-    """`average_<amount>` per label: the unweighted mean of the values present."""
-    mean = mean_to_cents(F.col(f"total_{amount}"), F.col(f"n_{amount}"))
-    return figures_by(lines, label).select(label, mean.alias(f"average_{amount}"))
-
-
 def sales_by_category(lines: DataFrame) -> DataFrame:
-    return total_report(lines, "category")
+    return Figures.by(lines, "category").totals("sales")
 
 
 def profit_by_category(lines: DataFrame) -> DataFrame:
-    return total_report(lines, "category", "profit")
+    return Figures.by(lines, "category").totals("profit")
 
 
-def sales_by_region(lines: DataFrame) -> DataFrame:
-    return total_report(lines, "region")
+def quantity_by_category(lines: DataFrame) -> DataFrame:
+    return Figures.by(lines, "category").totals("quantity")
 
 
-def quantity_by_category(lines: DataFrame) -> DataFrame:
-    return total_report(lines, "category", "quantity")
+def sales_by_region(lines: DataFrame) -> DataFrame:
+    return Figures.by(lines, "region").totals("sales")
 
 
 def avg_sales_by_category(lines: DataFrame) -> DataFrame:
-    return average_report(lines, "category", "sales")
+    return Figures.by(lines, "category").averages("sales")
 
 
-def avg_profit_by_region(lines: DataFrame) -> DataFrame:
-    return average_report(lines, "region", "profit")
+def avg_discount_by_category(lines: DataFrame) -> DataFrame:
+    return Figures.by(lines, "category").averages("discount")
 
 
-def avg_discount_by_category(lines: DataFrame) -> DataFrame:
-    return average_report(lines, "category", "discount")
+def avg_profit_by_region(lines: DataFrame) -> DataFrame:
+    return Figures.by(lines, "region").averages("profit")
 
 
-def categories_over_sales(lines: DataFrame, above: int | Decimal = 650_000) -> DataFrame:
-    """The categories whose sales, before rounding, are strictly above a threshold."""
-    large = figures_by(lines, "category").where(F.col("total_sales") > above)
-    return large.select("category", to_cents("total_sales").alias("total_sales"))
+def categories_over_sales(lines: DataFrame, above: int | Decimal = LARGE_CATEGORY) -> DataFrame:
+    return Figures.by(lines, "category").over_sales(above)
 
 
-def regions_over_count(lines: DataFrame, above: int = 1100) -> DataFrame:
-    """The regions with more lines than a threshold. `orders_count` counts lines, not orders."""
-    busy = figures_by(lines, "region").where(F.col("n_lines") > above)
-    return busy.select("region", F.col("n_lines").alias("orders_count"))
+def regions_over_count(lines: DataFrame, above: int = BUSY_REGION) -> DataFrame:
+    return Figures.by(lines, "region").over_count(above)
 
 
 def top_customer_names(lines: DataFrame, k: int = 10) -> DataFrame:
-    return total_report(lines, "customer_name").limit(k)
+    return Figures.by(lines, "customer_name").top(k)
 
 
 def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
-    return total_report(lines, "product_name").limit(k)
+    return Figures.by(lines, "product_name").top(k)
 
 
 def top_states(lines: DataFrame, k: int = 10) -> DataFrame:
-    return total_report(lines, "state").limit(k)
+    return Figures.by(lines, "state").top(k)
 
 
-def top_categories(lines: DataFrame, k: int = 5) -> DataFrame:
-    return total_report(lines, "category").limit(k)
+def top_categories(lines: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
+    return Figures.by(lines, "category").top(k)
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:

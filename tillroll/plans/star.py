@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.dates import date_of
+from tillroll.functions.money import exact_sum, sum_of_totals
 from tillroll.operators.aggregates import build_dimension, summarize
 from tillroll.operators.joins import union_all
 from tillroll.schemas import CUSTOMERS, DATE_COLUMNS, ORDER_LINES, PRODUCTS, TableSpec
@@ -56,6 +57,28 @@ def dimension_conflicts(lines: DataFrame) -> DataFrame:
     return union_all([_conflicts(lines, spec) for spec in (CUSTOMERS, PRODUCTS)])
 
 
+def star_coverage(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per dimension, the lines and sales whose id is `matched`, `unknown` to it, or `missing`.
+
+    The tables have no foreign keys, so this is what a report loses when it joins them.
+    """
+
+    def coverage(spec: TableSpec, dimension: DataFrame) -> DataFrame:
+        per_id = summarize(orders, [spec.key], n=F.count("*"), total=exact_sum("sales"))
+        stored = dimension.select(spec.key, F.lit("matched").alias("status"))
+        unmatched = F.when(F.col(spec.key).isNull(), "missing").otherwise("unknown")
+        labels = {"table_name": F.lit(spec.name), "status": F.coalesce("status", unmatched)}
+        return summarize(
+            per_id.join(stored, spec.key, "left").withColumns(labels),
+            list(labels),
+            n_ids=F.count(spec.key),
+            n_lines=F.sum("n"),
+            total_sales=sum_of_totals("total"),
+        )
+
+    return coverage(CUSTOMERS, customers).union(coverage(PRODUCTS, products))
+
+
 def _dimension(lines: DataFrame, spec: TableSpec, attributes: Sequence[str] | None) -> DataFrame:
     known = lines.where(F.col(spec.key).isNotNull())
     return build_dimension(known, spec.key, attributes or spec.attributes)
@@ -65,7 +88,7 @@ def _conflicts(lines: DataFrame, spec: TableSpec) -> DataFrame:
     known = lines.where(F.col(spec.key).isNotNull())
     variants = summarize(known, spec.columns, n_lines=F.count("*"))
 
-    def cell(name: str):
+    def cell(name: str) -> Column:
         is_number = isinstance(spec.schema[name].dataType, NumericType)
         return F.struct(
             F.lit(name).alias("attribute"),

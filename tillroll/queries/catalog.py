@@ -54,7 +54,7 @@ CATALOG_HEAD_SQL = f"SELECT * FROM {_LISTINGS} ORDER BY {_order('NULLS FIRST')}
 
 
 def catalog_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last five listings in that same order."""
+    """The last five listings by id, then by the other columns."""
     return profile.tail(nan_to_null(listings(spark, data_dir)), _NAMES)
 
 
@@ -161,6 +161,21 @@ GROUP BY seller_name
 """
 
 
+def listing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing ids that still repeat in the cleaned catalog, and what differs."""
+    return catalog.listing_conflicts(catalog.clean_catalog(listings(spark, data_dir)))
+
+
+_DIFFERING = ", ".join(f"IF(COUNT(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in _NAMES[1:-1])
+
+LISTING_CONFLICTS_SQL = f"""
+SELECT listing_id, COUNT(*) AS n_versions, concat_ws(', ', {_DIFFERING}) AS differing_columns,
+    MIN(initial_price) AS lowest_price, MAX(initial_price) AS highest_price
+FROM ({CLEAN_CATALOG_SQL})
+WHERE listing_id IS NOT NULL GROUP BY 1 HAVING n_versions > 1
+"""
+
+
 def catalog_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog exported as CSV and read back."""
     return write_csv(listings(spark, data_dir), new_folder(spark, "export"), "listings")

@@ -99,6 +99,49 @@ QUALIFY row_id > first_row_id
 """
 
 
+def shared_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order ids that more than one customer uses."""
+    return quality.shared_order_ids(store_lines(spark, data_dir))
+
+
+SHARED_ORDER_IDS_SQL = """
+SELECT order_id, COUNT(DISTINCT customer_id) AS n_customers, COUNT(customer_id) AS n_lines
+FROM store_lines WHERE order_id IS NOT NULL GROUP BY 1 HAVING n_customers > 1
+"""
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of regions, categories and other labels, with the usual one."""
+    return quality.label_variants(store_lines(spark, data_dir))
+
+
+LABEL_VARIANTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, {name} AS label, COUNT(*) AS n_lines,
+        FIRST_VALUE({name}) OVER (
+            PARTITION BY lower(strip_accents(trim(regexp_replace({name}, ' +', ' ', 'g'), ' ')))
+            ORDER BY COUNT(*) DESC, {name}) AS usual_label
+    FROM store_lines GROUP BY {name} QUALIFY label <> usual_label"""
+    for name in quality.LABEL_COLUMNS
+)
+
+
+def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to shipping per ship mode, and the lines whose dates make no sense."""
+    return quality.shipping_lead_times(store_lines(spark, data_dir))
+
+
+SHIPPING_LEAD_TIMES_SQL = f"""
+SELECT ship_mode, COUNT(*) AS n_lines, COUNT(*) FILTER (waited IS NULL) AS undated_lines,
+    COUNT(*) FILTER (waited < 0) AS shipped_before_ordered,
+    quantile_cont(waited, 0.5) FILTER (waited >= 0) AS median_days,
+    quantile_cont(waited, 0.95) FILTER (waited >= 0) AS p95_days,
+    MAX(waited) FILTER (waited >= 0) AS max_days
+FROM (SELECT *, CAST(ship_date - order_date AS INT) AS waited
+      FROM (SELECT {sql.fact_columns()} FROM store_lines))
+GROUP BY 1
+"""
+
+
 def sales_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole validation job: writes the suspect lines and returns one row of counts."""
     return audit_sales(store_lines(spark, data_dir), new_folder(spark, "audit"))

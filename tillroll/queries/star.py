@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.money import totals_as_doubles
 from tillroll.jobs.append import DeliveredOrderLines
 from tillroll.jobs.merge import MergedCustomers, MergedOrderLines
 from tillroll.jobs.star import build_star_schema
@@ -60,6 +61,31 @@ STAR_SCHEMA_BUILD_SQL = " UNION ALL ".join(
 )
 
 
+def star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and sales that reports lose because their customer or product was rejected."""
+    lines = store_lines(spark, data_dir)
+    coverage = star.star_coverage(
+        constraints.sound_rows(star.build_order_lines(lines), ORDER_LINES),
+        constraints.sound_rows(star.build_customers(lines), CUSTOMERS),
+        constraints.sound_rows(star.build_products(lines), PRODUCTS),
+    )
+    return totals_as_doubles(coverage)
+
+
+STAR_COVERAGE_SQL = " UNION ALL ".join(
+    f"""SELECT '{spec.name}' AS table_name,
+        CASE WHEN {spec.key} IS NULL THEN 'missing' WHEN is_stored THEN 'matched' ELSE 'unknown'
+            END AS status,
+        COUNT(DISTINCT {spec.key}) AS n_ids, COUNT(*) AS n_lines,
+        {sql.double(sql.total("sales"))} AS total_sales
+    FROM store_lines LEFT JOIN (
+        SELECT {spec.key}, NOT {sql.breaks_rules(spec)} AS is_stored FROM ({sql.dimension(spec)})
+    ) USING ({spec.key})
+    WHERE NOT {sql.breaks_rules(ORDER_LINES)} GROUP BY status"""
+    for spec in (CUSTOMERS, PRODUCTS)
+)
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the lines of one customer or product disagree, and which value is kept."""
     return star.dimension_conflicts(store_lines(spark, data_dir))

@@ -25,3 +25,8 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be. An existing file is an error."""
     store, hadoop_path = _resolve(spark, path)
     store.create(hadoop_path, False).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    store, hadoop_path = _resolve(spark, path)
+    store.delete(hadoop_path, True)

@@ -34,11 +34,13 @@ class Step:
 
     folder: str
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/table={table}"
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write rows for a table and return them as written."""
-        path = f"{self.folder}/table={table}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(self.path(table))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
 
     def write_split(self, rows: DataFrame, table: Column) -> None:
         """Write each row to the table that an expression names, in one pass."""
@@ -46,7 +48,7 @@ class Step:
 
     def write_buckets(self, table: str, rows: DataFrame) -> None:
         """Write the whole new content of the buckets named in the rows' `bucket` column."""
-        rows.write.partitionBy(BUCKET).parquet(f"{self.folder}/table={table}")
+        rows.write.partitionBy(BUCKET).parquet(self.path(table))
 
 
 class Journal:
@@ -55,6 +57,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._own_steps: list[Step] = []
 
     def next_number(self) -> int:
         """The number of the next step; 0 for a new journal."""
@@ -70,6 +73,15 @@ class Journal:
         if self.next_number() > number:
             raise RuntimeError(f"Another writer has already taken step {number} in {self.folder}")
         folders.touch(self.spark, f"{step.folder}/{_MARKER}")
+        self._own_steps.append(step)
+
+    def expire(self, table: str, keep: int) -> None:
+        """Remove the copy of a replaced table that is `keep` steps old; call it after each step.
+
+        Only a copy that this very object wrote is removed, never one from an earlier run.
+        """
+        if len(self._own_steps) > keep > 0:
+            folders.remove(self.spark, self._own_steps[-keep - 1].path(table))
 
     def read_all(self, table: str, schema: StructType) -> DataFrame:
         """A table to which every step appends."""

@@ -5,11 +5,14 @@ A data folder holds each table as `<name>.parquet`, either one file or a folder
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillroll import schemas
+from tillroll.session import run_together
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,3 +68,10 @@ def write_output(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_outputs(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """`write_output` for several tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_output, df, folder, name) for name, df in tables.items()]
+    return dict(zip(tables, run_together(spark, writes)))

@@ -21,6 +21,8 @@ from tillroll.sources import folders
 from tillroll.sources.journal import Journal, Step
 
 MAX_BYTES_PER_BATCH = 16 * 2**30
+# A result that is being read stays valid for this many micro-batches.
+KEPT_RESULTS = 10
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,6 +41,9 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 class FeedJob(ABC):
     """A streaming job whose tables and checkpoint live together in one folder."""
 
+    # The tables that every micro-batch writes anew, as opposed to those it appends to.
+    replaced_tables: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.journal = Journal(spark, folder)
 
@@ -75,3 +80,5 @@ class FeedJob(ABC):
         if self.journal.next_number() <= batch_id + 1:
             with self.journal.step(batch_id + 1) as step:
                 self.apply(batch, step)
+            for table in self.replaced_tables:
+                self.journal.expire(table, KEPT_RESULTS)

@@ -28,6 +28,8 @@ DAILY_COUNTS = schema_of(
 class QualityMonitor(FeedJob):
     """Keeps `daily_counts`. Copies count as received; every other count is of distinct messages."""
 
+    replaced_tables = ("daily_counts",)
+
     def apply(self, batch: DataFrame, step: Step) -> None:
         flags = line_flags()
         rows = batch.withColumns({"sent_day": utc_day(F.col("sent_at")), **flags})

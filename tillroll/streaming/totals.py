@@ -32,6 +32,7 @@ class CorrectedTotals(FeedJob):
     """
 
     group_type: DataType
+    replaced_tables = ("totals",)
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None):
         super().__init__(spark, folder)
@@ -64,8 +65,9 @@ class CorrectedTotals(FeedJob):
         )
 
         losers = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
+        changes = [_figures(winners, sign=1), _figures(losers, sign=-1)]
         totals = summarize(
-            union_all([self._stored_totals(), _figures(winners, sign=1), _figures(losers, sign=-1)]),
+            union_all([self._stored_totals(), *changes]),
             ["group"],
             having=F.col("n_rows") > 0,
             n_rows=F.sum("n_rows"),
@@ -122,7 +124,7 @@ class CustomerLeaderboard(CorrectedTotals):
         return F.col("customer_id")
 
     def result(self) -> DataFrame:
-        totals = self.totals("customer_id").select("customer_id", F.col("total").alias("total_sales"))
+        totals = self.totals("customer_id").drop("n_rows").withColumnRenamed("total", "total_sales")
         return rank_by_sales(with_names(totals, self._customers))
 
 
