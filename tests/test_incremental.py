@@ -102,6 +102,16 @@ def test_a_refused_delivery_blocks_nothing(spark, tmp_path):
     )
 
 
+def test_more_deliveries_than_fit_one_step_are_judged_in_order(spark, tmp_path):
+    # Each delivery shares a key with the one before, so every second one is refused.
+    feed = [message(2 * n + k, n + k, delivery=n) for n in range(1, 131) for k in (0, 1)]
+    table = DeliveredOrderLines(spark, str(tmp_path))
+    table.initialize(frame(spark, [line(1)]))
+    table.append(frame(spark, feed, LINE_FEED))
+    expected = [(n, 2, n % 2, n % 2 == 0, 1 + n // 2 * 2) for n in range(1, 131)]
+    assert_rows(table.ledger(), expected)
+
+
 def test_appending_resumes_without_losing_or_doubling_a_delivery(spark, awkward_data, tmp_path):
     lines, feed = store_lines(spark, awkward_data), line_feed(spark, awkward_data)
     table = DeliveredOrderLines(spark, str(tmp_path))

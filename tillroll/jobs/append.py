@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import summarize
@@ -77,34 +77,50 @@ class DeliveredOrderLines:
 
     def _judge(self, feed: DataFrame, pending: list[int]) -> None:
         bits = {number: _STORED_BIT << place for place, number in enumerate(pending, 1)}
-        bit_of = F.map_from_arrays(F.lit(pending), F.lit(list(bits.values())).cast("array<long>"))
         rows = build_order_lines(
             feed.where(F.col("delivery_no").isin(pending)), keep=["delivery_no", "message_id"]
-        ).withColumn("bit", bit_of[F.col("delivery_no")])
+        ).withColumn("bit", _per_delivery(bits))
         rows = checkpoint(lookup(rows, self._contested_keys(rows), ["row_id"], "left"))
+        stored, sizes = self._reach_verdicts(rows)
 
+        judged = rows.withColumns(
+            {
+                "accepted": _overlap(F.col("bit"), F.lit(stored)),
+                "reject_reason": _reason(stored),
+                "n_stored": _per_delivery(sizes),
+            }
+        )
+        bad_rows = judged.where(F.col("reject_reason").isNotNull())
+        ledger = summarize(
+            judged,
+            ["delivery_no", "accepted", "n_stored"],
+            n_rows=F.count("*"),
+            n_bad_rows=F.count("reject_reason"),
+        )
+        tables = {
+            "order_lines": judged.where("accepted").to(ORDER_LINES.schema),
+            "bad_rows": bad_rows.to(BAD_ROWS),
+            "ledger": ledger.to(LEDGER),
+        }
+        with self._journal.step() as step:
+            run_together(feed.sparkSession, [partial(step.write, *item) for item in tables.items()])
+
+    def _reach_verdicts(self, rows: DataFrame) -> tuple[int, dict[int, int]]:
+        """The mask of all that ends up stored, and the table's size after each delivery."""
         deliveries = summarize(
             rows,
-            ["bit"],
+            ["delivery_no", "bit"],
+            n_rows=F.count("*"),
             is_flawed=F.bool_or(_reason(_STORED_BIT).isNotNull()),
             shares_keys_with=F.coalesce(F.bit_or("held_by"), F.lit(0)),
         )
-        stored = _STORED_BIT
+        stored, size, sizes = _STORED_BIT, self._size(), {}
         for delivery in sorted(deliveries.collect()):
             if not delivery.is_flawed and not delivery.shares_keys_with & stored:
                 stored |= delivery.bit
-
-        judged = rows.withColumns(
-            {"accepted": _overlap(F.col("bit"), F.lit(stored)), "reject_reason": _reason(stored)}
-        )
-        bad_rows = judged.where(F.col("reject_reason").isNotNull())
-        tables = {
-            "order_lines": judged.where("accepted").select(ORDER_LINES.columns),
-            "bad_rows": bad_rows.select(BAD_ROWS.fieldNames()),
-            "ledger": _ledger_entries(judged, self._size()),
-        }
-        with self._journal.step() as step:
-            run_together(feed.sparkSession, [partial(step.write, *item) for item in tables.items()])
+                size += delivery.n_rows
+            sizes[delivery.delivery_no] = size
+        return stored, sizes
 
     def _contested_keys(self, rows: DataFrame) -> DataFrame:
         """Keys met more than once: which deliveries hold them, and which hold them twice."""
@@ -142,13 +158,6 @@ def _reason(stored: int) -> Column:
     )
 
 
-def _ledger_entries(judged: DataFrame, size_before: int) -> DataFrame:
-    entries = summarize(
-        judged,
-        ["delivery_no", "accepted"],
-        n_rows=F.count("*"),
-        n_bad_rows=F.count("reject_reason"),
-    )
-    added = F.sum(F.col("n_rows") * F.col("accepted").cast("int"))
-    n_stored = size_before + added.over(Window.orderBy("delivery_no"))
-    return entries.withColumn("n_stored", n_stored).select(LEDGER.fieldNames())
+def _per_delivery(values: dict[int, int]) -> Column:
+    entries = [F.lit(item).cast("long") for entry in values.items() for item in entry]
+    return F.create_map(entries)[F.col("delivery_no")]

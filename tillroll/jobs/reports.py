@@ -62,6 +62,7 @@ def audit_sales(lines: DataFrame, output_folder: str) -> DataFrame:
 
     The counts of those three are taken from the written tables, so they agree with them.
     """
+    require_columns(lines.columns, ["order_id", "customer_name", "product_name", "sales", "profit"])
     findings = {
         "repeated_order_ids": quality.repeated_order_ids(lines),
         "loss_lines": quality.loss_lines(lines),

@@ -70,14 +70,12 @@ def top_ranked(
     The k highest values of a group settle all such ranks. Each task passes on only its own k,
     and the rows holding those values are then fetched by a join, however many of them tie.
     """
-    values = df.select(*keys, col)
-    if not keys:
-        values = values.orderBy(F.desc(col)).limit(k)
-    by_value = Window.partitionBy(*keys).orderBy(F.desc(col))
-    ranks = (
-        values.withColumn("place", F.row_number().over(by_value))
-        .where(F.col("place") <= k)
-        .groupBy(*keys, col)
-        .agg(F.min("place").cast("long").alias(name))
-    )
+    if keys:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(col)))
+        leaders = df.select(*keys, col, place.alias("place")).where(F.col("place") <= k)
+    else:
+        best_first = F.sort_array(F.collect_list(F.struct(col)), asc=False).alias("values")
+        highest = df.select(col).orderBy(F.desc(col)).limit(k).agg(best_first)
+        leaders = highest.select(F.posexplode("values")).selectExpr("col.*", "pos + 1 AS place")
+    ranks = leaders.groupBy(*keys, col).agg(F.min("place").cast("long").alias(name))
     return lookup(df, ranks if keys else F.broadcast(ranks), [*keys, col])

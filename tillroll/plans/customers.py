@@ -59,8 +59,9 @@ def customer_ranks(orders: DataFrame) -> DataFrame:
 
 
 def top_ranked_customers(orders: DataFrame, k: int = 3) -> DataFrame:
-    """The customers in the top k ranks, ties kept."""
-    return top_ranked(sales_per_customer(orders), "total_sales", k, name="sales_rank")
+    """The customers in the top k ranks, ties kept, best first."""
+    best = top_ranked(sales_per_customer(orders), "total_sales", k, name="sales_rank")
+    return best.orderBy("sales_rank", "customer_id")
 
 
 def customer_leaderboard(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -124,7 +124,9 @@ def top_ranked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_id(customers.top_ranked_customers, spark, data_dir)
 
 
-TOP_RANKED_CUSTOMERS_SQL = f"FROM ({CUSTOMER_RANKS_SQL}) WHERE sales_rank <= 3"
+TOP_RANKED_CUSTOMERS_SQL = f"""
+SELECT customer_id, total_sales, {_RANK} FROM {_ACCOUNTS} QUALIFY sales_rank <= 3 {_BEST_FIRST}
+"""
 
 
 def above_average_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     else:
         spans_lines = F.col("_metadata.file_path").isin([row.file_name for row in special])
         plain = _with_position(text.where(~spans_lines)).where(~_is_header(header))
-        records = plain.select("file_name", F.rtrim("text", F.lit("\r")).alias("raw_text"))
+        records = plain.select("file_name", F.expr(r"TRIM(TRAILING '\r' FROM text) AS raw_text"))
         if special:
             records = records.union(_join_lines(_with_position(text.where(spans_lines)), blocks))
     return CsvRecords(header, records.where(F.col("raw_text") != ""))

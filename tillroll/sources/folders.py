@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(hadoop_path)
 
 
+def make(spark: SparkSession, path: str) -> None:
+    """Create a folder if it is absent."""
+    store, hadoop_path = _resolve(spark, path)
+    store.mkdirs(hadoop_path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be. An existing file is an error."""
     store, hadoop_path = _resolve(spark, path)

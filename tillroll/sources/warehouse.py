@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import column, quoted
 from tillroll.operators.constraints import ConstraintError, constraint_violations
 from tillroll.schemas import TableSpec
+from tillroll.sources import folders
 from tillroll.sources.scratch import new_folder, stage_as_parquet
 
 
@@ -46,9 +47,11 @@ def create_table(spark: SparkSession, database: str, spec: TableSpec) -> None:
     types = {field.name: field.dataType.simpleString() for field in spec.schema}
     types.update({name: f"VARCHAR({width})" for name, width in spec.widths.items()})
     columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+    location = _table_location(spark, database, spec.name)
+    folders.make(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified(database, spec.name)} ({columns}) "
-        f"USING parquet LOCATION {_literal(_table_location(spark, database, spec.name))}"
+        f"USING parquet LOCATION {_literal(location)}"
     )
 
 
