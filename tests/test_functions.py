@@ -12,10 +12,11 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from tests.helpers import rows, settings
 from tests.samples import ODD_AMOUNTS
+from tillroll.functions.columns import snake_case
 from tillroll.functions.dates import date_of, parse_date, utc_day
 from tillroll.functions.money import MONEY, exact_sum, exceeds_mean, mean_to_cents, to_cents
 from tillroll.functions.numerals import PLAIN, SCIENTIFIC, parse_number
-from tillroll.functions.text import fold_case_and_accents, snake_case
+from tillroll.functions.text import fold_case_and_accents
 
 
 @pytest.fixture

@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_rows, rows
+from tests.helpers import assert_matches_sql, assert_rows, rows, settings
 from tests.samples import awkward_tables, frame, line, message, write_parquet
 from tillroll.functions.money import totals_as_doubles
 from tillroll.jobs.append import DeliveredOrderLines
 from tillroll.jobs.merge import MergedCustomers, MergedOrderLines
+from tillroll.operators import joins
 from tillroll.plans.star import build_customers
 from tillroll.queries import star, streams
 from tillroll.schemas import LINE_FEED, ORDER_LINES
@@ -143,6 +144,13 @@ def test_merging_ignores_order_repeats_and_stops(spark, awkward_data, tmp_path):
     assert_rows(table.set_aside(), keyless.collect())
 
 
+def test_a_feed_too_large_to_broadcast_is_merged_too(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = star.order_lines_upsert(spark, awkward_data)
+    assert_matches_sql(merged, star.ORDER_LINES_UPSERT_SQL, awkward_data)
+
+
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = MergedOrderLines(spark, str(tmp_path))
     table.initialize(frame(spark, [line(1), line(50_000_000), line(90_000_000)]))

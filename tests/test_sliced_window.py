@@ -91,6 +91,12 @@ def test_no_task_gets_a_whole_hot_group_or_tie(spark, keys):
     assert max(count for _, _, count in loads) < 8000
 
 
+def test_as_many_slices_as_a_cluster_uses_can_be_planned_and_run(lopsided):
+    window = SlicedWindow(lopsided, [desc("value")], ["id"], ["group"], slices=1500)
+    plain = F.rank().over(Window.partitionBy("group").orderBy(F.desc("value")))
+    assert_rows(window.select("id", window.rank()), lopsided.select("id", plain).collect())
+
+
 def test_rows_are_numbered_in_order_without_gaps(lopsided):
     numbered = number_rows(lopsided, [desc("value"), asc("amount")], "id")
     in_order = lopsided.orderBy(F.desc("value"), "amount", "id")

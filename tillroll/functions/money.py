@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillroll.functions.text import quoted
+from tillroll.functions.columns import quoted
 
 MONEY = DecimalType(23, 4)
 

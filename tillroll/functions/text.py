@@ -1,30 +1,13 @@
-"""Column names and the comparison of people's names."""
+"""Comparing names and labels as a reader would."""
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> str:
-    """A name as a Spark SQL identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def column(name: str) -> Column:
-    """The column of exactly this name; `F.col` would read a dot as a nested field."""
-    return F.col(quoted(name))
-
-
-def snake_case(header: str) -> str:
-    """A raw header as a column name: `Sub-Category` becomes `sub_category`."""
-    return re.sub(r"[\W_]+", "_", header).strip("_").lower()
-
-
 def fold_case_and_accents(text: Column) -> Column:
     """Text decomposed canonically, stripped of combining marks and lower-cased.
 

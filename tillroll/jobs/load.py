@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.text import snake_case
+from tillroll.functions.columns import snake_case
 from tillroll.plans.loading import parse_sales, sort_out
 from tillroll.schemas import SALES_LINES
 from tillroll.session import run_together

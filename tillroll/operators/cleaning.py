@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from tillroll.functions.text import column
+from tillroll.functions.columns import column
 
 
 def require_columns(present: Sequence[str], needed: Iterable[str]) -> None:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tillroll.functions.columns import column
 from tillroll.functions.numerals import SCIENTIFIC, parse_number
-from tillroll.functions.text import column
 from tillroll.operators.cleaning import nan_to_null
 from tillroll.operators.ranking import first_rows
 from tillroll.operators.sliced_window import asc, desc

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillroll.functions.text import column
+from tillroll.functions.columns import column
 from tillroll.operators.joins import lookup
 from tillroll.operators.sliced_window import SlicedWindow, SortKey, desc
 
@@ -28,7 +29,7 @@ def first_rows(table: DataFrame, order_by: Sequence[SortKey], n: int) -> DataFra
     value = column(leading.name)
     front = table.select(value).orderBy(leading.order()).limit(n)
     low, high, n_values = front.agg(F.min(value), F.max(value), F.count(value)).first()
-    if isinstance(table.schema[leading.name].dataType, NumericType):
+    if isinstance(table.schema[leading.name].dataType, NumericType) and not math.isnan(high or 0):
         if not leading.descending:
             table = table.where(value.isNull() | (value <= high))
         elif n_values == n:

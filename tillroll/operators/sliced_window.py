@@ -19,13 +19,14 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillroll.functions.text import column
+from tillroll.functions.columns import column, computed_once
 from tillroll.operators.joins import lookup
 
 ROWS_PER_SLICE = 1_000_000
@@ -226,23 +227,27 @@ class _CutPoints:
         return len(self._points)
 
     def with_slice(self, df: DataFrame) -> DataFrame:
-        """Add the number of cut points that sort before each row.
-
-        This is a binary search, unrolled so that it is compiled: each step finds one more bit.
-        """
-        df = df.withColumn(_SLICE, F.lit(0))
-        found = F.col(_SLICE)
+        """Add the number of cut points that sort before each row."""
+        for step in self._search_steps:
+            df = df.withColumn(_SLICE, step)
+        # Traced back from a join key, the steps would multiply into one enormous expression.
+        return df.withColumn(_SLICE, computed_once(F.col(_SLICE)))
+
+    @cached_property
+    def _search_steps(self) -> list[Column]:
+        """A binary search, unrolled so that it is compiled: each step finds one more bit."""
+        found, steps = F.col(_SLICE), [F.lit(0)]
         for bit in reversed(range(len(self).bit_length())):
             probes = self._points[2**bit - 1 :: 2 ** (bit + 1)]
             greater, lesser = [], []
             for name, descending in self._keys:
-                own, cut = F.col(name), F.get(self._array(probes, name), found).alias(name)
+                own, cut = column(name), F.get(self._array(probes, name), found).alias(name)
                 # Structs compare ascending, so a descending key changes sides.
                 greater.append(cut if descending else own)
                 lesser.append(own if descending else cut)
             is_past = (found < len(probes)) & (F.struct(greater) > F.struct(lesser))
-            df = df.withColumn(_SLICE, found * 2 + is_past.cast("int"))
-        return df
+            steps.append(found * 2 + is_past.cast("int"))
+        return steps
 
     def as_frame(self, names: Sequence[str]) -> DataFrame:
         """Some of the keys of every cut point."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import column
+from tillroll.functions.columns import column
 from tillroll.operators import profile
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.cleaning import drop_columns, fill_missing, nan_to_null, require_columns

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_of
 from tillroll.operators.aggregates import summarize
 from tillroll.plans.customers import sales_per_customer
+from tillroll.sources.scratch import checkpoint
 
 PERCENTILES = (1, 5, 10, 25, 50, 75, 90, 95, 99)
+# Sketches are merged in two levels, so that no one task gets those of a whole large scan.
+MERGE_TASKS = 1000
 
 
 def approx_monthly_buyers(lines: DataFrame, precision: int = 14) -> DataFrame:
@@ -67,16 +70,23 @@ def approx_frequent_products(
 ) -> DataFrame:
     """Every product on more than `share` of the lines, and none below `share - error`.
 
-    Counts come from a frequent-items sketch, which is off by less than 3.5 / tracked of all
-    lines. It is sized to stay within half of `error`, and the cut lies in the middle of the band.
+    Each part of the table reports its most frequent products from a sketch, and the reports are
+    added up. A sketch overcounts by less than 3.5 / tracked of its lines, and a product that it
+    does not list has less than 1 / listed of them. Both are sized to stay within half of
+    `error`, and the cut lies in the middle of the band.
     """
-    cut = share - error / 2
-    wanted, tracked = math.ceil(1 / (share - error)), math.ceil(8 / error)
-    sketch = summarize(
-        orders.where(F.col("product_id").isNotNull()),
-        [],
-        total_lines=F.count("*"),
-        top=F.call_function("approx_top_k", F.col("product_id"), F.lit(wanted), F.lit(tracked)),
+    listed, tracked = math.ceil(4 / error), math.ceil(16 / error)
+    lines = orders.dropna(subset="product_id")
+    parts = checkpoint(
+        summarize(
+            lines.withColumn("part", F.spark_partition_id() % MERGE_TASKS),
+            ["part"],
+            n_lines=F.count("*"),
+            top=F.expr(f"approx_top_k(product_id, {listed}, {tracked})"),
+        )
     )
-    counts = sketch.select(F.inline("top").alias("product_id", "approx_lines"), "total_lines")
-    return counts.where(F.col("approx_lines") >= cut * F.col("total_lines"))
+    total = parts.agg(F.sum("n_lines")).scalar()
+    reported = parts.select(F.inline("top").alias("product_id", "n"))
+    counts = summarize(reported, ["product_id"], approx_lines=F.sum("n"))
+    frequent = counts.where(F.col("approx_lines") >= (share - error / 2) * total)
+    return frequent.withColumn("total_lines", total)

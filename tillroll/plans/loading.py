@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillroll.functions.columns import column
 from tillroll.functions.dates import parse_date
 from tillroll.functions.money import exact_sum
 from tillroll.functions.numerals import PLAIN, SCIENTIFIC, parse_number
-from tillroll.functions.text import column
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.cleaning import require_columns
 from tillroll.operators.profile import infer_types

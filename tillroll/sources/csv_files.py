@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.functions.text import column
+from tillroll.functions.columns import column, computed_once
 from tillroll.operators.cleaning import nan_to_null
 from tillroll.operators.profile import infer_types
 from tillroll.sources.csv_records import FIELD
@@ -72,9 +72,7 @@ def split_records(
     schema = StructType([StructField(name, StringType()) for name in header])
     well_formed = F.col("raw_text").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(header) - 1}}}+\z")
     fields = F.when(well_formed, F.from_csv("raw_text", schema.toDDL(), _DIALECT))
-    # As a generator's output the record is parsed once; a projection would be repeated in
-    # every filter that the optimizer pushes below it.
-    parsed = records.select("*", F.explode(F.array(fields)).alias("_fields"))
+    parsed = records.withColumn("_fields", computed_once(fields))
     reason = F.when(F.col("_fields").isNull(), MALFORMED).alias(REJECT_REASON)
     text = parsed.select(*records.columns, reason, "_fields.*")
     return _tokens_to_null(text, header, missing) if missing else text

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import column, quoted
+from tillroll.functions.columns import column, quoted
 from tillroll.operators.constraints import ConstraintError, constraint_violations
 from tillroll.schemas import TableSpec
 from tillroll.sources import folders
