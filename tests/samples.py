@@ -25,11 +25,6 @@ TABLES = {
     "line_csv": schemas.CSV_ARCHIVE,
     "listing_csv": schemas.CSV_ARCHIVE,
 }
-SALES_HEADER = (
-    "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,"
-    "City,State,Postal Code,Region,Product ID,Category,Sub-Category,Product Name,Sales,Quantity,"
-    "Discount,Profit"
-)
 LISTING_HEADER = ",".join(schemas.LISTINGS.fieldNames())
 
 ODD_TEXT = [
@@ -223,6 +218,6 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "store_lines": lines,
         "line_feed": awkward_feed(rng),
         "listings": [awkward_listing(rng) for _ in range(400)],
-        "line_csv": archive(SALES_HEADER, sales_files),
+        "line_csv": archive(schemas.SALES_HEADER, sales_files),
         "listing_csv": archive(LISTING_HEADER, listing_files),
     }

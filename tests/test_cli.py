@@ -11,6 +11,7 @@ import pytest
 
 from tests import samples
 from tillroll import cli
+from tillroll.schemas import SALES_HEADER
 from tillroll.sources import scratch
 
 EXPECTED_OUTPUT = {
@@ -30,6 +31,7 @@ EXPECTED_OUTPUT = {
     cli.stream_trend: "20.00",
     cli.stream_leaderboard: "Ann",
     cli.query: "Ann",
+    cli.sql: "Desks",
 }
 
 
@@ -37,9 +39,8 @@ EXPECTED_OUTPUT = {
 def test_every_command_runs(spark, tmp_path, capsys, command):
     line, listing = samples.line(1), samples.listing(1)
     data = samples.write_tables(tmp_path, store_lines=[line], line_feed=[samples.message(1, 2)])
-    header, row = (
-        (samples.SALES_HEADER, line) if command is cli.load_sales else (",".join(listing), listing)
-    )
+    is_sales = command is cli.load_sales
+    header, row = (SALES_HEADER, line) if is_sales else (samples.LISTING_HEADER, listing)
     known = {
         "csv_folder": samples.write_csv_files(tmp_path / "csv", header, [samples.record(row)]),
         "sales": f"{data}/store_lines.parquet",
@@ -51,6 +52,7 @@ def test_every_command_runs(spark, tmp_path, capsys, command):
         "store": f"{tmp_path}/store",
         "name": "customer_leaderboard",
         "data_dir": data,
+        "statement": "SELECT `Sub-Category` FROM sales_export",
     }
     arguments = [known[name] for name in inspect.signature(command).parameters if name in known]
     cli.main([command.__name__.replace("_", "-"), *arguments])

@@ -224,6 +224,16 @@ def test_a_running_stream_moves_corrected_sales_between_months(spark, tmp_path):
         query.stop()
 
 
+def test_a_stream_refuses_tables_that_its_checkpoint_knows_nothing_of(spark, tmp_path):
+    job = QualityMonitor(spark, str(tmp_path / "job"))
+    for _ in range(3):
+        with job.journal.step():
+            pass
+    write_parquet(tmp_path / "inbox" / "0.parquet", [message(1, 1)], LINE_FEED)
+    with pytest.raises(StreamingQueryException, match="does not match"):
+        job.catch_up(read_feed(spark, str(tmp_path / "inbox")))
+
+
 def test_unsound_messages_are_set_aside_once_with_their_reasons(spark, tmp_path):
     unsound = message(1, None, order_id="O" * 31)
     for number in range(2):

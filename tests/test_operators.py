@@ -128,3 +128,11 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, finish_at):
         members[label].append(node)
     assert sorted(members.values()) == [list(chain), list(star), list(ring)]
     assert all(label in nodes for label, nodes in members.items())
+
+
+def test_component_labels_do_not_depend_on_partitioning(spark):
+    chain = spark.range(500).select("id", F.col("id") + 1)
+    for partitions in ("1", "7"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            labels = components.connected_components(chain)
+            assert rows(labels.select("component").distinct()) == [(0,)]

@@ -10,6 +10,7 @@ from tests.helpers import assert_rows, rows
 from tests.samples import frame, line, write_tables
 from tillroll.jobs.reports import audit_sales, write_sales_reports
 from tillroll.plans import customers, extracts, quality, sales, star
+from tillroll.plans.views import create_views
 from tillroll.sources.tables import store_lines
 
 COLUMNS = ("order_id", "order_date", "customer_id", "customer_name", "city", "state", "sales")
@@ -111,6 +112,18 @@ def test_a_collation_makes_reports_ignore_case_and_accents(spark, tmp_path):
     assert rows(sales.monthly_sales(lines)) == [(2016, 3, 40)]
 
 
+def test_views_answer_sql_under_either_set_of_column_names(spark, lines):
+    names = create_views(lines)
+    try:
+        years = spark.sql("SELECT year(`Order Date`), sum(Sales) FROM sales_export GROUP BY 1")
+        assert_rows(years, [(2016, 500), (2017, 300), (None, 0)])
+        joined = "order_lines JOIN customers USING (customer_id) JOIN products USING (product_id)"
+        assert rows(spark.sql(f"SELECT count(*) FROM {joined} WHERE state = 'Omega'")) == [(3,)]
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
+
+
 def test_the_report_job_writes_every_report_and_replaces_them(spark, lines, tmp_path):
     write_sales_reports(lines, str(tmp_path))
     summary = write_sales_reports(lines.where("row_id < 5"), str(tmp_path))

@@ -103,6 +103,14 @@ def test_rows_are_numbered_in_order_without_gaps(lopsided):
     assert rows(numbered) == [(*row, n) for n, row in enumerate(rows(in_order), 1)]
 
 
+def test_positions_survive_what_is_done_with_them_next(lopsided):
+    numbered = number_rows(lopsided, [desc("value")], "id").select("id", "row_number")
+    expected = rows(numbered)
+    assert rows(numbered.coalesce(1)) == expected
+    assert rows(numbered.limit(700)) == expected[:700]
+    assert rows(numbered.where("id < 100").orderBy("id")) == sorted(expected)[:100]
+
+
 @pytest.mark.parametrize("keys", [[], ["group"]])
 @pytest.mark.parametrize("k", [1, 3, 2900])
 def test_top_ranked_equals_a_filter_on_the_rank(lopsided, keys, k):

@@ -8,12 +8,12 @@ from datetime import date
 import pytest
 
 from tests.helpers import assert_rows, rows
-from tests.samples import SALES_HEADER, frame, line, record, write_csv_files
+from tests.samples import frame, line, record, write_csv_files
 from tillroll.jobs import star as star_jobs
 from tillroll.jobs.load import load_sales
 from tillroll.jobs.star import CUSTOMER_QUESTIONS, answer_customer_questions, build_star_schema
 from tillroll.operators.constraints import ConstraintError
-from tillroll.schemas import CUSTOMERS
+from tillroll.schemas import CUSTOMERS, SALES_HEADER
 from tillroll.sources.warehouse import create_database, create_table, insert_into, use_database
 
 

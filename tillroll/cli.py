@@ -12,6 +12,7 @@ from tillroll.jobs import catalog, load, reports, star
 from tillroll.jobs.append import DeliveredOrderLines
 from tillroll.jobs.merge import MergedCustomers, MergedOrderLines
 from tillroll.models.losses import train_and_score
+from tillroll.plans.views import create_views
 from tillroll.queries import all_queries
 from tillroll.session import build_session
 from tillroll.streaming.feed import FeedJob, read_feed
@@ -32,6 +33,7 @@ _HELP = {
     "output": "folder that receives the job's outputs",
     "sales": f"the flat sales table: {_TABLE}",
     "save_to": "write the whole result as Parquet to this new path",
+    "statement": "may name sales_lines, sales_export, customers, products and order_lines",
     "store": "folder that holds the job's tables; give the same one to resume",
 }
 
@@ -133,6 +135,12 @@ def query(spark: SparkSession, name: str, data_dir: str, save_to=None) -> DataFr
     return spark.read.parquet(save_to)
 
 
+def sql(spark: SparkSession, sales: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the flat sales table and its star schema."""
+    create_views(_read(spark, sales))
+    return spark.sql(statement)
+
+
 COMMANDS = (
     clean_catalog,
     convert_catalog,
@@ -150,6 +158,7 @@ COMMANDS = (
     stream_trend,
     stream_leaderboard,
     query,
+    sql,
 )
 
 

@@ -64,7 +64,10 @@ def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a counted, bounded number of edges."""
+    """Union-find over a counted, bounded number of edges.
+
+    The smallest node is the label, so a retried task gives the same labels in any row order.
+    """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
@@ -77,7 +80,8 @@ def _finish(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
+                smaller, larger = sorted((root(a), root(b)))
+                parent[larger] = smaller
         if parent:
             kind = batch["a"].type
             columns = [pa.array(list(parent), kind), pa.array(map(root, list(parent)), kind)]

@@ -83,7 +83,7 @@ def bottom_customers(orders: DataFrame, customers: DataFrame, k: int = 5) -> Dat
 
 def above_average_customer_names(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The known customers above the average total. Unknown customers still move the average."""
-    above = above_average(sales_per_customer(orders), "total_sales")
+    above = above_average(checkpoint(sales_per_customer(orders)), "total_sales")
     return with_names(above, customers).orderBy(F.desc("total_sales"), "customer_id")
 
 

@@ -32,8 +32,11 @@ def build_products(lines: DataFrame, attributes: Sequence[str] | None = None) ->
 
 def build_order_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The fact columns of every line, with typed dates, after any columns to `keep`."""
-    typed = lines.withColumns({name: date_of(lines, name) for name in DATE_COLUMNS})
-    return typed.select(*keep, *ORDER_LINES.columns)
+    return with_typed_dates(lines).select(*keep, *ORDER_LINES.columns)
+
+
+def with_typed_dates(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: date_of(lines, name) for name in DATE_COLUMNS})
 
 
 def merge_customers(stored: DataFrame, new_lines: DataFrame) -> DataFrame:

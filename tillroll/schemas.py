@@ -81,6 +81,12 @@ SALES_LINES = schema_of(
     profit=DOUBLE,
 )
 DATE_COLUMNS = ("order_date", "ship_date")
+# The header line of that table's CSV export.
+SALES_HEADER = (
+    "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,"
+    "City,State,Postal Code,Region,Product ID,Category,Sub-Category,Product Name,Sales,Quantity,"
+    "Discount,Profit"
+)
 
 # Messages that each carry one whole new or corrected line.
 LINE_FEED = schema_of(schema_of(message_id=BIGINT, delivery_no=INT, sent_at=TIMESTAMP), SALES_LINES)

@@ -64,10 +64,9 @@ class Journal:
         return max(self._committed(), default=-1) + 1
 
     @contextmanager
-    def step(self, number: int | None = None) -> Iterator[Step]:
-        """Open a step, which is committed when the block ends without an error."""
-        if number is None:
-            number = self.next_number()
+    def step(self) -> Iterator[Step]:
+        """Open the next step, which is committed when the block ends without an error."""
+        number = self.next_number()
         step = Step(f"{self.folder}/step-{number:010d}-{uuid.uuid4().hex}")
         yield step
         if self.next_number() > number:

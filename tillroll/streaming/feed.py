@@ -50,7 +50,7 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It runs `every` interval, or stops once it has caught up."""
         if self.journal.next_number() == 0:
-            with self.journal.step(0) as step:
+            with self.journal.step() as step:
                 self.initialize(step)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -77,8 +77,13 @@ class FeedJob(ABC):
         """The job's output as of its last finished micro-batch."""
 
     def _take_step(self, batch: DataFrame, batch_id: int) -> None:
-        if self.journal.next_number() <= batch_id + 1:
-            with self.journal.step(batch_id + 1) as step:
-                self.apply(batch, step)
-            for table in self.replaced_tables:
-                self.journal.expire(table, KEPT_RESULTS)
+        number, expected = batch_id + 1, self.journal.next_number()
+        if number == expected - 1:
+            # The job stopped after this step but before Spark could record it.
+            return
+        if number != expected:
+            raise RuntimeError(f"The checkpoint does not match the tables in {self.journal.folder}")
+        with self.journal.step() as step:
+            self.apply(batch, step)
+        for table in self.replaced_tables:
+            self.journal.expire(table, KEPT_RESULTS)
