@@ -91,8 +91,10 @@ def pairs_by_brute_force(entries, min_baskets):
     ]
 
 
+@pytest.mark.parametrize("max_small", [2, baskets.MAX_SMALL_BASKET])
 @pytest.mark.parametrize("min_baskets", [2, 3, 5])
-def test_frequent_pairs_equal_brute_force(spark, monkeypatch, min_baskets):
+def test_frequent_pairs_equal_brute_force(spark, monkeypatch, min_baskets, max_small):
+    monkeypatch.setattr(baskets, "MAX_SMALL_BASKET", max_small)
     monkeypatch.setattr(baskets, "ITEMS_PER_BLOCK", 8)
     rng = random.Random(min_baskets)
     sizes = [200, 60, 60, 40, 40, 30, *[rng.randint(1, 5) for _ in range(250)]]

@@ -1,10 +1,11 @@
-"""Pairs of items that share several baskets, found exactly without listing every pair.
-
-Listing the pairs of each basket is quadratic in its size, and one bulk order can hold most of
-the assortment. Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) avoids that. If two
-items share at least t baskets, the smallest of those is not among the t - 1 largest baskets of
-either item. So every item withholds its t - 1 largest baskets, candidates come from what is
-left, and the withheld baskets are then checked for the candidates alone.
+"""Pairs of items that share several baskets, found exactly however large a basket is.
+
+Listing the pairs of a basket is quadratic in its size. That is harmless for small baskets, but
+one bulk order can hold most of the assortment. Bulk baskets therefore go through prefix
+filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): if two items share at least t baskets, the
+smallest of those is not among the t - 1 largest baskets of either item. So every item withholds
+its t - 1 largest bulk baskets, candidates come from what is left, and the withheld baskets are
+then checked for the candidates alone.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.scratch import checkpoint, stage_as_parquet
 
+MAX_SMALL_BASKET = 32
 ITEMS_PER_BLOCK = 128
 
 
@@ -27,72 +29,98 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
     """
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2; otherwise every pair is an answer")
-    distinct = df.select(basket, item).toDF("basket", "item").dropna().distinct()
-    sizes = summarize(distinct, ["basket"], size=F.count("*"))
-    entries = checkpoint(lookup(distinct, sizes, ["basket"]))
-    items = checkpoint(_frequent_items(entries, min_baskets))
-
-    shared = entries.where(F.col("size") > 1)
-    candidates = _candidates(shared, items)
+    entries = df.select(basket, item).toDF("basket", "item").dropna()
+    sizes = summarize(entries, ["basket"], F.col("size") > MAX_SMALL_BASKET, size=F.count("*"))
+    # Written out, its true size lets Spark choose between a broadcast and a shuffle.
+    bulk_sizes = stage_as_parquet(sizes, "bulk-baskets")
+    in_small = lookup(entries, bulk_sizes, ["basket"], "left_anti")
+    small = checkpoint(summarize(in_small, ["basket"], items=F.collect_set("item")).select("items"))
+    bulk = checkpoint(lookup(entries, bulk_sizes, ["basket"]).distinct())
+
+    items = checkpoint(_frequent_items(small, bulk, min_baskets))
+    meetings = _pairs_of_small(small).union(_offered_pairs(bulk, items))
+    candidates = summarize(meetings, ["item_a", "item_b"], n_baskets=F.count("*"))
     for side in ("a", "b"):
-        renamed = items.toDF(*[f"{name}_{side}" for name in items.columns])
-        candidates = lookup(candidates, renamed, [f"item_{side}"])
-    pairs = _add_withheld(candidates, shared, items, min_baskets - 1)
+        described = items.select("item", F.struct(items.columns).alias(side))
+        candidates = lookup(candidates, described.toDF(f"item_{side}", side), [f"item_{side}"])
+    pairs = _add_withheld(candidates, bulk, min_baskets)
 
-    all_baskets = entries.agg(F.count_distinct("basket")).scalar()
-    by_chance = F.col("support_a").cast("double") * F.col("support_b")
-    lift = F.col("n_baskets").cast("double") * all_baskets / by_chance
-    frequent = pairs.where(F.col("n_baskets") >= min_baskets)
-    return frequent.select("item_a", "item_b", "n_baskets", lift.alias("lift"))
+    by_chance = F.col("a.support").cast("double") * F.col("b.support")
+    lift = F.col("n_baskets").cast("double") * (small.count() + bulk_sizes.count()) / by_chance
+    return pairs.select("item_a", "item_b", "n_baskets", lift.alias("lift"))
 
 
-def _frequent_items(entries: DataFrame, min_baskets: int) -> DataFrame:
-    """Items in enough baskets, with that `support` and their `withheld` baskets, smallest first."""
-    support = summarize(entries, ["item"], F.col("support") >= min_baskets, support=F.count("*"))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
-    largest = entries.withColumn("place", F.row_number().over(largest_first)).where(
-        F.col("place") < min_baskets
+def _frequent_items(small: DataFrame, bulk: DataFrame, min_baskets: int) -> DataFrame:
+    """The items in enough baskets, with that `support`.
+
+    An item that is in bulk baskets also has those it has `withheld`, smallest first, and
+    whether it `offers` any others.
+    """
+    in_small = small.select(F.explode("items").alias("item"), F.lit(False).alias("is_bulk"))
+    frequent = summarize(
+        in_small.union(bulk.select("item", F.lit(True))),
+        ["item"],
+        having=F.col("support") >= min_baskets,
+        support=F.count("*"),
+        offers=F.count_if("is_bulk") >= min_baskets,
     )
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
+    place = F.row_number().over(largest_first)
+    largest = bulk.withColumn("place", place).where(F.col("place") < min_baskets)
     withheld = F.sort_array(F.collect_list(F.struct("size", "basket")))
-    return support.join(summarize(largest, ["item"], withheld=withheld), "item")
+    return frequent.join(summarize(largest, ["item"], withheld=withheld), "item", "left")
 
 
-def _candidates(entries: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs that meet in a basket that neither withholds, with the number of such baskets.
+def _pairs_of_small(small: DataFrame) -> DataFrame:
+    firsts = small.where(F.size("items") > 1).select(F.explode("items").alias("item_a"), "items")
+    return firsts.select("item_a", F.explode("items").alias("item_b")).where("item_a < item_b")
 
-    A large basket is cut into blocks, so that its pairs are made by several tasks.
+
+def _offered_pairs(bulk: DataFrame, items: DataFrame) -> DataFrame:
+    """The meetings of two items in a bulk basket that neither withholds.
+
+    The basket is cut into blocks, so that its pairs are made by several tasks.
     """
-    offered = lookup(entries, items, ["item"]).where(
-        F.struct("size", "basket") < F.col("withheld")[0]
-    )
-    n_blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK)
+    is_offered = F.struct("size", "basket") < F.get("withheld", 0)
+    offered = lookup(bulk, items.where("offers"), ["item"]).where(is_offered)
+    offered = checkpoint(offered.select("basket", "item"))
+    splits = summarize(offered, ["basket"], n_blocks=F.ceil(F.count("*") / ITEMS_PER_BLOCK))
+    offered, n_blocks = lookup(offered, splits, ["basket"]), F.col("n_blocks")
     own_block = F.pmod(F.xxhash64("item"), n_blocks)
     every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
     left = offered.select("basket", own_block.alias("block"), F.col("item").alias("item_a"))
     right = offered.select("basket", every_block.alias("block"), F.col("item").alias("item_b"))
-    met = left.join(right, ["basket", "block"]).where(F.col("item_a") < F.col("item_b"))
-    return summarize(met, ["item_a", "item_b"], n_baskets=F.count("*"))
+    # A fixed number of tasks: by its input alone, this join would look small enough for one.
+    n_tasks = int(bulk.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(n_tasks, "basket", "block") for side in (left, right))
+    return left.join(right, ["basket", "block"]).where("item_a < item_b").select("item_a", "item_b")
 
 
-def _add_withheld(
-    candidates: DataFrame, entries: DataFrame, items: DataFrame, n_withheld: int
-) -> DataFrame:
-    """Complete the counts with the shared baskets that one of the two items withheld.
+def _add_withheld(candidates: DataFrame, bulk: DataFrame, min_baskets: int) -> DataFrame:
+    """Count the shared baskets that one of the two items withheld, and keep the frequent pairs.
 
-    All of those are withheld by the item whose withheld baskets start lower, so it is enough
-    to look for the other item in them.
+    Those withheld by both are known at once. Any other is withheld by one item and smaller than
+    all that the other item withholds, so only such baskets are searched for the other item.
     """
-    a_is_lower = F.col("withheld_a")[0] <= F.col("withheld_b")[0]
-    unchecked = F.when(a_is_lower, F.col("withheld_a")).otherwise(F.col("withheld_b"))
-    other_item = F.when(a_is_lower, F.col("item_b")).otherwise(F.col("item_a"))
-    pairs = candidates.withColumns({"unchecked": unchecked["basket"], "item": other_item})
-
-    ever_withheld = items.select(F.explode("withheld.basket").alias("basket")).distinct()
-    members = lookup(entries, ever_withheld, ["basket"], "left_semi")
-    members = members.select("basket", "item", F.lit(1).alias("found"))
-    for index in range(n_withheld):
-        asked = pairs.withColumn("basket", F.col("unchecked")[index])
+    a_is_lower = F.get("a.withheld", 0) <= F.get("b.withheld", 0)
+    one = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
+    other = F.when(a_is_lower, F.col("b")).otherwise(F.col("a"))
+    by_both = F.array_size(F.array_intersect("a.withheld", "b.withheld"))
+    smaller = F.filter(one["withheld"], lambda basket: basket < F.get(other["withheld"], 0))
+    pairs = candidates.withColumns(
+        {
+            "n_baskets": F.col("n_baskets") + F.zeroifnull(by_both),
+            "unchecked": F.when(other["offers"], smaller["basket"]),
+            "item": other["item"],
+        }
+    )
+
+    members = bulk.select("basket", "item", F.lit(1).alias("found"))
+    for index in range(min_baskets - 1):
+        still_possible = F.greatest(F.array_size("unchecked") - index, F.lit(0))
+        hopeful = pairs.where(F.col("n_baskets") + still_possible >= min_baskets)
+        asked = hopeful.withColumn("basket", F.get("unchecked", index))
         answered = lookup(asked, members, ["basket", "item"], "left")
-        counted = F.col("n_baskets") + F.coalesce("found", F.lit(0))
+        counted = F.col("n_baskets") + F.zeroifnull("found")
         pairs = answered.withColumn("n_baskets", counted).drop("found")
-    return pairs
+    return pairs.where(F.col("n_baskets") >= min_baskets)
