@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import duck, rows
 from tillroll.plans import estimates as plans
-from tillroll.queries import estimates, sql
+from tillroll.queries import estimates
 
 
 @pytest.fixture(params=["typical_data", "awkward_data", "empty_data"])
@@ -23,13 +23,7 @@ def exactly(data_dir: str, statement: str) -> list[tuple]:
 
 
 def test_monthly_buyers_are_within_five_percent(spark, data_dir):
-    counted = exactly(
-        data_dir,
-        f"""SELECT region, year(ordered), month(ordered),
-            COUNT(*), COUNT(DISTINCT customer_id), COUNT(DISTINCT order_id)
-        FROM (SELECT *, {sql.day("order_date")} AS ordered FROM store_lines)
-        WHERE ordered IS NOT NULL GROUP BY ALL""",
-    )
+    counted = exactly(data_dir, estimates.EXACT_MONTHLY_BUYERS_SQL)
     truth = {row[:3]: row[3:] for row in counted}
     found = rows(estimates.approx_monthly_buyers(spark, data_dir))
     assert len(found) == len(truth)
@@ -51,10 +45,7 @@ def test_monthly_buyers_stay_accurate_for_large_months(spark):
 
 
 def test_percentiles_are_real_totals_near_the_right_place(spark, data_dir):
-    statement = f"""
-        SELECT {sql.double(sql.total("sales"))} AS total FROM store_lines
-        WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING total IS NOT NULL ORDER BY 1"""
-    totals = [total for (total,) in exactly(data_dir, statement)]
+    totals = [total for (total,) in exactly(data_dir, estimates.SORTED_CUSTOMER_TOTALS_SQL)]
     found = rows(estimates.approx_customer_total_percentiles(spark, data_dir))
     assert [row[0] for row in found] == (list(plans.PERCENTILES) if totals else [])
     for percentile, total, n in found:
@@ -73,9 +64,8 @@ def check_frequent(found: list[tuple], counts: dict[str, int]) -> None:
 
 
 def test_frequent_products_are_all_found(spark, data_dir):
-    statement = "SELECT product_id, COUNT(*) FROM store_lines WHERE product_id NOT NULL GROUP BY 1"
     found = rows(estimates.approx_frequent_products(spark, data_dir))
-    check_frequent(found, dict(exactly(data_dir, statement)))
+    check_frequent(found, dict(exactly(data_dir, estimates.LINES_PER_PRODUCT_SQL)))
 
 
 def test_frequent_products_are_found_among_far_more_than_the_sketch_holds(spark):

@@ -15,17 +15,9 @@ from tests.samples import frame, line
 from tillroll.functions.dates import date_of
 from tillroll.models import clusters, forecast, losses, recommendations
 from tillroll.plans.star import build_order_lines, build_products
-from tillroll.queries import estimates, sql
+from tillroll.queries import estimates
 from tillroll.sources.tables import store_lines
 
-BUYING_PROFILES_SQL = f"""
-SELECT customer_id, CAST(MAX(MAX(order_date)) OVER () - MAX(order_date) AS INT) AS recency_days,
-    COUNT(DISTINCT order_id) AS total_orders,
-    COALESCE({sql.double(sql.total("sales"))}, 0) AS total_sales
-FROM (SELECT {sql.fact_columns()} FROM store_lines)
-WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1
-"""
-
 
 @pytest.fixture(params=["typical_data", "awkward_data"])
 def data_dir(request) -> str:
@@ -62,7 +54,7 @@ def least_scatter(points: np.ndarray, k: int = 4, tries: int = 60) -> float:
 
 def test_clusters_are_close_to_the_best_grouping(spark, data_dir):
     result = estimates.customer_clusters(spark, data_dir)
-    assert_matches_sql(result.drop("cluster_no"), BUYING_PROFILES_SQL, data_dir)
+    assert_matches_sql(result.drop("cluster_no"), estimates.BUYING_PROFILES_SQL, data_dir)
     table = result.toPandas()
     points = np.log1p(table[list(clusters.FEATURES)].clip(lower=0).to_numpy(float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -80,12 +72,7 @@ def test_equal_customers_share_a_cluster(spark, amounts):
 
 def test_the_forecast_equals_least_squares(spark, data_dir):
     with duck(data_dir) as connection:
-        months = connection.sql(
-            f"""SELECT category, year(ordered) * 12 + month(ordered) - 1 AS t,
-                {sql.double(sql.total("sales"))} AS y
-            FROM (SELECT *, {sql.day("order_date")} AS ordered FROM store_lines)
-            WHERE category NOT NULL AND ordered NOT NULL AND sales NOT NULL GROUP BY 1, 2"""
-        ).df()
+        months = connection.sql(estimates.CATEGORY_MONTHS_SQL).df()
     t = np.arange(months.t.min(), months.t.max() + 13)
     design = np.column_stack([t - t[0], t[:, None] % 12 == np.arange(12)])
     expected = []

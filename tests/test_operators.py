@@ -50,6 +50,11 @@ def test_rows_with_keys_pushes_key_ranges_into_the_scan(spark, tmp_path):
     assert "GreaterThanOrEqual(id,-1),LessThanOrEqual(id,-1)" in plan_of(found, "formatted")
 
 
+def test_rows_with_keys_finds_keys_that_are_scattered_over_all_integers(spark):
+    stored, batch = (spark.range(n).select(F.xxhash64("id").alias("key")) for n in (30_000, 20_000))
+    assert joins.rows_with_keys(stored, batch, "key").count() == 20_000
+
+
 def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
     with settings(spark, NO_BROADCAST):

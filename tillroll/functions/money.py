@@ -22,7 +22,7 @@ MONEY = DecimalType(23, 4)
 # A count of this type times a MONEY value still fits Spark's 38 digits.
 _COUNT = DecimalType(14, 0)
 
-# An amount is plain if it has at most four decimals. Below 1e11 doubles can tell.
+# The first branch takes amounts with at most four decimals, which doubles can tell below 1e11.
 _EXACT_SUM = """
     sum(bigint({x})) + 0.0001BD * sum(
         CASE WHEN rint({x} * 1e4) / 1e4 = {x} AND abs({x}) < 1e11

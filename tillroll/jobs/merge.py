@@ -13,6 +13,7 @@ from tillroll.plans.star import build_customers, build_order_lines, merge_custom
 from tillroll.schemas import (
     BIGINT,
     CUSTOMERS,
+    INT,
     LINE_FEED,
     ORDER_LINES,
     STRING,
@@ -27,7 +28,9 @@ from tillroll.sources.scratch import checkpoint
 VERSIONED_LINES = schema_of(ORDER_LINES.schema, message_id=BIGINT, sent_at=TIMESTAMP)
 MERGED_CUSTOMERS = schema_of(CUSTOMERS.schema, merge_action=STRING)
 
-# Part of the stored layout: changing it calls for a new table.
+# How row ids map to buckets. It is chosen for the size of the history and stored with it.
+LAYOUT = schema_of(id_bits_per_bucket=INT, n_buckets=INT)
+MIN_ID_BITS_PER_BUCKET = 20
 N_BUCKETS = 4096
 
 
@@ -44,10 +47,15 @@ class MergedOrderLines:
 
     def initialize(self, lines: DataFrame) -> None:
         """Store the sales history, unless that has been done."""
-        if self._journal.next_number() == 0:
-            history = build_order_lines(lines).to(VERSIONED_LINES)
-            with self._journal.step() as step:
-                step.write_buckets("order_lines", _gathered_by_bucket(history))
+        if self._journal.next_number() > 0:
+            return
+        # The history fills at most half of the buckets, so new lines go to fresh ones.
+        bits = max((2 * lines.count() // N_BUCKETS).bit_length(), MIN_ID_BITS_PER_BUCKET)
+        layout = lines.sparkSession.range(1, numPartitions=1).select(F.lit(bits), F.lit(N_BUCKETS))
+        history = build_order_lines(lines).to(VERSIONED_LINES)
+        with self._journal.step() as step:
+            step.write("layout", layout.toDF(*LAYOUT.fieldNames()))
+            step.write_buckets("order_lines", _gathered(history, _bucket(bits, N_BUCKETS)))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply messages in one step. Their order, and applying them again, make no difference."""
@@ -72,7 +80,8 @@ class MergedOrderLines:
     def _rewrite_buckets(self, step: Step, messages: DataFrame) -> None:
         versions = build_order_lines(messages, keep=VERSION_COLUMNS).to(VERSIONED_LINES)
         changes = checkpoint(latest_per_key(versions, "row_id", VERSION_COLUMNS))
-        touched = dict(changes.groupBy(_bucket()).count().collect())
+        bucket = _bucket(*self._journal.read_latest("layout", LAYOUT).first())
+        touched = dict(changes.groupBy(bucket).count().collect())
         n_changes = sum(touched.values())
         keys = joins.broadcast_if_few(changes.select("row_id"), n_changes)
 
@@ -82,9 +91,9 @@ class MergedOrderLines:
         unchanged = stored.join(keys, "row_id", "anti")
         if n_changes <= joins.MAX_BROADCAST_KEYS:
             # A broadcast join leaves the stored rows together, so they need no shuffle.
-            merged = unchanged.withColumn(BUCKET, _bucket()).union(_gathered_by_bucket(winners))
+            merged = unchanged.withColumn(BUCKET, bucket).union(_gathered(winners, bucket))
         else:
-            merged = _gathered_by_bucket(unchanged.union(winners))
+            merged = _gathered(unchanged.union(winners), bucket)
         step.write_buckets("order_lines", merged)
 
 
@@ -111,11 +120,10 @@ class MergedCustomers:
             step.write("customers", customers)
 
 
-def _bucket() -> Column:
-    block = F.shiftright(F.coalesce("row_id", F.lit(0)), joins.KEY_BLOCK_BITS)
-    return F.pmod(block, N_BUCKETS)
+def _bucket(id_bits_per_bucket: int, n_buckets: int) -> Column:
+    return F.pmod(F.shiftright(F.zeroifnull("row_id"), id_bits_per_bucket), n_buckets)
 
 
-def _gathered_by_bucket(lines: DataFrame) -> DataFrame:
+def _gathered(lines: DataFrame, bucket: Column) -> DataFrame:
     """Shuffle lines into well-sized files: small buckets share a task, large ones are split."""
-    return lines.withColumn(BUCKET, _bucket()).hint("rebalance", BUCKET)
+    return lines.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)

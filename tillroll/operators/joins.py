@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from pyspark.sql.types import IntegralType
 
 # About 16 MB of bigint keys.
 MAX_BROADCAST_KEYS = 2_000_000
-KEY_BLOCK_BITS = 20
+# A batch's keys are summed up in at most this many blocks, and scanned as this many ranges.
+MAX_KEY_BLOCKS = 10_000
 MAX_KEY_RANGES = 32
 
 
@@ -47,16 +50,9 @@ def rows_with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keys = batch.select(key).where(F.col(key).isNotNull())
     if not isinstance(keys.schema[key].dataType, IntegralType):
         return stored.join(keys.distinct(), key, "left_semi")
-    ranges = (
-        keys.groupBy(F.pmod(F.shiftright(key, KEY_BLOCK_BITS), MAX_KEY_RANGES))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n_keys"))
-        .collect()
-    )
-    in_range = reduce(
-        operator.or_, [F.col(key).between(row.low, row.high) for row in ranges], F.lit(False)
-    )
-    wanted = broadcast_if_few(keys.distinct(), sum(row.n_keys for row in ranges))
-    return stored.where(in_range).join(wanted, key, "left_semi")
+    ranges, n_keys = _key_ranges(keys, key)
+    in_range = reduce(operator.or_, [F.col(key).between(*ends) for ends in ranges], F.lit(False))
+    return stored.where(in_range).join(broadcast_if_few(keys.distinct(), n_keys), key, "left_semi")
 
 
 def without_stored_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -67,3 +63,23 @@ def without_stored_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFr
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def _key_ranges(keys: DataFrame, key: str) -> tuple[list[tuple[int, int]], int]:
+    """A few ranges that cover all keys and leave out the widest gaps, and the number of keys."""
+    # Coarser blocks are tried until few enough are left; the last size allows only 4,096.
+    for shift in (16, 28, 40, 52):
+        blocks = (
+            keys.groupBy(F.shiftright(key, shift))
+            .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n_keys"))
+            .take(MAX_KEY_BLOCKS + 1)
+        )
+        if len(blocks) <= MAX_KEY_BLOCKS:
+            break
+    if not blocks:
+        return [], 0
+    blocks.sort(key=lambda block: block.low)
+    gaps = [(before.high, after.low) for before, after in pairwise(blocks)]
+    widest = sorted(heapq.nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [blocks[0].low, *chain.from_iterable(widest), blocks[-1].high]
+    return list(zip(ends[::2], ends[1::2])), sum(block.n_keys for block in blocks)

@@ -1,4 +1,8 @@
-"""Approximate figures and learned models."""
+"""Approximate figures and learned models.
+
+SQL cannot state these results. The statements here give the exact figures that an estimate must
+stay close to, or that a model starts from.
+"""
 
 from __future__ import annotations
 
@@ -8,31 +12,62 @@ from tillroll.functions.money import totals_as_doubles
 from tillroll.models import clusters, forecast, losses, recommendations
 from tillroll.plans import estimates
 from tillroll.plans.star import build_order_lines
+from tillroll.queries import sql
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import store_lines
 
+_DATED = f"""(
+    FROM (SELECT *, {sql.day("order_date")} AS ordered FROM store_lines)
+    WHERE ordered IS NOT NULL)"""
+
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and orders per region and month."""
     return estimates.approx_monthly_buyers(store_lines(spark, data_dir))
 
 
+EXACT_MONTHLY_BUYERS_SQL = f"""
+SELECT region, year(ordered), month(ordered),
+    COUNT(*), COUNT(DISTINCT customer_id), COUNT(DISTINCT order_id)
+FROM {_DATED} GROUP BY ALL
+"""
+
+
 def approx_customer_total_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the customers' total sales."""
     return estimates.approx_customer_total_percentiles(store_lines(spark, data_dir))
 
 
+SORTED_CUSTOMER_TOTALS_SQL = f"""
+SELECT {sql.double(sql.total("sales"))} AS total FROM store_lines
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING total IS NOT NULL ORDER BY 1
+"""
+
+
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on more than half a percent of all lines, with estimated counts."""
     return estimates.approx_frequent_products(store_lines(spark, data_dir))
 
 
+LINES_PER_PRODUCT_SQL = """
+SELECT product_id, COUNT(*) FROM store_lines WHERE product_id IS NOT NULL GROUP BY 1
+"""
+
+
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four customer groups by recency, frequency and spending."""
     orders = build_order_lines(store_lines(spark, data_dir))
     return totals_as_doubles(clusters.customer_clusters(orders))
 
 
+BUYING_PROFILES_SQL = f"""
+SELECT customer_id, CAST(MAX(MAX(ordered)) OVER () - MAX(ordered) AS INT) AS recency_days,
+    COUNT(DISTINCT order_id) AS total_orders,
+    COALESCE({sql.double(sql.total("sales"))}, 0) AS total_sales
+FROM {_DATED} WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+
 def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a loss for each line from 2017 on, learned from the years before."""
     return losses.train_and_score(store_lines(spark, data_dir), new_folder(spark, "loss-model"))
@@ -43,6 +78,12 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.monthly_sales_forecast(store_lines(spark, data_dir))
 
 
+CATEGORY_MONTHS_SQL = f"""
+SELECT category, year(ordered) * 12 + month(ordered) - 1 AS t, {sql.double(sql.total("sales"))} AS y
+FROM {_DATED} WHERE category IS NOT NULL AND sales IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each customer that they have not bought yet but are likely to."""
     return recommendations.recommend_products(store_lines(spark, data_dir))
