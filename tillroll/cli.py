@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,7 +194,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if run is query and arguments["name"] not in all_queries():
         parser.error(f"unknown query {arguments['name']!r}; see list-queries")
     n_rows, settings = arguments.pop("show"), dict(arguments.pop("conf") or [])
-    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    under_spark_submit = "PYSPARK_GATEWAY_PORT" in os.environ
+    master = None if under_spark_submit else settings.get("spark.master", "local[*]")
+    spark = SparkSession.getActiveSession() or build_session(master, settings)
     run(spark, **arguments).show(n_rows, truncate=40)
 
 
