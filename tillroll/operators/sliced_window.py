@@ -209,10 +209,11 @@ class _CutPoints:
         n_rows = max(df.count(), 1)
         if slices is None:
             cores = df.sparkSession.sparkContext.defaultParallelism
-            slices = max(math.ceil(n_rows / ROWS_PER_SLICE), cores)
+            slices = cores * math.ceil(n_rows / (cores * ROWS_PER_SLICE))
         slices = min(slices, MAX_SLICES)
         n_samples = min(slices * SAMPLES_PER_SLICE, n_rows)
         stride = math.ceil(n_samples / slices)
+        # One task sorts the sample, whose size follows the slices and not the table.
         self._points = (
             df.select([key.name for key in keys])
             .sample(n_samples / n_rows, seed=0)
