@@ -96,6 +96,11 @@ def test_too_many_files_to_list_are_all_joined(spark, tmp_path, monkeypatch):
     assert raw_texts(read_records(spark, folder)) == texts
 
 
+def test_only_the_first_line_is_a_header(spark, tmp_path):
+    folder = write_csv_files(tmp_path / "in", "a,b", ["1,2", "a,b"], ["3,4"])
+    assert raw_texts(read_records(spark, folder)) == ["1,2", "3,4", "a,b"]
+
+
 def test_a_folder_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="No CSV header"):
         read_records(spark, str(tmp_path))

@@ -30,7 +30,7 @@ CUSTOMER_QUESTIONS = {
 
 
 def build_star_schema(lines: DataFrame, database: str) -> DataFrame:
-    """Store `customers`, `products` and `order_lines`, and return their `star_row_counts`.
+    """Store `customers`, `products` and `order_lines`, and return `n_rows` and `n_rejected`.
 
     A row that breaks its table's key or widths goes to `<table>_rejected` with the reason.
     Tables are judged independently, so a line stays although its customer was rejected. Each
@@ -47,21 +47,19 @@ def build_star_schema(lines: DataFrame, database: str) -> DataFrame:
             partial(_store_order_lines, lines, database),
         ],
     )
-    return star_row_counts(spark, database)
-
-
-def star_row_counts(spark: SparkSession, database: str) -> DataFrame:
-    """`n_rows` and `n_rejected` of each stored table of the star schema."""
 
     def counts(table: str) -> DataFrame:
-        rejected = row_count(spark.table(qualified(database, f"{table}_rejected"))).scalar()
-        return row_count(spark.table(qualified(database, table))).select(
-            F.lit(table).alias("table_name"), "n_rows", rejected.alias("n_rejected")
-        )
+        rejected = row_count(spark.table(qualified(database, f"{table}_rejected")))
+        return _stored_rows(spark, database, table).withColumn("n_rejected", rejected.scalar())
 
     return union_all([counts(spec.name) for spec in STAR_TABLES])
 
 
+def star_row_counts(spark: SparkSession, database: str) -> DataFrame:
+    """`n_rows` of each stored table of the star schema."""
+    return union_all([_stored_rows(spark, database, spec.name) for spec in STAR_TABLES])
+
+
 def answer_customer_questions(lines: DataFrame, database: str) -> DataFrame:
     """Store customers and order lines, without width limits, and answer from those tables.
 
@@ -91,6 +89,11 @@ def answer_customer_questions(lines: DataFrame, database: str) -> DataFrame:
         totals.unpersist()
 
 
+def _stored_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
+    counted = row_count(spark.table(qualified(database, table)))
+    return counted.select(F.lit(table).alias("table_name"), "n_rows")
+
+
 def _store_dimension(lines: DataFrame, database: str, spec: TableSpec) -> None:
     rows = checkpoint(build_dimension(lines, spec.key, spec.attributes))
     _store(rows, row_checks(spec), database, spec)

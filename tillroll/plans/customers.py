@@ -112,15 +112,14 @@ def customer_sales_concentration(orders: DataFrame) -> DataFrame:
     total = F.col("total_sales")
     buyers = checkpoint(sales_per_customer(orders).dropna().where(total > 0))
     window = SlicedWindow(buyers, [desc("total_sales")], tiebreak=["customer_id"])
-    sales = window.sum_through_ties(total)
+    sales, all_sales = window.sum_through_ties(total), window.partition_sum(total)
+    heads, all_heads = window.sum_through_ties(F.lit(1)), window.partition_sum(F.lit(1))
     return window.select(
         "customer_id",
         total,
         sales.alias("cumulative_sales"),
-        (sales.cast("double") / window.partition_sum(total).cast("double")).alias("sales_share"),
-        (window.sum_through_ties(F.lit(1)) / window.partition_sum(F.lit(1))).alias(
-            "customer_share"
-        ),
+        (sales.cast("double") / all_sales.cast("double")).alias("sales_share"),
+        (heads / all_heads).alias("customer_share"),
     )
 
 

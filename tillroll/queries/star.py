@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import totals_as_doubles
+from tillroll.jobs import star as star_jobs
 from tillroll.jobs.append import DeliveredOrderLines
 from tillroll.jobs.merge import MergedCustomers, MergedOrderLines
-from tillroll.jobs.star import build_star_schema
 from tillroll.operators import constraints
 from tillroll.plans import star
 from tillroll.queries import sql
-from tillroll.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS
+from tillroll.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, STAR_TABLES
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import line_feed, store_lines
-from tillroll.sources.warehouse import scratch_database
+from tillroll.sources.warehouse import create_table, insert_into, scratch_database
 
 _ALL_LINES = "(FROM store_lines UNION ALL BY NAME FROM line_feed)"
 
 
+def _sound_star(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The customers, products and order lines that have a key and fit their tables."""
+    lines = store_lines(spark, data_dir)
+    builders = (star.build_customers, star.build_products, star.build_order_lines)
+    return [constraints.sound_rows(make(lines), spec) for make, spec in zip(builders, STAR_TABLES)]
+
+
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension."""
     return star.build_customers(store_lines(spark, data_dir))
@@ -45,7 +52,8 @@ BUILD_ORDER_LINES_SQL = f"SELECT {sql.fact_columns()} FROM store_lines"
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole modelling job: stores the three tables and counts stored and rejected rows."""
-    return build_star_schema(store_lines(spark, data_dir), scratch_database(spark, "star"))
+    database = scratch_database(spark, "star")
+    return star_jobs.build_star_schema(store_lines(spark, data_dir), database)
 
 
 STAR_SCHEMA_BUILD_SQL = " UNION ALL ".join(
@@ -61,15 +69,22 @@ STAR_SCHEMA_BUILD_SQL = " UNION ALL ".join(
 )
 
 
+def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills three new typed tables by checked inserts of the sound rows, and counts them."""
+    database = scratch_database(spark, "star")
+    for spec, rows in zip(STAR_TABLES, _sound_star(spark, data_dir)):
+        create_table(spark, database, spec)
+        insert_into(rows, database, spec)
+    return star_jobs.star_row_counts(spark, database)
+
+
+STAR_ROW_COUNTS_SQL = f"SELECT table_name, n_rows FROM ({STAR_SCHEMA_BUILD_SQL})"
+
+
 def star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and sales that reports lose because their customer or product was rejected."""
-    lines = store_lines(spark, data_dir)
-    coverage = star.star_coverage(
-        constraints.sound_rows(star.build_order_lines(lines), ORDER_LINES),
-        constraints.sound_rows(star.build_customers(lines), CUSTOMERS),
-        constraints.sound_rows(star.build_products(lines), PRODUCTS),
-    )
-    return totals_as_doubles(coverage)
+    customers, products, orders = _sound_star(spark, data_dir)
+    return totals_as_doubles(star.star_coverage(orders, customers, products))
 
 
 STAR_COVERAGE_SQL = " UNION ALL ".join(

@@ -27,7 +27,7 @@ _RECORD_OR_LINE = rf"({FIELD}(?:,{FIELD})*+|[^\n]*?)\r?(?:\n|\z)"
 
 # A field that is still open after this many lines is taken to begin with a stray quote.
 MAX_LINES_PER_FIELD = 50_000
-# If more files than this have fields that span lines, all files are treated so.
+# If more files than this need their lines joined, all files are treated so.
 MAX_LISTED_FILES = 10_000
 
 _BLOCK = ["file_name", "block"]
@@ -44,7 +44,8 @@ class CsvRecords:
 def read_records(spark: SparkSession, path: str) -> CsvRecords:
     """Read UTF-8 CSV files whose lines end in LF or CRLF. Blank lines are skipped.
 
-    Raises ValueError unless the first lines of all files name the same columns.
+    Only the first line of a file is its header. Raises ValueError unless all headers name the
+    same columns.
     """
     text = spark.read.text(path, lineSep="\n")
     header = next(csv.reader(row.value for row in text.take(1)), None)
@@ -53,9 +54,10 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     blocks = checkpoint(_summarize_blocks(_with_position(text), header))
 
     lacks_header = (F.col("block") == 0) & ~F.col("begins_with_header")
+    repeats_header = F.col("n_headers") > (F.col("block") == 0).cast("int")
     special = (
         summarize(
-            blocks.where(lacks_header | (F.col("n_opening") > 0)),
+            blocks.where(lacks_header | repeats_header | (F.col("n_opening") > 0)),
             ["file_name"],
             lacks_header=F.bool_or(lacks_header),
         )
@@ -68,11 +70,11 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     if len(special) > MAX_LISTED_FILES:
         records = _join_lines(_with_position(text), blocks)
     else:
-        spans_lines = F.col("_metadata.file_path").isin([row.file_name for row in special])
-        plain = _with_position(text.where(~spans_lines)).where(~_is_header(header))
+        is_special = F.col("_metadata.file_path").isin([row.file_name for row in special])
+        plain = _with_position(text.where(~is_special)).where(~_is_header(header))
         records = plain.select("file_name", F.expr(r"TRIM(TRAILING '\r' FROM text) AS raw_text"))
         if special:
-            records = records.union(_join_lines(_with_position(text.where(spans_lines)), blocks))
+            records = records.union(_join_lines(_with_position(text.where(is_special)), blocks))
     return CsvRecords(header, records.where(F.col("raw_text") != ""))
 
 
@@ -108,6 +110,7 @@ def _summarize_blocks(lines: DataFrame, header: list[str]) -> DataFrame:
         n_lines=F.count("*"),
         n_opening=F.count_if(opens),
         has_start=F.bool_or(opens & _starts_record()),
+        n_headers=F.count_if(_is_header(header)),
         begins_with_header=F.min_by(_is_header(header), "line"),
     )
 
