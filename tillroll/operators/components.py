@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass every node merges into its neighbour with the smallest hash. That removes a fixed
-share of the nodes whatever the shape of the graph, so a chain of length n needs about log n
-passes. Once few enough edges are left, one task finishes them.
+In each pass every node merges into the node with the smallest hash within two steps of it. A
+star or a clique goes in one pass, and any other graph loses a fixed share of its nodes, so a chain
+of length n needs about log n passes. The passes go on until no edge is left.
 
 Each pass is written as a table. A checkpoint would keep Spark's size estimate, which the joins
 of every pass multiply until planning itself stalls.
@@ -10,9 +10,6 @@ of every pass multiply until planning itself stalls.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,31 +17,31 @@ from tillroll.operators.aggregates import summarize
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import stage_as_parquet
 
-MAX_EDGES_PER_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, finish_at: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, as `node, component`.
 
-    The label is some node of the component. Nodes without an edge to another node are left out.
+    The label is the smallest node of the component. Nodes without an edge to another node are
+    left out.
     """
     remaining = _without_loops(edges.toDF("a", "b"))
     merges = []
-    while remaining.count() > finish_at:
-        merged_into = stage_as_parquet(_smallest_neighbours(remaining, len(merges)), "merges")
+    while not remaining.isEmpty():
+        merged_into = stage_as_parquet(_smallest_nearby(remaining, len(merges)), "merges")
         merges.append(merged_into)
         for end in ("a", "b"):
             moved = lookup(remaining, merged_into.toDF(end, "target"), [end])
             remaining = moved.withColumn(end, F.col("target")).drop("target")
         remaining = _without_loops(remaining)
+    if not merges:
+        return remaining.toDF("node", "component")
 
-    labels = _finish(remaining)
+    labels = merges.pop()
     for merged_into in reversed(merges):
-        later = labels.toDF("component", "final")
-        resolved = lookup(merged_into, later, ["component"], "left")
-        label = F.coalesce("final", "component").alias("component")
-        labels = stage_as_parquet(resolved.select("node", label), "labels")
-    return labels
+        resolved = lookup(merged_into, labels.toDF("component", "final"), ["component"], "left")
+        labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
+    named = lookup(labels, summarize(labels, ["component"], smallest=F.min("node")), ["component"])
+    return stage_as_parquet(named.selectExpr("node", "smallest AS component"), "labels")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -53,38 +50,13 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return stage_as_parquet(ordered.distinct(), "edges")
 
 
-def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the smallest hash among itself and its neighbours."""
+def _smallest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the node with the smallest hash within two steps."""
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-    return summarize(offers, ["node"], component=F.min("best")["id"])
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a counted, bounded number of edges.
-
-    The smallest node is the label, so a retried task gives the same labels in any row order.
-    """
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                smaller, larger = sorted((root(a), root(b)))
-                parent[larger] = smaller
-        if parent:
-            kind = batch["a"].type
-            columns = [pa.array(list(parent), kind), pa.array(map(root, list(parent)), kind)]
-            yield pa.record_batch(columns, names=["a", "b"])
-
-    return edges.repartition(1).mapInArrow(label, edges.schema).toDF("node", "component")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("via"), F.least(*ends).alias("best"))
+    one_step = summarize(offers, ["via"], best=F.min("best"))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, via)")
+    return summarize(lookup(both_ways, one_step, ["via"]), ["node"], component=F.min("best")["id"])
