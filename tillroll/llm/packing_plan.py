@@ -27,7 +27,11 @@ Configuration = tuple[int, ...]
 PRICING_STEPS = 40
 UPDATES_PER_PRICING = 40
 # The ratio of a log weight to a price. As it rises, wasteful configurations fall out of use.
-SHARPNESS = (20.0, 2000.0)
+SHARPNESS = (30.0, 1500.0)
+# Pricing charges each piece this much log weight. Without it the knapsack would turn the least
+# error in the price of a tiny length into a configuration of hundreds of them.
+PIECE_TOLL = 5.0
+MOMENTUM = 0.5
 
 
 @dataclass(frozen=True)
@@ -61,17 +65,19 @@ def solve_relaxation(
     demand = np.array([histogram[length] for length in lengths], float)
     # Slightly convex prices make the first configurations pairs and not heaps of short pieces.
     prices = (lengths / capacity) ** 1.05
-    bound = float(demand @ lengths) / capacity
     pool: list[Configuration] = [(length,) for length in lengths.tolist()]
 
     for sharpness in np.geomspace(*SHARPNESS, PRICING_STEPS):
-        offers, best_value = _best_configurations(lengths, prices, capacity)
-        bound = max(bound, float(demand @ prices) / max(best_value, 1e-9))
+        offers, _ = _best_configurations(lengths, prices - PIECE_TOLL / sharpness, capacity)
         pool = list(dict.fromkeys(pool + offers))
         prices, usage = _balance(pool, lengths, demand, prices, sharpness)
         in_use = (usage > 1e-4 * demand.min()) | (np.arange(len(pool)) < len(lengths))
         pool, usage = list(compress(pool, in_use)), usage[in_use]
-    return dict(zip(pool, usage.tolist())), bound
+
+    # Scaled so that no configuration is worth more than one sequence, any prices give a bound.
+    _, dearest = _best_configurations(lengths, prices, capacity)
+    bound = max(demand @ lengths / capacity, demand @ prices / max(dearest, 1e-9))
+    return dict(zip(pool, usage.tolist())), float(bound)
 
 
 def _best_configurations(
@@ -102,14 +108,15 @@ def _balance(
     owner = np.repeat(np.arange(len(pool)), sizes)
     piece = np.searchsorted(lengths, np.fromiter(chain.from_iterable(pool), int))
     company = sizes[owner]
-    log_weights = prices * sharpness
+    log_weights = ahead = prices * sharpness
     for _ in range(UPDATES_PER_PRICING):
-        usage = np.exp(np.clip(np.bincount(owner, log_weights[piece]) - sharpness, -300, 300))
+        usage = np.exp(np.clip(np.bincount(owner, ahead[piece]) - sharpness, -300, 300))
         supplied = usage[owner]
         supply = np.bincount(piece, supplied)
         # All weights of a configuration move at once, so each takes only its share of the step.
         step = supply / np.bincount(piece, supplied * company)
-        log_weights = np.maximum(log_weights + step * np.log(demand / supply), 0)
+        moved = np.maximum(ahead + step * np.log(demand / supply), 0)
+        log_weights, ahead = moved, np.maximum(moved + MOMENTUM * (moved - log_weights), 0)
     return log_weights / sharpness, usage
 
 
