@@ -39,8 +39,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and bring `n_chars` of those documents up to date."""
+    redacted = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
     n_chars = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
-    return redact_secrets(docs).withColumn("n_chars", n_chars.otherwise(F.col("n_chars")))
+    return redacted.withColumn("n_chars", n_chars.otherwise(F.col("n_chars")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Counting terms in texts, and finding the terms that tell of a label.
 
 A term is a lower-case word, or a stem such as `idio*` that stands for all words that begin so.
+Its *uses* in a text are the different words that it matches there; repeating one adds nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from tillroll.llm.batches import Words, binaries, flat_bytes, small_slices, spli
 from tillroll.llm.linear import SparseMatrix
 
 STEM_LENGTHS = (4, 5, 6, 7)
-# A document that repeats a term is more telling than one that has it once, but only so much.
-MAX_USES_PER_DOCUMENT = 4
-MIN_PRECISION = 0.75
+# Many uses in one document are more telling than one, but only so much.
+MAX_USES_PER_DOCUMENT = 5
+MIN_PRECISION = 0.6
 # The log likelihood ratio that chance alone rarely reaches among a corpus's many terms.
 MIN_EVIDENCE = 12.0
 
@@ -31,13 +32,13 @@ _TYPOGRAPHIC_MARKS = "¡¿«»‘’‚“”„…–—"
 
 
 def term_counts(texts: pa.Array, vocabulary: Sequence[str]) -> SparseMatrix:
-    """How often each text holds each term of a vocabulary."""
+    """The uses of each term of a vocabulary in each text."""
     words, known = _words(texts), pa.array(vocabulary, pa.string())
     cells = []
     for terms in _forms(words.distinct):
-        term = pc.index_in(terms, known).fill_null(-1).to_numpy()[words.codes]
-        hits = np.flatnonzero(term >= 0)
-        cells.append(words.rows[hits] * len(known) + term[hits])
+        term = pc.index_in(terms, known).fill_null(-1).to_numpy()
+        hits = _without_repeats(words, np.flatnonzero((term >= 0).take(words.codes)))
+        cells.append(hits.rows * len(known) + term[hits.codes])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     return SparseMatrix(*np.divmod(cells, len(known)), counts.astype(float), (len(texts), len(known)))
 
@@ -52,14 +53,14 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         share * (F.log(share + 1e-12) - math.log(base))
         + (1 - share) * (F.log(1 - share + 1e-9) - math.log(1 - base))
     )
-    measures = ("docs", "marked_docs", "uses", "marked_uses")
+    measures = ("docs", "uses", "marked_uses")
     schema = ", ".join(["term string", *(f"{name} double" for name in measures)])
     best = (
         sample.select("text", "target")
         .mapInArrow(_term_statistics, schema)
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in measures))
-        .where((F.col("marked_docs") >= MIN_PRECISION * F.col("docs")) & (F.col("docs") > 1))
+        .where((share >= MIN_PRECISION) & (F.col("docs") > 1))
         .select("term", F.round(evidence, 6).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
@@ -69,7 +70,7 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
 def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_slices(batches, limit=4 << 20):
-        words, targets = _words(batch["text"]), batch["target"].to_numpy()
+        words, targets = _without_repeats(_words(batch["text"])), batch["target"].to_numpy()
         for terms in _forms(words.distinct):
             encoded = terms.dictionary_encode()
             term = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[words.codes]
@@ -81,7 +82,6 @@ def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     {
                         "term": encoded.dictionary,
                         "docs": np.bincount(term).astype(float),
-                        "marked_docs": np.bincount(term, targets[row]),
                         "uses": np.bincount(term, uses),
                         "marked_uses": np.bincount(term, uses * targets[row]),
                     }
@@ -91,7 +91,15 @@ def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _words(texts: pa.Array) -> Words:
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     words = split_words(binaries(_BLANKED.take(data), offsets).view(pa.string()))
-    return words._replace(distinct=pc.utf8_lower(pc.utf8_trim(words.distinct, _TYPOGRAPHIC_MARKS)))
+    plain = pc.utf8_lower(pc.utf8_trim(words.distinct, _TYPOGRAPHIC_MARKS)).dictionary_encode()
+    return Words(words.rows, plain.indices.to_numpy().take(words.codes), plain.dictionary)
+
+
+def _without_repeats(words: Words, among: np.ndarray | slice = slice(None)) -> Words:
+    """Each word once per text."""
+    cells = np.sort(words.rows[among] * len(words.distinct) + words.codes[among])
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    return Words(*np.divmod(cells, len(words.distinct)), words.distinct)
 
 
 def _forms(words: pa.Array) -> Iterator[pa.Array]:

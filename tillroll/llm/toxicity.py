@@ -33,7 +33,8 @@ from tillroll.sources.scratch import stage_as_parquet
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 2_000
-MINED_LEXICONS = 6
+# How many lexicons are mined that fire at one use of a term, at two and at three.
+MINED_LEXICONS = {1: 4, 2: 2, 3: 1}
 # The lasso penalty on one term, on one voter's pooled matches, and on the length of a text.
 TERM_PENALTY, VOTER_PENALTY, LENGTH_PENALTY = 0.3, 0.3, 1.0
 
@@ -121,8 +122,10 @@ def _with_mined_lexicons(voters: Voters, sample: DataFrame) -> Voters:
     if not terms:
         return voters
     counts, targets = _gathered(sample, partial(term_counts, vocabulary=terms))
-    mined = covering_lexicons(terms, counts, targets, MINED_LEXICONS)
-    return replace(voters, lexicons={**voters.lexicons, **mined})
+    lexicons = dict(voters.lexicons)
+    for min_uses, n_lexicons in MINED_LEXICONS.items():
+        lexicons |= covering_lexicons(terms, counts, targets, min_uses, n_lexicons)
+    return replace(voters, lexicons=lexicons)
 
 
 def _posterior_labels(

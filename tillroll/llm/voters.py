@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,22 @@ import pyarrow.compute as pc
 
 from tillroll.llm.linear import SparseMatrix
 
+
+class Lexicon(NamedTuple):
+    """Fires if a text has at least `min_uses` of one of the terms."""
+
+    terms: Sequence[str]
+    min_uses: int = 1
+
+
 # Common English terms of abuse by kind; a star stands for any ending.
-SEED_LEXICONS = {
+_SEED_TERMS = {
     "stupidity": ("cretin*", "dimwit*", "dumbass*", "idiot*", "imbecil*", "moron*", "stupid*"),
     "contempt": ("clown", "clowns", "loser*", "lowlife*", "pathetic", "worthless"),
     "filth": ("degenerate", "disgusting", "filth*", "scum*", "subhuman", "trash", "vermin"),
     "profanity": ("asshole*", "bastard*", "bitch*", "bullshit", "dickhead", "fuck*", "shit*"),
 }
+SEED_LEXICONS = {name: Lexicon(terms) for name, terms in _SEED_TERMS.items()}
 # Abusive turns of phrase, in RE2 syntax; case is ignored.
 SEED_PATTERNS = {
     "name_calling": r"\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:dumb|fool|freak|pig|ugly|useless)\b",
@@ -33,9 +43,9 @@ MIN_NEWLY_COVERED = 1.5
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon fires on any of its terms, and a pattern on any match."""
+    """Lexicons and patterns by name. A pattern fires on any match."""
 
-    lexicons: Mapping[str, Sequence[str]] = field(default_factory=SEED_LEXICONS.copy)
+    lexicons: Mapping[str, Lexicon] = field(default_factory=SEED_LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=SEED_PATTERNS.copy)
 
     def __post_init__(self):
@@ -48,11 +58,14 @@ class Voters:
 
     @property
     def terms(self) -> list[str]:
-        return sorted({term for terms in self.lexicons.values() for term in terms})
+        return sorted({term for lexicon in self.lexicons.values() for term in lexicon.terms})
 
     def hits(self, texts: pa.Array, counts: SparseMatrix, vocabulary: Sequence[str]) -> np.ndarray:
         """Matches per text and voter, given the texts' counts of a vocabulary with all `terms`."""
-        of_lexicons = [counts.times(np.isin(vocabulary, terms)) for terms in self.lexicons.values()]
+        of_lexicons = [
+            _reaching(counts, min_uses).times(np.isin(vocabulary, terms))
+            for terms, min_uses in self.lexicons.values()
+        ]
         of_patterns = [
             pc.match_substring_regex(texts, pattern, ignore_case=True).to_numpy(False)
             for pattern in self.patterns.values()
@@ -61,14 +74,15 @@ class Voters:
 
 
 def covering_lexicons(
-    terms: Sequence[str], counts: SparseMatrix, targets: np.ndarray, n_lexicons: int
-) -> dict[str, list[str]]:
+    terms: Sequence[str], counts: SparseMatrix, targets: np.ndarray, min_uses: int, n_lexicons: int
+) -> dict[str, Lexicon]:
     """Deal telling terms into disjoint lexicons, each covering the toxic documents by itself.
 
     A lexicon takes the term that adds the most toxic documents, net of clean ones, until none
     adds enough. A word that merely stood next to the abuse adds nothing and is passed over.
     """
-    holders = counts._replace(values=np.ones(len(counts.values))).transposed()
+    fires = _reaching(counts, min_uses)
+    holders = fires.transposed()
     unused = np.ones(len(terms), bool)
     lexicons = {}
     for number in range(1, n_lexicons + 1):
@@ -76,7 +90,20 @@ def covering_lexicons(
         while (gains := holders.times(worth) * unused).max(initial=0) >= MIN_NEWLY_COVERED:
             best = gains.argmax()
             chosen.append(terms[best])
-            unused[best], worth[counts.rows[counts.columns == best]] = False, 0
+            worth[fires.rows[fires.columns == best]] = 0
+            unused &= [not _overlap(term, terms[best]) for term in terms]
         if chosen:
-            lexicons[f"mined_{number}"] = chosen
+            lexicons[f"mined_{min_uses}_{number}"] = Lexicon(chosen, min_uses)
     return lexicons
+
+
+def _overlap(*terms: str) -> bool:
+    """Whether some word may match both terms."""
+    shorter, longer = sorted((term.rstrip("*") for term in terms), key=len)
+    return longer.startswith(shorter)
+
+
+def _reaching(counts: SparseMatrix, least: int) -> SparseMatrix:
+    """One where a count reaches a number."""
+    kept = counts.values >= least
+    return SparseMatrix(counts.rows[kept], counts.columns[kept], np.ones(kept.sum()), counts.shape)
