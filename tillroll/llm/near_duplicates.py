@@ -4,7 +4,8 @@
 2. Nodes that agree on a band share a bucket. Each is compared with the bucket's *hub*, its best
    connected member. That joins a group of n near copies with about n comparisons.
 3. A *stray* is a member that did not end up in its hub's group. Strays are compared with all the
-   rest of their bucket, in tiles of bounded size, so no bucket is ever capped or skipped.
+   rest of their bucket, in tiles of bounded size, so no bucket is ever capped or skipped. A tile
+   returns only the links that join its groups, never its pairs.
 
 A comparison is the XOR of two odd sketches. Only pairs that pass it are confirmed on their full
 shingle sets, and only the documents in such pairs are ever shingled a second time.
@@ -12,7 +13,8 @@ shingle sets, and only the documents in such pairs are ever shingled a second ti
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column
-from tillroll.llm.batches import lists, matrix_rows, small_slices
+from tillroll.llm.batches import lists, matrix_rows, offsets_of, places_in_runs, small_slices
 from tillroll.llm.inputs import one_row_per_id, texts_of
 from tillroll.llm.minhash import (
     SKETCH_BITS,
@@ -35,7 +37,9 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.joins import broadcast_if_few, lookup
 from tillroll.sources.scratch import stage_as_parquet
 
+# A side of a tile holds about this many members, or fewer if they have this many shingles.
 TILE_SIDE = 1024
+TILE_SHINGLES = 500_000
 _SKETCH_WORDS = SKETCH_BITS // 64
 
 
@@ -60,8 +64,8 @@ def near_duplicate_groups(
     members = _bucket_members(nodes)
     links = _confirmed(_close_to_hubs(members, nodes, similarity), texts, similarity)
     groups = connected_components(links)
-    further = _close_to_strays(members, groups, nodes, similarity, tile_side)
-    groups = _merged(groups, _confirmed(further, texts, similarity))
+    seats = _seats_in_tiles(members, groups, nodes, tile_side)
+    groups = _merged(groups, _links_of_strays(seats, texts, similarity))
 
     per_set = nodes.select("digest", "node").join(groups, "node", "left")
     labelled = lookup(sketched.select("doc_id", "n_shingles", "digest"), per_set, ["digest"], "left")
@@ -99,12 +103,12 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """`bucket, size, node, hub` for all buckets of several nodes; a hub has no row of its own.
+    """`bucket, size, hub, node, n_shingles` for each member of a bucket other than its hub.
 
     The hub is the member whose buckets are largest in all, which among edited copies is the one
     nearest to the original.
     """
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    entries = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = stage_as_parquet(lookup(entries, sizes, ["bucket"]), "buckets")
     reach = shared.groupBy("node").agg(F.sum("size").alias("reach"))
@@ -125,89 +129,136 @@ def _close_to_hubs(members: DataFrame, nodes: DataFrame, similarity: Similarity)
     ).select("a", "b")
 
 
-def _close_to_strays(
-    members: DataFrame, groups: DataFrame, nodes: DataFrame, similarity: Similarity, side: int
-) -> DataFrame:
-    """The pairs `a, b` of bucket mates in different groups whose sizes and sketches allow a link."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    pairs = stage_as_parquet(pairs, "pairs")
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b"))), texts, similarity)
+    # intersection >= p * union, rearranged so that the intersection is taken only once.
+    common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
+    total = F.size("shingles_a").cast("long") + F.size("shingles_b")
+    reaches = (100 + similarity.percent) * common >= similarity.percent * total
+    return _with_both_ends(pairs, stage_as_parquet(sets, "sets")).where(reaches).select("a", "b")
+
+
+def _full_sets(ids: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`node, shingles` for the documents in a column of ids."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            shingles = lists(np.concatenate(sets).view(np.int64), [len(each) for each in sets])
+            yield pa.record_batch({"node": batch["doc_id"], "shingles": shingles})
+
+    wanted = broadcast_if_few(ids.toDF("doc_id").distinct(), ids.count())
+    return texts.join(wanted, "doc_id", "semi").mapInArrow(shingle, "node long, shingles array<long>")
+
+
+def _seats_in_tiles(members: DataFrame, groups: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
+    """Lay a grid of tiles over each bucket that still holds several groups.
+
+    Strays are dealt to its rows, where they are the ones that ask, and all members to its columns.
+    """
     placed = members.where("size > 2").join(groups, "node", "left")
     placed = lookup(placed, groups.toDF("hub", "hub_component"), ["hub"], "left").selectExpr(
         "bucket",
         "node",
+        "n_shingles",
         "coalesce(component, node) AS component",
         "coalesce(component, node) != coalesce(hub_component, hub) AS stray",
     )
-    mixed = (
+    share_of_side = F.greatest(F.lit(1 / side), F.col("n_shingles") / TILE_SHINGLES)
+    room = share_of_side.cast("decimal(18, 9)")
+    grids = (
         placed.groupBy("bucket")
         .agg(
-            F.ceil(F.count_if("stray") / side).alias("n_rows"),
-            F.ceil(F.count("*") / side).alias("n_columns"),
+            F.ceil(F.sum(F.when(F.col("stray"), room))).cast("long").alias("n_rows"),
+            F.ceil(F.sum(room)).cast("long").alias("n_columns"),
             (F.min("component") != F.max("component")).alias("mixed"),
         )
         .where("mixed")
     )
-    # Strays are dealt to the rows of a grid of tiles, and all members to its columns.
-    tiles_of_member = """inline(concat(
+    seats = """inline(concat(
         transform(sequence(0, n_rows - 1), r ->
-            struct(r AS row, pmod(xxhash64(node), n_columns) AS col, false AS asks)),
-        IF(stray, transform(sequence(0, n_columns - 1), c ->
-            struct(pmod(xxhash64(node), n_rows) AS row, c AS col, true AS asks)), array())))"""
-    member = F.struct("node", "component", "stray", "asks", "n_shingles", "sketch")
-    tiles = (
-        lookup(placed, mixed, ["bucket"])
-        .join(nodes.select("node", "n_shingles", "sketch"), "node")
-        .selectExpr("*", tiles_of_member)
-        .groupBy("bucket", "row", "col")
-        .agg(F.collect_list(member).alias("members"))
-        .select("members")
+            struct(xxhash64(bucket, r, pmod(xxhash64(node), n_columns)) AS tile, false AS asks)),
+        IF(NOT stray, array(), transform(sequence(0, n_columns - 1), c ->
+            struct(xxhash64(bucket, pmod(xxhash64(node), n_rows), c) AS tile, true AS asks)))))"""
+    return (
+        lookup(placed, grids, ["bucket"])
+        .join(nodes.select("node", "sketch"), "node")
+        .selectExpr("node", "component", "stray", "n_shingles", "sketch", seats)
     )
-    percent, max_odd_bits = similarity.percent, similarity.max_odd_bits
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "members", 4 * side):
-            found = [_close_in_tile(tile.values, percent, max_odd_bits) for tile in batch["members"]]
-            yield pa.record_batch(list(np.hstack(found)), names=["a", "b"])
 
-    return tiles.mapInArrow(compare, "a long, b long").distinct()
+def _links_of_strays(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sift the tiles by their sketches, then send full sets to the seats that are left."""
+    close_pairs = partial(_close_pairs, percent=similarity.percent, odd=similarity.max_odd_bits)
+
+    def hopeful_seats(tile: pa.RecordBatch) -> pa.RecordBatch:
+        return tile.take(np.union1d(*close_pairs(tile)))
+
+    def links(tile: pa.RecordBatch) -> pa.RecordBatch:
+        return _joining_links(tile, *close_pairs(tile), similarity.percent)
 
+    hopeful = stage_as_parquet(_per_tile(seats, hopeful_seats, seats.schema), "seats")
+    with_sets = hopeful.join(_full_sets(hopeful.select("node"), texts, similarity), "node")
+    return _per_tile(with_sets, links, "a long, b long")
 
-def _close_in_tile(members: pa.StructArray, percent: int, max_odd_bits: int) -> np.ndarray:
-    *fields, sketch = members.flatten()
-    node, component, stray, asks, size = (each.to_numpy(zero_copy_only=False) for each in fields)
+
+def _per_tile(seats: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
+    """Apply a function to each tile. Most are tiny, so many travel to Python in one batch."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches, "seats", 4 * TILE_SIDE):
+            tiles = (pa.RecordBatch.from_struct_array(tile.values) for tile in batch["seats"])
+            yield pa.concat_batches(list(map(work, tiles)))
+
+    tiles = seats.groupBy("tile").agg(F.collect_list(F.struct(seats.columns)).alias("seats"))
+    return tiles.select("seats").mapInArrow(each, schema)
+
+
+def _close_pairs(tile: pa.RecordBatch, percent: int, odd: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of seats in different groups whose sizes and sketches allow a link."""
+    node, group, stray, asks, size = (
+        tile[name].to_numpy(zero_copy_only=False)
+        for name in ("node", "component", "stray", "asks", "n_shingles")
+    )
     left, right = np.flatnonzero(asks)[:, None], np.flatnonzero(~asks)
     odd_bits = np.zeros((len(left), len(right)), np.uint16)
-    for word in sketch.flatten().to_numpy().view(np.uint64).reshape(-1, _SKETCH_WORDS).T:
+    for word in tile["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, _SKETCH_WORDS).T:
         odd_bits += np.bitwise_count(word[left] ^ word[right])
     rows, columns = np.nonzero(
-        (odd_bits <= max_odd_bits)
-        & (component[left] != component[right])
+        (odd_bits <= odd)
+        & (group[left] != group[right])
         & (~stray[right] | (node[left] < node[right]))
         & (100 * size[left] >= percent * size[right])
         & (100 * size[right] >= percent * size[left])
     )
-    return np.sort([node[left[rows, 0]], node[right[columns]]], axis=0)
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
-            shingles = lists(np.concatenate(sets).view(np.int64), [len(each) for each in sets])
-            yield pa.record_batch({"node": batch["doc_id"], "shingles": shingles})
-
-    pairs = stage_as_parquet(pairs, "pairs")
-    n_pairs = pairs.count()
-    if not n_pairs:
-        return pairs
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    involved = texts.join(broadcast_if_few(ends, 2 * n_pairs), "doc_id", "left_semi")
-    sets = stage_as_parquet(involved.mapInArrow(shingle, "node long, shingles array<long>"), "sets")
-    # intersection >= p * union, rearranged so that the intersection is taken only once.
-    common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    total = F.size("shingles_a").cast("long") + F.size("shingles_b")
-    reaches = (100 + similarity.percent) * common >= similarity.percent * total
-    return _with_both_ends(pairs, sets).where(reaches).select("a", "b")
+    return left[rows, 0], right[columns]
+
+
+def _joining_links(
+    tile: pa.RecordBatch, askers: np.ndarray, partners: np.ndarray, percent: int
+) -> pa.RecordBatch:
+    """Check pairs of seats on their full sets, and keep one link for each merger of two groups."""
+    node, group, size = (np.array(tile[name]) for name in ("node", "component", "n_shingles"))
+    shingles = tile["shingles"].flatten().dictionary_encode()
+    codes, offsets = shingles.indices.to_numpy(), offsets_of(size)
+    in_asker, links = np.zeros(len(shingles.dictionary), bool), []
+
+    distinct_askers, firsts = np.unique(askers, return_index=True)
+    for asker, others in zip(distinct_askers, np.split(partners, firsts[1:])):
+        others = others[group[others] != group[asker]]
+        own = codes[offsets[asker] : offsets[asker + 1]]
+        theirs = codes[np.repeat(offsets[others], size[others]) + places_in_runs(size[others])]
+        in_asker[own] = True
+        common = np.diff(offsets_of(in_asker[theirs])[offsets_of(size[others])])
+        in_asker[own] = False
+
+        linked = others[100 * common >= percent * (size[asker] + size[others] - common)]
+        merging, one_of_each = np.unique(group[linked], return_index=True)
+        links += [(node[asker], other) for other in node[linked[one_of_each]]]
+        group[np.isin(group, merging)] = group[asker]
+    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
