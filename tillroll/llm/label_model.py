@@ -14,7 +14,7 @@ import numpy as np
 
 from tillroll.llm.linear import sigmoid
 
-MAX_STEPS = 200
+TRIAL_STEPS, MAX_STEPS = 15, 500
 # Before any data, a voter is taken to fire at these rates on label 0 and on label 1, with the
 # weight of so many documents. This also tells the two classes apart where no label is known.
 PRIOR_RATES = np.array([0.002, 0.3])
@@ -33,31 +33,46 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of votes."""
+        clean, marked = self.log_joint(votes)
+        return sigmoid(marked - clean)
+
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each label together with each row of votes."""
         fires = self.rates[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents)]
-        evidence = np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
-        return sigmoid(np.log(self.prevalence / (1 - self.prevalence)) + evidence[1] - evidence[0])
+        priors = np.log([[1 - self.prevalence], [self.prevalence]])
+        return priors + np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to distinct rows of votes, their counts and their mean labels, NaN where unknown.
 
-    Voters are first taken as independent. Starting with the tree would let it explain the
-    agreement that is due to the label.
+    A pair of correlated voters can pose as the label. So each voter in turn is trusted for a short
+    trial, and the trial that explains the histogram best is run to its end.
     """
-    belief = np.where(votes.any(axis=1), 0.8, 0.01)
-    for correlated in (False, True):
-        for _ in range(MAX_STEPS):
-            anchored = np.where(np.isnan(labels), belief, labels)
-            model = _estimate(votes, counts * np.stack([1 - anchored, anchored]), correlated)
+    unknown = np.isnan(labels)
+
+    def improved(belief: np.ndarray, n_steps: int) -> LabelModel:
+        for _ in range(n_steps):
+            anchored = np.where(unknown, belief, labels)
+            model = _estimate(votes, counts * np.stack([1 - anchored, anchored]))
             before, belief = belief, model.posterior(votes)
-            if np.abs(belief - before).max(initial=0) < 1e-5:
+            if np.abs(belief - before).max(initial=0) < 1e-4:
                 break
-    return model
+        return model
+
+    def merit(model: LabelModel) -> float:
+        clean, marked = model.log_joint(votes)
+        each = np.where(unknown, np.logaddexp(clean, marked), clean + labels * (marked - clean))
+        return counts @ each - np.count_nonzero(model.parents >= 0) * _edge_cost(counts)
+
+    trusted = [votes.any(axis=1), *(fired for fired in votes.T if fired.any())]
+    best = max((improved(np.where(fired, 0.9, 0.02), TRIAL_STEPS) for fired in trusted), key=merit)
+    return improved(best.posterior(votes), MAX_STEPS)
 
 
-def _estimate(votes: np.ndarray, mass: np.ndarray, correlated: bool) -> LabelModel:
+def _estimate(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     """The likeliest model, where `mass[label, row]` documents have that label and those votes."""
-    parents = _dependency_tree(votes, mass) if correlated else np.full(votes.shape[1], -1)
+    parents = _dependency_tree(votes, mass)
     given = np.stack([_parent_votes(votes, parents) == vote for vote in (0, 1)], axis=2)
     fired = np.tensordot(mass, given & votes[:, :, None], 1)
     seen = np.tensordot(mass, given, 1)
@@ -73,12 +88,9 @@ def _estimate(votes: np.ndarray, mass: np.ndarray, correlated: bool) -> LabelMod
 
 
 def _dependency_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning forest of greatest conditional mutual information.
-
-    An edge must gain more log likelihood than its two parameters cost by the Schwarz criterion.
-    """
+    """Each voter's parent in the spanning forest of greatest conditional mutual information."""
     n_voters = votes.shape[1]
-    gain = np.full((n_voters, n_voters), -np.log(mass.sum() + 2))
+    gain = np.full((n_voters, n_voters), -_edge_cost(mass))
     for weights in mass:
         for first in (votes, ~votes):
             for second in (votes, ~votes):
@@ -96,5 +108,10 @@ def _dependency_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
     return parents
 
 
+def _edge_cost(counts: np.ndarray) -> float:
+    """The log likelihood that an edge's two parameters must gain, by the Schwarz criterion."""
+    return np.log(counts.sum() + 2)
+
+
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return (votes[:, parents] & (parents >= 0)).astype(int)

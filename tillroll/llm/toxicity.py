@@ -18,11 +18,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import lists, matrix_rows, small_slices
-from tillroll.llm.inputs import labelled_sample, targets_of, text_or_empty, texts_of, unused_name
+from tillroll.llm.inputs import labelled_sample, targets_of, text_or_empty, texts_of
 from tillroll.llm.label_model import LabelModel, fit_label_model
 from tillroll.llm.linear import SparseMatrix, fit_logistic, sigmoid, sparse
 from tillroll.llm.minhash import band_keys, minhash_samples, shingle_sets
@@ -90,23 +90,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score depends on the whole text and on nothing else. A null text scores as an empty one.
     """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
-
-    return texts_of(docs).mapInArrow(score, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), _score_of_text(model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, unchanged."""
-    name = unused_name(docs, "scored_text")
+    return docs.where(_score_of_text(model) < threshold)
+
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, name):
-            yield batch.drop_columns(name).filter(model.scores(batch[name]) < threshold)
+def _score_of_text(model: ToxicityModel) -> Column:
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        slices = small_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in slices)]))
 
-    return docs.withColumn(name, text_or_empty()).mapInArrow(keep, docs.schema)
+    return toxicity(text_or_empty())
 
 
 def _features(texts: pa.Array, voters: Voters, vocabulary: Sequence[str]) -> SparseMatrix:

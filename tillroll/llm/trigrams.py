@@ -10,7 +10,7 @@ group, and intersecting postings is a bitwise AND.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from re import _constants as syntax
 from re import _parser as parser
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 MAX_SPELLINGS = 8
 # Texts are indexed in chunks, which bounds the memory that one very long text needs.
 CHUNK_BYTES = 1024
+_REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 
 
 class Query(NamedTuple):
@@ -93,7 +94,7 @@ def _bitmap(query: Query | str) -> Column:
 def _sequence(nodes) -> tuple[set[str] | None, Query]:
     """All spellings of a run of regex nodes if they are few, and what else its matches hold."""
     spellings, complete, needs = {""}, True, []
-    for node in nodes:
+    for node in _unrolled(nodes):
         following, query = _node(*node)
         needs.append(query)
         if following is None or len(spellings) * len(following) > MAX_SPELLINGS:
@@ -108,6 +109,16 @@ def _sequence(nodes) -> tuple[set[str] | None, Query]:
     return None, _closed(spellings, _all(needs))
 
 
+def _unrolled(nodes) -> Iterator[tuple]:
+    """Read a long repeat as its first copies, anything, and its last copies, which may overlap."""
+    for kind, argument in nodes:
+        if kind in _REPEATS and argument[1] > 3:
+            copies = list(argument[2]) * min(argument[0], 3)
+            yield from [*copies, (syntax.ANY, None), *copies]
+        else:
+            yield kind, argument
+
+
 def _node(kind, argument) -> tuple[set[str] | None, Query]:
     match kind:
         case syntax.LITERAL:
@@ -120,11 +131,9 @@ def _node(kind, argument) -> tuple[set[str] | None, Query]:
             return _sequence(argument[-1])
         case syntax.BRANCH:
             return _either([_sequence(branch) for branch in argument[1]])
-        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT:
+        case _ if kind in _REPEATS:
             least, most, body = argument
-            if most <= 3:
-                return _either([_sequence(list(body) * n) for n in range(least, most + 1)])
-            return None, _closed(*_sequence(list(body) * min(least, 3)))
+            return _either([_sequence(list(body) * n) for n in range(least, most + 1)])
     return None, ANY_TEXT
 
 
