@@ -7,6 +7,7 @@ import os
 import random
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -151,13 +152,30 @@ def test_a_feed_too_large_to_broadcast_is_merged_too(spark, awkward_data, monkey
     assert_matches_sql(merged, star.ORDER_LINES_UPSERT_SQL, awkward_data)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+def rows_on_disk(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def test_a_merge_writes_as_many_rows_as_it_changes(spark, tmp_path):
+    MergedOrderLines(spark, str(tmp_path)).initialize(frame(spark, list(map(line, range(5000)))))
+    for turn in (1, 2, 2, 1):
+        feed = [message(turn * 5000 + n, n, turn, sales=turn) for n in range(0, 5000, 100)]
+        table = MergedOrderLines(spark, str(tmp_path))
+        table.merge(frame(spark, feed, LINE_FEED))
+    assert rows_on_disk(tmp_path) == 5000 + 2 * 50
+    assert_rows(table.order_lines().groupBy("sales").count(), [(10.0, 4950), (2.0, 50)])
+
+
+def test_many_changes_are_compacted_and_a_run_keeps_two_copies(spark, tmp_path):
+    MergedOrderLines(spark, str(tmp_path)).initialize(frame(spark, list(map(line, range(100)))))
     table = MergedOrderLines(spark, str(tmp_path))
-    table.initialize(frame(spark, [line(1), line(50_000_000), line(90_000_000)]))
-    files_before = set(table.order_lines().inputFiles())
-    table.merge(frame(spark, [message(1, 50_000_000, sales=None)], LINE_FEED))
-    assert len(files_before & set(table.order_lines().inputFiles())) == 2
-    assert_rows(table.order_lines().select("sales"), [(10.0,), (None,), (10.0,)])
+    for turn in (1, 2, 3, 4, 5, 6, 1):
+        feed = [message(turn * 100 + n, n, turn, sales=turn) for n in range(20)]
+        table.merge(frame(spark, feed, LINE_FEED))
+    assert_rows(table.order_lines().groupBy("sales").count(), [(10.0, 80), (6.0, 20)])
+    # The copy that an earlier run wrote is named as superseded, but left to its owner.
+    assert rows_on_disk(tmp_path) == 100 + 2 * 100 + 3 * 20
+    assert ["step-0000000000" in path for path in table.superseded()] == [True]
 
 
 def test_merging_customers_again_changes_nothing(spark, awkward_data, tmp_path):
@@ -165,8 +183,10 @@ def test_merging_customers_again_changes_nothing(spark, awkward_data, tmp_path):
     table.initialize(store_lines(spark, awkward_data))
     table.merge(line_feed(spark, awkward_data))
     once = table.customers().withColumn("merge_action", F.lit("unchanged")).collect()
+    n_written = rows_on_disk(tmp_path)
     table.merge(line_feed(spark, awkward_data))
     assert_rows(table.customers(), once)
+    assert rows_on_disk(tmp_path) == n_written
 
 
 STREAMS = {

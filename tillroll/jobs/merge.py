@@ -1,14 +1,20 @@
-"""Merging the feed of new and corrected lines into stored tables."""
+"""Merging the feed of new and corrected lines into stored tables.
+
+A merge writes only the rows that it changes, so its cost follows the feed. Readers lay those
+changes over the last full copy. Once they amount to a quarter of it, the merge writes a new full
+copy instead, which over time adds at most five written rows per changed row.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.operators import joins
 from tillroll.operators.aggregates import latest_per_key
+from tillroll.operators.joins import broadcast_if_few, rows_with_keys
 from tillroll.plans.star import build_customers, build_order_lines, merge_customers
 from tillroll.schemas import (
     BIGINT,
@@ -22,40 +28,67 @@ from tillroll.schemas import (
     schema_of,
 )
 from tillroll.session import run_together
-from tillroll.sources.journal import BUCKET, Journal, Step
-from tillroll.sources.scratch import checkpoint
+from tillroll.sources.journal import Journal, Step
 
 VERSIONED_LINES = schema_of(ORDER_LINES.schema, message_id=BIGINT, sent_at=TIMESTAMP)
-MERGED_CUSTOMERS = schema_of(CUSTOMERS.schema, merge_action=STRING)
+MERGED_CUSTOMERS = schema_of(CUSTOMERS.schema, merge_action=STRING, step=INT)
+
+COMPACTION_SHARE = 0.25
+# The copy before the current one stays, for readers that began before the current one came.
+KEPT_COPIES = 2
+
+
+class _MergedTable:
+    """A keyed table in a folder: a full copy, and the changed rows of each later merge."""
+
+    schema: StructType
+    key: str
+    version: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._journal = Journal(spark, folder)
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader needs any more. A run removes only those that it wrote."""
+        return self._journal.superseded(["copy", "changes"], by="copy", keep=KEPT_COPIES)
+
+    def _rows(self) -> DataFrame:
+        return self._overlaid(self._copy(), self._changes())
+
+    def _copy(self) -> DataFrame:
+        return self._journal.read_latest("copy", self.schema)
 
-# How row ids map to buckets. It is chosen for the size of the history and stored with it.
-LAYOUT = schema_of(id_bits_per_bucket=INT, n_buckets=INT)
-MIN_ID_BITS_PER_BUCKET = 20
-N_BUCKETS = 4096
+    def _changes(self) -> DataFrame:
+        return self._journal.read_all("changes", self.schema, after="copy")
 
+    def _overlaid(self, copy: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = changes.select(self.key)
+        if self.schema[self.key].dataType == BIGINT:
+            keys = broadcast_if_few(keys, changes.count())
+        latest = latest_per_key(changes, self.key, self.version)
+        return copy.join(keys, self.key, "left_anti").unionByName(latest)
 
-class MergedOrderLines:
+    def _write_changes(self, step: Step, changed: DataFrame) -> None:
+        copy = self._copy()
+        changes = self._changes().union(step.write("changes", changed.to(self.schema)))
+        if changes.count() > COMPACTION_SHARE * copy.count():
+            step.write("copy", self._overlaid(copy, changes))
+
+
+class MergedOrderLines(_MergedTable):
     """Order lines stored in a folder, each row id at its latest version.
 
     A line keeps the `sent_at` and `message_id` that supplied it, null for the initial history,
-    so a version that arrives late cannot replace a newer one. Runs of consecutive row ids share
-    a bucket, and a merge rewrites only the buckets that it touches.
+    so a version that arrives late cannot replace a newer one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._journal = Journal(spark, folder)
+    schema, key, version = VERSIONED_LINES, ORDER_LINES.key, VERSION_COLUMNS
 
     def initialize(self, lines: DataFrame) -> None:
         """Store the sales history, unless that has been done."""
-        if self._journal.next_number() > 0:
-            return
-        # The history fills at most half of the buckets, so new lines go to fresh ones.
-        bits = max((2 * lines.count() // N_BUCKETS).bit_length(), MIN_ID_BITS_PER_BUCKET)
-        layout = lines.sparkSession.range(1, numPartitions=1).select(F.lit(bits), F.lit(N_BUCKETS))
-        history = build_order_lines(lines).to(VERSIONED_LINES)
-        with self._journal.step() as step:
-            step.write("layout", layout.toDF(*LAYOUT.fieldNames()))
-            step.write_buckets("order_lines", _gathered(history, _bucket(bits, N_BUCKETS)))
+        if self._journal.next_number() == 0:
+            with self._journal.step() as step:
+                step.write("copy", build_order_lines(lines).to(self.schema))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply messages in one step. Their order, and applying them again, make no difference."""
@@ -65,65 +98,50 @@ class MergedOrderLines:
             run_together(
                 feed.sparkSession,
                 [
-                    partial(self._rewrite_buckets, step, feed.where(has_key)),
+                    partial(self._write_changes, step, self._newer_versions(feed.where(has_key))),
                     partial(step.write, "set_aside", keyless.to(LINE_FEED)),
                 ],
             )
+        self._journal.remove_own(self.superseded())
 
     def order_lines(self) -> DataFrame:
-        return self._journal.read_buckets("order_lines", VERSIONED_LINES)
+        return self._rows()
 
     def set_aside(self) -> DataFrame:
         """The messages that named no row id, each once."""
         return self._journal.read_all("set_aside", LINE_FEED)
 
-    def _rewrite_buckets(self, step: Step, messages: DataFrame) -> None:
-        versions = build_order_lines(messages, keep=VERSION_COLUMNS).to(VERSIONED_LINES)
-        changes = checkpoint(latest_per_key(versions, "row_id", VERSION_COLUMNS))
-        bucket = _bucket(*self._journal.read_latest("layout", LAYOUT).first())
-        touched = dict(changes.groupBy(bucket).count().collect())
-        n_changes = sum(touched.values())
-        keys = joins.broadcast_if_few(changes.select("row_id"), n_changes)
-
-        stored = self._journal.read_buckets("order_lines", VERSIONED_LINES, only=touched)
-        contenders = stored.join(keys, "row_id", "semi").unionByName(changes)
-        winners = latest_per_key(contenders, "row_id", VERSION_COLUMNS)
-        unchanged = stored.join(keys, "row_id", "anti")
-        if n_changes <= joins.MAX_BROADCAST_KEYS:
-            # A broadcast join leaves the stored rows together, so they need no shuffle.
-            merged = unchanged.withColumn(BUCKET, bucket).union(_gathered(winners, bucket))
-        else:
-            merged = _gathered(unchanged.union(winners), bucket)
-        step.write_buckets("order_lines", merged)
-
-
-class MergedCustomers:
+    def _newer_versions(self, messages: DataFrame) -> DataFrame:
+        """Any message beats the initial history, so only lines merged before are looked up."""
+        offered = build_order_lines(messages, keep=self.version)
+        merged = self._copy().union(self._changes()).where(F.col("message_id").isNotNull())
+        key, version = F.col(self.key), F.struct(*self.version)
+        rivals = rows_with_keys(merged, messages, self.key).select(key, version).toDF("id", "rival")
+        beaten = (key == F.col("id")) & (version <= F.col("rival"))
+        return latest_per_key(offered, self.key, self.version).join(rivals, beaten, "left_anti")
+
+
+class MergedCustomers(_MergedTable):
     """The customer dimension stored in a folder, refreshed without reading the history again."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._journal = Journal(spark, folder)
+    schema, key, version = MERGED_CUSTOMERS, CUSTOMERS.key, ("step",)
 
     def initialize(self, lines: DataFrame) -> None:
         """Build the dimension from the sales history, unless that has been done."""
         if self._journal.next_number() == 0:
-            self._store(build_customers(lines).withColumn("merge_action", F.lit("inserted")))
+            first = {"merge_action": F.lit("inserted"), "step": F.lit(0)}
+            with self._journal.step() as step:
+                step.write("copy", build_customers(lines).withColumns(first))
 
     def merge(self, new_lines: DataFrame) -> None:
-        self._store(merge_customers(self.customers(), new_lines))
+        changed = merge_customers(self._rows(), new_lines).where("merge_action != 'unchanged'")
+        changed = changed.withColumn("step", F.lit(self._journal.next_number()))
+        with self._journal.step() as step:
+            self._write_changes(step, changed)
+        self._journal.remove_own(self.superseded())
 
     def customers(self) -> DataFrame:
         """The dimension, with what the last merge did to each row."""
-        return self._journal.read_latest("customers", MERGED_CUSTOMERS)
-
-    def _store(self, customers: DataFrame) -> None:
-        with self._journal.step() as step:
-            step.write("customers", customers)
-
-
-def _bucket(id_bits_per_bucket: int, n_buckets: int) -> Column:
-    return F.pmod(F.shiftright(F.zeroifnull("row_id"), id_bits_per_bucket), n_buckets)
-
-
-def _gathered(lines: DataFrame, bucket: Column) -> DataFrame:
-    """Shuffle lines into well-sized files: small buckets share a task, large ones are split."""
-    return lines.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        in_last_step = F.col("step") == self._journal.next_number() - 1
+        action = F.when(in_last_step, F.col("merge_action")).otherwise("unchanged")
+        return self._rows().withColumn("merge_action", action).drop("step")

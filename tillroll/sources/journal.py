@@ -13,7 +13,7 @@ A journal must have one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from posixpath import basename, dirname
@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources import folders
 
-BUCKET = "bucket"
 _MARKER = "_COMMITTED"
 
 
@@ -46,10 +45,6 @@ class Step:
         """Write each row to the table that an expression names, in one pass."""
         rows.withColumn("table", table).write.partitionBy("table").parquet(self.folder, "append")
 
-    def write_buckets(self, table: str, rows: DataFrame) -> None:
-        """Write the whole new content of the buckets named in the rows' `bucket` column."""
-        rows.write.partitionBy(BUCKET).parquet(self.path(table))
-
 
 class Journal:
     """The committed steps in one folder."""
@@ -75,31 +70,32 @@ class Journal:
         self._own_steps.append(step)
 
     def expire(self, table: str, keep: int) -> None:
-        """Remove the copy of a replaced table that is `keep` steps old; call it after each step.
-
-        Only a copy that this very object wrote is removed, never one from an earlier run.
-        """
-        if len(self._own_steps) > keep > 0:
-            folders.remove(self.spark, self._own_steps[-keep - 1].path(table))
-
-    def read_all(self, table: str, schema: StructType) -> DataFrame:
-        """A table to which every step appends."""
-        return self._read(self._paths(table), schema)
+        """Remove all but the last `keep` copies of a replaced table, as far as `remove_own` may."""
+        self.remove_own(self.superseded([table], by=table, keep=keep))
+
+    def superseded(self, tables: Sequence[str], by: str, keep: int) -> list[str]:
+        """The folders of some tables that are older than the last `keep` copies of table `by`."""
+        oldest_kept = min(map(dirname, self._paths(by)[-keep:]), default="")
+        return [
+            path for name in tables for path in self._paths(name) if dirname(path) < oldest_kept
+        ]
+
+    def remove_own(self, paths: Sequence[str]) -> None:
+        """Remove those of some table folders that this very object wrote, and no others."""
+        own = {basename(step.folder): step.folder for step in self._own_steps}
+        for path in paths:
+            if folder := own.get(basename(dirname(path))):
+                folders.remove(self.spark, f"{folder}/{basename(path)}")
+
+    def read_all(self, table: str, schema: StructType, after: str | None = None) -> DataFrame:
+        """A table to which steps append, or only what came `after` another was last written."""
+        start = max(map(dirname, self._paths(after)), default="") if after else ""
+        return self._read([path for path in self._paths(table) if dirname(path) > start], schema)
 
     def read_latest(self, table: str, schema: StructType) -> DataFrame:
         """A table that a step replaces as a whole."""
         return self._read(self._paths(table)[-1:], schema)
 
-    def read_buckets(
-        self, table: str, schema: StructType, only: Collection[int] | None = None
-    ) -> DataFrame:
-        """A table of which a step replaces some buckets, or `only` some buckets of it."""
-        committed = set(self._paths(table))
-        written = folders.glob(self.spark, f"{self.folder}/step-*/table={table}/{BUCKET}=*")
-        latest = {int(path.split("=")[-1]): path for path in written if dirname(path) in committed}
-        paths = [path for bucket, path in latest.items() if only is None or bucket in only]
-        return self._read(paths, schema)
-
     def has(self, table: str) -> bool:
         """Whether a committed step has written this table."""
         return bool(self._paths(table))
