@@ -118,23 +118,55 @@ def test_huge_baskets_count_without_their_pairs_being_listed(spark):
     assert rows(found.groupBy("n_baskets").count()) == [(3, 50_000)]
 
 
+def count_meetings(spark, monkeypatch, entries) -> tuple[list[tuple], int]:
+    """The pairs that share three baskets, and how many rows pairing within bulk baskets made."""
+    pair_up, counts = baskets._pairs_in_groups, []
+
+    def counting(members):
+        counts.append((pairs := pair_up(members)).count())
+        return pairs
+
+    monkeypatch.setattr(baskets, "_pairs_in_groups", counting)
+    df = spark.createDataFrame(entries, "basket int, item int")
+    return rows(baskets.frequent_pairs(df, "basket", "item", 3)), sum(counts)
+
+
+@pytest.mark.parametrize("side", [37, 73])
+def test_bulk_baskets_that_barely_overlap_give_no_spare_candidates(spark, monkeypatch, side):
+    # Items are the points of a plane and baskets its lines, of which any two share one point.
+    entries = [
+        (slope * side + (y - slope * x) % side, x * side + y)
+        for x, y, slope in itertools.product(range(side), range(side), range(4))
+    ]
+    entries += [(basket, -1) for basket, item in entries if item == 0]
+    found, n_meetings = count_meetings(spark, monkeypatch, entries)
+    assert [pair[:3] for pair in found] == [(-1, 0, 4)] and n_meetings == 4
+
+
+def test_items_in_many_bulk_baskets_cost_no_more_than_their_partners(spark, monkeypatch):
+    # Forty items in the same 12 baskets have 220 sets of three in common, and one is in 500 others.
+    entries = list(itertools.product(range(12), range(40)))
+    entries += [(b, item) for b in range(100, 600) for item in (0, *range(40 * b, 40 * b + 40))]
+    found, n_meetings = count_meetings(spark, monkeypatch, entries)
+    assert len(found) == 40 * 39 / 2 and n_meetings <= 12 * len(found)
+
+
 def test_frequent_pairs_refuse_to_list_all_pairs(spark):
     with pytest.raises(ValueError, match="at least 2"):
         baskets.frequent_pairs(spark.range(1), "id", "id", 1)
 
 
-@pytest.mark.parametrize("finish_at", [0, 100, components.MAX_EDGES_PER_TASK])
-def test_components_of_a_chain_a_star_and_a_ring(spark, finish_at):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain, star, ring = range(400), range(1000, 1200), range(2000, 2003)
     edges = [*itertools.pairwise(chain), *[(1100, leaf) for leaf in star]]
     edges += [*itertools.permutations(ring, 2), (3000, 3000), (3001, None)]
     graph = spark.createDataFrame(edges, "a int, b int")
-    labels = components.connected_components(graph, finish_at)
+    labels = components.connected_components(graph)
     members = defaultdict(list)
     for node, label in sorted(rows(labels)):
         members[label].append(node)
     assert sorted(members.values()) == [list(chain), list(star), list(ring)]
-    assert all(label in nodes for label, nodes in members.items())
+    assert all(label == min(nodes) for label, nodes in members.items())
 
 
 def test_component_labels_do_not_depend_on_partitioning(spark):

@@ -6,15 +6,23 @@ filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): if two items share at least
 smallest of those is not among the t - 1 largest baskets of either item. So every item withholds
 its t - 1 largest bulk baskets, candidates come from what is left, and the withheld baskets are
 then checked for the candidates alone.
+
+That would still pair all items of a basket that are in more than t - 1 bulk baskets. So an item
+is *light* if it has fewer sets of t bulk baskets than it would have such partners. Two light items
+are candidates only if they have one of those sets in common, which makes them an answer. No item
+thus costs more than the lesser of the two numbers, plus its answers.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.joins import lookup
+from tillroll.operators.profile import repeated_keys
 from tillroll.sources.scratch import checkpoint, stage_as_parquet
 
 MAX_SMALL_BASKET = 32
@@ -38,8 +46,11 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
     bulk = checkpoint(lookup(entries, bulk_sizes, ["basket"]).distinct())
 
     items = checkpoint(_frequent_items(small, bulk, min_baskets))
-    meetings = _pairs_of_small(small).union(_offered_pairs(bulk, items))
-    candidates = summarize(meetings, ["item_a", "item_b"], n_baskets=F.count("*"))
+    light, shared_sets = _light_items(bulk, items, min_baskets)
+    items = checkpoint(items.join(light, "item", "left").drop("n_bulk", "n_partners"))
+    counted = _pairs_of_small(small).union(_offered_pairs(bulk, items)).withColumn("n", F.lit(1))
+    proposed = _pairs_in_groups(shared_sets).withColumn("n", F.lit(0))
+    candidates = summarize(counted.union(proposed), ["item_a", "item_b"], n_baskets=F.sum("n"))
     for side in ("a", "b"):
         described = items.select("item", F.struct(items.columns).alias(side))
         candidates = lookup(candidates, described.toDF(f"item_{side}", side), [f"item_{side}"])
@@ -53,22 +64,55 @@ def frequent_pairs(df: DataFrame, basket: str, item: str, min_baskets: int) -> D
 def _frequent_items(small: DataFrame, bulk: DataFrame, min_baskets: int) -> DataFrame:
     """The items in enough baskets, with that `support`.
 
-    An item that is in bulk baskets also has those it has `withheld`, smallest first, and
-    whether it `offers` any others.
+    An item that is in bulk baskets also has those it has `withheld`, smallest first, whether it
+    `offers` any others, and `n_partners`, the sizes of those others together.
     """
-    in_small = small.select(F.explode("items").alias("item"), F.lit(False).alias("is_bulk"))
+    in_small = small.select(F.explode("items").alias("item"), F.lit(None).alias("size"))
     frequent = summarize(
-        in_small.union(bulk.select("item", F.lit(True))),
+        in_small.union(bulk.select("item", "size")),
         ["item"],
         having=F.col("support") >= min_baskets,
         support=F.count("*"),
-        offers=F.count_if("is_bulk") >= min_baskets,
+        offers=F.count("size") >= min_baskets,
+        n_bulk=F.count("size"),
+        n_partners=F.sum("size"),
     )
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
     place = F.row_number().over(largest_first)
     largest = bulk.withColumn("place", place).where(F.col("place") < min_baskets)
     withheld = F.sort_array(F.collect_list(F.struct("size", "basket")))
-    return frequent.join(summarize(largest, ["item"], withheld=withheld), "item", "left")
+    kept_back = summarize(largest, ["item"], withheld=withheld, spared=F.sum("size"))
+    items = frequent.join(kept_back, "item", "left")
+    return items.withColumn("n_partners", F.col("n_partners") - F.col("spared")).drop("spared")
+
+
+def _light_items(bulk: DataFrame, items: DataFrame, t: int) -> tuple[DataFrame, DataFrame]:
+    """The light items with all their bulk `baskets`, and the groups that share t of those.
+
+    An item whose sets would lead it to the same partners over and over is not light after all.
+    """
+    n_sets = math.prod((F.col("n_bulk") - i) / (i + 1) for i in range(t))
+    few_sets = items.where(F.col("offers") & (n_sets <= F.col("n_partners")))
+    listed = summarize(
+        lookup(bulk, few_sets.select("item", "n_partners"), ["item"]),
+        ["item", "n_partners"],
+        baskets=F.sort_array(F.collect_list("basket")),
+    )
+    listed = checkpoint(listed)
+
+    # A set is named by a chain of hashes. A collision would only add a candidate.
+    sets = listed.selectExpr("item", "0L AS group", "baskets AS rest")
+    for still_needed in reversed(range(t)):
+        chosen = sets.selectExpr("*", f"posexplode(slice(rest, 1, size(rest) - {still_needed}))")
+        sets = chosen.selectExpr(
+            "item", "xxhash64(group, col) AS group", "slice(rest, pos + 2, size(rest)) AS rest"
+        )
+    sets = sets.drop("rest")
+    shared = checkpoint(lookup(sets, repeated_keys(sets, ["group"], "n_items"), ["group"]))
+    work = summarize(shared, ["item"], n_met=F.sum(F.col("n_items") - 1))
+    light = listed.join(work, "item", "left").where(F.zeroifnull("n_met") <= F.col("n_partners"))
+    groups = shared.join(light, "item", "left_semi").selectExpr("group", "item", "true AS asks")
+    return light.select("item", "baskets"), groups
 
 
 def _pairs_of_small(small: DataFrame) -> DataFrame:
@@ -77,23 +121,33 @@ def _pairs_of_small(small: DataFrame) -> DataFrame:
 
 
 def _offered_pairs(bulk: DataFrame, items: DataFrame) -> DataFrame:
-    """The meetings of two items in a bulk basket that neither withholds.
+    """The meetings of two items, not both light, in a bulk basket that neither withholds."""
+    is_offered = F.struct("size", "basket") < F.get("withheld", 0)
+    offering = items.where("offers").selectExpr("item", "withheld", "baskets IS NULL AS asks")
+    offered = lookup(bulk, offering, ["item"]).where(is_offered)
+    return _pairs_in_groups(offered.selectExpr("basket AS group", "item", "asks"))
+
+
+def _pairs_in_groups(members: DataFrame) -> DataFrame:
+    """Each pair in a `group` of which at least one `item` `asks`, once per group.
 
-    The basket is cut into blocks, so that its pairs are made by several tasks.
+    Those that ask are cut into blocks, so that the pairs of a group are made by several tasks.
     """
-    is_offered = F.struct("size", "basket") < F.get("withheld", 0)
-    offered = lookup(bulk, items.where("offers"), ["item"]).where(is_offered)
-    offered = checkpoint(offered.select("basket", "item"))
-    splits = summarize(offered, ["basket"], n_blocks=F.ceil(F.count("*") / ITEMS_PER_BLOCK))
-    offered, n_blocks = lookup(offered, splits, ["basket"]), F.col("n_blocks")
-    own_block = F.pmod(F.xxhash64("item"), n_blocks)
-    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    left = offered.select("basket", own_block.alias("block"), F.col("item").alias("item_a"))
-    right = offered.select("basket", every_block.alias("block"), F.col("item").alias("item_b"))
+    members = checkpoint(members)
+    n_blocks = F.ceil(F.count_if("asks") / ITEMS_PER_BLOCK)
+    splits = summarize(members, ["group"], F.col("n_blocks") > 0, n_blocks=n_blocks)
+    members = lookup(members, splits, ["group"])
+    left = members.where("asks").selectExpr(
+        "group", "pmod(xxhash64(item), n_blocks) AS block", "item AS asker"
+    )
+    right = members.selectExpr(
+        "group", "explode(sequence(0, n_blocks - 1)) AS block", "item", "asks"
+    )
     # A fixed number of tasks: by its input alone, this join would look small enough for one.
-    n_tasks = int(bulk.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(n_tasks, "basket", "block") for side in (left, right))
-    return left.join(right, ["basket", "block"]).where("item_a < item_b").select("item_a", "item_b")
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(n_tasks, "group", "block") for side in (left, right))
+    met = left.join(right, ["group", "block"]).where("asker < item OR NOT asks")
+    return met.selectExpr("least(asker, item) AS item_a", "greatest(asker, item) AS item_b")
 
 
 def _add_withheld(candidates: DataFrame, bulk: DataFrame, min_baskets: int) -> DataFrame:
@@ -101,16 +155,18 @@ def _add_withheld(candidates: DataFrame, bulk: DataFrame, min_baskets: int) -> D
 
     Those withheld by both are known at once. Any other is withheld by one item and smaller than
     all that the other item withholds, so only such baskets are searched for the other item.
+    Between two light items, all bulk baskets count as withheld by both.
     """
     a_is_lower = F.get("a.withheld", 0) <= F.get("b.withheld", 0)
     one = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
     other = F.when(a_is_lower, F.col("b")).otherwise(F.col("a"))
     by_both = F.array_size(F.array_intersect("a.withheld", "b.withheld"))
+    between_light = F.array_size(F.array_intersect("a.baskets", "b.baskets"))
     smaller = F.filter(one["withheld"], lambda basket: basket < F.get(other["withheld"], 0))
     pairs = candidates.withColumns(
         {
-            "n_baskets": F.col("n_baskets") + F.zeroifnull(by_both),
-            "unchecked": F.when(other["offers"], smaller["basket"]),
+            "n_baskets": F.col("n_baskets") + F.coalesce(between_light, by_both, F.lit(0)),
+            "unchecked": F.when(other["offers"] & between_light.isNull(), smaller["basket"]),
             "item": other["item"],
         }
     )

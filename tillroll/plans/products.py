@@ -52,18 +52,14 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
         named, ["product_name"], F.col("n_ids") > 1, n_ids=F.count("*"), first=F.min("product_id")
     )
     links = lookup(named, first_ids, ["product_name"]).select("product_id", "first")
-    labels = connected_components(links).toDF("product_id", "component")
+    labels = connected_components(links).toDF("product_id", "group_id")
 
     members = checkpoint(
         summarize(spellings, ["product_id"], total=sum_of_totals("total"))
         .join(labels, "product_id", "left")
-        .withColumn("component", F.coalesce("component", "product_id"))
+        .withColumn("group_id", F.coalesce("group_id", "product_id"))
     )
     groups = summarize(
-        members,
-        ["component"],
-        group_id=F.min("product_id"),
-        group_size=F.count("*"),
-        group_sales=sum_of_totals("total"),
+        members, ["group_id"], group_size=F.count("*"), group_sales=sum_of_totals("total")
     )
-    return lookup(members, groups, ["component"]).drop("component", "total")
+    return lookup(members, groups, ["group_id"]).drop("total")
