@@ -60,6 +60,15 @@ def test_exact_sum_is_null_without_values(spark):
     assert spark.createDataFrame([(None,)], "x double").agg(exact_sum("x")).first()[0] is None
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("amounts", [(6e18, 6e18), (1e19, -5e18)])
+def test_exact_sum_fails_rather_than_wraps(spark, ansi, amounts):
+    df = spark.createDataFrame([(amount,) for amount in amounts], "x double")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="(?i)overflow|out_of_range"):
+            df.agg(exact_sum("x")).collect()
+
+
 def test_halves_go_away_from_zero(spark, x):
     expected = {1.005: Decimal("1.01"), -1.005: Decimal("-1.01"), 1.0049: Decimal("1.00")}
     check(spark, "double", to_cents(x.cast(MONEY)), expected)
@@ -116,8 +125,9 @@ def test_scientific_numerals(spark, x):
 
 
 def test_folding_removes_case_and_accents_only(spark, x):
-    expected = {"Zoë": "zoe", "ZOË": "zoe", "Zoe ": "zoe ", "SØREN": "søren", "ß": "ß"}
-    check(spark, "string", fold_case_and_accents(x), {**expected, "İ": "i", "": "", None: None})
+    expected = {"Zoë": "ZOE", "ZOË": "ZOE", "Zoe ": "ZOE ", "Søren": "SØREN", "ß": "SS", "ẞ": "SS"}
+    expected |= {"İ": "I", "ı": "I", "": "", None: None}
+    check(spark, "string", fold_case_and_accents(x), expected)
 
 
 def test_snake_case():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name; `F.col` would read a dot as a nested field."""
     return F.col(quoted(name))
@@ -23,6 +29,16 @@ def snake_case(header: str) -> str:
     return re.sub(r"[\W_]+", "_", header).strip("_").lower()
 
 
+def storable_names(header: Sequence[str]) -> list[str]:
+    """The names of a header, with their position added to those that are empty or repeated."""
+    names = []
+    for position, name in enumerate(header, 1):
+        while not name or name.lower() in map(str.lower, names):
+            name = f"{name}_{position}"
+        names.append(name)
+    return names
+
+
 def computed_once(value: Column) -> Column:
     """The same value, in a form that the optimizer does not copy into later filters and joins.
 

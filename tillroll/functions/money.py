@@ -4,7 +4,7 @@ A sum of doubles depends on the order of its rows, so the same data could rank c
 differently from run to run. Every amount is therefore rounded to four decimals, halves away
 from zero, and added exactly. Reports convert back to double as their last step.
 
-Amounts and totals must stay below 2**63 currency units.
+Amounts and totals must stay below 9e18 currency units; beyond that a sum fails, in any SQL mode.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ _COUNT = DecimalType(14, 0)
 
 # The first branch takes amounts with at most four decimals, which doubles can tell below 1e11.
 _EXACT_SUM = """
-    sum(bigint({x})) + 0.0001BD * sum(
+    IF(greatest(abs(sum({x})), max(abs({x}))) >= 9e18,
+        raise_error('Amounts overflow an exact sum'), sum(bigint({x})))
+    + 0.0001BD * sum(
         CASE WHEN rint({x} * 1e4) / 1e4 = {x} AND abs({x}) < 1e11
             THEN bigint(rint({x} * 1e4)) - bigint({x}) * 10000
             ELSE bigint((CAST({x} AS {money}) - bigint({x})) * 10000)

@@ -4,19 +4,36 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tillroll.functions.columns import column
+
+# The collation that ignores case and accents, as many databases do by default.
+CASE_BLIND = "UNICODE_CI_AI"
+BY_CODE_POINT = "UTF8_BINARY"
+
+
+def with_collation(df: DataFrame, collation: str | None) -> DataFrame:
+    """The same rows, whose text columns compare and group by a collation, if one is given."""
+    if collation is None:
+        return df
+    text = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    return df.withColumns({name: F.collate(column(name), collation) for name in text})
 
 
 def fold_case_and_accents(text: Column) -> Column:
-    """Text decomposed canonically, stripped of combining marks and lower-cased.
+    """Text lower-cased and then upper-cased, decomposed canonically and without combining marks.
 
-    Spark has no Unicode normalisation, and its accent-insensitive collations merge more than
-    accents, so that one step runs in Arrow.
+    Going through both cases makes ß match SS and ı match I. Spark has no Unicode normalisation,
+    and its accent-insensitive collations merge more than accents, so that step runs in Arrow.
     """
 
     @F.arrow_udf("string")
     def decompose(values: pa.Array) -> pa.Array:
         return pc.utf8_normalize(values, "NFD")
 
-    return F.lower(F.regexp_replace(decompose(text), r"\p{M}", ""))
+    # Without the empty text in between, the optimizer would drop the lower-casing.
+    uncased = F.upper(F.concat(F.lower(text), F.lit("")))
+    return F.regexp_replace(decompose(uncased), r"\p{M}", "")
