@@ -9,7 +9,9 @@ import re
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -67,6 +69,13 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def counting_reads(df: DataFrame, name: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of those that any later job reads. `name` is any column."""
+    counter = df.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: counter.add(1) is None, "boolean").asNondeterministic()
+    return df.where(counted(name)), counter
+
+
 @contextlib.contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""

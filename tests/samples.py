@@ -30,6 +30,7 @@ LISTING_HEADER = ",".join(schemas.LISTINGS.fieldNames())
 ODD_TEXT = [
     *("", " ", " padded ", "NA", "null", "#1", "back\\slash", "ends in \\", "🛒", "～"),
     *("a,b", 'say "hi"', '"', '","', "two\nlines", "dos\r\nlines", "bare\rreturn", "\n"),
+    *("cut\uffffoff", "cut,\uffffoff"),
 ]
 ODD_DATES = [
     *(None, "", "unknown", "42519", "2015-02-29", "13/1/2016", "0000-01-01", "2016-1-5"),
@@ -140,7 +141,7 @@ def awkward_line(rng: random.Random, row_id: int | None) -> dict:
         ship_date=rng.choice(dates),
         ship_mode=usually("Ground", "é" * 50, "x" * 50 + " "),
         customer_id=rng.choice(["TILL", *2 * [usually(f"C{rng.randint(1, 150)}", "", "C" * 21)]]),
-        customer_name=usually(rng.choice(["Zoë", "ZOE", "Zoë", "Zoe ", "Søren"]), *ODD_TEXT),
+        customer_name=usually(rng.choice(["Zoë", "ZOE", "Zoe\u0308", "Zoe ", "Søren"]), *ODD_TEXT),
         segment=usually("Household", "household", "s" * 51),
         city=usually("Reno", *ODD_TEXT),
         state=usually("Texas", "texas", "Ohio"),
@@ -194,7 +195,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def damaged(sound: str) -> list[str]:
         rest = sound.partition(",")[2]
-        return [sound + ",extra", rest, f'"1"x,{rest}', f'1"2,{rest}', f'"1,{rest}', sound, " "]
+        stray_quotes = [f'"1"x,{rest}', f'1"2,{rest}', f'"1,{rest}', sound, f'1",{rest}']
+        return [sound + ",extra", rest, *stray_quotes, f'"1\n{sound}\n"x', " ", ""]
 
     numerals = ["1e3", "+5", " 5", "5.", ".5", "1,050", "1.2k", "NaN", "007", "-0.50", "9" * 400]
     sales_files = {

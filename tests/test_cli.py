@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+import subprocess
+import sys
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +13,7 @@ import pytest
 
 from tests import samples
 from tillroll import cli
+from tillroll.jobs.star import build_star_schema
 from tillroll.schemas import SALES_HEADER
 from tillroll.sources import scratch
 
@@ -18,6 +21,12 @@ EXPECTED_OUTPUT = {
     cli.clean_catalog: "total_amount",
     cli.convert_catalog: "videos",
     cli.load_sales: "2016-03-04",
+    cli.load_csv: "videos",
+    cli.csv_to_star: "stored",
+    cli.clean_sales: "n_copies",
+    cli.case_blind_report: "high_value_west",
+    cli.customer_history: "valid_from",
+    cli.audit_restatements: "20.0",
     cli.audit: "total_records",
     cli.report: "sales_by_region",
     cli.build_star: "n_rejected",
@@ -39,11 +48,13 @@ EXPECTED_OUTPUT = {
 def test_every_command_runs(spark, tmp_path, capsys, command):
     line, listing = samples.line(1), samples.listing(1)
     data = samples.write_tables(tmp_path, store_lines=[line], line_feed=[samples.message(1, 2)])
-    is_sales = command is cli.load_sales
+    is_sales = command in (cli.load_sales, cli.csv_to_star)
     header, row = (SALES_HEADER, line) if is_sales else (samples.LISTING_HEADER, listing)
     known = {
         "csv_folder": samples.write_csv_files(tmp_path / "csv", header, [samples.record(row)]),
         "sales": f"{data}/store_lines.parquet",
+        "source": f"{data}/store_lines.parquet",
+        "table": "imported",
         "customers": f"{data}/store_lines.parquet",
         "feed": f"{data}/line_feed.parquet",
         "feed_folder": f"{data}/line_feed.parquet",
@@ -59,6 +70,42 @@ def test_every_command_runs(spark, tmp_path, capsys, command):
     assert EXPECTED_OUTPUT[command] in capsys.readouterr().out
 
 
+def test_loads_reports_and_statements_can_ignore_case_and_accents(spark, tmp_path):
+    database, blind = f"shop_{uuid.uuid4().hex}", {"collation": "UNICODE_CI_AI"}
+    lines = [samples.line(1, customer_id="C2", region="WÉST"), samples.line(2)]
+    folder = samples.write_csv_files(
+        tmp_path / "csv", SALES_HEADER, list(map(samples.record, lines))
+    )
+    assert cli.load_sales(spark, folder, database, **blind).where("region = 'west'").count() == 2
+
+    sales = f"{samples.write_tables(tmp_path, store_lines=lines)}/store_lines.parquet"
+    reports = cli.report(spark, sales, f"{tmp_path}/reports", **blind)
+    assert reports.where("report = 'sales_by_region'").first().report_value == 20
+
+    cli.build_star(spark, f"{database}.sales_lines", database)
+    later, statement = spark.newSession(), "SELECT * FROM customers WHERE region = 'west'"
+    for source in (sales, database):
+        assert cli.sql(later, source, statement, **blind).count() == 2
+        assert cli.sql(later, source, statement).count() == 0
+
+
+def test_a_new_process_answers_from_the_stored_star_schema(spark, tmp_path):
+    database = f"shop_{uuid.uuid4().hex}"
+    lines = [samples.line(1, sales=123.5), samples.line(2, order_id="O" * 31)]
+    build_star_schema(samples.frame(spark, lines), database)
+    statement = "SELECT max(customer_name), sum(sales) FROM order_lines NATURAL JOIN customers"
+    answer = subprocess.run(
+        [sys.executable, "-m", "tillroll", "sql", database, statement]
+        + ["--warehouse", spark.conf.get("spark.sql.warehouse.dir")]
+        + ["--conf", f"spark.sql.warehouse.dir={tmp_path}"],
+        cwd=Path(cli.__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert "|Ann|123.5|" in answer.stdout.replace(" ", ""), answer.stderr
+
+
 def test_queries_are_listed_and_unknown_ones_refused(capsys):
     cli.main(["list-queries"])
     assert "customer_leaderboard" in capsys.readouterr().out

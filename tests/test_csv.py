@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import gzip
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,16 +14,15 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, in_any_order, plan_of, rows, settings
 from tests.samples import ODD_TEXT, record, write_csv_files
-from tillroll.sources import csv_records
 from tillroll.sources.csv_files import read_csv, split_records, write_csv
-from tillroll.sources.csv_records import read_records
+from tillroll.sources.csv_records import FIELD, read_records
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
 
 def tricky_rows(seed: int, n: int) -> list[tuple]:
     rng = random.Random(seed)
-    pieces = ['"', '"', ",", ",", "\n", "\r\n", "\r", " ", "\\", "a", "é", "#", "\t", "'"]
+    pieces = ['"', '"', ",", ",", "\n", "\r\n", "\r", " ", "\\", "a", "é", "#", "\t", "'", "\uffff"]
 
     def text() -> str | None:
         return "".join(rng.choices(pieces, k=rng.randint(0, 5))) or None
@@ -51,12 +52,49 @@ def test_records_and_fields_are_read_exactly(spark, tmp_path, blocks, quoting, l
         assert_rows(split_records(files.records, files.header).select("a", "b", "c"), values)
 
 
-def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
-    folder = write_csv_files(tmp_path / "in", "a,b", [f'{n},"two\nlines"' for n in range(2000)])
-    with settings(spark, {**TINY_BLOCKS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        loads = rows(read_records(spark, folder).records.groupBy(F.spark_partition_id()).count())
-    assert sum(n for _, n in loads) == 2000
-    assert max(n for _, n in loads) < 2000 / 3
+@pytest.mark.parametrize("field", ["two\nlines", "\nremark", ",\n", "\n"])
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, field):
+    texts = [f'{n},"{field}"' for n in range(2000)]
+    folder = write_csv_files(tmp_path / "in", "a,b", texts)
+    with settings(spark, TINY_BLOCKS):
+        placed = rows(
+            read_records(spark, folder).records.select("raw_text", F.spark_partition_id())
+        )
+    assert sorted(text for text, _ in placed) == sorted(texts)
+    # No task gets more than one block's records, or one record from each seam.
+    assert max(Counter(task for _, task in placed).values()) <= 700 / 6
+
+
+def test_a_field_may_have_any_number_of_lines(spark, tmp_path):
+    texts = ["1,before", '2,"' + "line\n" * 60_000 + '"', '3,"stray', *["4,after"] * 60_000]
+    folder = write_csv_files(tmp_path / "in", "a,b", texts)
+    with settings(spark, {**TINY_BLOCKS, "spark.sql.files.maxPartitionBytes": "80000"}):
+        assert raw_texts(read_records(spark, folder)) == texts
+
+
+@pytest.mark.parametrize("block_bytes, batch_rows", [("150", "10000"), ("2000", "3")])
+def test_blocks_change_nothing_however_damaged_the_file(spark, tmp_path, block_bytes, batch_rows):
+    rng = random.Random(5)
+    text = "".join(rng.choices(['"', ",", "\n", "\r\n", "a"], [3, 2, 4, 1, 2], k=9000)) + "\n"
+    in_one_go = re.findall(rf"({FIELD}(?:,{FIELD})*+|[^\n]*?)\r?\n", text)
+    folder = write_csv_files(tmp_path / "in", "a,b", [text[:-1]])
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
+    }
+    with settings(spark, TINY_BLOCKS | sizes):
+        assert raw_texts(read_records(spark, folder)) == sorted(in_one_go)
+
+
+def test_records_between_two_stray_quotes_are_not_loaded_as_one(spark, tmp_path):
+    texts = ['1,"Pen,5', *(f"{n},Desk,5" for n in range(100)), '2,Monitor 24",5']
+    folder = write_csv_files(tmp_path / "in", "a,b,c", [*texts, '3,"one\ntwo\nthree",5'])
+    parsed = split_records(read_records(spark, folder).records, ["a", "b", "c"])
+    refused = parsed.where("reject_reason IS NOT NULL")
+    assert rows(refused, "raw_text", "reject_reason") == [("\n".join(texts), "stray_quotes")]
+    assert rows(
+        read_records(spark, folder, trust_quotes=True).records, "reject_reason"
+    ) == [(None,)] * 2
 
 
 def test_a_field_may_span_several_blocks(spark, tmp_path):
@@ -67,8 +105,7 @@ def test_a_field_may_span_several_blocks(spark, tmp_path):
 
 
 @pytest.mark.parametrize("blocks", [{}, TINY_BLOCKS])
-def test_a_broken_quote_costs_only_its_own_record(spark, tmp_path, monkeypatch, blocks):
-    monkeypatch.setattr(csv_records, "MAX_LINES_PER_FIELD", 20)
+def test_a_broken_quote_costs_only_its_own_record(spark, tmp_path, blocks):
     broken = ['1,"never closed', '2,24" monitor', '3,"text" after']
     sound = [*[f"{n},plain" for n in range(300)], '4,"two\nlines"', '5,"quoted"']
     damaged = [text for bad in broken for text in (bad, *sound, bad, *sound[-2:])]
@@ -82,18 +119,11 @@ def test_a_broken_quote_costs_only_its_own_record(spark, tmp_path, monkeypatch,
 
 def test_files_without_line_breaks_in_fields_need_no_shuffle(spark, tmp_path):
     texts = ['1,"a, b"', "", '2, 24"']
-    folder = write_csv_files(tmp_path / "in", "﻿a,b", texts, line_end="\r\n")
+    folder = write_csv_files(tmp_path / "in", "\ufeffa,b", texts, line_end="\r\n")
     (Path(folder) / "packed.csv.gz").write_bytes(gzip.compress(b'"a","b"\n3,d'))
     files = read_records(spark, folder)
-    assert (files.header, raw_texts(files)) == (["a", "b"], ['1,"a, b"', '2, 24"', "3,d"])
-    assert "Exchange" not in plan_of(files.records)
-
-
-def test_too_many_files_to_list_are_all_joined(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_LISTED_FILES", 1)
-    texts = ['1,"a\nb"', '2,"c\nd"', "3,e"]
-    folder = write_csv_files(tmp_path / "in", "a,b", *[[text] for text in texts])
-    assert raw_texts(read_records(spark, folder)) == texts
+    assert (files.header, raw_texts(files)) == (["a", "b"], ["", '1,"a, b"', '2, 24"', "3,d"])
+    assert "partitioning" not in plan_of(files.records)
 
 
 def test_only_the_first_line_is_a_header(spark, tmp_path):
@@ -114,11 +144,11 @@ def test_files_must_share_one_header(spark, tmp_path):
 
 
 def test_field_counts_are_checked_and_tokens_are_missing(spark):
-    texts = ["1", "1,2,3", "1,2,", ",", '"NA",""', "NA , na"]
+    texts = ["", "1", "1,2,3", "1,2,", ",", '"NA",""', "NA , na"]
     records = spark.createDataFrame([(text,) for text in texts], "raw_text string")
     parsed = split_records(records, ["a", "b.c"], missing=["NA"]).drop("raw_text")
     assert rows(parsed) == [
-        *3 * [("malformed", None, None)],
+        *4 * [("malformed", None, None)],
         *2 * [(None, None, None)],
         (None, "NA ", " na"),
     ]
@@ -155,3 +185,10 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     df = read_csv(spark, write_csv_files(tmp_path / "in", "a,b,c.d,e,f", texts))
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "string", "string", "double"]
     assert_rows(df, [(1, 1.0, "1", None, 1.0), (None, 2.5, "1.2k", None, 2.0**63)])
+
+
+def test_reading_keeps_line_breaks_and_fails_on_a_malformed_record(spark, tmp_path):
+    sound = write_csv_files(tmp_path / "sound", "a,b", ['1,"fits well\n2,3 stars"'])
+    assert rows(read_csv(spark, sound)) == [(1, "fits well\n2,3 stars")]
+    with pytest.raises(Exception, match="Malformed record"):
+        read_csv(spark, write_csv_files(tmp_path / "broken", "a,b", ['1,"fits well'])).collect()

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, rows
+from tests.helpers import assert_rows, counting_reads, rows
 from tests.samples import frame, line, write_tables
 from tillroll.jobs.reports import audit_sales, write_sales_reports
 from tillroll.plans import customers, extracts, quality, sales, star
@@ -141,6 +141,12 @@ def test_written_sum_and_top_reports_list_the_highest_value_first(spark, typical
         assert len(figures) > 1 and figures == sorted(figures, reverse=True)
 
 
+def test_the_report_job_reads_the_table_four_times(lines, tmp_path):
+    counted, n_read = counting_reads(lines, "row_id")
+    write_sales_reports(counted, str(tmp_path)).collect()
+    assert n_read.value == 4 * len(LINES)
+
+
 def test_the_report_job_checks_its_input_first(lines, tmp_path):
     with pytest.raises(ValueError, match="ship_mode"):
         write_sales_reports(lines.drop("ship_mode"), str(tmp_path))

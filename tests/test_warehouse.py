@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_rows, rows
+from tests.helpers import assert_rows, counting_reads, rows
 from tests.samples import frame, line, record, write_csv_files
 from tillroll.jobs import star as star_jobs
-from tillroll.jobs.load import load_sales
+from tillroll.jobs.load import load_csv, load_sales
 from tillroll.jobs.star import CUSTOMER_QUESTIONS, answer_customer_questions, build_star_schema
+from tillroll.jobs.warehouse import build_warehouse
 from tillroll.operators.constraints import ConstraintError
+from tillroll.plans.extracts import lines_in_period
 from tillroll.schemas import CUSTOMERS, SALES_HEADER
 from tillroll.sources.warehouse import create_database, create_table, insert_into, use_database
 
@@ -95,6 +98,61 @@ def test_the_load_follows_the_header(spark, database, tmp_path):
     assert spark.table(f"{database}.sales_lines").count() == 1
 
 
+def test_a_load_without_a_schema_takes_any_header_and_leaves_no_copy(spark, database, tmp_path):
+    texts = ['1,1,"two\nlines",,x', "+2,1e3,NA,null,007", "3,too few"]
+    folder = write_csv_files(tmp_path / "in", 'Row ID,"a,b",raw_text,,RAW_TEXT', texts)
+    load_csv(spark, folder, database, "anything")
+    loaded = load_csv(spark, folder, database, "anything")
+    assert_rows(loaded, [(1, 1.0, "two\nlines", None, "x"), (2, 1000.0, None, None, "007")])
+    assert loaded.columns == ["Row ID", "a,b", "raw_text", "_4", "RAW_TEXT_5"]
+    assert loaded.schema["RAW_TEXT_5"].metadata["comment"] == "RAW_TEXT"
+    assert rows(spark.table(f"{database}.anything_rejected"), "raw_text") == [("3,too few",)]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("parsed-*"))
+
+
+def test_every_record_of_an_export_gets_the_first_outcome_that_applies(spark, database, tmp_path):
+    too_long = {"order_id": "O" * 31}
+    lines = [
+        *2 * [line(1), line(None), line(2, **too_long)],
+        line(1, postal_code="0100"),
+        line(2, order_date="3/1/2016", **too_long),
+        line(3, customer_name="Zed", **too_long),
+        line(4, quantity="many"),
+    ]
+    folder = write_csv_files(tmp_path / "in", SALES_HEADER, [*map(record, lines), "5,O5"])
+    counts = {"stored": 1, "copy": 3, "null_key": 2, "key_conflict": 2, "too_long": 1}
+    expected = [*((outcome, n, 10.0 * n) for outcome, n in counts.items()), ("unreadable", 2, None)]
+    for _ in range(2):
+        assert_rows(build_warehouse(spark, folder, database), expected)
+    assert spark.table(f"{database}.sales_lines").count() == 9
+    assert rows(spark.table(f"{database}.customer_leaderboard")) == [("C1", "Zed", 10.0, 1)]
+    set_aside = spark.table(f"{database}.records_set_aside").where("file_name LIKE '%0.csv'")
+    assert rows(set_aside.where("outcome = 'too_long'"), "raw_text") == [(record(lines[-2]),)]
+
+
+def test_order_lines_are_written_in_one_pass_into_files_that_a_date_filter_skips(spark, database):
+    lines = [line(n, order_date=f"{2014 + n % 4}-03-01") for n in range(400)]
+    lines = frame(spark, [*lines, line(400, order_id="O" * 31)])
+    counted, n_read = counting_reads(lines, "row_id")
+    assert ("order_lines", 400, 1) in rows(build_star_schema(counted, database))
+    # One pass for each dimension, one over the row ids, and one for sound and rejected lines.
+    assert n_read.value == 4 * 401
+
+    in_2015 = lines_in_period(spark.table(f"{database}.order_lines"), "2015-01-01", "2015-12-31")
+    assert len(in_2015.collect()) == 100
+    scan = in_2015._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
+def test_opening_fails_clearly_without_the_database_or_a_table(spark, database, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No database"):
+        star_jobs.open_star_schema(spark, database, str(tmp_path))
+    spark.range(1).write.parquet(f"{tmp_path}/{database}.db/customers")
+    with pytest.raises(FileNotFoundError, match="no table products"):
+        star_jobs.open_star_schema(spark, database, str(tmp_path))
+    assert not spark.catalog.databaseExists(database)
+
+
 def test_the_star_schema_is_the_same_after_a_stop(spark, database, monkeypatch):
     lines = frame(spark, [line(1), line(2, customer_id="C" * 21), line(3, product_id=None)])
     expected = [("customers", 1, 1), ("products", 1, 1), ("order_lines", 3, 0)]

@@ -9,12 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs import catalog, load, reports, star
+from tillroll.functions.text import CASE_BLIND, with_collation
+from tillroll.jobs import catalog, clean, history, load, reports, star
 from tillroll.jobs.append import DeliveredOrderLines
 from tillroll.jobs.merge import MergedCustomers, MergedOrderLines
+from tillroll.jobs.warehouse import build_warehouse
 from tillroll.models.losses import train_and_score
 from tillroll.plans.views import create_views
 from tillroll.queries import all_queries
+from tillroll.schemas import STAR_TABLES
 from tillroll.session import build_session
 from tillroll.streaming.feed import FeedJob, read_feed
 from tillroll.streaming.ingest import OrderLineIngest
@@ -23,10 +26,11 @@ from tillroll.streaming.totals import CustomerLeaderboard, MonthlySales
 
 _TABLE = "a Parquet path, which must contain a slash, or the name of a catalog table"
 _HELP = {
+    "collation": f"compare text by this collation; {CASE_BLIND} ignores case and accents",
     "csv_folder": "folder of CSV files, each with a header",
     "customers": f"the customer dimension: {_TABLE}",
     "data_dir": "folder that holds store_lines.parquet and the other tables",
-    "database": "catalog database; created if it is absent",
+    "database": "catalog database; a job that writes creates it if it is absent",
     "every": "keep running at this interval, such as '5 minutes', instead of catching up once",
     "feed": f"messages with new and corrected lines: {_TABLE}",
     "feed_folder": "folder in which Parquet files of messages arrive",
@@ -34,8 +38,12 @@ _HELP = {
     "output": "folder that receives the job's outputs",
     "sales": f"the flat sales table: {_TABLE}",
     "save_to": "write the whole result as Parquet to this new path",
-    "statement": "may name sales_lines, sales_export, customers, products and order_lines",
+    "source": f"a database that build-star stored, or the flat sales table: {_TABLE}",
+    "statement": "may name customers, products and order_lines and, over the flat table, also "
+    "sales_lines and sales_export",
     "store": "folder that holds the job's tables; give the same one to resume",
+    "table": "name of the table that receives the rows",
+    "warehouse": "folder that holds <database>.db, if not the session's warehouse folder",
 }
 
 
@@ -49,9 +57,24 @@ def convert_catalog(spark: SparkSession, csv_folder: str, output: str) -> DataFr
     return catalog.convert_catalog(spark, csv_folder, output)
 
 
-def load_sales(spark: SparkSession, csv_folder: str, database: str) -> DataFrame:
+def load_sales(spark: SparkSession, csv_folder: str, database: str, collation=None) -> DataFrame:
     """Load the CSV export of order lines as the flat sales table."""
-    return load.load_sales(spark, csv_folder, database)
+    return load.load_sales(spark, csv_folder, database, collation=collation)
+
+
+def load_csv(spark: SparkSession, csv_folder: str, database: str, table: str) -> DataFrame:
+    """Load CSV files of any layout as a table, with types inferred from all values."""
+    return load.load_csv(spark, csv_folder, database, table)
+
+
+def csv_to_star(spark: SparkSession, csv_folder: str, database: str) -> DataFrame:
+    """Go from the CSV export to the star schema and the leaderboard, accounting for each record."""
+    return build_warehouse(spark, csv_folder, database)
+
+
+def clean_sales(spark: SparkSession, sales: str, output: str) -> DataFrame:
+    """Unify label spellings, type the dates and remove lines that were entered twice."""
+    return clean.clean_sales(_read(spark, sales), output)
 
 
 def audit(spark: SparkSession, sales: str, output: str) -> DataFrame:
@@ -59,9 +82,14 @@ def audit(spark: SparkSession, sales: str, output: str) -> DataFrame:
     return reports.audit_sales(_read(spark, sales), output)
 
 
-def report(spark: SparkSession, sales: str, output: str) -> DataFrame:
+def report(spark: SparkSession, sales: str, output: str, collation=None) -> DataFrame:
     """Write all sales reports."""
-    return reports.write_sales_reports(_read(spark, sales), output)
+    return reports.write_sales_reports(with_collation(_read(spark, sales), collation), output)
+
+
+def case_blind_report(spark: SparkSession, sales: str, output: str) -> DataFrame:
+    """Write extracts and grouped reports in which case and accents do not matter."""
+    return reports.write_case_blind_reports(_read(spark, sales), output)
 
 
 def build_star(spark: SparkSession, sales: str, database: str) -> DataFrame:
@@ -74,6 +102,16 @@ def customer_insights(spark: SparkSession, sales: str, database: str) -> DataFra
     return star.answer_customer_questions(_read(spark, sales), database)
 
 
+def customer_history(spark: SparkSession, sales: str, output: str) -> DataFrame:
+    """Write the dated versions of every customer, and order lines that point to them."""
+    return history.build_customer_history(_read(spark, sales), output)
+
+
+def audit_restatements(spark: SparkSession, sales: str, feed: str, output: str) -> DataFrame:
+    """Show how each delivery changes the monthly figures, and write the changed lines."""
+    return history.audit_restatements(_read(spark, sales), _read(spark, feed), output)
+
+
 def append_deliveries(spark: SparkSession, sales: str, feed: str, store: str) -> DataFrame:
     """Append each new delivery to the order lines, whole or not at all."""
     table = DeliveredOrderLines(spark, store)
@@ -136,9 +174,18 @@ def query(spark: SparkSession, name: str, data_dir: str, save_to=None) -> DataFr
     return spark.read.parquet(save_to)
 
 
-def sql(spark: SparkSession, sales: str, statement: str) -> DataFrame:
-    """Run a Spark SQL statement over the flat sales table and its star schema."""
-    create_views(_read(spark, sales))
+def sql(
+    spark: SparkSession, source: str, statement: str, warehouse=None, collation=None
+) -> DataFrame:
+    """Run a Spark SQL statement over a stored star schema, or over the flat sales table."""
+    if "/" in source or spark.catalog.tableExists(source):
+        create_views(with_collation(_read(spark, source), collation))
+    else:
+        star.open_star_schema(spark, source, warehouse)
+        for spec in STAR_TABLES:
+            spark.catalog.dropTempView(spec.name)
+            if collation:
+                with_collation(spark.table(spec.name), collation).createTempView(spec.name)
     return spark.sql(statement)
 
 
@@ -146,10 +193,16 @@ COMMANDS = (
     clean_catalog,
     convert_catalog,
     load_sales,
+    load_csv,
+    csv_to_star,
+    clean_sales,
     audit,
     report,
+    case_blind_report,
     build_star,
     customer_insights,
+    customer_history,
+    audit_restatements,
     append_deliveries,
     merge_lines,
     merge_customers,

@@ -10,27 +10,30 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import require_columns
 from tillroll.operators.profile import row_count
 from tillroll.plans import catalog as plans
-from tillroll.plans.loading import parse_listings, sort_out
+from tillroll.plans.loading import parse_listings, sorted_out
 from tillroll.session import run_together
 from tillroll.sources.csv_files import write_csv
-from tillroll.sources.csv_records import read_records
+from tillroll.sources.csv_records import CsvRecords, records_of
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import write_outputs
 
 
-def convert_catalog(spark: SparkSession, csv_folder: str, output_folder: str) -> DataFrame:
+def convert_catalog(
+    spark: SparkSession, csv_folder: str | CsvRecords, output_folder: str
+) -> DataFrame:
     """Turn catalog CSV files into a typed Parquet table, uncleaned, and return it.
 
     Writes `listings` and `rejected` into the output folder, replacing those of an earlier run.
     """
-    files = read_records(spark, csv_folder)
-    listings, rejected = sort_out(parse_listings(files.records, files.header), files.header)
-    return write_outputs(output_folder, listings=listings, rejected=rejected)["listings"]
+    files = records_of(spark, csv_folder)
+    parsed = parse_listings(files.records, files.header)
+    with sorted_out(parsed, files.header) as (listings, rejected):
+        return write_outputs(output_folder, listings=listings, rejected=rejected)["listings"]
 
 
 def clean_catalog_files(
     spark: SparkSession,
-    csv_folder: str,
+    csv_folder: str | CsvRecords,
     output_folder: str,
     rules: plans.CleaningRules = plans.DEFAULT_RULES,
 ) -> DataFrame:
@@ -43,10 +46,17 @@ def clean_catalog_files(
     - `missing_values`: the gaps in each column before and after filling
     - `duplicates`: the number of copies, and the shape before and after
     """
-    files = read_records(spark, csv_folder)
+    files = records_of(spark, csv_folder)
     require_columns(files.header, rules.needed_columns)
-    listings, rejected = sort_out(parse_listings(files.records, files.header), files.header)
+    parsed = parse_listings(files.records, files.header)
+    with sorted_out(parsed, files.header) as (listings, rejected):
+        return _export(listings, rejected, output_folder, rules)
+
 
+def _export(
+    listings: DataFrame, rejected: DataFrame, output_folder: str, rules: plans.CleaningRules
+) -> DataFrame:
+    spark = listings.sparkSession
     cleaned = checkpoint(plans.clean_catalog(listings, rules))
     copies = F.col("n_rows") - row_count(cleaned).scalar()
     counts = row_count(listings).withColumn("duplicate_rows", copies)

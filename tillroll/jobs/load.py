@@ -1,41 +1,64 @@
-"""Loading the shop system's CSV export into the flat sales table."""
+"""Loading CSV exports into catalog tables. Loaded and rejected records add up to all records."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.functions.columns import snake_case
-from tillroll.plans.loading import parse_sales, sort_out
+from tillroll.functions.columns import snake_case, storable_names
+from tillroll.functions.text import with_collation
+from tillroll.operators.profile import with_inferred_types
+from tillroll.plans.loading import parse_sales, sorted_out
 from tillroll.schemas import SALES_LINES
-from tillroll.session import run_together
-from tillroll.sources.csv_records import read_records
-from tillroll.sources.warehouse import create_database, replace_table
+from tillroll.sources.csv_files import MISSING_TOKENS, split_records
+from tillroll.sources.csv_records import CsvRecords, records_of
+from tillroll.sources.warehouse import create_database, replace_tables
 
 SALES_TABLE = "sales_lines"
-REJECTED_TABLE = "sales_lines_rejected"
 
 
 def load_sales(
-    spark: SparkSession, csv_folder: str, database: str, date_formats: Sequence[str] | None = None
+    spark: SparkSession,
+    csv_folder: str | CsvRecords,
+    database: str,
+    date_formats: Sequence[str] | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Load a folder of CSV files as `<database>.sales_lines` and return that table.
 
     Headers such as `Sub-Category` become snake case and may come in any order. Records that
     cannot be loaded go to `sales_lines_rejected` with their raw text. Both tables are replaced,
-    and only after the whole export has been read.
+    and only after the whole export has been read. With a `collation`, the stored text compares by
+    that.
     """
-    files = read_records(spark, csv_folder)
+    files = records_of(spark, csv_folder)
     parsed = parse_sales(files.records, [snake_case(name) for name in files.header], date_formats)
-    lines, rejected = sort_out(parsed, SALES_LINES.fieldNames())
-    create_database(spark, database)
-    loaded, _ = run_together(
-        spark,
-        [
-            partial(replace_table, lines, database, SALES_TABLE),
-            partial(replace_table, rejected, database, REJECTED_TABLE),
-        ],
-    )
-    return loaded
+    with sorted_out(parsed, SALES_LINES.fieldNames()) as (lines, rejected):
+        return _store(with_collation(lines, collation), rejected, database, SALES_TABLE)
+
+
+def load_csv(
+    spark: SparkSession, csv_folder: str | CsvRecords, database: str, table: str
+) -> DataFrame:
+    """Load CSV files of unknown layout as `<database>.<table>` and return that table.
+
+    Each column becomes bigint, double or string, whichever is the narrowest that holds all its
+    values. An empty or repeated header name is made unique; every column's comment is its header
+    as it was. Malformed records go to `<table>_rejected`. Both tables are replaced.
+    """
+    files = records_of(spark, csv_folder)
+    places = [f"field_{place}" for place in range(len(files.header))]
+    fields = split_records(files.records, places, MISSING_TOKENS)
+    with sorted_out(fields, places) as (text, rejected):
+        named = [
+            F.col(place).alias(name, metadata={"comment": header})
+            for place, name, header in zip(places, storable_names(files.header), files.header)
+        ]
+        return _store(with_inferred_types(text).select(named), rejected, database, table)
+
+
+def _store(rows: DataFrame, rejected: DataFrame, database: str, table: str) -> DataFrame:
+    create_database(rows.sparkSession, database)
+    return replace_tables(database, {table: rows, f"{table}_rejected": rejected})[table]

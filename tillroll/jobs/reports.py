@@ -7,16 +7,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import totals_as_doubles
+from tillroll.functions.columns import computed_once
+from tillroll.functions.dates import date_of
+from tillroll.functions.money import exact_sum, to_cents, totals_as_doubles
+from tillroll.functions.text import BY_CODE_POINT, CASE_BLIND, with_collation
+from tillroll.operators.aggregates import summarize
 from tillroll.operators.cleaning import require_columns
 from tillroll.operators.joins import union_all
 from tillroll.operators.profile import row_count
-from tillroll.plans import quality, sales
+from tillroll.plans import extracts, quality, sales
 from tillroll.schemas import SALES_LINES
 from tillroll.session import run_together
 from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import write_outputs
 
+CASE_BLIND_GROUPS = ("region", "category", "segment", "state", "product_name")
+CASE_BLIND_FILTERS = {
+    "west": extracts.lines_in_region,
+    "technology": extracts.lines_in_category,
+    "texas": extracts.lines_in_state,
+    "discounted_furniture": extracts.discounted_lines,
+    "high_value_west": extracts.high_value_lines,
+}
+
 
 def write_sales_reports(lines: DataFrame, output_folder: str) -> DataFrame:
     """Write every sales report as a Parquet table of its name, replacing an earlier one.
@@ -24,14 +37,17 @@ def write_sales_reports(lines: DataFrame, output_folder: str) -> DataFrame:
     Returns the ten summary reports as written, stacked as `report, label, report_value`.
     """
     require_columns(lines.columns, SALES_LINES.fieldNames())
-    categories, regions, scorecard = run_together(
+    dated = lines.withColumn("month", computed_once(F.trunc(date_of(lines, "order_date"), "month")))
+    labels = ("category", "region", "state", "month")
+    cells, scorecard = run_together(
         lines.sparkSession,
         [
-            sales.Figures.by(lines, "category").computed,
-            sales.Figures.by(lines, "region").computed,
+            partial(checkpoint, sales.figures_by(dated, labels)),
             partial(checkpoint, sales.customer_scorecard(lines)),
         ],
     )
+    categories, regions, states, months = (sales.Figures.rolled_up(cells, name) for name in labels)
+    trend = months.rows.selectExpr("month", "n_lines AS n_rows", "total_sales AS total")
     summary = {
         "sales_by_category": categories.totals("sales"),
         "profit_by_category": categories.totals("profit"),
@@ -41,12 +57,12 @@ def write_sales_reports(lines: DataFrame, output_folder: str) -> DataFrame:
         "avg_discount_by_category": categories.averages("discount"),
         "avg_profit_by_region": regions.averages("profit"),
         "top_customer_names": scorecard.select("customer_name", "total_sales"),
-        "top_states": sales.top_states(lines),
+        "top_states": states.top(sales.TOP_STATES),
         "top_categories": categories.top(sales.TOP_CATEGORIES),
     }
     reports = {
         "top_products": sales.top_products(lines),
-        "monthly_sales": sales.monthly_sales(lines),
+        "monthly_sales": sales.trend_report(trend).drop("n_lines"),
         "customer_scorecard": scorecard,
         "categories_over_sales": categories.over_sales(sales.LARGE_CATEGORY),
         "regions_over_count": regions.over_count(sales.BUSY_REGION),
@@ -57,6 +73,36 @@ def write_sales_reports(lines: DataFrame, output_folder: str) -> DataFrame:
     return union_all([_summary_rows(name, written[name]) for name in summary])
 
 
+def write_case_blind_reports(
+    lines: DataFrame, output_folder: str, collation: str = CASE_BLIND
+) -> DataFrame:
+    """Replace five extracts and five grouped reports in which case and accents do not matter.
+
+    Spellings are written unchanged. Returns the groups, and one row for each extract, as
+    `report, label, n_lines, total_sales, total_profit`, all taken from what was written.
+    """
+    require_columns(lines.columns, SALES_LINES.fieldNames())
+    blind = with_collation(lines, collation)
+    groups = checkpoint(
+        totals_as_doubles(sales.collated_totals(lines, CASE_BLIND_GROUPS, collation))
+    )
+    tables = {
+        name: with_collation(keep(blind), BY_CODE_POINT)
+        for name, keep in CASE_BLIND_FILTERS.items()
+    }
+    for name in CASE_BLIND_GROUPS:
+        tables[name] = groups.where(F.col("report") == name).orderBy(F.desc("total_sales"), "label")
+    written = write_outputs(output_folder, **tables)
+
+    totals = {
+        f"total_{name}": to_cents(exact_sum(name)).cast("double") for name in ("sales", "profit")
+    }
+    for name in CASE_BLIND_FILTERS:
+        labels = {"report": F.lit(name), "label": F.lit(None).cast("string")}
+        written[name] = summarize(written[name], [], **labels, n_lines=F.count("*"), **totals)
+    return union_all(list(written.values()))
+
+
 def audit_sales(lines: DataFrame, output_folder: str) -> DataFrame:
     """Write the repeated order ids, loss lines and invalid sales, and return one row of counts.
 

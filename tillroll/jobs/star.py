@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import literal, quoted
 from tillroll.functions.money import totals_as_doubles
 from tillroll.operators.aggregates import build_dimension
 from tillroll.operators.cleaning import require_columns
@@ -15,10 +16,28 @@ from tillroll.operators.joins import broadcast_if_few, lookup, union_all
 from tillroll.operators.profile import repeated_keys, row_count
 from tillroll.plans import customers as questions
 from tillroll.plans.star import build_customers, build_order_lines
-from tillroll.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, SALES_LINES, STAR_TABLES, TableSpec
+from tillroll.schemas import (
+    CUSTOMERS,
+    ORDER_LINES,
+    PRODUCTS,
+    SALES_LINES,
+    STAR_TABLES,
+    STRING,
+    TableSpec,
+    schema_of,
+)
 from tillroll.session import run_together
+from tillroll.sources import folders
 from tillroll.sources.scratch import checkpoint
-from tillroll.sources.warehouse import create_database, qualified, replace_rows, replace_table
+from tillroll.sources.warehouse import (
+    create_database,
+    create_table,
+    qualified,
+    replace_rows,
+    replace_table,
+    table_location,
+    use_database,
+)
 
 CUSTOMER_QUESTIONS = {
     "top_customers": questions.top_customers,
@@ -28,6 +47,16 @@ CUSTOMER_QUESTIONS = {
     "highest_order_value": questions.customer_max_sale,
 }
 
+_REJECTED_LINES = TableSpec(
+    "order_lines_rejected", schema_of(ORDER_LINES.schema, reject_reason=STRING), ORDER_LINES.key
+)
+# The two tables that are written together lie side by side in one folder of their database.
+_LINES_FOLDER = "judged_lines"
+_FOLDERS = {
+    ORDER_LINES.name: f"{_LINES_FOLDER}/verdict=stored",
+    _REJECTED_LINES.name: f"{_LINES_FOLDER}/verdict=rejected",
+}
+
 
 def build_star_schema(lines: DataFrame, database: str) -> DataFrame:
     """Store `customers`, `products` and `order_lines`, and return `n_rows` and `n_rejected`.
@@ -42,8 +71,8 @@ def build_star_schema(lines: DataFrame, database: str) -> DataFrame:
     run_together(
         spark,
         [
-            partial(_store_dimension, lines, database, CUSTOMERS),
-            partial(_store_dimension, lines, database, PRODUCTS),
+            partial(store_dimension, lines, database, CUSTOMERS),
+            partial(store_dimension, lines, database, PRODUCTS),
             partial(_store_order_lines, lines, database),
         ],
     )
@@ -55,6 +84,65 @@ def build_star_schema(lines: DataFrame, database: str) -> DataFrame:
     return union_all([counts(spec.name) for spec in STAR_TABLES])
 
 
+def store_dimension(lines: DataFrame, database: str, spec: TableSpec) -> None:
+    """Replace a dimension and its `_rejected` table with what the lines give."""
+    rows = checkpoint(build_dimension(lines, spec.key, spec.attributes))
+    judged = rows.withColumn("reject_reason", reject_reason(row_checks(spec)))
+    is_sound = F.col("reject_reason").isNull()
+    run_together(
+        rows.sparkSession,
+        [
+            partial(replace_rows, judged.where(is_sound), database, spec),
+            partial(replace_table, judged.where(~is_sound), database, f"{spec.name}_rejected"),
+        ],
+    )
+
+
+def store_judged_lines(judged: DataFrame, database: str) -> None:
+    """Replace `order_lines` and, with the lines that have a `reject_reason`, its `_rejected` table.
+
+    Both are written in one pass without a shuffle. A file holds one year in the order of its days,
+    so that Parquet's statistics let a date filter skip whole files and most of the others.
+    """
+    spark = judged.sparkSession
+    verdict = F.when(F.isnull("reject_reason"), "stored").otherwise("rejected")
+    layout = {"verdict": verdict, "order_year": F.year("order_date")}
+    rows = judged.select(_REJECTED_LINES.columns).withColumns(layout)
+    writer = rows.sortWithinPartitions(*layout, "order_date").write.partitionBy(*layout)
+    location = table_location(spark, database, _LINES_FOLDER)
+    writer.option("partitionOverwriteMode", "static").parquet(location, "overwrite")
+    for spec in (ORDER_LINES, _REJECTED_LINES):
+        create_table(spark, database, spec, _FOLDERS[spec.name])
+        place = literal(table_location(spark, database, _FOLDERS[spec.name]))
+        spark.sql(f"ALTER TABLE {qualified(database, spec.name)} SET LOCATION {place}")
+
+
+def open_star_schema(spark: SparkSession, database: str, warehouse: str | None = None) -> None:
+    """Make a star schema that an earlier session stored the current database.
+
+    No metastore is needed: the tables are declared over `<warehouse>/<database>.db`, by default in
+    this session's warehouse folder. No data is written. Raises FileNotFoundError if the database
+    or a table is absent, or if a table was left half written.
+    """
+    if warehouse is None and spark.catalog.databaseExists(quoted(database)):
+        location = table_location(spark, database, "")
+    else:
+        location = f"{warehouse or spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+    if not folders.exists(spark, location):
+        raise FileNotFoundError(f"No database {database} is stored at {location}")
+    for spec in STAR_TABLES:
+        written = _FOLDERS.get(spec.name, spec.name).partition("/")[0]
+        if not folders.exists(spark, f"{location}/{written}/_SUCCESS"):
+            raise FileNotFoundError(f"The database at {location} has no table {spec.name}")
+
+    create_database(spark, database, location)
+    if not folders.are_same(spark, location, table_location(spark, database, "")):
+        raise ValueError(f"This session already knows another database named {database}")
+    for spec in STAR_TABLES:
+        create_table(spark, database, spec, _FOLDERS.get(spec.name))
+    use_database(spark, database)
+
+
 def star_row_counts(spark: SparkSession, database: str) -> DataFrame:
     """`n_rows` of each stored table of the star schema."""
     return union_all([_stored_rows(spark, database, spec.name) for spec in STAR_TABLES])
@@ -94,11 +182,6 @@ def _stored_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
     return counted.select(F.lit(table).alias("table_name"), "n_rows")
 
 
-def _store_dimension(lines: DataFrame, database: str, spec: TableSpec) -> None:
-    rows = checkpoint(build_dimension(lines, spec.key, spec.attributes))
-    _store(rows, row_checks(spec), database, spec)
-
-
 def _store_order_lines(lines: DataFrame, database: str) -> None:
     """Only keys are shuffled to find repeats; the lines join them only if there are any."""
     key = ORDER_LINES.key
@@ -107,16 +190,4 @@ def _store_order_lines(lines: DataFrame, database: str) -> None:
     if n_repeats := repeats.count():
         rows = lookup(rows, broadcast_if_few(checkpoint(repeats), n_repeats), [key], "left")
         checks.append(Check(REPEATED_KEY, key, F.col("n_copies").isNotNull()))
-    _store(rows, checks, database, ORDER_LINES)
-
-
-def _store(rows: DataFrame, checks: list[Check], database: str, spec: TableSpec) -> None:
-    judged = rows.select(*spec.columns, reject_reason(checks).alias("reject_reason"))
-    is_sound = F.col("reject_reason").isNull()
-    run_together(
-        rows.sparkSession,
-        [
-            partial(replace_rows, judged.where(is_sound), database, spec),
-            partial(replace_table, judged.where(~is_sound), database, f"{spec.name}_rejected"),
-        ],
-    )
+    store_judged_lines(rows.withColumn("reject_reason", reject_reason(checks)), database)

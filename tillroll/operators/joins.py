@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType
 
 # About 16 MB of bigint keys.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 8 * MAX_BROADCAST_KEYS
 # A batch's keys are summed up in at most this many blocks, and scanned as this many ranges.
 MAX_KEY_BLOCKS = 10_000
 MAX_KEY_RANGES = 32

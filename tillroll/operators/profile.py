@@ -90,6 +90,12 @@ def infer_types(text: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(text: DataFrame) -> DataFrame:
+    """Cast each text column to the type that `infer_types` finds for it."""
+    inferred = sorted(infer_types(text).collect())
+    return text.select([column(row.column_name).cast(row.data_type) for row in inferred])
+
+
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """One row with `n_rows` and `duplicate_rows`, the copies beyond the first of each row."""
     copies = df.groupBy([column(name) for name in df.columns]).agg(F.count("*").alias("_copies"))

@@ -19,6 +19,21 @@ from tillroll.sources.scratch import checkpoint
 
 _LINE_COLUMNS = ("order_id", "customer_id", "sales")
 
+# Spark SQL for a session whose current database is the star schema: each known customer's total,
+# and whether it is above the mean total of all customer ids.
+CUSTOMER_STANDING = """
+WITH totals AS (
+    SELECT customer_id, CAST(sum(CAST(sales AS DECIMAL(23, 4))) AS DECIMAL(23, 4)) AS total_sales
+    FROM order_lines GROUP BY customer_id
+)
+SELECT customer_id, CAST(customer_name AS STRING), total_sales,
+    coalesce(
+        total_sales * (SELECT CAST(count(total_sales) AS DECIMAL(14, 0)) FROM totals)
+            > (SELECT sum(total_sales) FROM totals),
+        false) AS above_average
+FROM totals JOIN customers USING (customer_id)
+"""
+
 
 def sales_per_customer(orders: DataFrame) -> DataFrame:
     """`total_sales` per customer id, in no order."""

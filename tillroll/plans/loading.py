@@ -7,7 +7,8 @@ that cannot be loaded gets a `reject_reason` instead of being dropped.
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,9 @@ from tillroll.operators.aggregates import summarize
 from tillroll.operators.cleaning import require_columns
 from tillroll.operators.profile import infer_types
 from tillroll.schemas import DATE_COLUMNS, LISTINGS, SALES_LINES
-from tillroll.sources.csv_files import MALFORMED, MISSING_TOKENS, REJECT_REASON, split_records
-from tillroll.sources.scratch import stage_as_parquet
+from tillroll.sources.csv_files import MALFORMED, MISSING_TOKENS, split_records
+from tillroll.sources.csv_records import REJECT_REASON
+from tillroll.sources.scratch import staged
 
 BAD_NUMBER = "bad_number"
 
@@ -33,26 +35,25 @@ def data_records(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("record_no") > 0)
 
 
-def sort_out(parsed: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Parse once, and return the accepted rows and the rejected records with their raw text."""
+@contextmanager
+def sorted_out(parsed: DataFrame, columns: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse once, and give a block the accepted rows and the rejected records with their text."""
     is_rejected = F.col(REJECT_REASON).isNotNull()
     slim = parsed.withColumn("raw_text", F.when(is_rejected, F.col("raw_text")))
-    landed = stage_as_parquet(slim, "parsed")
-    return (
-        landed.where(~is_rejected).select([column(name) for name in columns]),
-        landed.where(is_rejected).select("file_name", "raw_text", REJECT_REASON),
-    )
+    with staged(slim, "parsed") as landed:
+        yield (
+            landed.where(~is_rejected).select([column(name) for name in columns]),
+            landed.where(is_rejected).select("file_name", "raw_text", REJECT_REASON),
+        )
 
 
-def parse_sales(
-    records: DataFrame,
-    header: Sequence[str] = tuple(SALES_LINES.fieldNames()),
-    date_formats: Sequence[str] | None = None,
+def parse_sales_fields(
+    records: DataFrame, header: Sequence[str] = tuple(SALES_LINES.fieldNames())
 ) -> DataFrame:
-    """Add the typed columns of the flat sales table.
+    """Add the columns of the flat sales table, with its dates as text.
 
     Money must not go missing unnoticed, so a number that is not a plain numeral rejects its
-    record. A bad date only becomes null.
+    record.
     """
     require_columns(header, SALES_LINES.fieldNames())
     numbers = {
@@ -62,8 +63,15 @@ def parse_sales(
     }
     unreadable = [F.col(name).isNotNull() & value.isNull() for name, value in numbers.items()]
     reason = F.coalesce(REJECT_REASON, F.when(reduce(operator.or_, unreadable), BAD_NUMBER))
+    return split_records(records, header).withColumns({REJECT_REASON: reason, **numbers})
+
+
+def parse_sales(
+    records: DataFrame, header: Sequence[str], date_formats: Sequence[str] | None = None
+) -> DataFrame:
+    """`parse_sales_fields` with typed dates. A bad date becomes null and rejects nothing."""
     dates = {name: parse_date(F.col(name), date_formats) for name in DATE_COLUMNS}
-    return split_records(records, header).withColumns({REJECT_REASON: reason, **numbers, **dates})
+    return parse_sales_fields(records, header).withColumns(dates)
 
 
 def parse_listings(
@@ -92,9 +100,10 @@ def reconcile_sales(archive: DataFrame) -> DataFrame:
     Headers stay in the input so that a file without records still gets its row.
     """
     outcome = F.when(F.col("record_no") > 0, F.coalesce(REJECT_REASON, F.lit("loaded")))
-    judged = parse_sales(archive).withColumn("sales", F.when(outcome == "loaded", F.col("sales")))
     return summarize(
-        judged,
+        parse_sales_fields(archive).withColumn(
+            "sales", F.when(outcome == "loaded", F.col("sales"))
+        ),
         ["file_name"],
         n_records=F.count(outcome),
         n_malformed=F.count_if(outcome == MALFORMED),

@@ -82,12 +82,19 @@ def shared_order_ids(lines: DataFrame) -> DataFrame:
 def label_variants(lines: DataFrame, cols: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """The spellings that differ from a more common one only in case, accents or spaces.
 
-    Reports show each of them as a group of its own. `usual_label` is the spelling on the most
-    lines, or the smallest of those.
+    Reports show each of them as a group of its own.
+    """
+    folded = fold_case_and_accents(F.trim(F.regexp_replace("label", " +", " ")))
+    return stray_spellings(lines, cols, folded)
+
+
+def stray_spellings(lines: DataFrame, cols: Sequence[str], folded: Column) -> DataFrame:
+    """Each `label` of some columns that is not the `usual_label` among those that fold alike.
+
+    The usual one is the spelling on the most lines, or the smallest of those.
     """
     cells = lines.unpivot([], list(cols), "column_name", "label").dropna()
     spellings = summarize(cells, cells.columns, n_lines=F.count("*"))
-    folded = fold_case_and_accents(F.trim(F.regexp_replace("label", " +", " ")))
     # The window holds the distinct spellings of one label, not its lines.
     commonest = Window.partitionBy("column_name", "folded").orderBy(F.desc("n_lines"), "label")
     return (

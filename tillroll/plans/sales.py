@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_of
 from tillroll.functions.money import MONEY, exact_sum, mean_to_cents, sum_of_totals, to_cents
-from tillroll.functions.text import fold_case_and_accents
+from tillroll.functions.text import BY_CODE_POINT, CASE_BLIND, fold_case_and_accents
 from tillroll.operators.aggregates import collapse_copies, monthly_trend, summarize
 from tillroll.operators.joins import lookup
 from tillroll.operators.profile import distinct_values, value_range
 from tillroll.operators.ranking import top_k
-from tillroll.sources.scratch import checkpoint
 
 AMOUNTS = ("sales", "profit", "discount")
 
-# Defaults: the sales of a large category, the lines of a busy region, the categories listed.
+# Defaults: the sales of a large category, the lines of a busy region, the lengths of two top lists.
 LARGE_CATEGORY = 650_000
 BUSY_REGION = 1100
 TOP_CATEGORIES = 5
+TOP_STATES = 10
 
 
 class Figures(NamedTuple):
@@ -41,14 +41,15 @@ class Figures(NamedTuple):
 
     @classmethod
     def by(cls, lines: DataFrame, label: str) -> Figures:
-        measures = {"n_lines": F.count("*"), "total_quantity": F.sum("quantity")}
-        measures |= {f"total_{amount}": exact_sum(amount) for amount in AMOUNTS}
-        measures |= {f"n_{amount}": F.count(amount) for amount in AMOUNTS}
-        return cls(label, summarize(lines, [label], **measures))
+        return cls(label, figures_by(lines, [label]))
 
-    def computed(self) -> Figures:
-        """The same figures, computed now, to serve several reports from one scan."""
-        return Figures(self.label, checkpoint(self.rows))
+    @classmethod
+    def rolled_up(cls, cells: DataFrame, label: str) -> Figures:
+        """From `figures_by` of several labels, so that one scan serves the reports on each."""
+        counts = ["n_lines", "total_quantity", *(f"n_{amount}" for amount in AMOUNTS)]
+        measures = {name: F.sum(name) for name in counts}
+        measures |= {f"total_{amount}": sum_of_totals(f"total_{amount}") for amount in AMOUNTS}
+        return cls(label, summarize(cells, [label], **measures))
 
     def totals(self, measure: str) -> DataFrame:
         """`total_<measure>` per label, highest first. Ties go to the smaller label."""
@@ -76,6 +77,14 @@ class Figures(NamedTuple):
         return busy.select(self.label, F.col("n_lines").alias("orders_count"))
 
 
+def figures_by(lines: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The unrounded sums and counts of `Figures` per combination of labels."""
+    measures = {"n_lines": F.count("*"), "total_quantity": F.sum("quantity")}
+    measures |= {f"total_{amount}": exact_sum(amount) for amount in AMOUNTS}
+    measures |= {f"n_{amount}": F.count(amount) for amount in AMOUNTS}
+    return summarize(lines, labels, **measures)
+
+
 def distinct_regions(lines: DataFrame) -> DataFrame:
     return distinct_values(lines, "region")
 
@@ -145,7 +154,7 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
     return Figures.by(lines, "product_name").top(k)
 
 
-def top_states(lines: DataFrame, k: int = 10) -> DataFrame:
+def top_states(lines: DataFrame, k: int = TOP_STATES) -> DataFrame:
     return Figures.by(lines, "state").top(k)
 
 
@@ -196,6 +205,32 @@ def customer_name_totals_folded(lines: DataFrame) -> DataFrame:
     ).drop("folded")
 
 
+def collated_totals(
+    lines: DataFrame, cols: Sequence[str], collation: str = CASE_BLIND
+) -> DataFrame:
+    """Lines, sales and profit per `report`, a column, and per group of values that match in it.
+
+    A group's `label` is its smallest spelling by code point. Lines are summed by exact spelling in
+    one scan, so the slow comparison by collation sees each spelling once.
+    """
+    cells = lines.unpivot(["sales", "profit"], list(cols), "report", "label")
+    spellings = summarize(
+        cells.withColumn("label", F.collate("label", BY_CODE_POINT)),
+        ["report", "label"],
+        n_lines=F.count("*"),
+        sales=exact_sum("sales"),
+        profit=exact_sum("profit"),
+    )
+    return summarize(
+        spellings.withColumn("matched", F.collate("label", collation)),
+        ["report", "matched"],
+        label=F.min("label"),
+        n_lines=F.sum("n_lines"),
+        total_sales=to_cents(sum_of_totals("sales")),
+        total_profit=to_cents(sum_of_totals("profit")),
+    ).drop("matched")
+
+
 def discount_loss_report(lines: DataFrame) -> DataFrame:
     """Losses and margin per category and discount, with category subtotals and a grand total.
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import totals_as_doubles
+from tillroll.jobs.clean import clean_sales
 from tillroll.jobs.reports import audit_sales
 from tillroll.plans import loading, quality
+from tillroll.plans.cleansing import UNIFIED_COLUMNS
 from tillroll.queries import sql
-from tillroll.schemas import DOUBLE, SALES_LINES, STRING
+from tillroll.schemas import DATE_COLUMNS, DOUBLE, SALES_LINES, STRING
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import line_csv, store_lines
 
@@ -118,7 +120,7 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_VARIANTS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {name} AS label, COUNT(*) AS n_lines,
         FIRST_VALUE({name}) OVER (
-            PARTITION BY lower(strip_accents(trim(regexp_replace({name}, ' +', ' ', 'g'), ' ')))
+            PARTITION BY trim(regexp_replace({sql.folded(name)}, ' +', ' ', 'g'), ' ')
             ORDER BY COUNT(*) DESC, {name}) AS usual_label
     FROM store_lines GROUP BY {name} QUALIFY label <> usual_label"""
     for name in quality.LABEL_COLUMNS
@@ -157,6 +159,27 @@ SELECT ({TOTAL_RECORDS_SQL}) AS total_records,
 """
 
 
+def sales_clean_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole cleaning job: unified labels, typed dates, and each line once."""
+    return clean_sales(store_lines(spark, data_dir), new_folder(spark, "cleaned"))
+
+
+SALES_CLEAN_RUN_SQL = """
+SELECT MIN(row_id) AS row_id, {content}, COUNT(*) AS n_copies
+FROM (SELECT * REPLACE ({labels}, {dates}) FROM (SELECT *, {counts} FROM store_lines) AS l)
+GROUP BY {content}
+""".format(
+    content=_CONTENT,
+    counts=", ".join(f"COUNT(*) OVER (PARTITION BY {c}) AS n_{c}" for c in UNIFIED_COLUMNS),
+    labels=", ".join(
+        f"""FIRST_VALUE(l.{c}) OVER (
+            PARTITION BY trim({sql.folded(f"l.{c}")}, ' ') ORDER BY n_{c} DESC, l.{c}) AS {c}"""
+        for c in UNIFIED_COLUMNS
+    ),
+    dates=", ".join(f"{sql.day(c)} AS {c}" for c in DATE_COLUMNS),
+)
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file of the sales export: records received, rejected and loaded, and the sales."""
     return totals_as_doubles(loading.reconcile_sales(line_csv(spark, data_dir)))

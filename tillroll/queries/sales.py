@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import totals_as_doubles
-from tillroll.jobs.reports import write_sales_reports
+from tillroll.jobs.reports import CASE_BLIND_GROUPS, write_case_blind_reports, write_sales_reports
 from tillroll.operators.profile import table_overview
 from tillroll.plans import sales
 from tillroll.queries import sql
@@ -233,10 +233,36 @@ def customer_name_totals_folded(spark: SparkSession, data_dir: str) -> DataFrame
 CUSTOMER_NAME_TOTALS_FOLDED_SQL = f"""
 SELECT MIN(customer_name) AS customer_name, COUNT(DISTINCT customer_name) AS n_spellings,
     COUNT(*) AS n_lines, {sql.cents(sql.total("sales"))} AS total_sales
-FROM store_lines AS l GROUP BY lower(strip_accents(l.customer_name))
+FROM store_lines AS l GROUP BY {sql.folded("l.customer_name")}
 """
 
 
+def case_blind_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole filtering and grouping job in which case and accents do not matter."""
+    return write_case_blind_reports(store_lines(spark, data_dir), new_folder(spark, "reports"))
+
+
+_FIGURES = f"""COUNT(*) AS n_lines, {sql.cents(sql.total("sales"))} AS total_sales,
+    {sql.cents(sql.total("profit"))} AS total_profit FROM store_lines"""
+
+CASE_BLIND_SALES_RUN_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{name}' AS report, MIN({name}) AS label, {_FIGURES} GROUP BY {sql.folded(name)}"
+        for name in CASE_BLIND_GROUPS
+    ]
+    + [
+        f"SELECT '{report}', NULL, {_FIGURES} WHERE {sql.folded(name)} = {condition}"
+        for report, name, condition in [
+            ("west", "region", "'WEST'"),
+            ("technology", "category", "'TECHNOLOGY'"),
+            ("texas", "state", "'TEXAS'"),
+            ("discounted_furniture", "category", "'FURNITURE' AND discount > 0"),
+            ("high_value_west", "region", "'WEST' AND sales > 1500 AND profit > 250"),
+        ]
+    ]
+)
+
+
 def discount_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and margin per category and discount, with subtotals and a grand total."""
     return totals_as_doubles(sales.discount_loss_report(store_lines(spark, data_dir)))

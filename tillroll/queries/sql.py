@@ -6,7 +6,11 @@ from collections.abc import Sequence
 
 from tillroll.schemas import DATE_COLUMNS, ORDER_LINES, TableSpec
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+FIELDS_OF_RECORD = f"""[
+    CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END
+    FOR x IN regexp_extract_all(raw_text || ',', '({FIELD}),', 1)
+]"""
 
 
 def amount(value: str) -> str:
@@ -44,6 +48,11 @@ def day(text: str) -> str:
         END AS DATE)"""
 
 
+def folded(text: str) -> str:
+    """Text without case and accents. DuckDB does not upper-case ß to SS by itself."""
+    return f"strip_accents(upper(replace(lower({text}), 'ß', 'ss')))"
+
+
 def fact_columns() -> str:
     """The select list of the order line fact."""
     return ", ".join(f"{day(c)} AS {c}" if c in DATE_COLUMNS else c for c in ORDER_LINES.columns)
@@ -70,12 +79,6 @@ def csv_fields(archive: str, names: Sequence[str], missing: Sequence[str] = ())
     )
     return f"""
         SELECT file_name, record_no, {fields},
-            regexp_full_match(raw_text, '{_FIELD}(?:,{_FIELD})*') AND len(f) = {len(names)}
+            regexp_full_match(raw_text, '{FIELD}(?:,{FIELD})*') AND len(f) = {len(names)}
                 AS well_formed
-        FROM (
-            SELECT *, [
-                CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END
-                FOR x IN regexp_extract_all(raw_text || ',', '({_FIELD}),', 1)
-            ] AS f
-            FROM {archive}
-        )"""
+        FROM (SELECT *, {FIELDS_OF_RECORD} AS f FROM {archive})"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import totals_as_doubles
@@ -10,10 +12,11 @@ from tillroll.jobs.append import DeliveredOrderLines
 from tillroll.jobs.merge import MergedCustomers, MergedOrderLines
 from tillroll.operators import constraints
 from tillroll.plans import star
+from tillroll.plans.customers import CUSTOMER_STANDING, rank_by_sales
 from tillroll.queries import sql
 from tillroll.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, STAR_TABLES
 from tillroll.sources.scratch import new_folder
-from tillroll.sources.tables import line_feed, store_lines
+from tillroll.sources.tables import line_feed, store_lines, write_output
 from tillroll.sources.warehouse import create_table, insert_into, scratch_database
 
 _ALL_LINES = "(FROM store_lines UNION ALL BY NAME FROM line_feed)"
@@ -81,6 +84,36 @@ def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STAR_ROW_COUNTS_SQL = f"SELECT table_name, n_rows FROM ({STAR_SCHEMA_BUILD_SQL})"
 
 
+def stored_star_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the star schema, then opens it in a new session and ranks its customers from SQL."""
+    warehouse, database = new_folder(spark, "warehouse"), f"shop_{uuid.uuid4().hex}"
+    # Built under another name, the database is as unknown to the catalog as to a new process.
+    builder = scratch_database(spark, "star", f"{warehouse}/{database}.db")
+    star_jobs.build_star_schema(store_lines(spark, data_dir), builder)
+
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    star_jobs.open_star_schema(later, database, warehouse)
+    ranked = totals_as_doubles(rank_by_sales(later.sql(CUSTOMER_STANDING)))
+    columns = ["customer_id", "customer_name", "total_sales", "sales_rank", "above_average"]
+    write_output(ranked.select(columns), warehouse, "standing")
+    return spark.read.parquet(f"{warehouse}/standing")
+
+
+STORED_STAR_SESSION_SQL = f"""
+WITH totals AS (
+    SELECT customer_id, {sql.total("sales")} AS total
+    FROM store_lines WHERE NOT {sql.breaks_rules(ORDER_LINES)} GROUP BY 1
+)
+SELECT customer_id, customer_name, {sql.double("total")} AS total_sales,
+    RANK() OVER (ORDER BY total DESC NULLS LAST) AS sales_rank,
+    COALESCE(total * n_totals > all_sales, FALSE) AS above_average
+FROM totals JOIN ({BUILD_CUSTOMERS_SQL}) USING (customer_id),
+    (SELECT COUNT(total)::INT AS n_totals, SUM(total) AS all_sales FROM totals)
+WHERE NOT {sql.breaks_rules(CUSTOMERS)}
+"""
+
+
 def star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and sales that reports lose because their customer or product was rejected."""
     customers, products, orders = _sound_star(spark, data_dir)

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillroll.functions.columns import column, computed_once
+from tillroll.functions.columns import column, computed_once, literal, quoted
 from tillroll.operators.cleaning import nan_to_null
-from tillroll.operators.profile import infer_types
-from tillroll.sources.csv_records import FIELD
+from tillroll.operators.profile import with_inferred_types
+from tillroll.sources.csv_records import FIELD, REJECT_REASON, read_records
 
-REJECT_REASON = "reject_reason"
 MALFORMED = "malformed"
 
 # How scrapers and spreadsheets spell a missing value, besides leaving the field empty.
@@ -27,24 +26,22 @@ _DIALECT = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
-) -> DataFrame:
-    """Read well-formed CSV files with a header; a malformed record is an error.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read well-formed CSV files with a header. Fields may hold line breaks.
 
-    With a `schema`, only empty fields are missing. Without one, `MISSING_TOKENS` are too, and
-    types are inferred from all values. `multiline` allows line breaks in fields but gives each
-    file to one task; `csv_records.read_records` is the reader for huge or damaged files.
+    A malformed record is an error; the jobs in `jobs.load` set such records aside instead. With a
+    `schema`, only empty fields are missing. Without one, `MISSING_TOKENS` are too, and types are
+    inferred from all values.
     """
-    reader = spark.read.options(
-        header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline, **_DIALECT
-    )
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    raw = reader.csv(path)
-    text = _tokens_to_null(raw, raw.columns, MISSING_TOKENS)
-    inferred = infer_types(text).orderBy("column_position").collect()
-    return text.select([column(row.column_name).cast(row.data_type) for row in inferred])
+    files = read_records(spark, path, trust_quotes=True)
+    if schema is not None and files.header != schema.fieldNames():
+        raise ValueError(f"The header {files.header} does not name {schema.fieldNames()}")
+    fields = split_records(files.records, files.header, MISSING_TOKENS if schema is None else ())
+    complaint = F.format_string("Malformed record in %s: %.200s", "file_name", "raw_text")
+    checked = fields.where(F.assert_true(F.isnull(REJECT_REASON), complaint).isNull())
+    if schema is None:
+        return with_inferred_types(checked.select(*map(column, files.header)))
+    return checked.select([column(field.name).cast(field.dataType) for field in schema])
 
 
 def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -55,7 +52,7 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     writer = nan_to_null(df).write.mode("overwrite")
     writer.options(header=True, emptyValue="", lineSep="\n", **_DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, df.schema, multiline=True)
+    return read_csv(df.sparkSession, path, df.schema)
 
 
 def split_records(
@@ -64,23 +61,35 @@ def split_records(
     """Add the fields of each record's `raw_text` as text columns, and a `reject_reason`.
 
     A record is malformed if its quoting is broken or it has another number of fields than the
-    header. Fields that are empty or among the `missing` tokens are null, quoted or not.
+    header. A reason that it has already stays. Fields that are empty or among the `missing`
+    tokens are null, quoted or not.
     """
-    names = [name.lower() for name in (*header, *records.columns, REJECT_REASON)]
+    if REJECT_REASON not in records.columns:
+        records = records.withColumn(REJECT_REASON, F.lit(None).cast("string"))
+    names = [name.lower() for name in (*header, *records.columns)]
     if len(set(names)) < len(names) or "" in names:
         raise ValueError(f"Header names must be unique and not empty or reserved: {header}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    well_formed = F.col("raw_text").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(header) - 1}}}+\z")
-    fields = F.when(well_formed, F.from_csv("raw_text", schema.toDDL(), _DIALECT))
-    parsed = records.withColumn("_fields", computed_once(fields))
-    reason = F.when(F.col("_fields").isNull(), MALFORMED).alias(REJECT_REASON)
-    text = parsed.select(*records.columns, reason, "_fields.*")
-    return _tokens_to_null(text, header, missing) if missing else text
-
-
-def _tokens_to_null(text: DataFrame, names: Sequence[str], tokens: Sequence[str]) -> DataFrame:
-    listed = F.lit(list(tokens))
-    fields = {name: column(name) for name in names}
-    return text.withColumns(
-        {name: F.when(~F.array_contains(listed, value), value) for name, value in fields.items()}
+
+    # Spark's own CSV parser is not used: it takes U+FFFF for the end of its input.
+    raw = F.col("raw_text")
+    any_fields = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(f"({FIELD}),"))
+    fields = F.when(raw.contains('"'), any_fields).otherwise(F.split(raw, ","))
+    well_formed = raw.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(header) - 1}}}+\z")
+    tokens = ", ".join(
+        literal(spelt) for token in ("", *missing) for spelt in (token, f'"{token}"')
+    )
+    values = F.expr(f"""transform(_fields, field -> CASE
+        WHEN array_contains(array({tokens}), field) THEN NULL
+        WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+        ELSE field END)""")
+    return (
+        records.withColumn("_fields", F.when(well_formed, fields))
+        .withColumn("_fields", computed_once(values))
+        .withColumn(
+            REJECT_REASON, F.coalesce(REJECT_REASON, F.when(F.isnull("_fields"), MALFORMED))
+        )
+        .selectExpr(
+            *map(quoted, records.columns),
+            *(f"_fields[{place}] AS {quoted(name)}" for place, name in enumerate(header)),
+        )
     )

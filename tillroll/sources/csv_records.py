@@ -1,172 +1,219 @@
-"""Cut a folder of CSV files into raw records, however large a single file is.
+"""Cut a folder of CSV files into raw records, however large a file or a field is.
 
 Spark's `multiLine` reader gives each file to one task, and a single unclosed quote makes it
-swallow the records that follow. Here files are read as lines of text, which Spark splits into
-blocks. A first pass sums up each block. Files in which no line leaves a field open have one
-record per line and need no shuffle. In the others, lines are gathered into short runs that
-surely begin with a record, and each run is then cut into records.
+swallow the records that follow. Here files are read as lines, which Spark splits into blocks.
+
+A line that leaves a quoted field open is joined with the lines after it if the next line with a
+lone quote ends the record soundly. Otherwise the quote was a stray one and the line stands alone.
+So only *marked* lines matter, and whether a record is open is one bit of state:
+
+1. A first pass sums up what each block does to that bit.
+2. A window over the blocks of each file gives the state in which each block begins.
+3. A second pass cuts each block where it lies. Only a record that crosses a seam is shuffled.
 """
 
 from __future__ import annotations
 
 import csv
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import summarize
 from tillroll.sources.scratch import checkpoint
 
+REJECT_REASON = "reject_reason"
+STRAY_QUOTES = "stray_quotes"
+
 # One field of RFC 4180: quoted with inner quotes doubled, or bare.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
-# A record whose quoting is sound or, failing that, a single line.
-_RECORD_OR_LINE = rf"({FIELD}(?:,{FIELD})*+|[^\n]*?)\r?(?:\n|\z)"
 
-# A field that is still open after this many lines is taken to begin with a stray quote.
-MAX_LINES_PER_FIELD = 50_000
-# If more files than this need their lines joined, all files are treated so.
-MAX_LISTED_FILES = 10_000
-
-_BLOCK = ["file_name", "block"]
+# A marked line cannot lie inside a record. It may end one, and it may begin one of several lines.
+_MARKED, _CLOSES, _OPENS = 1, 2, 4
+_MIN_BLOCKS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """The header that the files share, and their other records as `file_name, raw_text`."""
+    """A header, and the records under it as `file_name, raw_text` and perhaps a `reject_reason`."""
 
     header: list[str]
     records: DataFrame
 
 
-def read_records(spark: SparkSession, path: str) -> CsvRecords:
-    """Read UTF-8 CSV files whose lines end in LF or CRLF. Blank lines are skipped.
+def records_of(spark: SparkSession, source: str | CsvRecords) -> CsvRecords:
+    """The records of a CSV folder, unless the source is records already."""
+    return source if isinstance(source, CsvRecords) else read_records(spark, source)
+
+
+def read_records(spark: SparkSession, path: str, trust_quotes: bool = False) -> CsvRecords:
+    """Read UTF-8 CSV files whose lines end in LF or CRLF. Every line ends up in one record.
 
     Only the first line of a file is its header. Raises ValueError unless all headers name the
     same columns.
+
+    Two stray quotes can enclose sound records in what is, by the grammar, one valid field. Unless
+    `trust_quotes` is set, a record with inner lines that are all records of the header's width
+    is therefore given the `reject_reason` `stray_quotes`.
     """
-    text = spark.read.text(path, lineSep="\n")
+    # Both passes must get the same blocks, whose size otherwise follows the cores of the moment.
+    if spark.conf.get(_MIN_BLOCKS, None) is None:
+        spark.conf.set(_MIN_BLOCKS, spark.sparkContext.defaultParallelism)
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     header = next(csv.reader(row.value for row in text.take(1)), None)
     if not header:
         raise ValueError(f"No CSV header found in {path}")
-    blocks = checkpoint(_summarize_blocks(_with_position(text), header))
-
-    lacks_header = (F.col("block") == 0) & ~F.col("begins_with_header")
-    repeats_header = F.col("n_headers") > (F.col("block") == 0).cast("int")
-    special = (
-        summarize(
-            blocks.where(lacks_header | repeats_header | (F.col("n_opening") > 0)),
-            ["file_name"],
-            lacks_header=F.bool_or(lacks_header),
-        )
-        .orderBy(F.desc("lacks_header"))
-        .take(MAX_LISTED_FILES + 1)
-    )
-    if special and special[0].lacks_header:
-        raise ValueError(f"{special[0].file_name} does not begin with the header {header}")
-
-    if len(special) > MAX_LISTED_FILES:
-        records = _join_lines(_with_position(text), blocks)
-    else:
-        is_special = F.col("_metadata.file_path").isin([row.file_name for row in special])
-        plain = _with_position(text.where(~is_special)).where(~_is_header(header))
-        records = plain.select("file_name", F.expr(r"TRIM(TRAILING '\r' FROM text) AS raw_text"))
-        if special:
-            records = records.union(_join_lines(_with_position(text.where(is_special)), blocks))
-    return CsvRecords(header, records.where(F.col("raw_text") != ""))
-
-
-def _with_position(text: DataFrame) -> DataFrame:
-    return text.select(
+
+    lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
+        F.col("_metadata.file_block_start").alias("start"),
         F.col("value").alias("text"),
+        _marks(F.col("value")).alias("marks"),
     )
+    blocks = checkpoint(_chained(_summarize_blocks(lines, header)))
+    headless = F.min(F.when((F.col("start") == 0) & ~F.col("has_header"), F.col("file_name")))
+    headless, has_seams = blocks.agg(headless, F.count("seam_before")).first()
+    if headless:
+        raise ValueError(f"{headless} does not begin with the header {header}")
+
+    pieces = _cut_blocks(lines, blocks)
+    records = pieces.where("seam IS NULL").select("file_name", "text")
+    if has_seams:
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "\n")
+        stitched = summarize(pieces.where("seam IS NOT NULL"), ["file_name", "seam"], text=whole)
+        records = records.union(stitched.drop("seam"))
+    records = records.selectExpr(
+        "file_name", r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS raw_text"
+    )
+    doubtful = F.lit(False) if trust_quotes else _encloses_records(len(header))
+    return CsvRecords(header, records.withColumn(REJECT_REASON, F.when(doubtful, STRAY_QUOTES)))
 
 
-def _is_header(header: list[str]) -> Column:
-    fields = ",".join('"?' + re.escape(name.replace('"', '""')) + '"?' for name in header)
-    return F.col("text").rlike(rf"\A{fields}\r?\z")
+def is_soundly_quoted(record: Column) -> Column:
+    """Whether a record, written into a file, would be read back as this one record."""
+    return record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
 
 
-def _opens_field() -> Column:
-    """Whether a line ends inside a quoted field that begins on it."""
-    return F.col("text").contains('"') & F.col("text").rlike(rf'"(?<![^,]"){_QUOTED_TEXT}\z')
+def _marks(line: Column) -> Column:
+    opening = rf'(?:{FIELD},)*+"{_QUOTED_TEXT}\z'
+    stays_inside = line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|",{opening})')
+    closes = line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{FIELD})*+\r?\z').cast("int")
+    opens = line.rlike(rf"\A{opening}").cast("int")
+    marks = _MARKED + _CLOSES * closes + _OPENS * opens
+    return F.when(line.contains('"') & ~stays_inside, marks).otherwise(0).cast("byte")
 
 
-def _starts_record() -> Column:
-    """Whether a line's first lone quote cannot close a field, so that none was open."""
-    return F.col("text").rlike(rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)')
+def _encloses_records(width: int) -> Column:
+    field = r'(?:"(?:[^"\n]++|"")*+"|[^",\r\n]*+)'
+    inner_lines = rf"(?:{field}(?:,{field}){{{width - 1}}}+\r?\n)++"
+    record = F.col("raw_text")
+    return record.contains("\n") & record.rlike(rf"\A[^\n]*+\n{inner_lines}[^\n]*+\z") & (width > 1)
 
 
 def _summarize_blocks(lines: DataFrame, header: list[str]) -> DataFrame:
-    opens = F.col("opens")
-    return summarize(
-        lines.withColumn("opens", _opens_field()),
-        _BLOCK,
-        n_lines=F.count("*"),
-        n_opening=F.count_if(opens),
-        has_start=F.bool_or(opens & _starts_record()),
-        n_headers=F.count_if(_is_header(header)),
-        begins_with_header=F.min_by(_is_header(header), "line"),
-    )
-
-
-def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Records from lines. Only the runs at the two ends of a block are shuffled twice."""
-    runs = _runs_within_blocks(lines)
-    is_inner = F.coalesce(F.col("run") < F.col("last_run"), F.lit(False))
-    seam = F.when(F.col("run").isNull(), F.col("seam_before")).otherwise(F.col("seam_after"))
-    ends = runs.where(~is_inner).join(_seams(blocks), _BLOCK).withColumn("seam", seam)
-    stitched = summarize(ends, ["file_name", "seam"], text=_text_in_order("block", "run"))
-    whole_runs = runs.where(is_inner).select("file_name", "text").union(stitched.drop("seam"))
-    records = F.regexp_extract_all("text", F.lit(_RECORD_OR_LINE), 1)
-    return whole_runs.select("file_name", F.explode(records).alias("raw_text"))
+    """What each block does to the state.
 
-
-def _runs_within_blocks(lines: DataFrame) -> DataFrame:
-    """Runs of lines, named by their first line; those before a block's first start are run null.
-
-    A line is a sure start by its own quotes, or because no field has been opened for long.
+    A line that could both close and open a record flips the state, and any other marked line sets
+    it. `sets` is the state that the block ends in if it has such a line, and null otherwise.
     """
-    in_block = Window.partitionBy(_BLOCK)
-    so_far = in_block.orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    line = F.col("line")
-
-    first_line = F.first(line).over(so_far)
-    last_opening = F.coalesce(F.max(F.when(_opens_field(), line)).over(before), first_line)
-    start = F.when(_starts_record() | (line - last_opening > MAX_LINES_PER_FIELD), line)
-    is_header = (F.col("block") == 0) & (line == first_line)
-    marked = lines.withColumns({"start": start, "is_header": is_header}).where(~F.col("is_header"))
-    runs = {"run": F.max("start").over(so_far), "last_run": F.max("start").over(in_block)}
-    return summarize(marked.withColumns(runs), [*_BLOCK, *runs], text=_text_in_order("line"))
+    names = ",".join('"?' + re.escape(name.replace('"', '""')) + '"?' for name in header)
+    is_header = F.col("text").rlike(rf"\A{names}\r?\z")
+    line, marks = F.col("line"), F.col("marks")
+    flips = marks == _MARKED | _CLOSES | _OPENS
+    # The marks ride in the low bits of the line number, which keeps the aggregates primitive.
+    numbered = F.when(marks > 0, line * 8 + marks)
+    blocks = summarize(
+        lines.withColumn("line", F.monotonically_increasing_id()),
+        ["file_name", "start"],
+        has_header=F.min(F.when(is_header, line)).eqNullSafe(F.min(line)),
+        closes=F.min(numbered).bitwiseAND(_CLOSES) > 0,
+        last_set=F.max(F.when(~flips, numbered)),
+        flipping=F.collect_list(F.when(flips, numbered)),
+    )
+    n_flips = F.size(F.filter("flipping", lambda flip: flip > F.coalesce("last_set", F.lit(-1))))
+    opens = (F.col("last_set").bitwiseAND(_OPENS) > 0).cast("int")
+    return blocks.withColumns({"n_flips": n_flips, "sets": (opens + n_flips) % 2}).drop("flipping")
 
 
-def _seams(blocks: DataFrame) -> DataFrame:
-    """For each block, the groups in which its first and its last run meet their neighbours.
+def _chained(blocks: DataFrame) -> DataFrame:
+    """Name the record that runs into each block, and the one that runs out of it, if any.
 
-    A group is named by the block in which it begins. A block with no sure start continues the
-    group before it.
+    The name is the start of the block in which the record begins.
     """
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    block, n_lines, n_opening = F.col("block"), F.col("n_lines"), F.col("n_opening")
-
-    last_opening = F.max(F.when(n_opening > 0, F.col("end"))).over(before)
-    is_fresh = F.coalesce(F.col("end") - n_lines - last_opening > MAX_LINES_PER_FIELD, F.lit(True))
-    has_long_gap = n_lines > (n_opening + 1) * (MAX_LINES_PER_FIELD + 1)
-    new_group = F.when(is_fresh | has_long_gap | F.col("has_start"), block)
-    return blocks.withColumn("end", F.sum(n_lines).over(so_far)).select(
-        *_BLOCK,
-        F.when(is_fresh, block).otherwise(F.max(new_group).over(before)).alias("seam_before"),
-        F.max(new_group).over(so_far).alias("seam_after"),
+    in_file = Window.partitionBy("file_name").orderBy("start")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    from_end = Window.partitionBy("file_name").orderBy(F.desc("start"))
+
+    flips = F.col("flips_so_far")
+    since_set = F.zeroifnull(F.last(F.col("sets") - flips, ignorenulls=True).over(before))
+    is_open = F.pmod(since_set + flips - F.col("n_flips"), F.lit(2)) == 1
+    will_close = F.last("closes", ignorenulls=True).over(from_end)
+    last_marked = F.max(F.when(F.col("closes").isNotNull(), F.col("start"))).over(before)
+    return (
+        blocks.withColumn("flips_so_far", F.sum("n_flips").over(in_file))
+        .withColumn("seam_before", F.when(is_open & will_close, last_marked))
+        .withColumn("seam_after", F.lead("seam_before").over(in_file))
     )
 
 
-def _text_in_order(*position: str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(*position, "text")))
-    return F.array_join(pieces["text"], "\n")
+def _cut_blocks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`file_name, start, seam, text`: whole records, and with a `seam` the parts of the others."""
+
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                part = batch.slice(start, end - start)
+                yield part.drop_columns(["text", "marks"]).slice(0, 1).to_pylist()[0], part
+
+    def cut(block: dict, parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, int | None]]:
+        """Lines are held back only from the `opener` of a record that has not ended yet."""
+        seam, held, n_held = block["seam_before"], [], 0
+        opener = None if seam is None else 0
+        for number, part in enumerate(parts):
+            if block["start"] == number == 0:
+                part = part[1:]
+            marks = part["marks"].to_numpy()
+            begins = np.ones(n_held + len(part) + 1, bool)
+            marked = np.flatnonzero(marks)
+            for line, mark in zip((marked + n_held).tolist(), marks[marked].tolist()):
+                if opener is not None and mark & _CLOSES:
+                    begins[opener + 1 : line + 1], opener = False, None
+                else:
+                    opener = line if mark & _OPENS else None
+            held.append(part["text"])
+            n_held += len(part)
+            if n_done := n_held if opener is None else opener:
+                text = pa.concat_arrays(held)
+                records = joined(text, begins[: n_done + 1].nonzero()[0])
+                yield from [(records[:1], seam), (records[1:], None)]
+                seam, held, n_held, opener = None, [text[n_done:]], n_held - n_done, opener and 0
+        rest, seam = pa.concat_arrays(held), block["seam_after"]
+        yield rest if seam is None else joined(rest, [0, n_held]), seam
+
+    def joined(text: pa.Array, offsets) -> pa.Array:
+        records = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), text)
+        return pc.binary_join(records, pa.scalar("\n", text.type))
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in groupby(by_block(batches), key=lambda pair: pair[0]):
+            if not block["is_known"]:
+                raise RuntimeError(f"The blocks of {block['file_name']} changed while it was read")
+            for text, seam in cut(block, (part for _, part in parts)):
+                same = [block["file_name"], block["start"], pa.scalar(seam, pa.int64())]
+                columns = [*(pa.repeat(value, len(text)) for value in same), text]
+                yield pa.record_batch(columns, ["file_name", "start", "seam", "text"])
+
+    # Three numbers per block are less than the list of splits that Spark itself holds in memory.
+    block = F.xxhash64("file_name", "start").alias("block")
+    seams = blocks.select(block, "seam_before", "seam_after", F.lit(True).alias("is_known"))
+    located = lines.select("*", block).join(F.broadcast(seams), "block", "left")
+    return located.mapInArrow(cut_all, "file_name string, start long, seam long, text string")

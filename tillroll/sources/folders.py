@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(path) or [])
 
 
+def are_same(spark: SparkSession, first: str, second: str) -> bool:
+    return qualified_uri(spark, first) == qualified_uri(spark, second)
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, resolved the way Spark resolves it."""
+    store, hadoop_path = _resolve(spark, path)
+    uri = store.makeQualified(hadoop_path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath().rstrip('/'))}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, hadoop_path = _resolve(spark, path)
+    return store.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     store, hadoop_path = _resolve(spark, path)
     return store.isFile(hadoop_path)

@@ -9,9 +9,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources import folders
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -42,6 +46,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage_as_parquet(df: DataFrame, label: str) -> DataFrame:
     """Like `checkpoint`, for wide frames whose readers gain from column and row pruning."""
+    return _written(df, new_folder(df.sparkSession, label))
+
+
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`stage_as_parquet` for the length of a block, after which its new folder is removed."""
     path = new_folder(df.sparkSession, label)
+    try:
+        yield _written(df, path)
+    finally:
+        folders.remove(df.sparkSession, path)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,10 +8,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tillroll import schemas
+from tillroll.functions.text import with_collation
 from tillroll.session import run_together
 
 
@@ -34,10 +34,7 @@ def store_lines(spark: SparkSession, data_dir: str, collation: str | None = None
     ignore case and accents instead, at the price of Parquet filter pushdown.
     """
     lines = read_table(spark, data_dir, "store_lines", schemas.SALES_LINES)
-    if collation is None:
-        return lines
-    text = [field.name for field in lines.schema if isinstance(field.dataType, StringType)]
-    return lines.withColumns({name: F.collate(name, collation) for name in text})
+    return with_collation(lines, collation)
 
 
 def line_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ location, so a session without a persistent metastore finds the same files again
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import column, quoted
+from tillroll.functions.columns import column, literal, quoted
 from tillroll.operators.constraints import ConstraintError, constraint_violations
 from tillroll.schemas import TableSpec
+from tillroll.session import run_together
 from tillroll.sources import folders
 from tillroll.sources.scratch import new_folder, stage_as_parquet
 
@@ -25,7 +28,7 @@ def qualified(database: str, table: str) -> str:
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is absent, by default in the session's warehouse folder."""
-    placement = f" LOCATION {_literal(location)}" if location else ""
+    placement = f" LOCATION {literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{placement}")
 
 
@@ -35,23 +38,28 @@ def use_database(spark: SparkSession, name: str, location: str | None = None) ->
     spark.catalog.setCurrentDatabase(name)
 
 
-def scratch_database(spark: SparkSession, label: str) -> str:
-    """Create a new database in the shared scratch folder and return its name."""
+def scratch_database(spark: SparkSession, label: str, location: str | None = None) -> str:
+    """Create a new database, by default in the shared scratch folder, and return its name."""
     name = f"{label}_{uuid.uuid4().hex}"
-    create_database(spark, name, new_folder(spark, label))
+    create_database(spark, name, location or new_folder(spark, label))
     return name
 
 
-def create_table(spark: SparkSession, database: str, spec: TableSpec) -> None:
-    """Create a typed table if it is absent. Spark cannot hold its key; writers check that."""
+def create_table(
+    spark: SparkSession, database: str, spec: TableSpec, folder: str | None = None
+) -> None:
+    """Create a typed table if it is absent. Spark cannot hold its key; writers check that.
+
+    Its files are all those below a `folder` of the database, by default one of the table's name.
+    """
     types = {field.name: field.dataType.simpleString() for field in spec.schema}
     types.update({name: f"VARCHAR({width})" for name, width in spec.widths.items()})
     columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-    location = _table_location(spark, database, spec.name)
+    location = table_location(spark, database, folder or spec.name)
     folders.make(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified(database, spec.name)} ({columns}) "
-        f"USING parquet LOCATION {_literal(location)}"
+        f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {literal(location)}"
     )
 
 
@@ -83,14 +91,17 @@ def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
     """Store a frame as a table of the same shape, replacing any older one, and return it."""
     spark = df.sparkSession
     name = qualified(database, table)
-    path = _table_location(spark, database, table)
+    path = table_location(spark, database, table)
     df.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
     return spark.table(name)
 
 
-def _table_location(spark: SparkSession, database: str, table: str) -> str:
-    return f"{unquote(spark.catalog.getDatabase(quoted(database)).locationUri)}/{table}"
+def replace_tables(database: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`replace_table` for several tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(replace_table, df, database, name) for name, df in tables.items()]
+    return dict(zip(tables, run_together(spark, writes)))
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def table_location(spark: SparkSession, database: str, folder: str) -> str:
+    return f"{unquote(spark.catalog.getDatabase(quoted(database)).locationUri)}/{folder}"
