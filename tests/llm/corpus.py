@@ -11,7 +11,9 @@ from hypothesis import strategies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SYLLABLES = ("ba", "den", "fi", "gor", "ha", "ké", "lu", "mon", "na", "pre", "ri", "so", "tü", "vel")
+SYLLABLES = (
+    "ba", "den", "fi", "gor", "ha", "ké", "lu", "mon", "na", "pre", "ri", "so", "tü", "vel"
+)
 # Names that operators use for their own working columns and results.
 CLASHING = (
     *("a", "b", "block", "bucket", "clean_parts", "count", "digest", "end", "ids", "kept", "kind"),
@@ -21,8 +23,8 @@ CLASHING = (
 tricky_texts = strategies.lists(
     strategies.sampled_from(
         [
-            *(" ", " ", "  ", "\n", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", " "),
-            *("　", "​", "᠎", "\0", "a", "The", "é", "é", "ß", "語", "🛒", "7"),
+            *(" ", " ", "  ", "\n", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003"),
+            *("\u3000", "\u200b", "\u180e", "\0", "a", "The", "é", "e\u0301", "ß", "語", "🛒", "7"),
             *("42", "½", "'", "'s", "'ll", "'S", ".", ",", "!?", "-", "<|endoftext|>"),
         ]
     ),

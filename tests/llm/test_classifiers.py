@@ -76,11 +76,15 @@ def test_the_label_model_finds_accuracies_and_correlations_without_labels():
 def test_terms_match_whole_words_and_stems_whatever_their_case():
     texts = pa.array(["“IDIOT”, idiots! idiot", "École-école", "", "antiidiot idi"])
     counts = term_counts(texts, ["idiot", "idio*", "école"])
-    assert list(zip(counts.rows, counts.columns, counts.values)) == [(0, 0, 1), (0, 1, 2), (1, 2, 1)]
+    assert list(
+        zip(counts.rows, counts.columns, counts.values)
+    ) == [(0, 0, 1), (0, 1, 2), (1, 2, 1)]
 
 
 def test_each_seed_voter_fires_on_its_own_kind():
-    texts = ["Morons!", "losers", "vermin", "bullshit", "You are a fool", "shut up", "I will hurt you"]
+    texts = [
+        "Morons!", "losers", "vermin", "bullshit", "You are a fool", "shut up", "I will hurt you"
+    ]
     texts, voters = pa.array([*texts, "we hate them", "f**k", "A fine day."]), Voters()
     hits = voters.hits(texts, term_counts(texts, voters.terms), voters.terms)
     assert ((hits > 0) == np.eye(10, 9, dtype=bool)).all()
@@ -99,7 +103,9 @@ def test_toxicity_is_learnt_in_a_language_that_no_seed_knows(spark, odd_docs):
     docs = documents(spark, [*texts.items(), *copies.items(), (5000, None), (None, "x")])
     model = train_toxicity(docs, labels(spark, "toxic", known))
 
-    assert error_rate(score_toxicity(docs, model), dict(list(truth.items())[700:]), THRESHOLD) < 0.005
+    assert error_rate(
+        score_toxicity(docs, model), dict(list(truth.items())[700:]), THRESHOLD
+    ) < 0.005
     harmless, at_the_end = model.scores(pa.array(["teapot", f"{LONG_TEXT} zorkle wumpf xulpo"]))
     assert harmless < THRESHOLD < at_the_end
     assert_every_odd_row_is_scored(score_toxicity(odd_docs, model))
@@ -120,7 +126,9 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
 
 def test_statistics_of_a_text(spark):
     docs = documents(spark, [(1, "Go go go.\n\nÉ 12 $!\nGo go go."), (2, None)])
-    worded, null = (row[0].asDict() for row in docs.select(text_statistics(text_or_empty())).collect())
+    worded, null = (
+        row[0].asDict() for row in docs.select(text_statistics(text_or_empty())).collect()
+    )
     assert set(null.values()) == {0}
     assert worded == pytest.approx(
         {

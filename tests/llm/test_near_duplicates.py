@@ -49,15 +49,21 @@ def test_hashed_shingles_behave_like_the_shingles(texts):
     texts = [*texts, " ".join(texts)]
     hashed = [set(each.tolist()) for each in shingle_sets(pa.array(texts), 5)]
     plain = list(map(shingles, texts))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [
+        len(a & b) for a in hashed for b in hashed
+    ] == [len(a & b) for a in plain for b in plain]
 
 
 def test_sketches_estimate_similarity_and_pass_pairs_at_the_threshold():
     similarity, rng = Similarity(85), np.random.default_rng(0)
     unions = rng.integers(0, 2**63, (3000, 200)).astype(np.uint64)
-    a, b = (minhash_samples(list(s), similarity.n_samples) for s in (unions[:, :185], unions[:, 15:]))
+    a, b = (
+        minhash_samples(list(s), similarity.n_samples) for s in (unions[:, :185], unions[:, 15:])
+    )
     odd_bits = np.bitwise_count((odd_sketches(a) ^ odd_sketches(b)).view(np.uint64)).sum(axis=1)
-    estimates = 1 + SKETCH_BITS * np.log(1 - 2 * odd_bits / SKETCH_BITS) / (4 * similarity.n_samples)
+    estimates = 1 + SKETCH_BITS * np.log(
+        1 - 2 * odd_bits / SKETCH_BITS
+    ) / (4 * similarity.n_samples)
     assert abs(estimates.mean() - 0.85) < 0.003 and estimates.std() < 0.026
     assert odd_bits.max() <= similarity.max_odd_bits < 0.15 * SKETCH_BITS
 
@@ -74,7 +80,10 @@ def test_groups_equal_those_of_all_pairs(spark, percent, tile_side):
         *(" ".join(passage + words(rng, rng.randint(3, 12))) for _ in range(60)),
         *(" ".join(drift[start : start + 100]) for start in range(0, 300, 6)),
         # Seventeen of twenty shingles are exactly 85 percent, and sixteen exactly 80.
-        *(" ".join(f"{tag}{n}" for n in range(size)) for tag, size in zip("aabb", (24, 21, 24, 20))),
+        *(
+            " ".join(f"{tag}{n}" for n in range(size))
+            for tag, size in zip("aabb", (24, 21, 24, 20))
+        ),
         *("Few words", "few\tWORDS\n", "few words more", "Émile", "émile", "few\xa0words"),
     ]
     by_id = dict(zip(rng.sample(range(-50, 900), len(texts)), texts))

@@ -23,7 +23,9 @@ from tillroll.sources.tables import read_table
 
 # Each generic kind of secret as a regex, the group whose length counts, and its least length.
 GENERIC_SECRETS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -71,7 +73,9 @@ def test_query_matches_its_sql(spark, typical_data, query, statement):
 
 
 def test_packed_documents(spark, typical_data, token_ids):
-    packed, n_tokens = queries.packed_documents(spark, typical_data), sum(map(len, token_ids.values()))
+    packed, n_tokens = queries.packed_documents(spark, typical_data), sum(
+        map(len, token_ids.values())
+    )
     pieces = rows(packed, "doc_id", "start", "length", "ids_crc32")
     assert all(crc32(token_ids[n][start:][:length]) == crc for n, start, length, crc in pieces)
     assert sum(length for _, _, length, _ in pieces) == n_tokens
@@ -138,7 +142,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_root):
         docs, after[name] = result, dict(rows(result, "doc_id", "text"))
 
     def dropped(before: str, stage: str, label: str) -> set[int]:
-        return {labels[n][label] for n in labels.keys() & after[before].keys() - after[stage].keys()}
+        return {
+            labels[n][label] for n in labels.keys() & after[before].keys() - after[stage].keys()
+        }
 
     assert dropped("start", "toxicity", "toxic") == {1}
     assert dropped("toxicity", "quality", "quality") == {0}
@@ -154,6 +160,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_root):
 def test_the_pipeline_takes_odd_and_empty_tables(spark, request, tmp_path, corpus):
     docs = request.getfixturevalue(corpus)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.selectExpr(
+        "doc_id", "1 AS quality", "0 AS toxic"
+    ).write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
-    assert_rows(packed.select("doc_id"), docs.where("doc_id != 5").select("doc_id").distinct().collect())
+    assert_rows(
+        packed.select("doc_id"), docs.where("doc_id != 5").select("doc_id").distinct().collect()
+    )

@@ -42,7 +42,9 @@ def test_exact_search_equals_brute_force_across_tiles(spark, largest, width):
     values = np.random.default_rng(width).integers(-largest, largest, (500, width), endpoint=True)
     vectors = dict(enumerate(values.tolist()))
     df = embeddings(spark, vectors.items(), pa.int64())
-    found = exact_top_k(df.where("vec_id % 10 = 0"), df, 7, rows_per_shard=150, queries_per_block=20)
+    found = exact_top_k(
+        df.where("vec_id % 10 = 0"), df, 7, rows_per_shard=150, queries_per_block=20
+    )
     assert_rows(found, brute_force(vectors, range(0, 500, 10), 7))
 
 
@@ -60,7 +62,9 @@ def test_exact_search_takes_odd_vectors(spark):
 
 
 def test_quantizing_floors_and_scores_that_could_overflow_are_refused(spark):
-    df = quantized(embeddings(spark, [(1, [-0.0001, 0.5, math.nan]), (2, [1e15]), (3, [1e15])]), 1024)
+    df = quantized(
+        embeddings(spark, [(1, [-0.0001, 0.5, math.nan]), (2, [1e15]), (3, [1e15])]), 1024
+    )
     assert rows(df.where("vec_id = 1")) == [(1, [-1, 512, None])]
     with pytest.raises(Exception, match="64 bits"):
         exact_top_k(df, df, 1).collect()

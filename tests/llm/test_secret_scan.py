@@ -24,11 +24,22 @@ FRAGMENTS = [
     "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
 ]
 patterns = strategies.recursive(
-    strategies.sampled_from(["a", "b", "abc", "Cab", "[ab]", "[^a]", "[a-z]", ".", "é", r"\b", "(?=a)"]),
+    strategies.sampled_from(
+        ["a", "b", "abc", "Cab", "[ab]", "[^a]", "[a-z]", ".", "é", r"\b", "(?=a)"]
+    ),
     lambda inner: strategies.builds(
         str.format,
         strategies.sampled_from(
-            ["{}{}", "{}{}", "(?:{}|{})", "(?:{})?{}", "({})*{}", "{}({})+", "({}){{2,5}}{}", "(?i:{}){}"]
+            [
+                "{}{}",
+                "{}{}",
+                "(?:{}|{})",
+                "(?:{})?{}",
+                "({})*{}",
+                "{}({})+",
+                "({}){{2,5}}{}",
+                "(?i:{}){}",
+            ]
         ),
         inner,
         inner,
@@ -58,7 +69,7 @@ def texts() -> dict[int, str]:
     rng = random.Random(0)
     mixed = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 12))) for _ in range(1500)]
     at_seams = ["é" * 200 + " " * (CHUNK_BYTES - 400 - n) + ACCESS_KEY for n in range(5)]
-    long = [f"{LONG_TEXT} token = '{HEX}'", f"🛒 {HEX}" * 20_000, f"﻿{HEX}﻿"]
+    long = [f"{LONG_TEXT} token = '{HEX}'", f"🛒 {HEX}" * 20_000, f"\ufeff{HEX}\ufeff"]
     return dict(enumerate([*mixed, *at_seams, *long, "token=password: made-up-value"], -2000))
 
 
@@ -79,13 +90,17 @@ def test_only_rules_without_mandatory_trigrams_scan_everything():
 
 def test_candidates_are_the_documents_that_pass_a_query(spark, texts):
     queries = [query_of(rule.pattern) for rule in RULES[:2]]
-    passed = {n: sum(passes(q, text) << bit for bit, q in enumerate(queries)) for n, text in texts.items()}
+    passed = {
+        n: sum(passes(q, text) << bit for bit, q in enumerate(queries)) for n, text in texts.items()
+    }
     found = candidates(build_index(documents(spark, texts.items())), queries)
     assert_rows(found, [item for item in passed.items() if item[1]])
 
 
 def test_spans_equal_those_of_a_full_search(spark, texts):
-    found = find_secrets(documents(spark, [*texts.items(), *ODD_DOCUMENTS, *list(texts.items())[:99]]))
+    found = find_secrets(
+        documents(spark, [*texts.items(), *ODD_DOCUMENTS, *list(texts.items())[:99]])
+    )
     expected = spans_by_regex(texts)
     assert {kind for _, kind, *_ in expected} == {rule.kind for rule in RULES}
     assert_rows(found, expected)

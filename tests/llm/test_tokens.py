@@ -98,7 +98,9 @@ def in_id_order(texts: dict[int, str], plain_ids) -> list[tuple]:
     return list(zip(sorted(texts), accumulate(map(len, ids), initial=0), map(len, ids), ids))
 
 
-def test_odd_documents_come_back_from_the_store(spark, tmp_path, odd_docs, tokenizer_file, plain_ids):
+def test_odd_documents_come_back_from_the_store(
+    spark, tmp_path, odd_docs, tokenizer_file, plain_ids
+):
     folder = str(tmp_path / "a störe")
     write_tokens(odd_docs, folder, tokenizer_file, END_ID)
     assert stored(read_tokens(spark, folder)) == in_id_order(ODD_BY_ID, plain_ids)
@@ -108,7 +110,9 @@ def test_odd_documents_come_back_from_the_store(spark, tmp_path, odd_docs, token
 
 def test_no_documents_make_an_empty_store(spark, tmp_path, no_docs, odd_docs, tokenizer_file):
     assert write_tokens(no_docs, str(tmp_path), tokenizer_file, END_ID).count() == 0
-    assert rows(read_tokens(spark, str(tmp_path))) == rows(fetch_tokens(odd_docs, str(tmp_path))) == []
+    assert rows(read_tokens(spark, str(tmp_path))) == rows(
+        fetch_tokens(odd_docs, str(tmp_path))
+    ) == []
 
 
 def test_a_large_end_id_widens_the_files(spark, tmp_path, tokenizer_file):
@@ -150,7 +154,9 @@ def test_checksums_and_the_footer_reveal_damage():
     writer.write(data)
     writer.finish(b"note")
     reader = SeekableReader(sink)
-    assert (reader.read(95, 305), reader.read(0, 1000), reader.note()) == (data[95:305], data, b"note")
+    assert (
+        reader.read(95, 305), reader.read(0, 1000), reader.note()
+    ) == (data[95:305], data, b"note")
 
     # Damage made up for the test. Random bytes are stored raw, so only the checksum can tell.
     flipped = bytearray(sink.getvalue())

@@ -44,7 +44,9 @@ def segments_of(page_id: int, payload: bytes = PAYLOAD, size: int = 100) -> list
 
 def test_pages_come_back_whole_from_segments_spread_over_files(spark, tmp_path):
     framing = "0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n🛒" * 9
-    html = {9: "é" * 50, 4: "é" * 50, 7: "é" * 50, 1: "x" * 99, 2: "x" * 99, 3: None, 5: "", -6: framing}
+    html = {
+        9: "é" * 50, 4: "é" * 50, 7: "é" * 50, 1: "x" * 99, 2: "x" * 99, 3: None, 5: "", -6: framing
+    }
     urls = {9: None, 4: "http://example.com/a b\r\nWARC-Type: é"}
     values = [(n, urls.get(n, "http://example.com/?a=%20"), text) for n, text in html.items()]
     df = pages(spark, [*values, values[0], (None, None, "without an id")])
@@ -56,7 +58,12 @@ def test_pages_come_back_whole_from_segments_spread_over_files(spark, tmp_path):
     assert_rows(
         captures.select("page_id", "payload", "record_type", "refers_to", "problem"),
         [
-            (n, (text or "").encode(), *(("revisit", 4) if n in (7, 9) else ("response", None)), None)
+            (
+                n,
+                (text or "").encode(),
+                *(("revisit", 4) if n in (7, 9) else ("response", None)),
+                None,
+            )
             for n, text in html.items()
         ],
     )
@@ -95,7 +102,9 @@ def test_segments_are_ordered_deduplicated_and_verified(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(gzip.decompress(b"".join(records[1::2])))
     incomplete = "missing or conflicting segment"
     assert_rows(
-        read_archives(list_archives(spark, f"{tmp_path}/*")).select("page_id", "problem", "payload"),
+        read_archives(
+            list_archives(spark, f"{tmp_path}/*")
+        ).select("page_id", "problem", "payload"),
         [
             (1, None, PAYLOAD),
             (2, None, PAYLOAD),
@@ -124,7 +133,9 @@ def test_chunk_extensions_and_trailers_are_skipped():
     assert http_payload(CHUNKED + body) == b"0\r\n\r\n56789ab"
 
 
-@pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"2\r\nabc\r\n0\r\n\r\n", b"-1\r\n", b"x\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"3\r\nabc\r\n", b"2\r\nabc\r\n0\r\n\r\n", b"-1\r\n", b"x\r\n"]
+)
 def test_broken_chunk_framing_is_noticed(body):
     with pytest.raises(Malformed):
         http_payload(CHUNKED + body)

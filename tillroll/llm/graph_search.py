@@ -33,10 +33,11 @@ def search_graph(
     target_recall: float = TARGET_RECALL,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """`query_id, rank, vec_id, score`: each query's k largest inner products found, or all if fewer.
+    """`query_id, rank, vec_id, score`: the k largest inner products found for each query.
 
-    Scores are computed in double precision on the original vectors. Ties go to the smaller id,
-    and a query never finds the row with its own id. Queries are cleaned as in `build_graph`.
+    With fewer rows than that, all are returned. Scores are computed in double precision on the
+    original vectors. Ties go to the smaller id, and a query never finds the row with its own id.
+    Queries are cleaned like the vectors in `build_graph`.
     """
     search = partial(_search_tile, k=k, target_recall=target_recall)
     return search_in_tiles(
@@ -65,7 +66,8 @@ class Walker:
         """The final beams and their scores, best first, and how many scores were computed."""
         n, walks = len(self._vectors), np.arange(len(queries))[:, None]
         width = min(width, n)
-        beam, scores = np.tile(np.arange(width), (len(queries), 1)), queries @ self._vectors[:width].T
+        beam = np.tile(np.arange(width), (len(queries), 1))
+        scores = queries @ self._vectors[:width].T
         seen, left = np.zeros((2, len(queries), n), bool)
         seen[:, :width] = True
 
@@ -84,8 +86,8 @@ class Walker:
             met = np.zeros((len(queries), counts.max()), np.int64)
             met[walk, places_in_runs(counts)] = node
             met_scores = np.full(met.shape, -np.inf)
-            for row in np.flatnonzero(counts):
-                met_scores[row, : counts[row]] = self._vectors[met[row, : counts[row]]] @ queries[row]
+            for row, count in zip(np.flatnonzero(counts).tolist(), counts[counts > 0].tolist()):
+                met_scores[row, :count] = self._vectors.take(met[row, :count], 0) @ queries[row]
 
             beam, scores = np.hstack([beam, met]), np.hstack([scores, met_scores])
             best = np.argsort(-scores, axis=1, kind="stable")[:, :width]

@@ -52,7 +52,9 @@ def labelled_sample(docs: DataFrame, targets: DataFrame, max_rows: int) -> DataF
     present = targets.join(texts, "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = texts.join(F.broadcast(chosen), "doc_id")
-    return sample.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("target").alias("target"))
+    return sample.groupBy("doc_id").agg(
+        F.max("text").alias("text"), F.max("target").alias("target")
+    )
 
 
 def unused_name(df: DataFrame, name: str) -> str:

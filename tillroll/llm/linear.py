@@ -57,7 +57,8 @@ def fit_logistic(
     bound on its curvature.
     """
     n_rows, n_features = features.shape
-    design = features._replace(shape=(n_rows + 1, n_features)).beside(sparse(np.ones((n_rows + 1, 1))))
+    constant = sparse(np.ones((n_rows + 1, 1)))
+    design = features._replace(shape=(n_rows + 1, n_features)).beside(constant)
     targets, counts = np.append(targets, 0.5), np.append(counts, 1.0)
     l1 = np.append(np.broadcast_to(l1, n_features), 0.0)
     lowest = np.append(np.broadcast_to(lowest, n_features), -np.inf)

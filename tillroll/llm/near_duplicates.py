@@ -68,7 +68,9 @@ def near_duplicate_groups(
     groups = _merged(groups, _links_of_strays(seats, texts, similarity))
 
     per_set = nodes.select("digest", "node").join(groups, "node", "left")
-    labelled = lookup(sketched.select("doc_id", "n_shingles", "digest"), per_set, ["digest"], "left")
+    labelled = lookup(
+        sketched.select("doc_id", "n_shingles", "digest"), per_set, ["digest"], "left"
+    )
     return labelled.select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -150,10 +152,13 @@ def _full_sets(ids: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             yield pa.record_batch({"node": batch["doc_id"], "shingles": shingles})
 
     wanted = broadcast_if_few(ids.toDF("doc_id").distinct(), ids.count())
-    return texts.join(wanted, "doc_id", "semi").mapInArrow(shingle, "node long, shingles array<long>")
+    involved = texts.join(wanted, "doc_id", "left_semi")
+    return involved.mapInArrow(shingle, "node long, shingles array<long>")
 
 
-def _seats_in_tiles(members: DataFrame, groups: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
+def _seats_in_tiles(
+    members: DataFrame, groups: DataFrame, nodes: DataFrame, side: int
+) -> DataFrame:
     """Lay a grid of tiles over each bucket that still holds several groups.
 
     Strays are dealt to its rows, where they are the ones that ask, and all members to its columns.
@@ -204,7 +209,9 @@ def _links_of_strays(seats: DataFrame, texts: DataFrame, similarity: Similarity)
     return _per_tile(with_sets, links, "a long, b long")
 
 
-def _per_tile(seats: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
+def _per_tile(
+    seats: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema
+) -> DataFrame:
     """Apply a function to each tile. Most are tiny, so many travel to Python in one batch."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,9 +81,7 @@ def _improved(graph: DataFrame, degree: int, seed: int) -> DataFrame:
     edges = graph.selectExpr("shard", "node", "fresh", "explode(best.neighbour) AS neighbour")
     edges = edges.withColumn("new", F.array_contains("fresh", F.col("neighbour")))
     circles = edges.selectExpr(
-        "shard",
-        "inline(array(struct(node AS hub, neighbour AS member), struct(neighbour AS hub, node AS member)))",
-        "new",
+        "shard", "stack(2, node, neighbour, neighbour, node) AS (hub, member)", "new"
     )
     members = graph.selectExpr(
         "shard", "node AS member", "code", "scale", f"get(best, {degree - 1}).score AS worst"
@@ -100,11 +98,11 @@ def _improved(graph: DataFrame, degree: int, seed: int) -> DataFrame:
         .agg(F.flatten(F.collect_list("offered")).alias("offered"))
     )
     met = "sort_array(concat(best, coalesce(offered, array())), false)"
+    distinct = "filter(met, (x, i) -> i = 0 OR x.neighbour != met[i - 1].neighbour)"
     return (
         graph.join(offers, ["shard", "node"], "left")
         .withColumn("met", F.expr(met))
-        .withColumn("met", F.expr("filter(met, (x, i) -> i = 0 OR x.neighbour != met[i - 1].neighbour)"))
-        .withColumn("met", F.slice("met", 1, degree))
+        .withColumn("met", F.slice(F.expr(distinct), 1, degree))
         .selectExpr(
             "shard",
             "node",
@@ -132,7 +130,8 @@ def _random_graph(rows: pa.Table, degree: int) -> pa.Table:
     width = min(degree, n - 1)
     steps = random.integers(1, (n - 1) // max(width, 1), (n, width), endpoint=True).cumsum(axis=1)
     neighbours = (np.arange(n)[:, None] + steps) % n
-    scores = [(codes * codes[other]).sum(axis=1) * (scales * scales[other]) for other in neighbours.T]
+    products = np.ravel([(codes * codes[other]).sum(axis=1) for other in neighbours.T], "F")
+    scores = products * (scales[:, None] * scales[neighbours]).ravel()
     owners = np.repeat(np.arange(n), width)
     return pa.table(
         {
@@ -142,7 +141,7 @@ def _random_graph(rows: pa.Table, degree: int) -> pa.Table:
             "embedding": matrix_rows(vectors),
             "code": binaries(codes.astype(np.int8).ravel(), np.arange(n + 1) * codes.shape[1]),
             "scale": scales,
-            "best": _best_lists(np.arange(n), owners, neighbours.ravel(), np.ravel(scores, "F"), degree),
+            "best": _best_lists(np.arange(n), owners, neighbours.ravel(), scores, degree),
         }
     )
 
@@ -158,7 +157,7 @@ def _compare_circles(cell: pa.Table, degree: int, seed: int) -> pa.Table:
     codes = flat_bytes(cell["code"].combine_chunks())[0].view(np.int8).reshape(len(cell), -1)
 
     order = np.lexsort([~new, member, hub])
-    order = order[(np.diff(hub[order], prepend=-1) != 0) | (np.diff(member[order], prepend=-1) != 0)]
+    order = order[np.diff([hub[order], member[order]], prepend=-1).any(axis=0)]
     order = order[np.lexsort([np.random.default_rng(seed).random(len(order)), hub[order]])]
     seat = places_in_runs(np.unique(hub[order], return_counts=True)[1]) % (3 * degree)
     circle = np.cumsum(seat == 0) - 1
@@ -196,4 +195,5 @@ def _best_lists(
     sizes = np.bincount(np.searchsorted(nodes, owners[order]), minlength=len(nodes))
     kept = order[places_in_runs(sizes) < degree]
     pairs = [pa.array(scores[kept]), pa.array(neighbours[kept], pa.int32())]
-    return lists(pa.StructArray.from_arrays(pairs, ["score", "neighbour"]), np.minimum(sizes, degree))
+    entries = pa.StructArray.from_arrays(pairs, ["score", "neighbour"])
+    return lists(entries, np.minimum(sizes, degree))

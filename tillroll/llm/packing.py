@@ -23,7 +23,9 @@ from tillroll.llm.packing_plan import PackingPlan, plan_packing
 from tillroll.llm.tokenizer import ID, shared_encoder
 from tillroll.sources.scratch import stage_as_parquet
 
-_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+_SLOT_COLUMNS = (
+    "slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"
+)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:

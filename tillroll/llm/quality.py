@@ -150,7 +150,9 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), model.score(text_or_empty()).alias("score"))
 
 
-def drop_low_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score at least the threshold, unchanged."""
     return docs.where(model.score(text_or_empty()) >= threshold)
 

@@ -141,7 +141,7 @@ FROM marked
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document its secrets as `kind:start:end`, with counts and a digest of the generic ones."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
     docs = read_table(spark, data_dir, "documents")
     kinds, base = [rule.kind for rule in RULES], [rule.kind for rule in BASE_RULES]
     span = F.struct(
@@ -214,4 +214,6 @@ def _fold(n_folds: int) -> Column:
 
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

@@ -40,7 +40,8 @@ def term_counts(texts: pa.Array, vocabulary: Sequence[str]) -> SparseMatrix:
         hits = _without_repeats(words, np.flatnonzero((term >= 0).take(words.codes)))
         cells.append(hits.rows * len(known) + term[hits.codes])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return SparseMatrix(*np.divmod(cells, len(known)), counts.astype(float), (len(texts), len(known)))
+    rows, columns = np.divmod(cells, len(known))
+    return SparseMatrix(rows, columns, counts.astype(float), (len(texts), len(known)))
 
 
 def telling_terms(sample: DataFrame, max_terms: int) -> list[str]:

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import batched_rows, flat_bytes, offsets_of, small_slices
-from tillroll.llm.files import create, new_file_name, open_file, qualified, spread_over_tasks
+from tillroll.llm.files import create, new_file_name, open_file, spread_over_tasks
 from tillroll.llm.inputs import one_row_per_id, texts_of
 from tillroll.llm.seekable import SeekableReader, SeekableWriter
 from tillroll.llm.tokenizer import ID, shared_encoder
+from tillroll.sources.folders import qualified_uri
 
 _MANIFEST = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -45,7 +46,7 @@ def write_tokens(
     No documents make a store without files. An existing store is never overwritten.
     """
     spark = docs.sparkSession
-    encoder, root = shared_encoder(spark, tokenizer_file, end_id), qualified(spark, folder)
+    encoder, root = shared_encoder(spark, tokenizer_file, end_id), qualified_uri(spark, folder)
 
     def write_file(name: str, slices: Iterator[pa.RecordBatch]) -> dict:
         width = 2 if encoder().largest_id < 1 << 16 else 4
@@ -95,7 +96,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     `start` counts the ids of all earlier documents, and `ids` holds little-endian unsigned
     32-bit integers. A frame that fails its checksum fails the read.
     """
-    root = qualified(spark, folder)
+    root = qualified_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +114,7 @@ def fetch_tokens(wanted: DataFrame, folder: str) -> DataFrame:
     manifest is held in memory; the wanted ids are not.
     """
     spark = wanted.sparkSession
-    root = qualified(spark, folder)
+    root = qualified_uri(spark, folder)
     listing = read_manifest(spark, folder).select("last_doc_id", "file", "start").toArrow()
     files = spark.sparkContext.broadcast(listing.sort_by("last_doc_id"))
 

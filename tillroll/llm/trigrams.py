@@ -62,8 +62,8 @@ def build_index(docs: DataFrame, trigrams: Iterable[str] | None = None) -> DataF
     )
     if trigrams is not None:
         found = found.where(F.col("trigram").cast("string").isin(sorted(trigrams)))
-    bitmap = F.expr("bit_or(shiftleft(1L, CAST(doc_id & 63 AS int)))")
-    return found.groupBy("trigram", F.shiftright("doc_id", 6).alias("block")).agg(bitmap.alias("docs"))
+    bitmap = F.expr("bit_or(shiftleft(1L, CAST(doc_id & 63 AS int))) AS docs")
+    return found.groupBy("trigram", F.shiftright("doc_id", 6).alias("block")).agg(bitmap)
 
 
 def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:

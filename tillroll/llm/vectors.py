@@ -48,7 +48,9 @@ def search_in_tiles(
     schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": score_type})
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return search(block, shard).cast(schema) if len(block) and len(shard) else schema.empty_table()
+        if len(block) and len(shard):
+            return search(block, shard).cast(schema)
+        return schema.empty_table()
 
     def copied(rows: DataFrame, name: str, n_copies: int):
         copies = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
@@ -59,7 +61,8 @@ def search_in_tiles(
     tiles = copied(blocks, "shard", n_shards).cogroup(copied(shards, "block", n_blocks))
     matches = tiles.applyInArrow(search_tile, from_arrow_schema(schema))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def matrices(*columns: pa.ChunkedArray, dtype=np.float64) -> list[np.ndarray]:

@@ -30,7 +30,9 @@ _SEED_TERMS = {
 SEED_LEXICONS = {name: Lexicon(terms) for name, terms in _SEED_TERMS.items()}
 # Abusive turns of phrase, in RE2 syntax; case is ignored.
 SEED_PATTERNS = {
-    "name_calling": r"\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:dumb|fool|freak|pig|ugly|useless)\b",
+    "name_calling": (
+        r"\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:dumb|fool|freak|pig|ugly|useless)\b"
+    ),
     "dismissal": r"\b(?:drop dead|get lost|go to hell|nobody likes you|screw you|shut up)\b",
     "threat": r"\b(?:(?:will|gonna|going to) (?:beat|destroy|hurt|kill) you|kill yourself)\b",
     "hatred": r"\b(?:i|we) (?:despise|hate|loathe) (?:all of )?(?:them|you)\b",

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import batched_rows, small_slices
-from tillroll.llm.files import create, new_file_name, open_file, qualified, spread_over_tasks
+from tillroll.llm.files import create, new_file_name, open_file, spread_over_tasks
 from tillroll.llm.inputs import one_row_per_id, text_or_empty
 from tillroll.llm.warc_format import (
     Malformed,
@@ -34,6 +34,7 @@ from tillroll.llm.warc_format import (
     segments,
 )
 from tillroll.operators.joins import broadcast_if_few, lookup
+from tillroll.sources.folders import qualified_uri
 from tillroll.sources.scratch import stage_as_parquet
 
 # The standard's name for a revisit that found the same payload again.
@@ -65,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     and rows that share one are archived once. No pages make no files.
     """
     spark = pages.sparkSession
-    root, crawl = qualified(spark, folder), uuid.uuid4().hex
+    root, crawl = qualified_uri(spark, folder), uuid.uuid4().hex
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per archive of a folder that `write_archives` filled, with its `path`."""
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return files.withColumn("path", F.concat(F.lit(f"{qualified(spark, folder)}/"), "file"))
+    return files.withColumn("path", F.concat(F.lit(f"{qualified_uri(spark, folder)}/"), "file"))
 
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
@@ -196,7 +197,8 @@ def with_originals(captures: DataFrame, *names: str) -> DataFrame:
     others = captures.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long"))
     originals = (
         captures.where("record_type = 'response' AND record_id IS NOT NULL")
-        .select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *names)
+        .select("record_id", "page_id", *names)
+        .toDF("refers_to_id", "refers_to", *names)
         .dropDuplicates(["refers_to_id"])
     )
     revisits = captures.where(is_revisit).drop("refers_to", *names)
@@ -209,7 +211,9 @@ def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
         "page_id", F.unhex(F.sha2("payload", 256)).alias("digest")
     )
     digests = stage_as_parquet(digests, "digests")
-    repeated = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    repeated = digests.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.count("*").alias("n")
+    )
     matched = lookup(digests, repeated.where("n > 1"), ["digest"])
     return matched.where("page_id != original").select("page_id", "original")
 
@@ -273,7 +277,9 @@ def _decoded(
         return str(error), None
     actual = _digest(payload)
     comparable = digest and len(digest) == len(actual) and digest.lower().startswith("sha256:")
-    return ("wrong payload digest", None) if comparable and digest.lower() != actual else (None, payload)
+    if comparable and digest.lower() != actual:
+        return "wrong payload digest", None
+    return None, payload
 
 
 def _digest(payload: bytes) -> str:
