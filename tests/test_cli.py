@@ -121,6 +121,19 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert scratch.new_folder(spark, "job").startswith(f"{shared}/job-")
 
 
+def test_only_the_result_of_a_block_outlives_it(spark):
+    def folders() -> set[str]:
+        found = Path(spark.conf.get("spark.checkpoint.dir")).glob("block-*")
+        return {path.name.split("-")[1] for path in found}
+
+    with scratch.temporary_stages(spark) as keep:
+        with scratch.temporary_stages(spark) as keep_for_outer:
+            inner = keep_for_outer(scratch.stage_as_parquet(spark.range(3), "block-a"), "block-b")
+        assert folders() == {"b"}
+        result = keep(inner, "block-c")
+    assert folders() == {"c"} and result.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

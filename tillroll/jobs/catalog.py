@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,8 @@ from tillroll.operators.cleaning import require_columns
 from tillroll.operators.profile import row_count
 from tillroll.plans import catalog as plans
 from tillroll.plans.loading import parse_listings, sorted_out
-from tillroll.session import run_together
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.csv_records import CsvRecords, records_of
-from tillroll.sources.scratch import checkpoint
 from tillroll.sources.tables import write_outputs
 
 
@@ -50,21 +46,13 @@ def clean_catalog_files(
     require_columns(files.header, rules.needed_columns)
     parsed = parse_listings(files.records, files.header)
     with sorted_out(parsed, files.header) as (listings, rejected):
-        return _export(listings, rejected, output_folder, rules)
-
-
-def _export(
-    listings: DataFrame, rejected: DataFrame, output_folder: str, rules: plans.CleaningRules
-) -> DataFrame:
-    spark = listings.sparkSession
-    cleaned = checkpoint(plans.clean_catalog(listings, rules))
-    copies = F.col("n_rows") - row_count(cleaned).scalar()
-    counts = row_count(listings).withColumn("duplicate_rows", copies)
-    reports = {
-        "rejected": rejected,
-        "missing_values": plans.missing_before_after(listings, rules),
-        "duplicates": plans.shape_change(counts, listings, rules),
-    }
-    export = partial(write_csv, cleaned, output_folder, "cleaned")
-    exported, _ = run_together(spark, [export, partial(write_outputs, output_folder, **reports)])
+        exported = write_csv(plans.clean_catalog(listings, rules), output_folder, "cleaned")
+        copies = F.col("n_rows") - row_count(exported).scalar()
+        counts = row_count(listings).withColumn("duplicate_rows", copies)
+        write_outputs(
+            output_folder,
+            rejected=rejected,
+            missing_values=plans.missing_before_after(listings, rules),
+            duplicates=plans.shape_change(counts, listings, rules),
+        )
     return exported

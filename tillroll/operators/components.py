@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import summarize
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import stage_as_parquet
+from tillroll.sources.scratch import stage_as_parquet, temporary_stages
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is the smallest node of the component. Nodes without an edge to another node are
     left out.
     """
-    remaining = _without_loops(edges.toDF("a", "b"))
+    with temporary_stages(edges.sparkSession) as keep:
+        return keep(_labels(_without_loops(edges.toDF("a", "b"))), "components")
+
+
+def _labels(remaining: DataFrame) -> DataFrame:
     merges = []
     while not remaining.isEmpty():
         merged_into = stage_as_parquet(_smallest_nearby(remaining, len(merges)), "merges")
@@ -41,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         resolved = lookup(merged_into, labels.toDF("component", "final"), ["component"], "left")
         labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
     named = lookup(labels, summarize(labels, ["component"], smallest=F.min("node")), ["component"])
-    return stage_as_parquet(named.selectExpr("node", "smallest AS component"), "labels")
+    return named.selectExpr("node", "smallest AS component")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

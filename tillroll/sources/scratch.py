@@ -9,13 +9,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import folders
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -46,19 +50,30 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage_as_parquet(df: DataFrame, label: str) -> DataFrame:
     """Like `checkpoint`, for wide frames whose readers gain from column and row pruning."""
-    return _written(df, new_folder(df.sparkSession, label))
+    path = new_folder(df.sparkSession, label)
+    _staged_in_block.get([]).append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
-    """`stage_as_parquet` for the length of a block, after which its new folder is removed."""
-    path = new_folder(df.sparkSession, label)
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the new folders of all that this thread stages during a block, when the block ends.
+
+    The block is given a `stage_as_parquet` for results, which outlive it.
+    """
+    outside, paths = copy_context(), []
+    token = _staged_in_block.set(paths)
     try:
-        yield _written(df, path)
+        yield partial(outside.run, stage_as_parquet)
     finally:
-        folders.remove(df.sparkSession, path)
+        _staged_in_block.reset(token)
+        for path in paths:
+            folders.remove(spark, path)
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`stage_as_parquet` within `temporary_stages`."""
+    with temporary_stages(df.sparkSession):
+        yield stage_as_parquet(df, label)
