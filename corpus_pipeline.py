@@ -10,6 +10,8 @@ removal of copies on, `doc_id` is a key: rows without one go, and rows that shar
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from tillroll.llm.quality import drop_low_quality
 from tillroll.llm.queries import packing_layout, quality_model, toxicity_model
 from tillroll.llm.secret_scan import PLACEHOLDER, redact_secrets
 from tillroll.llm.toxicity import drop_toxic
-from tillroll.sources.scratch import stage_as_parquet
-from tillroll.sources.tables import read_table
+from tillroll.session import build_session
+from tillroll.sources import folders
+from tillroll.sources.scratch import new_folder
+from tillroll.sources.tables import read_table, write_output
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +64,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder, which also holds their `labels`."""
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a data folder, which also holds their `labels`.
+
+    Each stage's table is kept under its name in the output folder, by default a new one in the
+    shared scratch folder. Given the same folder again, a stopped run resumes after the last stage
+    that it finished.
+    """
+    folder = output_folder or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stage_as_parquet(stage(spark, docs, sf_dir), name)
+        if folders.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            docs = spark.read.parquet(f"{folder}/{name}")
+        else:
+            docs = write_output(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the table of each stage; reuse it to resume")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output).show()

@@ -50,7 +50,10 @@ def labelled_sample(docs: DataFrame, targets: DataFrame, max_rows: int) -> DataF
     """
     texts = texts_of(docs)
     present = targets.join(texts, "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # Twice the wanted share passes to the one task that makes the exact cut.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = present.where(draw <= (2 * max_rows + 100) / max(present.count(), 1))
+    chosen = drawn.orderBy(draw, "doc_id").limit(max_rows)
     sample = texts.join(F.broadcast(chosen), "doc_id")
     return sample.groupBy("doc_id").agg(
         F.max("text").alias("text"), F.max("target").alias("target")

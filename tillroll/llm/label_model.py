@@ -46,8 +46,8 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to distinct rows of votes, their counts and their mean labels, NaN where unknown.
 
-    A pair of correlated voters can pose as the label. So each voter in turn is trusted for a short
-    trial, and the trial that explains the histogram best is run to its end.
+    A group of correlated voters can pose as the label. So each voter in turn is trusted for a short
+    trial. Of the trials in which the most voters beat chance, the likeliest is run to its end.
     """
     unknown = np.isnan(labels)
 
@@ -60,10 +60,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
                 break
         return model
 
-    def merit(model: LabelModel) -> float:
+    def merit(model: LabelModel) -> tuple[int, float]:
         clean, marked = model.log_joint(votes)
         each = np.where(unknown, np.logaddexp(clean, marked), clean + labels * (marked - clean))
-        return counts @ each - np.count_nonzero(model.parents >= 0) * _edge_cost(counts)
+        likelihood = counts @ each - np.count_nonzero(model.parents >= 0) * _edge_cost(counts)
+        return np.count_nonzero(model.precisions > model.prevalence), likelihood
 
     trusted = [votes.any(axis=1), *(fired for fired in votes.T if fired.any())]
     best = max((improved(np.where(fired, 0.9, 0.02), TRIAL_STEPS) for fired in trusted), key=merit)

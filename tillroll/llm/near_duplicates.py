@@ -35,7 +35,7 @@ from tillroll.llm.minhash import (
 )
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import broadcast_if_few, lookup
-from tillroll.sources.scratch import stage_as_parquet
+from tillroll.sources.scratch import stage_as_parquet, temporary_stages
 
 # A side of a tile holds about this many members, or fewer if they have this many shingles.
 TILE_SIDE = 1024
@@ -54,6 +54,21 @@ def near_duplicate_groups(
     long. Rows without an id are left out, and rows that share one count once.
     """
     texts = one_row_per_id(texts_of(docs), "doc_id", "text")
+    with temporary_stages(docs.sparkSession) as keep:
+        return keep(_groups(texts, similarity, tile_side), "groups")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The kept document of each group of `near_duplicate_groups`, with all its columns."""
+    docs = one_row_per_id(docs, "doc_id", "text")
+    with temporary_stages(docs.sparkSession) as keep:
+        groups = _groups(texts_of(docs), similarity, TILE_SIDE)
+        copies = keep(groups.where("NOT kept").select("doc_id"), "copies")
+    kept = docs.join(broadcast_if_few(copies, copies.count()), "doc_id", "left_anti")
+    return kept.select(*map(column, docs.columns))
+
+
+def _groups(texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     sketched = stage_as_parquet(_sketched(texts, similarity), "sketches")
     with_words = sketched.where("n_shingles > 0")
     firsts = with_words.groupBy("digest").agg(F.min("doc_id").alias("node"))
@@ -76,15 +91,6 @@ def near_duplicate_groups(
     ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The kept document of each group of `near_duplicate_groups`, with all its columns."""
-    docs = one_row_per_id(docs, "doc_id", "text")
-    copies = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
-    copies = stage_as_parquet(copies, "copies")
-    kept = docs.join(broadcast_if_few(copies, copies.count()), "doc_id", "left_anti")
-    return kept.select(*map(column, docs.columns))
-
-
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import binaries, flat_bytes, lists, matrix_rows, places_in_runs
 from tillroll.llm.vectors import dealt, matrices, usable_vectors
-from tillroll.sources.scratch import stage_as_parquet
+from tillroll.sources.scratch import stage_as_parquet, temporary_stages
 
 DEGREE = 16
 ROWS_PER_SHARD = 16_384
@@ -58,6 +58,11 @@ def build_graph(
     part. Rows that share an id count once. A shorter vector ends in zeros.
     """
     shards, n_shards = dealt(searchable(vectors), "shard", rows_per_shard)
+    with temporary_stages(vectors.sparkSession) as keep:
+        return NeighbourGraph(keep(_descend(shards, degree, max_passes), "graph"), n_shards)
+
+
+def _descend(shards: DataFrame, degree: int, max_passes: int) -> DataFrame:
     schema = (
         "shard int, node int, vec_ids array<long>, embedding array<double>, code binary,"
         " scale double, best array<struct<score: double, neighbour: int>>"
@@ -67,13 +72,12 @@ def build_graph(
     graph = nodes.selectExpr("shard", "node", "code", "scale", "best", "best.neighbour AS fresh")
 
     for number in range(max_passes):
-        graph = stage_as_parquet(_improved(graph, degree, number), "graph")
+        graph = stage_as_parquet(_improved(graph, degree, number), "descent")
         n_fresh, n_edges = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("best"))).first()
         if not n_fresh or n_fresh <= SETTLED_SHARE * n_edges:
             break
     edges = graph.selectExpr("shard", "node", "best.neighbour AS neighbours")
-    described = nodes.select("shard", "node", "vec_ids", "embedding")
-    return NeighbourGraph(described.join(edges, ["shard", "node"]), n_shards)
+    return nodes.select("shard", "node", "vec_ids", "embedding").join(edges, ["shard", "node"])
 
 
 def _improved(graph: DataFrame, degree: int, seed: int) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.inputs import labelled_sample, targets_of, text_or_empty
 from tillroll.llm.linear import fit_logistic, sparse
-from tillroll.sources.scratch import stage_as_parquet
+from tillroll.sources.scratch import staged
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 30_000
@@ -119,15 +119,14 @@ def train_quality(
     """
     sample = labelled_sample(docs, targets_of(labels, "quality"), max_training_rows)
     described = sample.select("doc_id", "target", text_statistics(F.col("text")).alias("of"))
-    examples = stage_as_parquet(described, "statistics")
-    rules = _candidate_rules(examples)
-
-    holding = F.array(*(_holds(rule, F.col("of")) for rule in rules)).cast("array<boolean>")
-    patterns = (
-        examples.groupBy(holding.alias("holding"))
-        .agg(F.count("*").alias("docs"), F.avg("target").alias("target"))
-        .toArrow()
-    )
+    with staged(described, "statistics") as examples:
+        rules = _candidate_rules(examples)
+        holding = F.array(*(_holds(rule, F.col("of")) for rule in rules)).cast("array<boolean>")
+        patterns = (
+            examples.groupBy(holding.alias("holding"))
+            .agg(F.count("*").alias("docs"), F.avg("target").alias("target"))
+            .toArrow()
+        )
     holds = patterns["holding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     holds = holds.reshape(len(patterns), len(rules))
     # Of the rules that pick the same examples only the first, a shortest, is offered.

@@ -24,7 +24,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MAX_USES_PER_DOCUMENT = 5
 MIN_PRECISION = 0.6
 # The log likelihood ratio that chance alone rarely reaches among a corpus's many terms.
-MIN_EVIDENCE = 12.0
+MIN_EVIDENCE = 9.0
 
 _BLANKED = np.arange(256, dtype=np.uint8)
 _BLANKED[[*range(32), *(string.punctuation + string.digits).encode()]] = ord(" ")

@@ -27,8 +27,8 @@ from tillroll.llm.label_model import LabelModel, fit_label_model
 from tillroll.llm.linear import SparseMatrix, fit_logistic, sigmoid, sparse
 from tillroll.llm.minhash import band_keys, minhash_samples, shingle_sets
 from tillroll.llm.terms import telling_terms, term_counts
-from tillroll.llm.voters import Voters, covering_lexicons
-from tillroll.sources.scratch import stage_as_parquet
+from tillroll.llm.voters import Voters, covering_lexicons, precise_lexicon
+from tillroll.sources.scratch import stage_as_parquet, temporary_stages
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
@@ -36,7 +36,7 @@ MAX_TERMS = 2_000
 # How many lexicons are mined that fire at one use of a term, at two and at three.
 MINED_LEXICONS = {1: 4, 2: 2, 3: 1}
 # The lasso penalty on one term, on one voter's pooled matches, and on the length of a text.
-TERM_PENALTY, VOTER_PENALTY, LENGTH_PENALTY = 0.3, 0.3, 1.0
+TERM_PENALTY, VOTER_PENALTY, LENGTH_PENALTY = 1.0, 0.3, 1.0
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,13 @@ def train_toxicity(
     if labels is None:
         labels = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     known = targets_of(labels, "toxic")
-    voters = _with_mined_lexicons(voters, _training_set(texts, known, max_training_rows))
-
-    label_model, posteriors = _posterior_labels(texts, known, voters)
-    sample = _training_set(texts, posteriors, max_training_rows)
-    vocabulary = sorted({*voters.terms, *telling_terms(sample, MAX_TERMS)})
-    features, targets = _gathered(sample, partial(_features, voters=voters, vocabulary=vocabulary))
+    with temporary_stages(docs.sparkSession):
+        voters = _with_mined_lexicons(voters, _training_set(texts, known, max_training_rows))
+        label_model, posteriors = _posterior_labels(texts, known, voters)
+        sample = _training_set(texts, posteriors, max_training_rows)
+        vocabulary = sorted({*voters.terms, *telling_terms(sample, MAX_TERMS)})
+        describe = partial(_features, voters=voters, vocabulary=vocabulary)
+        features, targets = _gathered(sample, describe)
 
     # Terms and voters can only raise a score, so padding a text with harmless words hides nothing.
     sizes = [len(vocabulary), len(voters.names), 1]
@@ -120,7 +121,7 @@ def _with_mined_lexicons(voters: Voters, sample: DataFrame) -> Voters:
     if not terms:
         return voters
     counts, targets = _gathered(sample, partial(term_counts, vocabulary=terms))
-    lexicons = dict(voters.lexicons)
+    lexicons = {**voters.lexicons, "mined_precise": precise_lexicon(terms, counts, targets)}
     for min_uses, n_lexicons in MINED_LEXICONS.items():
         lexicons |= covering_lexicons(terms, counts, targets, min_uses, n_lexicons)
     return replace(voters, lexicons=lexicons)

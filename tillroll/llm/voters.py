@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,7 @@ SEED_PATTERNS = {
 # The votes on a document are the bits of one integer, and their histogram is held in memory.
 MAX_VOTERS = 22
 MIN_NEWLY_COVERED = 1.5
+PRECISE_SHARE = 0.85
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class Voters:
     def hits(self, texts: pa.Array, counts: SparseMatrix, vocabulary: Sequence[str]) -> np.ndarray:
         """Matches per text and voter, given the texts' counts of a vocabulary with all `terms`."""
         of_lexicons = [
-            _reaching(counts, min_uses).times(np.isin(vocabulary, terms))
+            _surplus(counts, min_uses).times(np.isin(vocabulary, terms))
             for terms, min_uses in self.lexicons.values()
         ]
         of_patterns = [
@@ -83,8 +85,8 @@ def covering_lexicons(
     A lexicon takes the term that adds the most toxic documents, net of clean ones, until none
     adds enough. A word that merely stood next to the abuse adds nothing and is passed over.
     """
-    fires = _reaching(counts, min_uses)
-    holders = fires.transposed()
+    fires = _surplus(counts, min_uses)
+    holders = fires._replace(values=np.ones(len(fires.values))).transposed()
     unused = np.ones(len(terms), bool)
     lexicons = {}
     for number in range(1, n_lexicons + 1):
@@ -99,13 +101,25 @@ def covering_lexicons(
     return lexicons
 
 
+def precise_lexicon(terms: Sequence[str], counts: SparseMatrix, targets: np.ndarray) -> Lexicon:
+    """All telling terms, given best first, that hardly any clean document holds."""
+    holders = counts._replace(values=np.ones(len(counts.values))).transposed()
+    precise = holders.times(targets) >= PRECISE_SHARE * holders.times(np.ones(len(targets)))
+    chosen = []
+    for term in compress(terms, precise):
+        if not any(_overlap(term, other) for other in chosen):
+            chosen.append(term)
+    return Lexicon(chosen)
+
+
 def _overlap(*terms: str) -> bool:
     """Whether some word may match both terms."""
     shorter, longer = sorted((term.rstrip("*") for term in terms), key=len)
     return longer.startswith(shorter)
 
 
-def _reaching(counts: SparseMatrix, least: int) -> SparseMatrix:
-    """One where a count reaches a number."""
+def _surplus(counts: SparseMatrix, least: int) -> SparseMatrix:
+    """The uses from the `least`-th on."""
     kept = counts.values >= least
-    return SparseMatrix(counts.rows[kept], counts.columns[kept], np.ones(kept.sum()), counts.shape)
+    values = counts.values[kept] - least + 1
+    return SparseMatrix(counts.rows[kept], counts.columns[kept], values, counts.shape)
