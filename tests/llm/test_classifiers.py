@@ -76,9 +76,8 @@ def test_the_label_model_finds_accuracies_and_correlations_without_labels():
 def test_terms_match_whole_words_and_stems_whatever_their_case():
     texts = pa.array(["“IDIOT”, idiots! idiot", "École-école", "", "antiidiot idi"])
     counts = term_counts(texts, ["idiot", "idio*", "école"])
-    assert list(
-        zip(counts.rows, counts.columns, counts.values)
-    ) == [(0, 0, 1), (0, 1, 2), (1, 2, 1)]
+    cells = list(zip(counts.rows, counts.columns, counts.values))
+    assert cells == [(0, 0, 1), (0, 1, 2), (1, 2, 1)]
 
 
 def test_each_seed_voter_fires_on_its_own_kind():
@@ -103,9 +102,8 @@ def test_toxicity_is_learnt_in_a_language_that_no_seed_knows(spark, odd_docs):
     docs = documents(spark, [*texts.items(), *copies.items(), (5000, None), (None, "x")])
     model = train_toxicity(docs, labels(spark, "toxic", known))
 
-    assert error_rate(
-        score_toxicity(docs, model), dict(list(truth.items())[700:]), THRESHOLD
-    ) < 0.005
+    held_out = dict(list(truth.items())[700:])
+    assert error_rate(score_toxicity(docs, model), held_out, THRESHOLD) < 0.005
     harmless, at_the_end = model.scores(pa.array(["teapot", f"{LONG_TEXT} zorkle wumpf xulpo"]))
     assert harmless < THRESHOLD < at_the_end
     assert_every_odd_row_is_scored(score_toxicity(odd_docs, model))

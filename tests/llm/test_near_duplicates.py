@@ -49,9 +49,8 @@ def test_hashed_shingles_behave_like_the_shingles(texts):
     texts = [*texts, " ".join(texts)]
     hashed = [set(each.tolist()) for each in shingle_sets(pa.array(texts), 5)]
     plain = list(map(shingles, texts))
-    assert [
-        len(a & b) for a in hashed for b in hashed
-    ] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in plain for b in plain]
 
 
 def test_sketches_estimate_similarity_and_pass_pairs_at_the_threshold():
@@ -61,9 +60,8 @@ def test_sketches_estimate_similarity_and_pass_pairs_at_the_threshold():
         minhash_samples(list(s), similarity.n_samples) for s in (unions[:, :185], unions[:, 15:])
     )
     odd_bits = np.bitwise_count((odd_sketches(a) ^ odd_sketches(b)).view(np.uint64)).sum(axis=1)
-    estimates = 1 + SKETCH_BITS * np.log(
-        1 - 2 * odd_bits / SKETCH_BITS
-    ) / (4 * similarity.n_samples)
+    n_differing = -SKETCH_BITS / 4 * np.log(1 - 2 * odd_bits / SKETCH_BITS)
+    estimates = 1 - n_differing / similarity.n_samples
     assert abs(estimates.mean() - 0.85) < 0.003 and estimates.std() < 0.026
     assert odd_bits.max() <= similarity.max_odd_bits < 0.15 * SKETCH_BITS
 

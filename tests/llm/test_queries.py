@@ -73,9 +73,8 @@ def test_query_matches_its_sql(spark, typical_data, query, statement):
 
 
 def test_packed_documents(spark, typical_data, token_ids):
-    packed, n_tokens = queries.packed_documents(spark, typical_data), sum(
-        map(len, token_ids.values())
-    )
+    packed = queries.packed_documents(spark, typical_data)
+    n_tokens = sum(map(len, token_ids.values()))
     pieces = rows(packed, "doc_id", "start", "length", "ids_crc32")
     assert all(crc32(token_ids[n][start:][:length]) == crc for n, start, length, crc in pieces)
     assert sum(length for _, _, length, _ in pieces) == n_tokens
@@ -160,9 +159,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_root):
 def test_the_pipeline_takes_odd_and_empty_tables(spark, request, tmp_path, corpus):
     docs = request.getfixturevalue(corpus)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    docs.selectExpr(
-        "doc_id", "1 AS quality", "0 AS toxic"
-    ).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
     assert_rows(
         packed.select("doc_id"), docs.where("doc_id != 5").select("doc_id").distinct().collect()

@@ -110,9 +110,8 @@ def test_odd_documents_come_back_from_the_store(
 
 def test_no_documents_make_an_empty_store(spark, tmp_path, no_docs, odd_docs, tokenizer_file):
     assert write_tokens(no_docs, str(tmp_path), tokenizer_file, END_ID).count() == 0
-    assert rows(read_tokens(spark, str(tmp_path))) == rows(
-        fetch_tokens(odd_docs, str(tmp_path))
-    ) == []
+    assert rows(read_tokens(spark, str(tmp_path))) == []
+    assert rows(fetch_tokens(odd_docs, str(tmp_path))) == []
 
 
 def test_a_large_end_id_widens_the_files(spark, tmp_path, tokenizer_file):
@@ -154,9 +153,8 @@ def test_checksums_and_the_footer_reveal_damage():
     writer.write(data)
     writer.finish(b"note")
     reader = SeekableReader(sink)
-    assert (
-        reader.read(95, 305), reader.read(0, 1000), reader.note()
-    ) == (data[95:305], data, b"note")
+    assert reader.read(95, 305) == data[95:305]
+    assert (reader.read(0, 1000), reader.note()) == (data, b"note")
 
     # Damage made up for the test. Random bytes are stored raw, so only the checksum can tell.
     flipped = bytearray(sink.getvalue())

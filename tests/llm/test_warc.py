@@ -101,10 +101,9 @@ def test_segments_are_ordered_deduplicated_and_verified(spark, tmp_path):
     (tmp_path / "a b.warc.gz").write_bytes(b"".join(records[::2]))
     (tmp_path / "plain.warc").write_bytes(gzip.decompress(b"".join(records[1::2])))
     incomplete = "missing or conflicting segment"
+    captures = read_archives(list_archives(spark, f"{tmp_path}/*"))
     assert_rows(
-        read_archives(
-            list_archives(spark, f"{tmp_path}/*")
-        ).select("page_id", "problem", "payload"),
+        captures.select("page_id", "problem", "payload"),
         [
             (1, None, PAYLOAD),
             (2, None, PAYLOAD),
