@@ -11,7 +11,7 @@ import pytest
 from tests.helpers import assert_rows, rows
 from tests.llm.corpus import embeddings
 from tillroll.llm.exact_search import VerticalShard, exact_top_k, quantized
-from tillroll.llm.graph_search import Walker, search_graph
+from tillroll.llm.graph_search import Walker, rows_to_visit, search_graph
 from tillroll.llm.neighbour_graph import build_graph
 from tillroll.llm.vectors import recall
 
@@ -85,6 +85,14 @@ def test_descent_finds_the_true_neighbours_and_a_walk_reads_few_rows(spark):
     assert n_scored < 0.15 * 100 * 3000
 
 
+def test_queries_visit_few_regions_where_vectors_have_structure(spark):
+    df = embeddings(spark, enumerate(clustered(8000).tolist()))
+    queries, graph = df.where("vec_id % 10 = 0"), build_graph(df, rows_per_shard=200)
+    assert graph.sizes.sum() == 8000 and rows_to_visit(queries, graph, 10, 0.99) < 8000 / 8
+    assert graph.nodes.groupBy("shard").count().where("count > 250").isEmpty()
+    assert recall(search_graph(queries, graph, 10), exact_top_k(queries, df, 10)) > 0.93
+
+
 def test_graph_search_recalls_enough_on_noise_of_any_norm_with_a_frequent_vector(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(3000, 48)) * rng.lognormal(0, 0.3, (3000, 1))

@@ -8,6 +8,7 @@ k-th best score even so are dropped, and later blocks read only the compacted su
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -38,7 +39,7 @@ def quantized(vectors: DataFrame, scale: int) -> DataFrame:
 
     def whole(x):
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
 
     return vectors.select("vec_id", F.transform("embedding", whole).alias("embedding"))
 
@@ -60,10 +61,15 @@ def exact_top_k(
     """
     kinds = [frame.schema["embedding"].dataType.elementType for frame in (queries, vectors)]
     score_type = "int64" if all(isinstance(kind, IntegralType) for kind in kinds) else "float64"
-    shards, n_shards = dealt(usable_vectors(vectors), "shard", rows_per_shard)
-    search = partial(_search_tile, k=k, dtype=score_type)
+    rows = usable_vectors(vectors)
+    n_shards = F.lit(max(math.ceil(rows.count() / rows_per_shard), 1))
     return search_in_tiles(
-        usable_vectors(queries), shards, n_shards, search, score_type, k, queries_per_block
+        usable_vectors(queries).withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1))),
+        rows.withColumn("shard", dealt(n_shards)),
+        partial(_search_tile, k=k, dtype=score_type),
+        score_type,
+        k,
+        queries_per_block,
     )
 
 

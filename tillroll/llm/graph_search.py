@@ -1,9 +1,11 @@
 """Approximate top-k inner product search by greedy walks over a neighbour graph.
 
 A walk keeps a beam of the best nodes that it has seen, and keeps stepping to the neighbours of the
-best ones that it has not left yet. How wide the beam must be depends on the data, so each tile
-measures the recall of a few of its queries against brute force and widens the beam until it
-suffices.
+best ones that it has not left yet. A query walks the shards of its nearest regions.
+
+How many regions and how wide a beam that takes depends on the data, so both are measured against
+brute force: the regions once with `REGION_PROBES` queries, the beam in each tile with about
+`BEAM_PROBES` of its queries.
 """
 
 from __future__ import annotations
@@ -14,14 +16,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.llm.batches import offsets_of, places_in_runs
-from tillroll.llm.neighbour_graph import NeighbourGraph, searchable
-from tillroll.llm.vectors import best_matches, inner_products, matrices, search_in_tiles
-
-TARGET_RECALL = 0.96
-QUERIES_PER_BLOCK = 1024
-PROBE_QUERIES = 48
+from tillroll.llm.exact_search import exact_top_k
+from tillroll.llm.inputs import drawn_by_id
+from tillroll.llm.neighbour_graph import NeighbourGraph, searchable, shards_of_region
+from tillroll.llm.vectors import (
+    QUERIES_PER_BLOCK,
+    best_matches,
+    inner_products,
+    matrices,
+    search_in_tiles,
+)
+
+TARGET_RECALL = 0.95
+REGION_PROBES = 256
+BEAM_PROBES = 64
 WALKS_AT_ONCE = 128
 NODES_PER_STEP = 4
 
@@ -39,10 +50,32 @@ def search_graph(
     original vectors. Ties go to the smaller id, and a query never finds the row with its own id.
     Queries are cleaned like the vectors in `build_graph`.
     """
-    search = partial(_search_tile, k=k, target_recall=target_recall)
-    return search_in_tiles(
-        searchable(queries), graph.nodes, graph.n_shards, search, "float64", k, queries_per_block
+    # A quarter of the allowed misses goes to the choice of regions, and the rest to the walks.
+    queries, misses = searchable(queries), 1 - target_recall
+    n_rows = rows_to_visit(queries, graph, k, 1 - misses / 4)
+    regions = F.explode(graph.regions.nearest("embedding", graph.sizes, n_rows))
+    first, n_shards = shards_of_region(graph.first_shards)
+    visits = (
+        queries.withColumn("region", regions)
+        .where(n_shards > 0)
+        .withColumn("shard", F.explode(F.sequence(first, first + n_shards - 1)))
     )
+    search = partial(_search_tile, k=k, target_recall=1 - 3 * misses / 4)
+    return search_in_tiles(visits, graph.nodes, search, "float64", k, queries_per_block)
+
+
+def rows_to_visit(queries: DataFrame, graph: NeighbourGraph, k: int, share: float) -> int:
+    """How many rows the nearest regions must hold to include a share of the true top k."""
+    probes = drawn_by_id(queries.select("vec_id", "embedding"), "vec_id", REGION_PROBES).toArrow()
+    rows = graph.nodes.select(F.explode("vec_ids").alias("vec_id"), "embedding", "shard")
+    truth = exact_top_k(queries.sparkSession.createDataFrame(probes), rows, k)
+    found = rows.join(F.broadcast(truth), "vec_id").select("query_id", "shard").toArrow()
+    if not len(found):
+        return k + 1
+    probe = pc.index_in(found["query_id"], probes["vec_id"]).to_numpy()
+    region = graph.first_shards.searchsorted(found["shard"].to_numpy(), "right") - 1
+    before = graph.regions.rows_before(matrices(probes["embedding"])[0], graph.sizes)
+    return max(int(np.quantile(before[probe, region], share, method="higher")), k) + 1
 
 
 class Walker:
@@ -115,7 +148,7 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, target_recall: float)
     walker = Walker(vectors, sources.to_numpy(), targets.to_numpy())
 
     # One more than k, since the query's own row may be among them.
-    probes = queries[:: max(len(queries) // PROBE_QUERIES, 1)]
+    probes = queries[:: max(len(queries) // BEAM_PROBES, 1)]
     width = walker.sufficient_width(probes, k + 1, target_recall)
     smallest_ids, query_ids = pc.list_slice(vec_ids, 0, k + 1), block["query_id"].to_numpy()
     matches = []

@@ -43,21 +43,20 @@ def targets_of(labels: DataFrame, label: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.avg("target").alias("target"))
 
 
-def labelled_sample(docs: DataFrame, targets: DataFrame, max_rows: int) -> DataFrame:
-    """`doc_id, text, target` of at most `max_rows` documents, chosen by the hash of their id.
+def drawn_by_id(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The `max_rows` rows whose keys have the smallest hashes, whatever the partitioning."""
+    # Only twice the wanted share passes to the one task that makes the exact cut.
+    draw = F.xxhash64(F.lit("draw"), key) / 2.0**64 + 0.5
+    likely = rows.where(draw <= (2 * max_rows + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw, key).limit(max_rows)
 
-    The choice is made on ids alone and does not depend on partitioning.
-    """
+
+def labelled_sample(docs: DataFrame, targets: DataFrame, max_rows: int) -> DataFrame:
+    """`doc_id, text, target` of at most `max_rows` documents, which are drawn by id alone."""
     texts = texts_of(docs)
-    present = targets.join(texts, "doc_id", "left_semi")
-    # Twice the wanted share passes to the one task that makes the exact cut.
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    drawn = present.where(draw <= (2 * max_rows + 100) / max(present.count(), 1))
-    chosen = drawn.orderBy(draw, "doc_id").limit(max_rows)
-    sample = texts.join(F.broadcast(chosen), "doc_id")
-    return sample.groupBy("doc_id").agg(
-        F.max("text").alias("text"), F.max("target").alias("target")
-    )
+    chosen = drawn_by_id(targets.join(texts, "doc_id", "left_semi"), "doc_id", max_rows)
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id")
+    return sample.agg(F.max("text").alias("text"), F.max("target").alias("target"))
 
 
 def unused_name(df: DataFrame, name: str) -> str:

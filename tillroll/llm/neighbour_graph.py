@@ -4,9 +4,9 @@ The graph starts at random. Each pass joins it with itself: all nodes that a hub
 point to it are neighbours of neighbours, so they are compared, and each node keeps the best that
 it has met. The passes end when one changes little.
 
-Rows are dealt into shards, and edges stay within a shard. A search can then walk a shard in the
-memory of one task, and finds as much in a huge corpus as in a small one. Within a shard, equal
-vectors are one node. The passes shuffle vectors as 8-bit codes, a quarter of their size.
+Rows are divided into regions of similar direction (see `regions`), and a large region is dealt
+into several shards. Edges stay within a shard, so a search can walk it in the memory of one task.
+There, equal vectors are one node. The passes shuffle vectors as 8-bit codes.
 """
 
 from __future__ import annotations
@@ -16,10 +16,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import binaries, flat_bytes, lists, matrix_rows, places_in_runs
+from tillroll.llm.batches import (
+    binaries,
+    flat_bytes,
+    lists,
+    matrix_rows,
+    offsets_of,
+    places_in_runs,
+)
+from tillroll.llm.regions import Regions
 from tillroll.llm.vectors import dealt, matrices, usable_vectors
 from tillroll.sources.scratch import stage_as_parquet, temporary_stages
 
@@ -35,10 +43,15 @@ OFFERS_PER_CIRCLE = 3
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """`nodes` has `shard, node, vec_ids, embedding, neighbours`; nodes count from 0 per shard."""
+    """`nodes` has `shard, node, vec_ids, embedding, neighbours`; nodes count from 0 per shard.
+
+    Region i holds `sizes[i]` rows, in the shards from `first_shards[i]` until the next region's.
+    """
 
     nodes: DataFrame
-    n_shards: int
+    regions: Regions
+    sizes: np.ndarray
+    first_shards: np.ndarray
 
 
 def searchable(vectors: DataFrame) -> DataFrame:
@@ -57,9 +70,22 @@ def build_graph(
     A null or zero vector, one with a null or non-finite component and a row without an id take no
     part. Rows that share an id count once. A shorter vector ends in zeros.
     """
-    shards, n_shards = dealt(searchable(vectors), "shard", rows_per_shard)
+    rows = searchable(vectors)
+    regions = Regions.fitted(rows, rows_per_shard)
     with temporary_stages(vectors.sparkSession) as keep:
-        return NeighbourGraph(keep(_descend(shards, degree, max_passes), "graph"), n_shards)
+        rows = stage_as_parquet(rows.withColumn("region", regions.home("embedding")), "regions")
+        counted = dict(rows.groupBy("region").count().collect())
+        sizes = np.array([counted.get(region, 0) for region in range(len(regions.centres))], int)
+        first_shards = offsets_of(-(-sizes // rows_per_shard))
+        first, n_shards = shards_of_region(first_shards)
+        nodes = _descend(rows.withColumn("shard", first + dealt(n_shards)), degree, max_passes)
+        return NeighbourGraph(keep(nodes, "graph"), regions, sizes, first_shards)
+
+
+def shards_of_region(first_shards: np.ndarray) -> tuple[Column, Column]:
+    """The first shard of a row's `region`, and how many it has."""
+    firsts, region = F.lit(first_shards.astype(np.int32)), F.col("region")
+    return firsts[region], firsts[region + 1] - firsts[region]
 
 
 def _descend(shards: DataFrame, degree: int, max_passes: int) -> DataFrame:

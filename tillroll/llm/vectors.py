@@ -13,13 +13,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.inputs import one_row_per_id
+from tillroll.operators.joins import broadcast_if_few
+from tillroll.sources.scratch import stage_as_parquet
 
-QUERIES_PER_BLOCK = 4096
+QUERIES_PER_BLOCK = 16_384
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -29,22 +31,23 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(rows, "vec_id", "embedding").where(finite)
 
 
-def dealt(rows: DataFrame, name: str, per_part: int) -> tuple[DataFrame, int]:
-    """The rows with a column that deals them into parts of about a size, and how many parts."""
-    n_parts = max(math.ceil(rows.count() / per_part), 1)
-    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")), n_parts
+def dealt(n_parts: Column) -> Column:
+    """One of so many parts for each row, by the hash of its id."""
+    return F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")
 
 
 def search_in_tiles(
     queries: DataFrame,
-    shards: DataFrame,
-    n_shards: int,
+    rows: DataFrame,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
     k: int,
     queries_per_block: int,
 ) -> DataFrame:
-    """Run `search(queries, rows)` on every tile, and rank each query's k best matches."""
+    """Run `search(queries, rows)` on every tile, and rank each query's k best matches.
+
+    Both sides have a `shard`; a query has a row for each shard that it is to visit.
+    """
     schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": score_type})
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -52,13 +55,18 @@ def search_in_tiles(
             return search(block, shard).cast(schema)
         return schema.empty_table()
 
-    def copied(rows: DataFrame, name: str, n_copies: int):
-        copies = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
-        return rows.withColumn(name, copies).groupBy("block", "shard")
+    n_blocks = F.ceil(F.count("*") / queries_per_block).cast("int").alias("n_blocks")
+    loads = stage_as_parquet(queries.groupBy("shard").agg(n_blocks), "loads")
+    loads = broadcast_if_few(loads, loads.count())
+    blocks = queries.join(loads, "shard").withColumn("block", dealt(F.col("n_blocks")))
+    blocks = blocks.selectExpr(
+        "shard AS visited", "block", "vec_id AS query_id", "embedding AS query"
+    )
+    copies = rows.join(loads, "shard").selectExpr(
+        "*", "explode(sequence(0, n_blocks - 1)) AS block"
+    )
+    tiles = blocks.groupBy("visited", "block").cogroup(copies.groupBy("shard", "block"))
 
-    blocks, n_blocks = dealt(queries, "block", queries_per_block)
-    blocks = blocks.selectExpr("vec_id AS query_id", "embedding AS query", "block")
-    tiles = copied(blocks, "shard", n_shards).cogroup(copied(shards, "block", n_blocks))
     matches = tiles.applyInArrow(search_tile, from_arrow_schema(schema))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
