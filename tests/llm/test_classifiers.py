@@ -67,7 +67,8 @@ def test_the_label_model_finds_accuracies_and_correlations_without_labels():
     patterns, counts = np.unique(np.column_stack([votes, echo]), axis=0, return_counts=True)
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
 
-    assert abs(model.prevalence - 0.1) < 0.01 and model.parents[5] == 4
+    assert abs(model.prevalence - 0.1) < 0.01
+    assert model.parents.tolist() == 2 * [[-1, -1, -1, -1, -1, 4]]
     assert np.allclose(model.recalls[:5], votes[toxic].mean(axis=0), atol=0.03)
     assert np.allclose(model.precisions[:5], [toxic[fired].mean() for fired in votes.T], atol=0.03)
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]], bool))[0] < 0.02
@@ -133,7 +134,7 @@ def test_statistics_of_a_text(spark):
             "n_words": 9,
             "chars_per_word": 28 / 9,
             "words_per_line": 3,
-            "repeated_word_share": 3 / 9,
+            "word_repetition": np.log(10 / 7) / np.log(10),
             "repeated_line_share": 1 / 3,
             "stutter_share": 0,
             "capital_share": 3 / 28,

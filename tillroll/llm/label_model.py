@@ -1,8 +1,8 @@
 """A generative model of how voters fire, from which the hidden label is inferred.
 
-Given the label, each voter depends on at most one other, along the tree that explains most of
-their agreement (Chow and Liu, 1968). Voters that repeat one another therefore count once and not
-as independent witnesses. Expectation-maximisation learns the tree, the firing rates and the
+Within each class, a voter depends on at most one other, along the tree that explains most of their
+agreement there (Chow and Liu, 1968). Voters that repeat one another therefore count once and not
+as independent witnesses. Expectation-maximisation learns the trees, the firing rates and the
 prevalence from the histogram of vote patterns. Known labels anchor it, but none are needed.
 """
 
@@ -14,16 +14,22 @@ import numpy as np
 
 from tillroll.llm.linear import sigmoid
 
-TRIAL_STEPS, MAX_STEPS = 15, 500
+TRIAL_STEPS, MAX_STEPS = 25, 500
 # Before any data, a voter is taken to fire at these rates on label 0 and on label 1, with the
 # weight of so many documents. This also tells the two classes apart where no label is known.
 PRIOR_RATES = np.array([0.002, 0.3])
 PRIOR_DOCUMENTS = 2.0
+# The log likelihood that a dependency must gain, per log of the number of documents. It is far more
+# than the one half of the Schwarz criterion, since the label is the likelier reason for agreement.
+DEPENDENCY_COST = 5.0
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`rates[label, voter, vote of its parent]` is the chance of firing; -1 is no parent."""
+    """`rates[label, voter, vote]` is the chance of firing, given that vote of the voter's parent.
+
+    `parents[label, voter]` is -1 for a voter that depends on no other.
+    """
 
     prevalence: float
     parents: np.ndarray
@@ -38,7 +44,8 @@ class LabelModel:
 
     def log_joint(self, votes: np.ndarray) -> np.ndarray:
         """The log probability of each label together with each row of votes."""
-        fires = self.rates[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents)]
+        rates = self.rates[:, None]
+        fires = np.where(_parent_votes(votes, self.parents), rates[..., 1], rates[..., 0])
         priors = np.log([[1 - self.prevalence], [self.prevalence]])
         return priors + np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
 
@@ -49,12 +56,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     A group of correlated voters can pose as the label. So each voter in turn is trusted for a short
     trial. Of the trials in which the most voters beat chance, the likeliest is run to its end.
     """
-    unknown = np.isnan(labels)
+    unknown, cost = np.isnan(labels), DEPENDENCY_COST * np.log(counts.sum() + 2)
 
     def improved(belief: np.ndarray, n_steps: int) -> LabelModel:
         for _ in range(n_steps):
             anchored = np.where(unknown, belief, labels)
-            model = _estimate(votes, counts * np.stack([1 - anchored, anchored]))
+            model = _estimate(votes, counts * np.stack([1 - anchored, anchored]), cost)
             before, belief = belief, model.posterior(votes)
             if np.abs(belief - before).max(initial=0) < 1e-4:
                 break
@@ -63,20 +70,20 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     def merit(model: LabelModel) -> tuple[int, float]:
         clean, marked = model.log_joint(votes)
         each = np.where(unknown, np.logaddexp(clean, marked), clean + labels * (marked - clean))
-        likelihood = counts @ each - np.count_nonzero(model.parents >= 0) * _edge_cost(counts)
+        likelihood = counts @ each - cost * np.count_nonzero(model.parents >= 0)
         return np.count_nonzero(model.precisions > model.prevalence), likelihood
 
     trusted = [votes.any(axis=1), *(fired for fired in votes.T if fired.any())]
-    best = max((improved(np.where(fired, 0.9, 0.02), TRIAL_STEPS) for fired in trusted), key=merit)
-    return improved(best.posterior(votes), MAX_STEPS)
+    trials = [improved(np.where(fired, 0.999, 0.02), TRIAL_STEPS) for fired in trusted]
+    return improved(max(trials, key=merit).posterior(votes), MAX_STEPS)
 
 
-def _estimate(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
+def _estimate(votes: np.ndarray, mass: np.ndarray, cost: float) -> LabelModel:
     """The likeliest model, where `mass[label, row]` documents have that label and those votes."""
-    parents = _dependency_tree(votes, mass)
-    given = np.stack([_parent_votes(votes, parents) == vote for vote in (0, 1)], axis=2)
-    fired = np.tensordot(mass, given & votes[:, :, None], 1)
-    seen = np.tensordot(mass, given, 1)
+    parents = np.array([_dependency_tree(votes, weights, cost) for weights in mass])
+    given = _parent_votes(votes, parents)[..., None] == [False, True]
+    seen = np.einsum("lr,lrvp->lvp", mass, given)
+    fired = np.einsum("lr,lrvp->lvp", mass, given & votes[..., None])
     prior = PRIOR_DOCUMENTS * PRIOR_RATES[:, None]
     per_class, by_voter = mass.sum(axis=1), fired.sum(axis=2) + prior
     return LabelModel(
@@ -88,16 +95,15 @@ def _estimate(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     )
 
 
-def _dependency_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning forest of greatest conditional mutual information."""
+def _dependency_tree(votes: np.ndarray, weights: np.ndarray, cost: float) -> np.ndarray:
+    """Each voter's parent in the spanning forest of greatest mutual information, net of costs."""
     n_voters = votes.shape[1]
-    gain = np.full((n_voters, n_voters), -_edge_cost(mass))
-    for weights in mass:
-        for first in (votes, ~votes):
-            for second in (votes, ~votes):
-                joint = (first.T * weights) @ second
-                apart = np.outer(weights @ first, weights @ second) / max(weights.sum(), 1e-12)
-                gain += joint * np.log((joint + 1e-12) / (apart + 1e-12))
+    gain = np.full((n_voters, n_voters), -cost)
+    for first in (votes, ~votes):
+        for second in (votes, ~votes):
+            joint = (first.T * weights) @ second
+            apart = np.outer(weights @ first, weights @ second) / max(weights.sum(), 1e-12)
+            gain += joint * np.log((joint + 1e-12) / (apart + 1e-12))
 
     parents, best = np.full(n_voters, -1), np.zeros(n_voters)
     waiting = np.ones(n_voters, bool)
@@ -109,10 +115,6 @@ def _dependency_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
     return parents
 
 
-def _edge_cost(counts: np.ndarray) -> float:
-    """The log likelihood that an edge's two parameters must gain, by the Schwarz criterion."""
-    return np.log(counts.sum() + 2)
-
-
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    return (votes[:, parents] & (parents >= 0)).astype(int)
+    """Indexed by label, row and voter."""
+    return np.stack([votes[:, of_class] & (of_class >= 0) for of_class in parents])

@@ -77,6 +77,11 @@ def text_statistics(text: Column) -> Column:
     def repeated_share(items: Column) -> Column:
         return share(F.size(items) - F.size(F.array_distinct(items)), F.size(items))
 
+    def repetition(items: Column) -> Column:
+        # Vocabulary grows as a power of length, so in logarithms a long text is not repetitive.
+        in_all, distinct = F.log1p(F.size(items)), F.log1p(F.size(F.array_distinct(items)))
+        return share(in_all - distinct, in_all)
+
     def measures(parts: Column) -> Column:
         n_chars, n_words = parts["n_chars"], F.size(parts["words"])
 
@@ -87,7 +92,7 @@ def text_statistics(text: Column) -> Column:
             "n_words": n_words.cast("double"),
             "chars_per_word": share(n_chars, n_words),
             "words_per_line": share(n_words, F.size(parts["lines"])),
-            "repeated_word_share": repeated_share(parts["words"]),
+            "word_repetition": repetition(parts["words"]),
             "repeated_line_share": repeated_share(parts["lines"]),
             "stutter_share": share(_n_stutters(parts["words"]), n_words),
             "capital_share": share(n_of(r"\p{Lu}"), n_chars),
