@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Working arrays are some tens of times larger than the text that they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -35,6 +37,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(rows.to_numpy(), encoded.indices.to_numpy(), encoded.dictionary)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless a size has been chosen for it.
+
+    The JVM and the worker each hold several copies of a batch, all of them outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def small_slices(
     batches: Iterable[pa.RecordBatch], name: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -47,6 +58,8 @@ def small_slices(
             cuts = np.flatnonzero(np.diff(starts // limit)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
+    # Workers are reused, and would otherwise carry their peak into every later stage.
+    pa.default_memory_pool().release_unused()
 
 
 def batched_rows(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column
+from tillroll.llm.batches import limit_batches
 from tillroll.operators.joins import broadcast_if_few
 
 
@@ -14,7 +15,8 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with a null text as the empty one."""
+    """Only `doc_id` and `text`, with a null text as the empty one, ready to be sent to Python."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Words, binaries, flat_bytes, small_slices, split_words
+from tillroll.llm.batches import SLICE_BYTES, Words, binaries, flat_bytes, small_slices, split_words
 from tillroll.llm.linear import SparseMatrix
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -70,7 +70,7 @@ def telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
 
 def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_slices(batches, limit=4 << 20):
+    for batch in small_slices(batches, limit=2 * SLICE_BYTES):
         words, targets = _without_repeats(_words(batch["text"])), batch["target"].to_numpy()
         for terms in _forms(words.distinct):
             encoded = terms.dictionary_encode()

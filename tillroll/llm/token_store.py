@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import batched_rows, flat_bytes, offsets_of, small_slices
+from tillroll.llm.batches import SLICE_BYTES, batched_rows, flat_bytes, offsets_of, small_slices
 from tillroll.llm.files import create, new_file_name, open_file, spread_over_tasks
 from tillroll.llm.inputs import one_row_per_id, texts_of
 from tillroll.llm.seekable import SeekableReader, SeekableWriter
@@ -72,7 +72,7 @@ def write_tokens(
         }
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = small_slices(batches, limit=min(file_bytes, 2 << 20))
+        slices = small_slices(batches, limit=min(file_bytes, SLICE_BYTES))
         for number, first in enumerate(slices):
             entry = write_file(new_file_name(number, ".tokens.zst"), chain([first], slices))
             yield pa.RecordBatch.from_pylist([entry])

@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 from tillroll.llm.batches import binaries, flat_bytes, per_worker
 
 ID = np.dtype("<u4")
-# About 80 MB per worker. Words beyond that are encoded each time they are met.
-CACHED_WORDS = 600_000
+# About 45 MB per worker. Words beyond that are encoded each time they are met.
+CACHED_WORDS = 300_000
 WORDS_PER_CALL = 4096
 
 # Classes of UTF-8 bytes. From _VISIBLE on, the byte starts a character that is not white space.

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import lists, matrix_rows, small_slices
+from tillroll.llm.batches import limit_batches, lists, matrix_rows, small_slices
 from tillroll.llm.inputs import labelled_sample, targets_of, text_or_empty, texts_of
 from tillroll.llm.label_model import LabelModel, fit_label_model
 from tillroll.llm.linear import SparseMatrix, fit_logistic, sigmoid, sparse
@@ -91,15 +91,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score depends on the whole text and on nothing else. A null text scores as an empty one.
     """
-    return docs.select(F.col("doc_id").cast("long"), _score_of_text(model).alias("score"))
+    return docs.select(F.col("doc_id").cast("long"), _score_of_text(docs, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, unchanged."""
-    return docs.where(_score_of_text(model) < threshold)
+    return docs.where(_score_of_text(docs, model) < threshold)
 
 
-def _score_of_text(model: ToxicityModel) -> Column:
+def _score_of_text(docs: DataFrame, model: ToxicityModel) -> Column:
+    limit_batches(docs.sparkSession)
+
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         slices = small_slices([pa.record_batch({"text": texts})])

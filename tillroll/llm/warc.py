@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import batched_rows, small_slices
+from tillroll.llm.batches import batched_rows, limit_batches, small_slices
 from tillroll.llm.files import create, new_file_name, open_file, spread_over_tasks
 from tillroll.llm.inputs import one_row_per_id, text_or_empty
 from tillroll.llm.warc_format import (
@@ -66,6 +66,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     and rows that share one are archived once. No pages make no files.
     """
     spark = pages.sparkSession
+    limit_batches(spark)
     root, crawl = qualified_uri(spark, folder), uuid.uuid4().hex
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -112,6 +113,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     The columns are `record_id, record_type, page_id, url, refers_to_id, problem, payload`. A
     revisit has a null payload; see `with_originals`. A SHA-256 payload digest is verified.
     """
+    limit_batches(files.sparkSession)
     header = F.col("headers").getItem
     captures = reassembled(read_records(files)).where(
         header("warc-type").isin("response", "revisit") | F.col("problem").isNotNull()
