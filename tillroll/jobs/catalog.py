@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import require_columns
-from tillroll.operators.profile import row_count
 from tillroll.plans import catalog as plans
 from tillroll.plans.loading import parse_listings, sorted_out
+from tillroll.session import run_together
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.csv_records import CsvRecords, records_of
 from tillroll.sources.tables import write_outputs
@@ -46,13 +47,12 @@ def clean_catalog_files(
     require_columns(files.header, rules.needed_columns)
     parsed = parse_listings(files.records, files.header)
     with sorted_out(parsed, files.header) as (listings, rejected):
-        exported = write_csv(plans.clean_catalog(listings, rules), output_folder, "cleaned")
-        copies = F.col("n_rows") - row_count(exported).scalar()
-        counts = row_count(listings).withColumn("duplicate_rows", copies)
-        write_outputs(
+        export = partial(write_csv, plans.clean_catalog(listings, rules), output_folder, "cleaned")
+        report = partial(
+            write_outputs,
             output_folder,
             rejected=rejected,
             missing_values=plans.missing_before_after(listings, rules),
-            duplicates=plans.shape_change(counts, listings, rules),
+            duplicates=plans.duplicate_summary(listings, rules),
         )
-    return exported
+        return run_together(spark, [export, report])[0]

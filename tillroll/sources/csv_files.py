@@ -52,7 +52,9 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     writer = nan_to_null(df).write.mode("overwrite")
     writer.options(header=True, emptyValue="", lineSep="\n", **_DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, df.schema)
+    # These files are well formed and the work of one task each, which suits Spark's own reader.
+    reader = df.sparkSession.read.schema(df.schema).options(header=True, **_DIALECT)
+    return reader.csv(path, multiLine=True, mode="FAILFAST")
 
 
 def split_records(
