@@ -19,9 +19,10 @@ TRIAL_STEPS, MAX_STEPS = 25, 500
 # weight of so many documents. This also tells the two classes apart where no label is known.
 PRIOR_RATES = np.array([0.002, 0.3])
 PRIOR_DOCUMENTS = 2.0
-# The log likelihood that a dependency must gain, per log of the number of documents. It is far more
-# than the one half of the Schwarz criterion, since the label is the likelier reason for agreement.
-DEPENDENCY_COST = 5.0
+# The log likelihood that a dependency must gain in each class, per log of the number of documents.
+# Both exceed the one half of the Schwarz criterion, since the label is the likelier reason for
+# voters to agree. That they err together takes the most evidence.
+DEPENDENCY_COSTS = np.array([5.0, 2.0])
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     A group of correlated voters can pose as the label. So each voter in turn is trusted for a short
     trial. Of the trials in which the most voters beat chance, the likeliest is run to its end.
     """
-    unknown, cost = np.isnan(labels), DEPENDENCY_COST * np.log(counts.sum() + 2)
+    unknown, costs = np.isnan(labels), DEPENDENCY_COSTS * np.log(counts.sum() + 2)
 
     def improved(belief: np.ndarray, n_steps: int) -> LabelModel:
         for _ in range(n_steps):
             anchored = np.where(unknown, belief, labels)
-            model = _estimate(votes, counts * np.stack([1 - anchored, anchored]), cost)
+            model = _estimate(votes, counts * np.stack([1 - anchored, anchored]), costs)
             before, belief = belief, model.posterior(votes)
             if np.abs(belief - before).max(initial=0) < 1e-4:
                 break
@@ -70,7 +71,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     def merit(model: LabelModel) -> tuple[int, float]:
         clean, marked = model.log_joint(votes)
         each = np.where(unknown, np.logaddexp(clean, marked), clean + labels * (marked - clean))
-        likelihood = counts @ each - cost * np.count_nonzero(model.parents >= 0)
+        likelihood = counts @ each - costs @ np.count_nonzero(model.parents >= 0, axis=1)
         return np.count_nonzero(model.precisions > model.prevalence), likelihood
 
     trusted = [votes.any(axis=1), *(fired for fired in votes.T if fired.any())]
@@ -78,9 +79,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     return improved(max(trials, key=merit).posterior(votes), MAX_STEPS)
 
 
-def _estimate(votes: np.ndarray, mass: np.ndarray, cost: float) -> LabelModel:
+def _estimate(votes: np.ndarray, mass: np.ndarray, costs: np.ndarray) -> LabelModel:
     """The likeliest model, where `mass[label, row]` documents have that label and those votes."""
-    parents = np.array([_dependency_tree(votes, weights, cost) for weights in mass])
+    parents = np.array([_dependency_tree(votes, *of_class) for of_class in zip(mass, costs)])
     given = _parent_votes(votes, parents)[..., None] == [False, True]
     seen = np.einsum("lr,lrvp->lvp", mass, given)
     fired = np.einsum("lr,lrvp->lvp", mass, given & votes[..., None])

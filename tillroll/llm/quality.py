@@ -134,7 +134,7 @@ def train_quality(
         )
     holds = patterns["holding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     holds = holds.reshape(len(patterns), len(rules))
-    # Of the rules that pick the same examples only the first, a shortest, is offered.
+    # Of the rules that pick the same examples only the first is offered.
     offered = sorted({holds[:, i].tobytes(): i for i in reversed(range(len(rules)))}.values())
     intercept, weights = fit_logistic(
         sparse(holds[:, offered]),
@@ -162,7 +162,7 @@ def drop_low_quality(
 
 
 def _candidate_rules(examples: DataFrame) -> list[Rule]:
-    """The paths to all nodes of a forest, shortest first."""
+    """The paths to all nodes of a forest: short ones first, then those on telling statistics."""
     names = examples.schema["of"].dataType.names
     # The sample is bounded. In one ordered partition it gives the same forest on any cluster.
     training = (
@@ -176,11 +176,17 @@ def _candidate_rules(examples: DataFrame) -> list[Rule]:
     if training.select("label").distinct().count() < 2:
         return []
     forest = RandomForestClassifier(
-        numTrees=N_TREES, maxDepth=MAX_CONDITIONS, maxBins=256, impurity="entropy", seed=1
+        numTrees=N_TREES,
+        maxDepth=MAX_CONDITIONS,
+        featureSubsetStrategy="0.6",
+        maxBins=256,
+        impurity="entropy",
+        seed=1,
     ).fit(training)
     roots = [tree._call_java("rootNode") for tree in forest.trees]
     rules = {rule for root in roots for rule in _paths(root, names, {})}
-    return sorted(rules, key=lambda rule: (len(rule), rule))
+    importance = dict(zip(names, forest.featureImportances.toArray()))
+    return sorted(rules, key=lambda rule: (len(rule), -sum(importance[c[0]] for c in rule), rule))
 
 
 def _paths(node, names: list[str], so_far: dict[str, Condition]) -> Iterator[Rule]:

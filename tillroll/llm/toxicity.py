@@ -78,7 +78,7 @@ def train_toxicity(
         describe = partial(_features, voters=voters, vocabulary=vocabulary)
         features, targets = _gathered(sample, describe)
 
-    # Terms and voters can only raise a score, so padding a text with harmless words hides nothing.
+    # Terms and voters can only raise a score, so no word can be added to cancel an insult.
     sizes = [len(vocabulary), len(voters.names), 1]
     penalties = np.repeat([TERM_PENALTY, VOTER_PENALTY, LENGTH_PENALTY], sizes)
     lowest = np.repeat([0, 0, -np.inf], sizes)

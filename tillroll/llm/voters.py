@@ -41,7 +41,8 @@ SEED_PATTERNS = {
 }
 # The votes on a document are the bits of one integer, and their histogram is held in memory.
 MAX_VOTERS = 22
-MIN_NEWLY_COVERED = 1.5
+# The toxic documents that must speak for a term: more if a single use of it is to fire.
+MIN_WITNESSES, MIN_WITNESSES_FOR_ONE_USE = 2, 3
 PRECISE_SHARE = 0.85
 
 
@@ -88,10 +89,11 @@ def covering_lexicons(
     fires = _surplus(counts, min_uses)
     holders = fires._replace(values=np.ones(len(fires.values))).transposed()
     unused = np.ones(len(terms), bool)
+    witnesses = MIN_WITNESSES if min_uses > 1 else MIN_WITNESSES_FOR_ONE_USE
     lexicons = {}
     for number in range(1, n_lexicons + 1):
         worth, chosen = targets - 3 * (1 - targets), []
-        while (gains := holders.times(worth) * unused).max(initial=0) >= MIN_NEWLY_COVERED:
+        while (gains := holders.times(worth) * unused).max(initial=0) >= witnesses:
             best = gains.argmax()
             chosen.append(terms[best])
             worth[fires.rows[fires.columns == best]] = 0
@@ -104,7 +106,8 @@ def covering_lexicons(
 def precise_lexicon(terms: Sequence[str], counts: SparseMatrix, targets: np.ndarray) -> Lexicon:
     """All telling terms, given best first, that hardly any clean document holds."""
     holders = counts._replace(values=np.ones(len(counts.values))).transposed()
-    precise = holders.times(targets) >= PRECISE_SHARE * holders.times(np.ones(len(targets)))
+    n_toxic, n_all = holders.times(targets), holders.times(np.ones(len(targets)))
+    precise = n_toxic >= np.maximum(PRECISE_SHARE * n_all, MIN_WITNESSES_FOR_ONE_USE)
     chosen = []
     for term in compress(terms, precise):
         if not any(_overlap(term, other) for other in chosen):
