@@ -77,8 +77,13 @@ def test_the_forecast_equals_least_squares(spark, data_dir):
     design = np.column_stack([t - t[0], t[:, None] % 12 == np.arange(12)])
     expected = []
     for category, group in months.groupby("category"):
-        history = group.set_index("t").y.reindex(t[:-12], fill_value=0)
-        fitted = design[-12:] @ np.linalg.lstsq(design[:-12], history)[0]
+        history = group.set_index("t").y.reindex(t[:-12], fill_value=0).to_numpy()
+        # Beside a huge amount, one solve in doubles loses digits; solving for the rest finds them.
+        weights = np.zeros(13, np.longdouble)
+        for _ in range(3):
+            pull = design[:-12].T @ (history - design[:-12] @ weights)
+            weights += np.linalg.solve(design[:-12].T @ design[:-12], pull.astype(float))
+        fitted = design[-12:] @ weights
         expected += [(category, n // 12, n % 12 + 1, float(y)) for n, y in zip(t[-12:], fitted)]
     assert_rows(estimates.monthly_sales_forecast(spark, data_dir), expected, tolerance=1e-9)
 
