@@ -115,6 +115,24 @@ def test_segments_are_ordered_deduplicated_and_verified(spark, tmp_path):
     )
 
 
+def test_a_reused_id_is_one_conflict_and_each_segment_without_an_origin_is_reported(
+    spark, tmp_path
+):
+    rng = random.Random(2)
+    reused = [segment for _ in range(200) for segment in segments_of(1, rng.randbytes(300))]
+    nameless = [record({"WARC-Segment-Number": 1, "Page-ID": n}, b"x") for n in (3, 4)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*reused, *segments_of(2), *nameless]))
+    captures = read_archives(list_archives(spark, str(tmp_path)))
+    assert_rows(
+        captures.select("page_id", "problem", "payload"),
+        [
+            (1, "missing or conflicting segment", None),
+            (2, None, PAYLOAD),
+            *((page_id, "segment without an origin", None) for page_id in (3, 4)),
+        ],
+    )
+
+
 def test_a_damaged_file_is_read_up_to_the_damage(spark, tmp_path):
     sound, lost = (record(headers_of(n), b"HTTP/1.0 200 OK\r\n\r\n" + PAYLOAD) for n in (1, 2))
     (tmp_path / "cut.warc.gz").write_bytes(sound + lost[:-200])

@@ -156,22 +156,31 @@ def reassembled(records: DataFrame) -> DataFrame:
     """`read_records` with each segmented record in one piece, under its first segment's headers.
 
     A segment that was delivered several times counts once. A record with a missing, conflicting
-    or wrongly sized segment has a problem and no block.
+    or wrongly sized segment has a problem and no block, and so has each segment without an origin.
+    One block per segment number is kept before the shuffle, so a group is never larger than the
+    longest record, however many records claim the same id.
     """
     header = F.col("headers").getItem
+    origin = F.coalesce(header("warc-segment-origin-id"), header("warc-record-id"))
     is_segment = header("warc-segment-number").isNotNull()
-    pieces = records.where(is_segment).select(
-        F.coalesce(header("warc-segment-origin-id"), header("warc-record-id")).alias("origin"),
+    has_origin = is_segment & origin.isNotNull()
+    pieces = records.where(has_origin).select(
+        origin.alias("origin"),
         header("warc-segment-number").try_cast("int").alias("number"),
         header("warc-segment-total-length").try_cast("long").alias("total"),
-        F.xxhash64("block").alias("content"),
         "headers",
         "block",
     )
+    content = F.xxhash64("block", "total")
     grouped = (
-        pieces.dropDuplicates(["origin", "number", "total", "content"])
+        pieces.groupBy("origin", "number")
+        .agg(
+            (F.min(content) != F.max(content)).alias("conflicts"),
+            *(F.first(name).alias(name) for name in ("total", "headers", "block")),
+        )
         .groupBy("origin")
         .agg(
+            F.bool_or("conflicts").alias("conflicts"),
             F.min_by("headers", "number").alias("headers"),
             F.max("total").alias("total"),
             F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
@@ -179,14 +188,17 @@ def reassembled(records: DataFrame) -> DataFrame:
         .withColumn("block", _concatenated(F.col("parts.block")))
     )
     numbered_through = F.col("parts.number").eqNullSafe(F.sequence(F.lit(1), F.size("parts")))
+    is_complete = numbered_through & F.isnotnull("total") & ~F.col("conflicts")
     problem = (
-        F.when(~numbered_through | F.isnull("total"), "missing or conflicting segment")
+        F.when(~is_complete, "missing or conflicting segment")
         .when(F.length("block") != F.col("total"), "wrong total length")
         .alias("problem")
     )
-    checked = grouped.select("headers", problem, "block")
-    whole = checked.withColumn("block", F.when(F.isnull("problem"), F.col("block")))
-    return records.where(~is_segment).unionByName(whole)
+    alone = records.where(~has_origin).withColumn(
+        "problem", F.when(is_segment, "segment without an origin").otherwise(F.col("problem"))
+    )
+    checked = alone.unionByName(grouped.select("headers", problem, "block"))
+    return checked.withColumn("block", F.when(F.isnull("problem"), F.col("block")))
 
 
 def with_originals(captures: DataFrame, *names: str) -> DataFrame:
