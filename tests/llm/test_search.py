@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_rows, rows
+from tests.helpers import assert_rows, plan_of, rows
 from tests.llm.corpus import embeddings
 from tillroll.llm.exact_search import VerticalShard, exact_top_k, quantized
 from tillroll.llm.graph_search import Walker, rows_to_visit, search_graph
@@ -106,6 +107,16 @@ def test_graph_search_recalls_enough_on_noise_of_any_norm_with_a_frequent_vector
     assert all(math.isclose(score, points[q] @ points[n]) and q != n for q, _, n, score in matches)
 
 
+def test_a_frequent_vector_is_one_node_and_its_first_copies_are_found(spark):
+    vectors = {n: [3.0, 4.0] if n % 10 else [1.0, n / 1000] for n in range(300)}
+    df = embeddings(spark, vectors.items())
+    graph = build_graph(df, rows_per_shard=50)
+    assert graph.sizes.tolist() == [31] and graph.copies.count() == 269
+    found = search_graph(df.where("vec_id IN (0, 1, 3, 299)"), graph, 5)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(found), re.DOTALL)
+    assert_rows(found, brute_force(vectors, [0, 1, 3, 299], 5), tolerance=1e-12)
+
+
 def test_graph_search_takes_odd_vectors(spark):
     df = embeddings(spark, ODD_VECTORS)
     graph = build_graph(df, rows_per_shard=3)

@@ -23,6 +23,7 @@ from tillroll.llm.vectors import (
     dealt,
     inner_products,
     matrices,
+    ranked_matches,
     search_in_tiles,
     usable_vectors,
 )
@@ -63,14 +64,15 @@ def exact_top_k(
     score_type = "int64" if all(isinstance(kind, IntegralType) for kind in kinds) else "float64"
     rows = usable_vectors(vectors)
     n_shards = F.lit(max(math.ceil(rows.count() / rows_per_shard), 1))
-    return search_in_tiles(
+    # One more than k, since the query's own row may be among them.
+    matches = search_in_tiles(
         usable_vectors(queries).withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1))),
         rows.withColumn("shard", dealt(n_shards)),
-        partial(_search_tile, k=k, dtype=score_type),
+        partial(_search_tile, k=k + 1, dtype=score_type),
         score_type,
-        k,
         queries_per_block,
     )
+    return ranked_matches(matches.where("vec_id != query_id"), k)
 
 
 class VerticalShard:
@@ -122,8 +124,7 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, dtype: str) -> pa.Tab
 
     matches = []
     for query_id, query in zip(block["query_id"].to_numpy(), queries):
-        # One more than k, since the query's own row may be among them.
-        rows, _ = vertical.survivors(query.astype(np.float64), k + 1)
+        rows, _ = vertical.survivors(query.astype(np.float64), k)
         scores = inner_products(vectors[rows], query)
         matches.append(best_matches(np.full(len(rows), query_id), ids[rows], scores, k))
     return pa.concat_tables(matches).combine_chunks()

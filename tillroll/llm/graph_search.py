@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import offsets_of, places_in_runs
@@ -27,8 +27,10 @@ from tillroll.llm.vectors import (
     best_matches,
     inner_products,
     matrices,
+    ranked_matches,
     search_in_tiles,
 )
+from tillroll.operators.joins import lookup
 
 TARGET_RECALL = 0.95
 REGION_PROBES = 256
@@ -60,14 +62,17 @@ def search_graph(
         .where(n_shards > 0)
         .withColumn("shard", F.explode(F.sequence(first, first + n_shards - 1)))
     )
-    search = partial(_search_tile, k=k, target_recall=1 - 3 * misses / 4)
-    return search_in_tiles(visits, graph.nodes, search, "float64", k, queries_per_block)
+    # One more than k, since the query's own row may be among them.
+    search = partial(_search_tile, k=k + 1, target_recall=1 - 3 * misses / 4)
+    nodes = search_in_tiles(visits, graph.nodes, search, "float64", queries_per_block)
+    matches = _with_copies(ranked_matches(nodes, k + 1), graph.copies, k)
+    return ranked_matches(matches.where("vec_id != query_id"), k)
 
 
 def rows_to_visit(queries: DataFrame, graph: NeighbourGraph, k: int, share: float) -> int:
     """How many rows the nearest regions must hold to include a share of the true top k."""
     probes = drawn_by_id(queries.select("vec_id", "embedding"), "vec_id", REGION_PROBES).toArrow()
-    rows = graph.nodes.select(F.explode("vec_ids").alias("vec_id"), "embedding", "shard")
+    rows = graph.nodes.select("vec_id", "embedding", "shard")
     truth = exact_top_k(queries.sparkSession.createDataFrame(probes), rows, k)
     found = rows.join(F.broadcast(truth), "vec_id").select("query_id", "shard").toArrow()
     if not len(found):
@@ -140,27 +145,40 @@ class Walker:
         return width
 
 
+def _with_copies(matches: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    """Add the first k copies of each node found. Later ones lose every tie to those.
+
+    Each task passes on only its own first k, so a frequent vector makes no large group.
+    """
+    place = F.row_number().over(Window.partitionBy("original").orderBy("vec_id"))
+    firsts = (
+        copies.withColumn("place", place)
+        .where(F.col("place") <= k)
+        .groupBy("original")
+        .agg(F.collect_list("vec_id"))
+    )
+    return lookup(matches, firsts.toDF("vec_id", "copies"), ["vec_id"], "left").selectExpr(
+        "query_id", "explode(array_prepend(coalesce(copies, array()), vec_id)) AS vec_id", "score"
+    )
+
+
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, target_recall: float) -> pa.Table:
     block, shard = block.sort_by("query_id"), shard.sort_by("node")
     queries, vectors = matrices(block["query"], shard["embedding"])
-    neighbours, vec_ids = (shard[name].combine_chunks() for name in ("neighbours", "vec_ids"))
+    neighbours = shard["neighbours"].combine_chunks()
     sources, targets = pc.list_parent_indices(neighbours), neighbours.flatten()
     walker = Walker(vectors, sources.to_numpy(), targets.to_numpy())
 
-    # One more than k, since the query's own row may be among them.
     probes = queries[:: max(len(queries) // BEAM_PROBES, 1)]
-    width = walker.sufficient_width(probes, k + 1, target_recall)
-    smallest_ids, query_ids = pc.list_slice(vec_ids, 0, k + 1), block["query_id"].to_numpy()
+    width = walker.sufficient_width(probes, k, target_recall)
+    vec_ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
     matches = []
     for first in range(0, len(queries), WALKS_AT_ONCE):
         some = slice(first, first + WALKS_AT_ONCE)
         beam, rough, _ = walker.walk(queries[some], width)
-        bar = rough[:, : k + 1].min(axis=1) - 1e-9 * np.abs(rough).max(axis=1)
+        bar = rough[:, :k].min(axis=1) - 1e-9 * np.abs(rough).max(axis=1)
         walk, place = np.nonzero(rough >= bar[:, None])
-        scores = inner_products(vectors[beam[walk, place]], queries[some][walk])
-        ids = smallest_ids.take(beam[walk, place])
-        found = pc.list_parent_indices(ids).to_numpy()
-        matches.append(
-            best_matches(query_ids[some][walk[found]], ids.flatten().to_numpy(), scores[found], k)
-        )
+        found = beam[walk, place]
+        scores = inner_products(vectors[found], queries[some][walk])
+        matches.append(best_matches(query_ids[some][walk], vec_ids[found], scores, k))
     return pa.concat_tables(matches)

@@ -4,9 +4,10 @@ The graph starts at random. Each pass joins it with itself: all nodes that a hub
 point to it are neighbours of neighbours, so they are compared, and each node keeps the best that
 it has met. The passes end when one changes little.
 
-Rows are divided into regions of similar direction (see `regions`), and a large region is dealt
-into several shards. Edges stay within a shard, so a search can walk it in the memory of one task.
-There, equal vectors are one node. The passes shuffle vectors as 8-bit codes.
+Equal vectors are one node, so a frequent vector adds no shards for its queries to visit. Nodes
+are divided into regions of similar direction (see `regions`), and a large region is dealt into
+several shards. Edges stay within a shard, so a search can walk it in the memory of one task. The
+passes shuffle vectors as 8-bit codes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from tillroll.llm.batches import (
 )
 from tillroll.llm.regions import Regions
 from tillroll.llm.vectors import dealt, matrices, usable_vectors
+from tillroll.operators.duplicates import later_copies
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.sources.scratch import stage_as_parquet, temporary_stages
 
 DEGREE = 16
@@ -43,12 +46,14 @@ OFFERS_PER_CIRCLE = 3
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """`nodes` has `shard, node, vec_ids, embedding, neighbours`; nodes count from 0 per shard.
+    """`nodes` has `shard, node, vec_id, embedding, neighbours`; nodes count from 0 per shard.
 
-    Region i holds `sizes[i]` rows, in the shards from `first_shards[i]` until the next region's.
+    A node has the smallest id of its vector. `copies` lists the other ids as `original, vec_id`.
+    Region i holds `sizes[i]` nodes, in the shards from `first_shards[i]` until the next region's.
     """
 
     nodes: DataFrame
+    copies: DataFrame
     regions: Regions
     sizes: np.ndarray
     first_shards: np.ndarray
@@ -71,15 +76,18 @@ def build_graph(
     part. Rows that share an id count once. A shorter vector ends in zeros.
     """
     rows = searchable(vectors)
-    regions = Regions.fitted(rows, rows_per_shard)
     with temporary_stages(vectors.sparkSession) as keep:
+        copies = later_copies(rows, "vec_id").selectExpr("first_key AS original", "vec_id")
+        copies = keep(copies, "copies")
+        rows = rows.join(broadcast_if_few(copies, copies.count()), "vec_id", "left_anti")
+        regions = Regions.fitted(rows, rows_per_shard)
         rows = stage_as_parquet(rows.withColumn("region", regions.home("embedding")), "regions")
         counted = dict(rows.groupBy("region").count().collect())
         sizes = np.array([counted.get(region, 0) for region in range(len(regions.centres))], int)
         first_shards = offsets_of(-(-sizes // rows_per_shard))
         first, n_shards = shards_of_region(first_shards)
         nodes = _descend(rows.withColumn("shard", first + dealt(n_shards)), degree, max_passes)
-        return NeighbourGraph(keep(nodes, "graph"), regions, sizes, first_shards)
+        return NeighbourGraph(keep(nodes, "graph"), copies, regions, sizes, first_shards)
 
 
 def shards_of_region(first_shards: np.ndarray) -> tuple[Column, Column]:
@@ -90,7 +98,7 @@ def shards_of_region(first_shards: np.ndarray) -> tuple[Column, Column]:
 
 def _descend(shards: DataFrame, degree: int, max_passes: int) -> DataFrame:
     schema = (
-        "shard int, node int, vec_ids array<long>, embedding array<double>, code binary,"
+        "shard int, node int, vec_id long, embedding array<double>, code binary,"
         " scale double, best array<struct<score: double, neighbour: int>>"
     )
     start = shards.groupBy("shard").applyInArrow(lambda rows: _random_graph(rows, degree), schema)
@@ -103,7 +111,7 @@ def _descend(shards: DataFrame, degree: int, max_passes: int) -> DataFrame:
         if not n_fresh or n_fresh <= SETTLED_SHARE * n_edges:
             break
     edges = graph.selectExpr("shard", "node", "best.neighbour AS neighbours")
-    return nodes.select("shard", "node", "vec_ids", "embedding").join(edges, ["shard", "node"])
+    return nodes.select("shard", "node", "vec_id", "embedding").join(edges, ["shard", "node"])
 
 
 def _improved(graph: DataFrame, degree: int, seed: int) -> DataFrame:
@@ -145,14 +153,10 @@ def _improved(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _random_graph(rows: pa.Table, degree: int) -> pa.Table:
-    """Number the distinct vectors of a shard in random order, and link each to random others."""
-    rows = rows.sort_by("vec_id")
-    random = np.random.default_rng(len(rows))
-    distinct, which = np.unique(matrices(rows["embedding"])[0], axis=0, return_inverse=True)
-    n = len(distinct)
-    numbers = random.permutation(n)
-    vectors, node_of_row = distinct[np.argsort(numbers)], numbers[which]
-    ids = rows["vec_id"].to_numpy()[np.argsort(node_of_row, kind="stable")]
+    """Number the vectors of a shard in random order, and link each to random others."""
+    n, random = len(rows), np.random.default_rng(len(rows))
+    rows = rows.sort_by("vec_id").take(random.permutation(n))
+    (vectors,) = matrices(rows["embedding"])
 
     scales = np.abs(vectors).max(axis=1) / 127
     codes = np.rint(vectors / scales[:, None])
@@ -167,7 +171,7 @@ def _random_graph(rows: pa.Table, degree: int) -> pa.Table:
         {
             "shard": rows["shard"][:n],
             "node": np.arange(n, dtype=np.int32),
-            "vec_ids": lists(ids, np.bincount(node_of_row)),
+            "vec_id": rows["vec_id"],
             "embedding": matrix_rows(vectors),
             "code": binaries(codes.astype(np.int8).ravel(), np.arange(n + 1) * codes.shape[1]),
             "scale": scales,

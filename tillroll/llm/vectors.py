@@ -2,7 +2,7 @@
 
 Neither queries nor rows need fit anywhere. Rows are dealt into shards and queries into blocks,
 both by the hash of their id, so even a vector that fills a third of the table is spread evenly.
-A *tile* is one block against one shard. It returns k rows per query, and those are merged.
+A *tile* is one block against one shard. It returns its best rows per query, to be merged.
 """
 
 from __future__ import annotations
@@ -41,10 +41,9 @@ def search_in_tiles(
     rows: DataFrame,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
-    k: int,
     queries_per_block: int,
 ) -> DataFrame:
-    """Run `search(queries, rows)` on every tile, and rank each query's k best matches.
+    """The matches `query_id, vec_id, score` that `search(queries, rows)` finds in every tile.
 
     Both sides have a `shard`; a query has a row for each shard that it is to visit.
     """
@@ -66,8 +65,11 @@ def search_in_tiles(
         "*", "explode(sequence(0, n_blocks - 1)) AS block"
     )
     tiles = blocks.groupBy("visited", "block").cogroup(copies.groupBy("shard", "block"))
+    return tiles.applyInArrow(search_tile, from_arrow_schema(schema))
 
-    matches = tiles.applyInArrow(search_tile, from_arrow_schema(schema))
+
+def ranked_matches(matches: DataFrame, k: int) -> DataFrame:
+    """`query_id, rank, vec_id, score` for each query's k highest scores, ties to the smaller id."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -89,9 +91,8 @@ def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def best_matches(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
-    """Each query's k highest scores, ties to the smaller id, without the query's own row."""
+    """Each query's k highest scores within a tile, ties to the smaller id."""
     order = np.lexsort([ids, -scores, query_ids])
-    order = order[(ids != query_ids)[order]]
     owners = query_ids[order]
     best = order[np.arange(len(order)) - np.searchsorted(owners, owners) < k]
     return pa.table({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
