@@ -71,6 +71,7 @@ def encode(docs: DataFrame, rank_file: str, chunk_chars: int = CHUNK_CHARS) -> D
 
     A null or empty text has no ids. There are no special tokens. The ids do not depend on
     `chunk_chars`, which only bounds how much of a long text the library gets at once.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     bpe = _shared_bpe(docs, rank_file, chunk_chars)
 

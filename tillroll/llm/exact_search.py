@@ -58,7 +58,7 @@ def exact_top_k(
     integers if both sides hold integers, and doubles otherwise; integers so large that a score
     could overflow 64 bits are refused. A null vector, one with a null or non-finite component and
     a row without an id take no part. Rows that share an id count once. A shorter vector ends in
-    zeros.
+    zeros. An empty table gives no rows, and further columns are ignored whatever their names.
     """
     kinds = [frame.schema["embedding"].dataType.elementType for frame in (queries, vectors)]
     score_type = "int64" if all(isinstance(kind, IntegralType) for kind in kinds) else "float64"

@@ -51,6 +51,7 @@ def search_graph(
     With fewer rows than that, all are returned. Scores are computed in double precision on the
     original vectors. Ties go to the smaller id, and a query never finds the row with its own id.
     Queries are cleaned like the vectors in `build_graph`.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     # A quarter of the allowed misses goes to the choice of regions, and the rest to the walks.
     queries, misses = searchable(queries), 1 - target_recall

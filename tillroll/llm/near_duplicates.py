@@ -52,6 +52,7 @@ def near_duplicate_groups(
     equality included. `component_id` is the smallest id that links lead to, and that document is
     kept. A null text or one without words is linked with nothing. Texts count in full, however
     long. Rows without an id are left out, and rows that share one count once.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     texts = one_row_per_id(texts_of(docs), "doc_id", "text")
     with temporary_stages(docs.sparkSession) as keep:

@@ -34,6 +34,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     A document is its ids and then `end_id`, so a null or empty text is one piece of length 1.
     A document above the capacity becomes full pieces, of which only the first may be shorter.
     Every row is a document, also one with a null or repeated id.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
 
@@ -64,7 +65,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps. Other columns are carried along, and
     columns of the two new names are replaced. Repeated rows each get a place of their own. A
-    length that is null or not between 1 and the capacity is refused.
+    length that is null or not between 1 and the capacity is refused. No pieces make no sequences.
     """
     pieces = stage_as_parquet(pieces.drop("sequence_id", "offset"), "pieces")
     in_range = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)

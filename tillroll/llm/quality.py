@@ -150,6 +150,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
     The score depends on the whole text and on nothing else. A null text scores as an empty one,
     whose statistics are all zero.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     return docs.select(F.col("doc_id").cast("long"), model.score(text_or_empty()).alias("score"))
 

@@ -75,6 +75,7 @@ def find_secrets(
     Spans of different kinds may overlap or tie. Null and empty texts have none, and long ones are
     searched in full. Rows without an id are left out, and rows that share one count once. `index`
     may be a stored `build_index` of the same documents; otherwise the needed postings are built.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"A scan takes 1 to {MAX_RULES} rules")

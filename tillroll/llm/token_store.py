@@ -44,6 +44,7 @@ def write_tokens(
     one spans frames. Documents are fetched by id, so rows without one are left out and rows that
     share one are stored once. A file is closed once it holds `file_bytes` before compression.
     No documents make a store without files. An existing store is never overwritten.
+    Further columns are ignored whatever their names.
     """
     spark = docs.sparkSession
     encoder, root = shared_encoder(spark, tokenizer_file, end_id), qualified_uri(spark, folder)

@@ -90,6 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id, score` from 0 to 1 for every row, also one with a null or repeated id.
 
     The score depends on the whole text and on nothing else. A null text scores as an empty one.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     return docs.select(F.col("doc_id").cast("long"), _score_of_text(docs, model).alias("score"))
 

@@ -64,6 +64,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout = Layout()) ->
     least `min_revisit_payload` bytes, that with the smallest id is a response and the others are
     revisits of it. A null or empty URL becomes `urn:page:<id>`. Rows without an id are left out,
     and rows that share one are archived once. No pages make no files.
+    Further columns are ignored whatever their names.
     """
     spark = pages.sparkSession
     limit_batches(spark)
