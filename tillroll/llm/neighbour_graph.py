@@ -39,8 +39,10 @@ ROWS_PER_SHARD = 16_384
 MAX_PASSES = 6
 # The passes end once at most this share of the edges is new.
 SETTLED_SHARE = 0.1
-# Hubs whose circles one call compares, and the best partners that a member takes from a circle.
-HUBS_PER_CELL = 512
+# Hubs whose circles one call compares. A node's code is sent once to each cell that it sits in.
+HUBS_PER_CELL = 4096
+CIRCLES_AT_ONCE = 256
+# The best partners that a member takes from a circle.
 OFFERS_PER_CIRCLE = 3
 
 
@@ -103,10 +105,11 @@ def _descend(shards: DataFrame, degree: int, max_passes: int) -> DataFrame:
     )
     start = shards.groupBy("shard").applyInArrow(lambda rows: _random_graph(rows, degree), schema)
     nodes = stage_as_parquet(start, "nodes")
-    graph = nodes.selectExpr("shard", "node", "code", "scale", "best", "best.neighbour AS fresh")
+    codes = nodes.select("shard", "node", "code", "scale")
+    graph = nodes.selectExpr("shard", "node", "best", "best.neighbour AS fresh")
 
     for number in range(max_passes):
-        graph = stage_as_parquet(_improved(graph, degree, number), "descent")
+        graph = stage_as_parquet(_improved(graph, codes, degree, number), "descent")
         n_fresh, n_edges = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("best"))).first()
         if not n_fresh or n_fresh <= SETTLED_SHARE * n_edges:
             break
@@ -114,19 +117,26 @@ def _descend(shards: DataFrame, degree: int, max_passes: int) -> DataFrame:
     return nodes.select("shard", "node", "vec_id", "embedding").join(edges, ["shard", "node"])
 
 
-def _improved(graph: DataFrame, degree: int, seed: int) -> DataFrame:
+def _improved(graph: DataFrame, codes: DataFrame, degree: int, seed: int) -> DataFrame:
     """One pass. `best` holds a node's neighbours, and `fresh` those that the last pass found."""
     edges = graph.selectExpr("shard", "node", "fresh", "explode(best.neighbour) AS neighbour")
     edges = edges.withColumn("new", F.array_contains("fresh", F.col("neighbour")))
-    circles = edges.selectExpr(
-        "shard", "stack(2, node, neighbour, neighbour, node) AS (hub, member)", "new"
+    incoming = edges.groupBy("shard", F.col("neighbour").alias("node")).agg(
+        F.expr("collect_list(named_struct('hub', node, 'new', new)) AS incoming")
     )
-    members = graph.selectExpr(
-        "shard", "node AS member", "code", "scale", f"get(best, {degree - 1}).score AS worst"
+    outgoing = """transform(best.neighbour,
+        hub -> named_struct('hub', hub, 'new', array_contains(fresh, hub)))"""
+    members = (
+        graph.join(codes, ["shard", "node"])
+        .join(incoming, ["shard", "node"], "left")
+        .withColumn("worst", F.get("best", degree - 1)["score"])
+        .withColumn("seats", F.expr(f"concat({outgoing}, coalesce(incoming, array()))"))
     )
+    cell_of_seat = f"seat.hub DIV {HUBS_PER_CELL}"
+    cells = F.expr(f"array_distinct(transform(seats, seat -> {cell_of_seat}))")
     offers = (
-        circles.join(members, ["shard", "member"])
-        .withColumn("cell", F.expr(f"hub DIV {HUBS_PER_CELL}"))
+        members.select(*codes.columns, "worst", "seats", F.explode(cells).alias("cell"))
+        .withColumn("seats", F.expr(f"filter(seats, seat -> {cell_of_seat} = cell)"))
         .groupBy("shard", "cell")
         .applyInArrow(
             lambda cell: _compare_circles(cell, degree, seed),
@@ -142,12 +152,7 @@ def _improved(graph: DataFrame, degree: int, seed: int) -> DataFrame:
         .withColumn("met", F.expr(met))
         .withColumn("met", F.slice(F.expr(distinct), 1, degree))
         .selectExpr(
-            "shard",
-            "node",
-            "code",
-            "scale",
-            "met AS best",
-            "array_except(met.neighbour, best.neighbour) AS fresh",
+            "shard", "node", "met AS best", "array_except(met.neighbour, best.neighbour) AS fresh"
         )
     )
 
@@ -186,7 +191,10 @@ def _compare_circles(cell: pa.Table, degree: int, seed: int) -> pa.Table:
     A popular hub's circle is split at random into several of the usual size, so the work stays
     linear. Two members that were both there in the pass before have been compared already.
     """
-    hub, member, new, scale = (cell[name].to_numpy() for name in ("hub", "member", "new", "scale"))
+    seats = cell["seats"].combine_chunks()
+    hub, new = (field.to_numpy(zero_copy_only=False) for field in seats.flatten().flatten())
+    row = pc.list_parent_indices(seats).to_numpy()
+    member, scale = cell["node"].to_numpy()[row], cell["scale"].to_numpy()
     worst = pc.fill_null(cell["worst"], -np.inf).to_numpy()
     codes = flat_bytes(cell["code"].combine_chunks())[0].view(np.int8).reshape(len(cell), -1)
 
@@ -198,24 +206,27 @@ def _compare_circles(cell: pa.Table, degree: int, seed: int) -> pa.Table:
     seated = np.full((circle[-1] + 1, seat.max() + 1), -1)
     seated[circle, seat] = order
 
-    # Products of codes are whole numbers, so a pair gets the very same score wherever it meets.
-    vectors, scales = codes[seated].astype(np.float64), scale[seated]
-    scores = vectors @ vectors.transpose(0, 2, 1) * (scales[:, :, None] * scales[:, None, :])
-    taken, is_new = seated >= 0, new[seated]
-    due = taken[:, :, None] & taken[:, None, :] & (is_new[:, :, None] | is_new[:, None, :])
-    due &= ~np.eye(seated.shape[1], dtype=bool) & (scores > worst[seated][:, :, None])
-    scores[~due] = -np.inf
-    n_offers = min(OFFERS_PER_CIRCLE, seated.shape[1])
-    due &= scores >= np.partition(scores, -n_offers, axis=2)[:, :, -n_offers, None]
-
-    at, taker, given = np.nonzero(due)
-    takers, offered = member[seated[at, taker]], member[seated[at, given]]
+    def offers_in(circles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows, taken, is_new = row[circles], circles >= 0, new[circles]
+        # Products of codes are whole numbers, so a pair gets the very same score wherever it meets.
+        vectors, scales = codes[rows].astype(np.float64), scale[rows]
+        scores = vectors @ vectors.transpose(0, 2, 1) * (scales[:, :, None] * scales[:, None, :])
+        due = taken[:, :, None] & taken[:, None, :] & (is_new[:, :, None] | is_new[:, None, :])
+        due &= ~np.eye(circles.shape[1], dtype=bool) & (scores > worst[rows][:, :, None])
+        scores[~due] = -np.inf
+        n_offers = min(OFFERS_PER_CIRCLE, circles.shape[1])
+        due &= scores >= np.partition(scores, -n_offers, axis=2)[:, :, -n_offers, None]
+        at, taker, given = np.nonzero(due)
+        return member[circles[at, taker]], member[circles[at, given]], scores[due]
+
+    parts = np.split(seated, range(CIRCLES_AT_ONCE, len(seated), CIRCLES_AT_ONCE))
+    takers, offered, scores = map(np.concatenate, zip(*map(offers_in, parts)))
     nodes = np.unique(takers)
     return pa.table(
         {
             "shard": cell["shard"][: len(nodes)],
             "node": nodes,
-            "offered": _best_lists(nodes, takers, offered, scores[due], degree),
+            "offered": _best_lists(nodes, takers, offered, scores, degree),
         }
     )
 
